@@ -1,0 +1,119 @@
+"""The bookkeeping of growing trees: which nodes are open, and what becomes of them after a round."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from reviewlens.models.classifiers import LEAF, Forest, share_of
+from reviewlens.operators.forest_histograms import DECEPTIVE, GENUINE, REVIEWS, Grove, Route, Splits
+
+# Of a tree's splittable nodes, this many of the most impure stay open in a round and the others become
+# leaves. That bounds a tree at 22,527 nodes whatever the size of the corpus, so forests can be broadcast.
+MAX_OPEN_NODES = 512
+
+
+class GrowingGrove:
+    """The nodes of a grove in order of creation. A split's two children are neighbours."""
+
+    def __init__(self, grove: Grove, root_counts: np.ndarray):
+        self.grove = grove
+        self.tree = np.array(grove.trees, np.int32)
+        self.counts = root_counts
+        self.splits = [np.empty((4, 0), np.int32)]
+        self.open = np.arange(len(grove.trees))
+
+    def apply(self, splits: Splits, candidates: np.ndarray) -> Route:
+        """Add the children of a round's splits. Nodes that found none try other columns next round."""
+        parents = self.open[splits.position - 1]
+        columns = candidates[self.tree[parents] - self.grove.trees.start, splits.choice]
+        children = len(self.tree) + np.arange(2 * len(parents)).reshape(-1, 2)
+        sides = np.stack([self.counts[:, parents] - splits.right_counts, splits.right_counts], axis=2)
+        self.splits.append(np.array([parents, columns, splits.last_left_bin, children[:, 0]], np.int32))
+        self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
+        self.counts = np.hstack([self.counts, sides.reshape(len(sides), -1)])
+
+        successors = np.column_stack([self.open, self.open])
+        successors[splits.position - 1] = children
+        size = len(self.open) + 1
+        route = Route(np.zeros(size, np.int32), np.zeros(size, np.uint8), np.zeros((size, 2), np.uint16))
+        route.column[splits.position] = columns
+        route.last_left_bin[splits.position] = splits.last_left_bin
+        self.open = self._worth_splitting(np.concatenate([np.delete(self.open, splits.position - 1), children.ravel()]))
+        position_of = np.zeros(len(self.tree), np.uint16)
+        position_of[self.open] = np.arange(1, len(self.open) + 1)
+        route.targets[1:] = position_of[successors]
+        return route
+
+    def _worth_splitting(self, nodes: np.ndarray) -> np.ndarray:
+        counts = self.counts[:, nodes]
+        impurity = self.grove.impurity(counts)
+        splittable = (impurity > 0) & (counts[REVIEWS] >= 2 * self.grove.min_leaf)
+        nodes = nodes[splittable][np.lexsort((-impurity[splittable], self.tree[nodes[splittable]]))]
+        place_in_tree = np.arange(len(nodes)) - np.searchsorted(self.tree[nodes], self.tree[nodes])
+        return nodes[place_in_tree < MAX_OPEN_NODES]
+
+    def finished_nodes(self, edges: np.ndarray, first_node: int) -> dict[str, np.ndarray]:
+        """The nodes tree by tree, numbered from ``first_node``. ``edges`` has each column's bin edges."""
+        parents, columns, last_left_bins, lefts = np.hstack(self.splits)
+        order = np.argsort(self.tree, kind="stable")
+        number = np.empty(len(order), np.int32)
+        number[order] = first_node + np.arange(len(order))
+        impurity = self.grove.impurity(self.counts)
+        genuine, deceptive = self.counts[[GENUINE, DECEPTIVE]] * np.array(self.grove.class_weights)[:, None]
+
+        def at_splits(values: np.ndarray, at_leaves: int = 0) -> np.ndarray:
+            spread = np.full(len(order), at_leaves, values.dtype)
+            spread[parents] = values
+            return spread
+
+        nodes = {
+            "tree": self.tree,
+            "reviews": self.counts[REVIEWS],
+            "gain": at_splits(np.maximum(impurity[parents] - impurity[lefts] - impurity[lefts + 1], 0)),
+            "feature": at_splits(columns - self.grove.columns.start, LEAF),
+            "cut": at_splits(edges[columns, last_left_bins]),
+            "left": at_splits(number[lefts]),
+            "right": at_splits(number[lefts + 1]),
+            "vote": share_of(deceptive, genuine + deceptive),
+        }
+        return {name: values[order] for name, values in nodes.items()}
+
+
+@dataclass(frozen=True)
+class GrownForest:
+    """A fully grown forest, from which smaller settings are cut without another pass over the data."""
+
+    blocks: tuple[str, ...]
+    width: int
+    nodes: dict[str, np.ndarray]
+
+    @classmethod
+    def join(cls, blocks: tuple[str, ...], groves: Sequence[GrowingGrove], edges: np.ndarray) -> "GrownForest":
+        firsts = np.cumsum([0, *(len(grove.tree) for grove in groves)])
+        parts = [grove.finished_nodes(edges, first) for grove, first in zip(groves, firsts)]
+        nodes = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        return cls(blocks, len(groves[0].grove.columns), nodes)
+
+    def forest(self, trees: int | None = None, min_split: int = 2) -> Forest:
+        """The first ``trees`` trees, in which nodes with under ``min_split`` reviews are leaves.
+
+        A feature's influence is its share of a tree's impurity decrease, averaged over the trees.
+        """
+        size = len(self.nodes["tree"]) if trees is None else np.searchsorted(self.nodes["tree"], trees)
+        nodes = {name: values[:size] for name, values in self.nodes.items()}
+        feature = np.where(nodes["reviews"] < min_split, LEAF, nodes["feature"])
+        splits = feature != LEAF
+        tree, gain = nodes["tree"][splits], nodes["gain"][splits]
+        shares = np.bincount(feature[splits], share_of(gain, np.bincount(tree, gain)[tree]), self.width)
+        roots = np.flatnonzero(np.diff(nodes["tree"], prepend=-1))
+        unchanged = (nodes[name] for name in ("cut", "left", "right", "vote"))
+        return Forest(self.blocks, share_of(shares, shares.sum()), roots, feature, *unchanged)
+
+    def votes(self, min_split: int) -> np.ndarray:
+        """What each leaf of the full trees would vote under ``min_split``, so one descent serves all settings."""
+        vote = self.nodes["vote"].copy()
+        unsplit = np.flatnonzero((self.nodes["reviews"] < min_split) & (self.nodes["feature"] != LEAF))
+        for _ in range(min_split):
+            vote[self.nodes["left"][unsplit]] = vote[self.nodes["right"][unsplit]] = vote[unsplit]
+        return vote

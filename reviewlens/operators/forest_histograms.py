@@ -1,0 +1,186 @@
+"""The work of one task while forests grow: routing a block of reviews, counting them, choosing splits.
+
+Trees are handled in groves of a few dozen. In each round a grove's open nodes are numbered from 1,
+and a review's position in a tree is the number of its node, or 0 once it is out of play.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import exp, factorial, isqrt
+from typing import NamedTuple
+
+import numpy as np
+
+from reviewlens.models.sparse import SparseRows
+
+BINS = 64
+NO_FOLD = -1
+SEED = 42
+
+# How often a review is drawn for a tree is Poisson(1), the limit of sampling with replacement.
+DRAW_LIMITS = (np.cumsum([exp(-1) / factorial(draws) for draws in range(7)]) * 2.0**64).astype(np.uint64)
+
+# Rows of a counts array: distinct reviews, draws of genuine ones and draws of deceptive ones.
+REVIEWS, GENUINE, DECEPTIVE = range(3)
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Some trees of one forest, which may split on ``columns`` of its dataset's feature matrix."""
+
+    dataset: str
+    trees: range
+    columns: range
+    without_fold: int
+    min_leaf: int
+    class_weights: tuple[float, float]
+
+    def draw_candidates(self, round_no: int) -> np.ndarray:
+        """Per tree, the square root of its columns, drawn afresh each round.
+
+        All open nodes of a tree share them. Any one path still meets independent draws, as if each
+        node had its own, but a round only has to read the entries of these few columns.
+        """
+        random = np.random.default_rng([SEED, self.trees.start, round_no])
+        width = len(self.columns)
+        drawn = [random.choice(width, isqrt(width), replace=False, shuffle=False) for _ in self.trees]
+        return (self.columns.start + np.array(drawn)).astype(np.int32)
+
+    def impurity(self, counts: np.ndarray) -> np.ndarray:
+        """Gini impurity times weight, under the class weights."""
+        genuine, deceptive = counts[GENUINE] * self.class_weights[0], counts[DECEPTIVE] * self.class_weights[1]
+        return 2 * genuine * deceptive / np.maximum(genuine + deceptive, np.finfo(float).tiny)
+
+
+class Route(NamedTuple):
+    """One round's splits by position: the test, and the next positions on its two sides."""
+
+    column: np.ndarray
+    last_left_bin: np.ndarray
+    targets: np.ndarray
+
+
+class Block(NamedTuple):
+    """Binned reviews of one dataset, stored by column. Bin 0, which holds absent terms, is left out."""
+
+    labels: np.ndarray
+    folds: np.ndarray
+    draws: np.ndarray
+    column_starts: np.ndarray
+    rows: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def pack(cls, binned: SparseRows, labels: np.ndarray, folds: np.ndarray, seeds: np.ndarray, trees: int) -> "Block":
+        stored = np.flatnonzero(binned.values)
+        stored = stored[np.argsort(binned.columns[stored], kind="stable")]
+        starts = np.searchsorted(binned.columns[stored], np.arange(binned.width + 1))
+        rows, bins = binned.rows[stored].astype(np.int32), binned.values[stored].astype(np.uint8)
+        return cls(labels.astype(np.int8), folds.astype(np.int8), _draws(seeds, trees), starts, rows, bins)
+
+    def dense_bins(self) -> np.ndarray:
+        sizes = np.diff(self.column_starts)
+        matrix = np.zeros((len(sizes) + 1, len(self.labels)), np.uint8)
+        matrix[np.repeat(np.arange(len(sizes)), sizes), self.rows] = self.bins
+        return matrix
+
+    def root_positions(self, grove: Grove) -> np.ndarray:
+        in_play = (self.draws[grove.trees] > 0) & (self.folds != grove.without_fold)
+        return in_play * np.arange(1, len(grove.trees) + 1, dtype=np.uint16)[:, None]
+
+    def root_counts(self, grove: Grove) -> np.ndarray:
+        draws = self.draws[grove.trees] * (self.folds != grove.without_fold)
+        by_label = [draws[:, self.labels == label].sum(axis=1) for label in (0, 1)]
+        return np.array([np.count_nonzero(draws, axis=1), *by_label], np.int64)
+
+    def histogram(self, grove: Grove, positions: np.ndarray, candidates: np.ndarray) -> "Histogram":
+        """Count the reviews in play by node, candidate and bin."""
+        starts = self.column_starts[candidates.ravel()]
+        sizes = self.column_starts[candidates.ravel() + 1] - starts
+        trees, choices = np.indices(candidates.shape).reshape(2, -1)
+        entries = np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)
+        slots = np.repeat(trees * len(self.labels), sizes) + self.rows[entries]
+        nodes = positions.ravel()[slots]
+        live = np.flatnonzero(nodes)
+        cells = (nodes[live] * np.int64(candidates.shape[1]) + np.repeat(choices, sizes)[live]) * BINS
+        cells += self.bins[entries[live]]
+        # Sorting values is far cheaper than sorting by key, so draws and label ride in the low bits.
+        tagged = np.sort(cells << 4 | (self.draws[grove.trees] << 1 | self.labels).ravel()[slots[live]])
+        draws = tagged >> 1 & 7
+        deceptive = draws * (tagged & 1)
+        return Histogram.of_sorted(tagged >> 4, [np.ones_like(draws), draws - deceptive, deceptive])
+
+
+def advance(positions: np.ndarray, dense_bins: np.ndarray, routes: Sequence[Route]) -> np.ndarray:
+    """The positions of all reviews in all trees after the given rounds."""
+    height = positions.shape[1]
+    live = np.flatnonzero(positions)
+    rows, nodes = live % height, positions.ravel()[live].astype(np.intp)
+    for route in routes:
+        bins = dense_bins.ravel()[(route.column * np.intp(height))[nodes] + rows]
+        nodes = route.targets.ravel().astype(np.intp)[2 * nodes + (bins > route.last_left_bin[nodes])]
+    moved = np.zeros_like(positions)
+    moved.ravel()[live] = nodes
+    return moved
+
+
+class Splits(NamedTuple):
+    """The best split of some nodes, with the counts on its right side."""
+
+    position: np.ndarray
+    choice: np.ndarray
+    last_left_bin: np.ndarray
+    right_counts: np.ndarray
+
+
+class Histogram(NamedTuple):
+    """Counts of the occupied cells, which are numbered by position, then candidate, then bin."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of_sorted(cls, cells: np.ndarray, counts: Sequence[np.ndarray]) -> "Histogram":
+        ends = _run_ends(cells)
+        sums = [np.diff(amounts.cumsum(dtype=np.int64)[ends], prepend=0) for amounts in counts]
+        return cls(cells[ends], np.array(sums))
+
+    @classmethod
+    def merge(cls, parts: Sequence["Histogram"]) -> "Histogram":
+        cells = np.concatenate([part.cells for part in parts])
+        order = np.argsort(cells, kind="stable")
+        return cls.of_sorted(cells[order], np.hstack([part.counts for part in parts]).take(order, axis=1))
+
+    def best_splits(self, grove: Grove, node_counts: np.ndarray) -> Splits:
+        """Try a cut below every occupied bin, and keep each node's purest that leaves large enough sides."""
+        columns, bins = np.divmod(self.cells.astype(np.int64), BINS)
+        positions, choices = np.divmod(columns, isqrt(len(grove.columns)))
+        column_ends = _run_ends(columns)
+        running = self.counts.cumsum(axis=1)
+        right = np.repeat(running[:, column_ends], np.diff(column_ends, prepend=-1), axis=1) - running + self.counts
+        left = node_counts.take(positions - 1, axis=1) - right
+        impurity = grove.impurity(left) + grove.impurity(right)
+        impurity[np.minimum(left[REVIEWS], right[REVIEWS]) < grove.min_leaf] = np.inf
+
+        sizes = np.diff(_run_ends(positions), prepend=-1)
+        least = np.minimum.reduceat(impurity, sizes.cumsum() - sizes)
+        best = np.flatnonzero((impurity == np.repeat(least, sizes)) & np.isfinite(impurity))
+        best = best[_run_ends(positions[best])]
+        # The cut lies midway between the chosen bin and the next occupied one below it.
+        below = np.where((best > 0) & (columns[best - 1] == columns[best]), bins[best - 1], 0)
+        return Splits(positions[best], choices[best], (below + bins[best] - 1) // 2, right[:, best])
+
+
+def _run_ends(ordered: np.ndarray) -> np.ndarray:
+    """The last index of each run of equal values."""
+    is_last = np.ones(len(ordered), bool)
+    is_last[:-1] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_last)
+
+
+def _draws(seeds: np.ndarray, trees: int) -> np.ndarray:
+    """Bootstrap counts by tree and review, from the SplitMix64 sequence of each review's seed."""
+    mixed = seeds.astype(np.uint64) + np.arange(trees, dtype=np.uint64)[:, None] * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return np.searchsorted(DRAW_LIMITS, mixed ^ mixed >> 31).astype(np.int8)
