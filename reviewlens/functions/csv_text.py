@@ -21,18 +21,19 @@ WHOLE_NUMBER = r"\A *(-?[0-9]{1,9})(?:\.[0-9]+)? *\z"
 def csv_records(content: Column) -> Column:
     """A file's records, header first, as arrays of unquoted fields.
 
-    A leading byte-order mark and empty lines are skipped. The result is null if a quote is never
-    closed or a record has more fields than the header.
+    A leading byte-order mark and empty lines are skipped. The result is null if there is no header,
+    a quote is never closed or a record has more fields than the header.
     """
 
-    def unless_overlong(parsed: Column) -> Column:
-        return F.when(F.forall(parsed, lambda record: F.size(record) <= F.size(parsed[0])), parsed)
+    def if_regular(parsed: Column) -> Column:
+        widest = F.array_max(F.transform(parsed, lambda record: F.size(record)))
+        return F.when(widest == F.array_size(F.get(parsed, 0)), parsed)
 
     def records(lines: Column) -> Column:
         # Matching stops at an unclosed quote; only at the very end of the file is a match empty.
         reached_end = F.try_element_at(lines, F.lit(-1)) == ""
         filled = F.filter(lines, lambda line: ~line.isin("", "\n", "\r\n"))
-        return F.when(reached_end, bind(F.transform(filled, _fields), unless_overlong))
+        return F.when(reached_end, bind(F.transform(filled, _fields), if_regular))
 
     unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return bind(F.regexp_extract_all(unmarked, F.lit(NEXT_LINE), 0), records)

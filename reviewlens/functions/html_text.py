@@ -50,6 +50,7 @@ MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 SELF_CLOSING = ('"/', "'/", " /")
 STAR_NUMBER = rf"\A([0-9]+)(?:\.[0-9]*)?(?:{WHITE_SPACE}|\z)"
 
@@ -130,7 +131,9 @@ class _Page:
         return separator.join(self.pieces[element.start : element.end]) if element else None
 
     def _add_text(self, raw: str) -> None:
-        if raw and (piece := unescape(raw).strip(SPACES)):
+        if "&" in raw:
+            raw = unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
+        if piece := raw.strip(SPACES):
             self.pieces.append(piece)
 
     def _open(self, tag: str, attributes: str) -> None:

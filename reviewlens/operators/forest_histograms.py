@@ -76,7 +76,7 @@ class Block(NamedTuple):
         stored = stored[np.argsort(binned.columns[stored], kind="stable")]
         starts = np.searchsorted(binned.columns[stored], np.arange(binned.width + 1))
         rows, bins = binned.rows[stored].astype(np.int32), binned.values[stored].astype(np.uint8)
-        return cls(labels.astype(np.int8), folds.astype(np.int8), _draws(seeds, trees), starts, rows, bins)
+        return cls(labels.astype(np.int8), folds.astype(np.int8), bootstrap_draws(seeds, trees), starts, rows, bins)
 
     def dense_bins(self) -> np.ndarray:
         sizes = np.diff(self.column_starts)
@@ -178,7 +178,7 @@ def _run_ends(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_last)
 
 
-def _draws(seeds: np.ndarray, trees: int) -> np.ndarray:
+def bootstrap_draws(seeds: np.ndarray, trees: int) -> np.ndarray:
     """Bootstrap counts by tree and review, from the SplitMix64 sequence of each review's seed."""
     mixed = seeds.astype(np.uint64) + np.arange(trees, dtype=np.uint64)[:, None] * 0x9E3779B97F4A7C15
     mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
