@@ -82,11 +82,13 @@ class _Style:
     def __init__(self, text: Column):
         text = or_empty(text)
         self.characters = F.length(text)
-        self.words = F.regexp_count(text, F.lit(WORD))
         self.unusual = F.regexp_replace(text, "[a-z ]+", "")
         unspaced = self.characters - _occurrences(text, " ")
+        other_spaces = self.count_unusual(WHITE_SPACE)
+        between_spaces = F.size(F.array_remove(F.split(text, " "), ""))
         self.ascii_lower_case = unspaced - F.length(self.unusual)
-        self.avg_word_length = _ratio(unspaced - self.count_unusual(WHITE_SPACE), self.words)
+        self.words = F.when(other_spaces == 0, between_spaces).otherwise(F.regexp_count(text, F.lit(WORD)))
+        self.avg_word_length = _ratio(unspaced - other_spaces, self.words)
 
     def count_unusual(self, character_class: str) -> Column:
         return F.length(self.unusual) - F.length(F.regexp_replace(self.unusual, character_class + "+", ""))

@@ -1,4 +1,4 @@
-"""Words, tokens, terms and character grams of a review text. Null text counts as empty."""
+"""Words, tokens and terms of a review text. Null text counts as empty."""
 
 from collections.abc import Sequence
 
@@ -13,9 +13,6 @@ WORD = NOT_WHITE_SPACE + "+"
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 ASCII_PUNCTUATION = r"\p{Punct}"
 
-# Two, three and four characters of one word, in a text whose words are two spaces apart.
-GRAMS = (" [^ ]|[^ ].", ".[^ ].", ".[^ ][^ ].")
-
 HASH_BUCKETS = 512
 
 
@@ -59,12 +56,6 @@ def terms(text: Column, stop_words: Sequence[str]) -> Column:
     return bind(F.filter(tokens(text), lambda token: ~token.isin(*stop_words)), with_pairs)
 
 
-def char_grams(text: Column) -> Column:
-    """All sequences of two to four characters within the lower-cased, space-padded words."""
-    padded = F.concat(F.lit(" "), F.regexp_replace(F.lower(or_empty(text)), WHITE_SPACE + "+", "  "), F.lit(" "))
-    return F.concat(*(F.regexp_extract_all(padded, F.lit(f"(?s)(?=({gram})).")) for gram in GRAMS))
-
-
 def token_buckets(text: Column) -> Column:
     """The hash bucket of every token, stop words included."""
     return F.transform(tokens(text), lambda token: F.pmod(F.hash(token), F.lit(HASH_BUCKETS)))

@@ -1,6 +1,6 @@
 """Fitted classifiers. All seven kinds come down to sigmoids of linear scores or to a forest."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,6 +32,7 @@ SELECTABLE_MODELS = (LOGISTIC_REGRESSION, NAIVE_BAYES, TEXT_FOREST, HYBRID_FORES
 DEPLOYED_MODELS = (LOGISTIC_REGRESSION, HYBRID_FOREST)
 
 LEAF = -1
+LEVELS_PER_SWEEP = 4
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -85,26 +86,27 @@ class Forest:
         return self.vote[self.leaves(features)].mean(axis=1)
 
     def leaves(self, features: SparseRows) -> np.ndarray:
-        """Where each review ends in each tree. All descend together, one level per step."""
+        """Where each review ends in each tree. All descend together, a few levels per sweep."""
         used, slots, children = self._lookups
-        values = features.to_dense(used).ravel()
+        values = features.to_dense(used)
         leaves = np.tile(self.roots, features.height)
-        walkers = np.flatnonzero(slots[leaves] != LEAF)
-        nodes, row_starts = leaves[walkers], walkers // len(self.roots) * len(used)
+        walkers = np.flatnonzero(self.feature.take(leaves) != LEAF)
         while len(walkers):
-            nodes = children[2 * nodes + (values[row_starts + slots[nodes]] > self.cut[nodes])]
+            nodes, row_starts = leaves.take(walkers), walkers // len(self.roots) * len(used)
+            for _ in range(LEVELS_PER_SWEEP):
+                goes_right = values.take(slots.take(nodes) + row_starts) > self.cut.take(nodes)
+                nodes = children.take(2 * nodes + goes_right)
             leaves[walkers] = nodes
-            going = np.flatnonzero(slots[nodes] != LEAF)
-            walkers, nodes, row_starts = walkers[going], nodes[going], row_starts[going]
+            walkers = walkers[self.feature.take(nodes) != LEAF]
         return leaves.reshape(features.height, len(self.roots))
 
     @cached_property
     def _lookups(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The features in use, each node's slot among them, and both children of each node."""
+        """The features in use, each node's slot among them, and its two children. A leaf leads to itself."""
         splits = self.feature != LEAF
         used = np.flatnonzero(np.bincount(self.feature[splits]))
-        slots = np.where(splits, np.searchsorted(used, self.feature), LEAF)
-        return used, slots, np.column_stack([self.left, self.right]).ravel().astype(np.intp)
+        children = np.where(splits, [self.left, self.right], np.arange(len(splits)))
+        return used, np.searchsorted(used, self.feature), children.T.ravel()
 
 
 Classifier = LinearClassifier | Forest
@@ -117,6 +119,9 @@ class ModelSuite:
     features: FeatureSpace
     classifiers: Mapping[str, Classifier]
 
+    def only(self, names: Collection[str]) -> "ModelSuite":
+        return ModelSuite(self.features, {name: model for name, model in self.classifiers.items() if name in names})
+
 
 # The suite of each dataset.
 Suites = Mapping[str, ModelSuite]

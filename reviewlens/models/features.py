@@ -22,6 +22,8 @@ HYBRID = (WORDS, BEHAVIOR)
 VOCABULARY_SIZES = {WORDS: 5000, TOP_WORDS: 2500, CHARS: 2500}
 FIXED_WIDTHS = {HASHED: HASH_BUCKETS, BEHAVIOR: len(BEHAVIORS)}
 
+GRAM_SIZES = (2, 3, 4)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -37,6 +39,8 @@ class Vocabulary:
 
     def index_of(self, terms: pa.Array) -> np.ndarray:
         """Each term's position in the vocabulary, or -1."""
+        if isinstance(terms, pa.DictionaryArray):
+            return self.index_of(terms.dictionary)[terms.indices.to_numpy()]
         return pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
 
     def weigh(self, rows: np.ndarray, terms: pa.Array, height: int) -> SparseRows:
@@ -66,7 +70,7 @@ class Scaler:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Turns the tokens, grams and behaviours that Spark extracted into a classifier's input."""
+    """Turns the tokens, words and behaviours that Spark extracted into a classifier's input."""
 
     stop_words: Sequence[str]
     vocabularies: Mapping[str, Vocabulary]
@@ -83,12 +87,9 @@ class FeatureSpace:
             rows, buckets = flatten(inputs.field("buckets"))
             return SparseRows.counting(rows, buckets.to_numpy(), len(inputs), HASH_BUCKETS)
         if block == CHARS:
-            return self.vocabularies[CHARS].weigh(*flatten(inputs.field("grams")), len(inputs))
+            return self.vocabularies[CHARS].weigh(*char_grams(inputs.field("lower_words")), len(inputs))
         return self.weigh_tokens(*flatten(inputs.field("tokens")), len(inputs), block)
 
-    def matrix(self, blocks: Sequence[str], inputs: pa.StructArray) -> SparseRows:
-        return SparseRows.side_by_side([self.block(block, inputs) for block in blocks])
-
     def weigh_tokens(self, rows: np.ndarray, tokens: pa.Array, height: int, block: str = WORDS) -> SparseRows:
         """Weights of the tokens that are no stop words and of their neighbouring pairs."""
         kept = np.flatnonzero(pc.invert(pc.is_in(tokens, pa.array(self.stop_words, pa.string()))))
@@ -99,5 +100,23 @@ class FeatureSpace:
         return self.vocabularies[block].weigh(np.concatenate([rows, rows[firsts]]), terms, height)
 
 
+def char_grams(words: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Every sequence of two to four characters within the space-padded words, preceded by its row.
+
+    A review has about three per character. Cutting each distinct word of a batch only once is several
+    times faster than building them all as strings, which is what Spark's array functions would do.
+    """
+
+    def cut(padded: str) -> list[str]:
+        return [padded[start : start + size] for size in GRAM_SIZES for start in range(len(padded) - size + 1)]
+
+    rows, occurrences = flatten(words)
+    occurrences = occurrences.dictionary_encode()
+    by_word = pa.array([cut(f" {word} ") for word in occurrences.dictionary.to_pylist()], pa.list_(pa.string()))
+    grams = by_word.flatten().dictionary_encode()
+    places, numbers = flatten(pa.ListArray.from_arrays(by_word.offsets, grams.indices).take(occurrences.indices))
+    return rows[places], pa.DictionaryArray.from_arrays(numbers, grams.dictionary)
+
+
 def raw_behaviors(inputs: pa.StructArray) -> np.ndarray:
     return inputs.field("behaviors").flatten().to_numpy().reshape(-1, len(BEHAVIORS))

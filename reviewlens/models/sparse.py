@@ -1,6 +1,6 @@
 """The feature values of a batch of reviews, as a sparse matrix."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,14 @@ def unflatten(rows: np.ndarray, elements: pa.Array, height: int) -> pa.ListArray
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(height + 1)).astype(np.int32), elements)
 
 
+def rows_by_dataset(datasets: pa.Array, most: int) -> Iterator[tuple[str, np.ndarray]]:
+    """Each dataset in a batch with the numbers of its rows, at ``most`` so many at a time."""
+    for dataset in datasets.drop_null().unique():
+        rows = np.flatnonzero(pc.equal(datasets, dataset).fill_null(False))
+        for start in range(0, len(rows), most):
+            yield dataset.as_py(), rows[start : start + most]
+
+
 class SparseRows(NamedTuple):
     """One entry per stored value. Within a row, columns rise."""
 

@@ -115,11 +115,7 @@ def outcomes_as_text(explained: DataFrame) -> str:
 
 
 def _with_forest(suites: Suites) -> Suites:
-    return {
-        dataset: ModelSuite(suite.features, {HYBRID_FOREST: suite.classifiers[HYBRID_FOREST]})
-        for dataset, suite in suites.items()
-        if HYBRID_FOREST in suite.classifiers
-    }
+    return {name: suite.only([HYBRID_FOREST]) for name, suite in suites.items() if HYBRID_FOREST in suite.classifiers}
 
 
 def _explain_words(suite: ModelSuite, inputs: pa.StructArray) -> pa.Array:

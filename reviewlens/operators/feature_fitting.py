@@ -1,7 +1,9 @@
 """Fitting vocabularies and scalers on training reviews, for all datasets in the same pass."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,9 @@ from reviewlens.models.features import (
     FeatureSpace,
     Scaler,
     Vocabulary,
+    char_grams,
 )
+from reviewlens.models.sparse import SparseRows, rows_by_dataset
 from reviewlens.operators.ranking import top_per_group
 from reviewlens.session import concurrently
 from reviewlens.sources.small_tables import broadcast_if_small, collect_small
@@ -28,20 +32,46 @@ from reviewlens.sources.small_tables import broadcast_if_small, collect_small
 MIN_DOC_COUNT = 2
 MAX_DOC_PERCENT = 95
 
+REVIEWS_PER_GRAM_COUNT = 2500
 
-def fit_vocabulary(train: DataFrame, terms: Column, size: int) -> DataFrame:
-    """Each dataset's ``size`` most frequent usable terms, with counts, ``idf`` and frequency ``rank``.
 
-    ``terms`` is an array with one element per occurrence in the review.
-    """
-    corpus_sizes = train.groupBy("dataset").agg(F.count("*").alias("documents"))
+def count_terms(train: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Partial ``doc_count`` and ``total_count`` of words and word pairs, for ``fit_vocabulary``."""
+    terms = text.terms(F.col("review_text"), stop_words)
     # Each review's distinct terms are listed ahead of its occurrences, so one aggregation counts both.
     listings = bind(terms, lambda occurrences: F.array(F.array_distinct(occurrences), occurrences))
+    return train.select("dataset", F.posexplode(listings).alias("total_count", "terms")).select(
+        "dataset", F.explode("terms").alias("term"), (1 - F.col("total_count")).alias("doc_count"), "total_count"
+    )
+
+
+def count_grams(train: DataFrame) -> DataFrame:
+    """Like ``count_terms`` for character sequences, which are added up within each Arrow batch first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dataset, own in rows_by_dataset(batch["dataset"], REVIEWS_PER_GRAM_COUNT):
+                rows, grams = char_grams(batch["words"].take(own))
+                counts = SparseRows.counting(rows, grams.indices.to_numpy(), len(own), len(grams.dictionary))
+                yield pa.record_batch(
+                    {
+                        "dataset": pa.repeat(dataset, counts.width),
+                        "term": grams.dictionary,
+                        "doc_count": np.bincount(counts.columns),
+                        "total_count": np.bincount(grams.indices.to_numpy()),
+                    }
+                )
+
+    words = train.select("dataset", text.words(F.lower("review_text")).alias("words"))
+    return words.mapInArrow(count, "dataset string, term string, doc_count bigint, total_count bigint")
+
+
+def fit_vocabulary(train: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """Each dataset's ``size`` most frequent usable terms, with counts, ``idf`` and frequency ``rank``."""
+    corpus_sizes = train.groupBy("dataset").agg(F.count("*").alias("documents"))
     usable = (
-        train.select("dataset", F.posexplode(listings).alias("listing", "terms"))
-        .select("dataset", "listing", F.explode("terms").alias("term"))
-        .groupBy("dataset", "term")
-        .agg(F.sum(1 - F.col("listing")).alias("doc_count"), F.sum("listing").alias("total_count"))
+        counts.groupBy("dataset", "term")
+        .agg(F.sum("doc_count").alias("doc_count"), F.sum("total_count").alias("total_count"))
         .where(F.col("doc_count") >= MIN_DOC_COUNT)
         .join(broadcast_if_small(corpus_sizes), "dataset")
         .where(100 * F.col("doc_count") <= MAX_DOC_PERCENT * F.col("documents"))
@@ -76,22 +106,21 @@ def fit_feature_spaces(
 ) -> dict[str, FeatureSpace]:
     """Fit what the given feature blocks need, for each of the datasets."""
     train = train.where(F.col("dataset").isin(list(datasets)))
-    review_text = F.col("review_text")
 
-    def vocabularies(family: Sequence[str], terms: Column) -> dict[str, pa.Table]:
+    def vocabularies(family: Sequence[str], count: Callable[[DataFrame], DataFrame]) -> dict[str, pa.Table]:
         """One fit serves all blocks of a family, since a smaller vocabulary is the head of a larger."""
         sizes = {block: VOCABULARY_SIZES[block] for block in family if block in blocks}
         if not sizes:
             return {}
         largest = max(sizes.values())
-        fitted = collect_small(fit_vocabulary(train, terms, largest), "terms", largest * len(datasets))
+        fitted = collect_small(fit_vocabulary(train, count(train), largest), "terms", largest * len(datasets))
         return {block: fitted.filter(pc.field("rank") <= size) for block, size in sizes.items()}
 
     word_terms, char_terms, statistics = concurrently(
         train.sparkSession,
         [
-            lambda: vocabularies([WORDS, TOP_WORDS], text.terms(review_text, stop_words)),
-            lambda: vocabularies([CHARS], text.char_grams(review_text)),
+            lambda: vocabularies([WORDS, TOP_WORDS], partial(count_terms, stop_words=stop_words)),
+            lambda: vocabularies([CHARS], count_grams),
             lambda: collect_small(fit_scaler(train), "scaler rows") if BEHAVIOR in blocks else None,
         ],
     )

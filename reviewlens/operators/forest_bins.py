@@ -1,0 +1,56 @@
+"""The value ranges between which trees may cut."""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from reviewlens.models.features import BEHAVIOR
+from reviewlens.models.sparse import SparseRows
+from reviewlens.operators.forest_histograms import BINS
+from reviewlens.operators.ranking import exact_quantiles
+from reviewlens.operators.scoring import vector_entries
+from reviewlens.operators.training_set import TrainingSet
+from reviewlens.sources.small_tables import collect_small
+
+# Term weights lie between 0 and 1 and are mostly small, so their bins widen towards 1.
+TERM_EDGES = np.linspace(0, 1, 17) ** 2
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The upper bin edges of a dataset's columns: first its ``terms``, then the behaviours."""
+
+    terms: int
+    behavior_edges: Sequence[np.ndarray]
+
+    def assign(self, features: SparseRows) -> SparseRows:
+        """The same entries, with each value replaced by the number of its bin."""
+        bins = np.searchsorted(TERM_EDGES, features.values)
+        for column, edges in enumerate(self.behavior_edges, start=self.terms):
+            own = features.columns == column
+            bins[own] = np.searchsorted(edges, features.values[own])
+        return features._replace(values=bins)
+
+    def edges(self) -> np.ndarray:
+        """The upper edge by column and bin."""
+        matrix = np.full((self.terms + len(self.behavior_edges), BINS), np.inf)
+        matrix[: self.terms, : len(TERM_EDGES)] = TERM_EDGES
+        for row, edges in zip(matrix[self.terms :], self.behavior_edges):
+            row[: len(edges)] = edges
+        return matrix
+
+
+def fit_bins(training: TrainingSet, blocks: Sequence[str]) -> dict[str, Bins]:
+    """Behaviours are binned at their exact quantiles, which outliers cannot distort."""
+    edges = defaultdict(list)
+    if BEHAVIOR in blocks:
+        values = training.vectors.select("dataset", vector_entries(BEHAVIOR))
+        quantiles = collect_small(exact_quantiles(values, ["dataset", "index"], "value", BINS), "bin edges")
+        for row in quantiles.sort_by("index").to_pylist():
+            edges[row["dataset"]].append(np.unique(row["quantiles"]))
+    return {
+        dataset: Bins(training.spaces[dataset].width(blocks) - len(edges[dataset]), edges[dataset])
+        for dataset in training.corpus.datasets
+    }

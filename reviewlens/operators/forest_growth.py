@@ -23,6 +23,10 @@ class GrowingGrove:
         self.splits = [np.empty((4, 0), np.int32)]
         self.open = np.arange(len(grove.trees))
 
+    @property
+    def open_counts(self) -> np.ndarray:
+        return self.counts[:, self.open]
+
     def apply(self, splits: Splits, candidates: np.ndarray) -> Route:
         """Add the children of a round's splits. Nodes that found none try other columns next round."""
         parents = self.open[splits.position - 1]

@@ -13,10 +13,15 @@ import numpy as np
 
 from reviewlens.models.sparse import SparseRows
 
-BINS = 64
 NO_FOLD = -1
 SEED = 42
 
+# While counting, a review's entry is one 32-bit number: position, candidate, bin, and a tag that holds
+# its draws and label. Sorting those numbers brings each cell of the histogram together.
+CANDIDATE_BITS, BIN_BITS, TAG_BITS = 7, 6, 4
+BINS = 1 << BIN_BITS
+CELLS_PER_POSITION = BINS << CANDIDATE_BITS
+
 # How often a review is drawn for a tree is Poisson(1), the limit of sampling with replacement.
 DRAW_LIMITS = (np.cumsum([exp(-1) / factorial(draws) for draws in range(7)]) * 2.0**64).astype(np.uint64)
 
@@ -43,7 +48,8 @@ class Grove:
         """
         random = np.random.default_rng([SEED, self.trees.start, round_no])
         width = len(self.columns)
-        drawn = [random.choice(width, isqrt(width), replace=False, shuffle=False) for _ in self.trees]
+        count = min(isqrt(width), 1 << CANDIDATE_BITS)
+        drawn = [random.choice(width, count, replace=False) for _ in self.trees]
         return (self.columns.start + np.array(drawn)).astype(np.int32)
 
     def impurity(self, counts: np.ndarray) -> np.ndarray:
@@ -75,8 +81,8 @@ class Block(NamedTuple):
         stored = np.flatnonzero(binned.values)
         stored = stored[np.argsort(binned.columns[stored], kind="stable")]
         starts = np.searchsorted(binned.columns[stored], np.arange(binned.width + 1))
-        rows, bins = binned.rows[stored].astype(np.int32), binned.values[stored].astype(np.uint8)
-        return cls(labels.astype(np.int8), folds.astype(np.int8), bootstrap_draws(seeds, trees), starts, rows, bins)
+        rows, bins = binned.rows[stored].astype(np.uint16), binned.values[stored].astype(np.uint8)
+        return cls(labels.astype(np.uint8), folds.astype(np.int8), bootstrap_draws(seeds, trees), starts, rows, bins)
 
     def dense_bins(self) -> np.ndarray:
         sizes = np.diff(self.column_starts)
@@ -97,30 +103,38 @@ class Block(NamedTuple):
         """Count the reviews in play by node, candidate and bin."""
         starts = self.column_starts[candidates.ravel()]
         sizes = self.column_starts[candidates.ravel() + 1] - starts
-        trees, choices = np.indices(candidates.shape).reshape(2, -1)
+        trees, choices = np.indices(candidates.shape, np.uint32).reshape(2, -1)
         entries = np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)
-        slots = np.repeat(trees * len(self.labels), sizes) + self.rows[entries]
-        nodes = positions.ravel()[slots]
-        live = np.flatnonzero(nodes)
-        cells = (nodes[live] * np.int64(candidates.shape[1]) + np.repeat(choices, sizes)[live]) * BINS
-        cells += self.bins[entries[live]]
-        # Sorting values is far cheaper than sorting by key, so draws and label ride in the low bits.
-        tagged = np.sort(cells << 4 | (self.draws[grove.trees] << 1 | self.labels).ravel()[slots[live]])
-        draws = tagged >> 1 & 7
-        deceptive = draws * (tagged & 1)
-        return Histogram.of_sorted(tagged >> 4, [np.ones_like(draws), draws - deceptive, deceptive])
+        tags = self.draws[grove.trees] << 1 | self.labels
+        states = positions * np.uint32(CELLS_PER_POSITION << TAG_BITS) | tags
+        keys = states.take(np.repeat(trees * len(self.labels), sizes) + self.rows.take(entries))
+        keys |= (np.repeat(choices << BIN_BITS, sizes) | self.bins.take(entries)) << TAG_BITS
+        keys.sort()
+        keys = keys[np.searchsorted(keys, np.uint32(CELLS_PER_POSITION << TAG_BITS)) :]
+
+        ends = _run_ends(keys)
+        keys, reviews = keys.take(ends), np.diff(ends, prepend=-1)
+        draws = reviews * (keys >> 1 & len(DRAW_LIMITS))
+        deceptive = draws * (keys & 1)
+        return Histogram.of_sorted(keys >> TAG_BITS, [reviews, draws - deceptive, deceptive])
 
 
 def advance(positions: np.ndarray, dense_bins: np.ndarray, routes: Sequence[Route]) -> np.ndarray:
     """The positions of all reviews in all trees after the given rounds."""
+    if not routes:
+        return positions
     height = positions.shape[1]
-    live = np.flatnonzero(positions)
-    rows, nodes = live % height, positions.ravel()[live].astype(np.intp)
+    live = np.flatnonzero(positions > 0)
+    rows, nodes = live - live // height * height, positions.take(live).astype(np.intp)
     for route in routes:
-        bins = dense_bins.ravel()[(route.column * np.intp(height))[nodes] + rows]
-        nodes = route.targets.ravel().astype(np.intp)[2 * nodes + (bins > route.last_left_bin[nodes])]
+        cells = (route.column * np.intp(height)).take(nodes)
+        cells += rows
+        goes_right = dense_bins.take(cells) > route.last_left_bin.take(nodes)
+        nodes *= 2
+        nodes += goes_right
+        nodes = route.targets.astype(np.intp).take(nodes)
     moved = np.zeros_like(positions)
-    moved.ravel()[live] = nodes
+    moved.ravel()[live] = nodes.astype(moved.dtype)
     return moved
 
 
@@ -153,8 +167,8 @@ class Histogram(NamedTuple):
 
     def best_splits(self, grove: Grove, node_counts: np.ndarray) -> Splits:
         """Try a cut below every occupied bin, and keep each node's purest that leaves large enough sides."""
-        columns, bins = np.divmod(self.cells.astype(np.int64), BINS)
-        positions, choices = np.divmod(columns, isqrt(len(grove.columns)))
+        cells = self.cells.astype(np.intp)
+        positions, columns, bins = cells // CELLS_PER_POSITION, cells >> BIN_BITS, cells & BINS - 1
         column_ends = _run_ends(columns)
         running = self.counts.cumsum(axis=1)
         right = np.repeat(running[:, column_ends], np.diff(column_ends, prepend=-1), axis=1) - running + self.counts
@@ -168,7 +182,8 @@ class Histogram(NamedTuple):
         best = best[_run_ends(positions[best])]
         # The cut lies midway between the chosen bin and the next occupied one below it.
         below = np.where((best > 0) & (columns[best - 1] == columns[best]), bins[best - 1], 0)
-        return Splits(positions[best], choices[best], (below + bins[best] - 1) // 2, right[:, best])
+        choices = columns[best] % (1 << CANDIDATE_BITS)
+        return Splits(positions[best], choices, (below + bins[best] - 1) // 2, right[:, best])
 
 
 def _run_ends(ordered: np.ndarray) -> np.ndarray:
@@ -183,4 +198,4 @@ def bootstrap_draws(seeds: np.ndarray, trees: int) -> np.ndarray:
     mixed = seeds.astype(np.uint64) + np.arange(trees, dtype=np.uint64)[:, None] * 0x9E3779B97F4A7C15
     mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
     mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-    return np.searchsorted(DRAW_LIMITS, mixed ^ mixed >> 31).astype(np.int8)
+    return np.searchsorted(DRAW_LIMITS, mixed ^ mixed >> 31).astype(np.uint8)

@@ -20,17 +20,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.models.features import BEHAVIOR, HYBRID, WORDS
-from reviewlens.models.sparse import SparseRows
+from reviewlens.models.features import HYBRID
+from reviewlens.models.sparse import SparseRows, rows_by_dataset
+from reviewlens.operators.forest_bins import Bins, fit_bins
 from reviewlens.operators.forest_growth import GrowingGrove, GrownForest
-from reviewlens.operators.forest_histograms import BINS, NO_FOLD, Block, Grove, Histogram, Route, Splits, advance
-from reviewlens.operators.ranking import exact_quantiles
-from reviewlens.operators.scoring import vector_entries
+from reviewlens.operators.forest_histograms import (
+    CELLS_PER_POSITION,
+    NO_FOLD,
+    Block,
+    Grove,
+    Histogram,
+    Route,
+    Splits,
+    advance,
+)
 from reviewlens.operators.training_set import TrainingSet
 from reviewlens.sources.small_tables import collect_small, share
 from reviewlens.sources.storage import scratch_folder
@@ -39,14 +46,13 @@ TREES = 200
 MAX_DEPTH = 30
 
 TREES_PER_GROVE = 50
-NODES_PER_SHARD = 4096
-MERGE_FAN_IN = 16
+NODES_PER_SHARD = 1024
+MERGE_FAN_IN = 32
 ROWS_PER_BLOCK = 10_000
 ROUNDS_PER_CHECKPOINT = 6
 
-# Term weights lie between 0 and 1 and are mostly small, so their bins widen towards 1.
-TERM_EDGES = np.linspace(0, 1, 17) ** 2
-
+# A block is a row of several megabytes. Each gets its own row group, so that readers hold one at a time.
+BLOCK_FILE_OPTIONS = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 BLOCK_SCHEMA = "dataset string, sender bigint, block binary, positions binary"
 HISTOGRAM_SCHEMA = "grove bigint, shard bigint, sender bigint, histogram binary"
 
@@ -78,20 +84,16 @@ def grow_forests(
     if not specs:
         return {}
     blocks = [block for block in HYBRID if any(block in spec.blocks for spec in specs)]
-    edges = _bin_edges(training, blocks)
+    bins = fit_bins(training, blocks)
     planned = [(spec, grove) for spec in dict.fromkeys(specs) for grove in _groves(training, blocks, spec)]
     groves = [grove for _, grove in planned]
-    pack = partial(_pack_blocks, blocks, edges, max(spec.trees for spec in specs))
+    pack = partial(_pack_blocks, blocks, bins, max(spec.trees for spec in specs))
     packed = training.vectors.select("dataset", "seed", "label", "fold", *blocks).mapInArrow(pack, BLOCK_SCHEMA)
-    largest = max(training.corpus.label_counts(spec.dataset).sum() for spec in specs)
 
     grown = defaultdict(list)
-    for (spec, _), growing in zip(planned, _grow(packed, groves, math.ceil(largest / ROWS_PER_BLOCK), max_depth)):
+    for (spec, _), growing in zip(planned, _grow(packed, groves, max_depth)):
         grown[spec].append(growing)
-    return {
-        spec: GrownForest.join(spec.blocks, parts, _edge_matrix(training, spec.dataset, edges))
-        for spec, parts in grown.items()
-    }
+    return {spec: GrownForest.join(spec.blocks, parts, bins[spec.dataset].edges()) for spec, parts in grown.items()}
 
 
 def _groves(training: TrainingSet, blocks: Sequence[str], spec: ForestSpec) -> Iterator[Grove]:
@@ -108,55 +110,35 @@ def _groves(training: TrainingSet, blocks: Sequence[str], spec: ForestSpec) -> I
         )
 
 
-def _bin_edges(training: TrainingSet, blocks: Sequence[str]) -> dict[str, dict[str, list[np.ndarray]]]:
-    """Per dataset and block, the upper edges of the bins: one set for all terms, one per behaviour."""
-    edges = {dataset: {block: [] for block in blocks} for dataset in training.corpus.datasets}
-    if BEHAVIOR in blocks:
-        values = training.vectors.select("dataset", vector_entries(BEHAVIOR))
-        quantiles = collect_small(exact_quantiles(values, ["dataset", "index"], "value", BINS), "bin edges")
-        for row in quantiles.sort_by("index").to_pylist():
-            edges[row["dataset"]][BEHAVIOR].append(np.unique(row["quantiles"]))
-    return edges
-
-
-def _edge_matrix(training: TrainingSet, dataset: str, edges: Mapping) -> np.ndarray:
-    terms = training.spaces[dataset].width([WORDS]) if WORDS in edges[dataset] else 0
-    behaviors = edges[dataset].get(BEHAVIOR, [])
-    matrix = np.full((terms + len(behaviors), BINS), np.inf)
-    matrix[:terms, : len(TERM_EDGES)] = TERM_EDGES
-    for row, own in zip(matrix[terms:], behaviors):
-        row[: len(own)] = own
-    return matrix
-
-
-def _grow(packed: DataFrame, groves: Sequence[Grove], senders: int, max_depth: int) -> list[GrowingGrove]:
+def _grow(packed: DataFrame, groves: Sequence[Grove], max_depth: int) -> list[GrowingGrove]:
     """Run the rounds. Positions are stored every few rounds, and tasks replay the splits made since."""
     spark = packed.sparkSession
     with scratch_folder(spark) as scratch:
-        stored = (scratch / "round-0").write_table(packed)
-        growing = [GrowingGrove(grove, counts) for grove, counts in zip(groves, _count_roots(stored, groves))]
+        stored = (scratch / "packed").write_table(packed, **BLOCK_FILE_OPTIONS)
+        root_counts, senders = _count_roots(stored, groves)
+        growing = [GrowingGrove(grove, counts) for grove, counts in zip(groves, root_counts)]
         routes = defaultdict(list)
         for round_no in range(max_depth):
             requests = {
-                number: Request(state.grove, routes[number], state.grove.draw_candidates(round_no), state.counts[:, state.open])
+                number: Request(state.grove, routes[number], state.grove.draw_candidates(round_no), state.open_counts)
                 for number, state in enumerate(growing)
                 if len(state.open) and state.grove.columns
             }
             if not requests:
                 break
-            shared = share(spark, requests)
-            splits = _find_splits(stored, shared, senders)
-            if (round_no + 1) % ROUNDS_PER_CHECKPOINT == 0 and round_no + 1 < max_depth:
-                moved = stored.mapInArrow(partial(_store_positions, shared), BLOCK_SCHEMA)
-                stored = (scratch / f"round-{round_no}").write_table(moved)
+            if round_no and round_no % ROUNDS_PER_CHECKPOINT == 0:
+                moved = stored.mapInArrow(partial(_store_positions, share(spark, requests)), BLOCK_SCHEMA)
+                stored = (scratch / f"before-{round_no}").write_table(moved, **BLOCK_FILE_OPTIONS)
+                requests = {number: request._replace(routes=[]) for number, request in requests.items()}
                 routes.clear()
-            shared.destroy()
-            for number, request in requests.items():
-                routes[number].append(growing[number].apply(splits[number], request.candidates))
+            for number, splits in _find_splits(stored, requests, senders).items():
+                routes[number].append(growing[number].apply(splits, requests[number].candidates))
     return growing
 
 
-def _count_roots(stored: DataFrame, groves: Sequence[Grove]) -> list[np.ndarray]:
+def _count_roots(stored: DataFrame, groves: Sequence[Grove]) -> tuple[list[np.ndarray], int]:
+    """Each grove's counts at its roots, and the most blocks that any grove has."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _unpack_blocks(batches):
             for number, grove in enumerate(groves):
@@ -167,54 +149,50 @@ def _count_roots(stored: DataFrame, groves: Sequence[Grove]) -> list[np.ndarray]
                     )
 
     counted = stored.mapInArrow(count, "grove bigint, cell bigint, amount bigint")
-    totals = counted.groupBy("grove", "cell").agg(F.sum("amount").alias("amount")).toArrow().sort_by("cell")
+    summed = counted.groupBy("grove", "cell").agg(F.sum("amount").alias("amount"), F.count("*").alias("blocks"))
+    totals = collect_small(summed, "root counts", limit=3 * TREES_PER_GROVE * len(groves)).sort_by("cell")
     owners, amounts = totals["grove"].to_numpy(), totals["amount"].to_numpy()
-    return [amounts[owners == number].reshape(-1, len(grove.trees)) for number, grove in enumerate(groves)]
+    counts = [amounts[owners == number].reshape(-1, len(grove.trees)) for number, grove in enumerate(groves)]
+    return counts, max(totals["blocks"].to_pylist())
+
 
+def _find_splits(stored: DataFrame, requests: Mapping[int, Request], senders: int) -> dict[int, Splits]:
+    """One round. Histograms are merged in steps, so no task receives them from more than a few blocks.
 
-def _find_splits(stored: DataFrame, requests: Broadcast, senders: int) -> dict[int, Splits]:
-    """One round. Histograms are merged in steps, so no task receives them from more than a few blocks."""
-    histograms = stored.mapInArrow(partial(_count_blocks, requests), HISTOGRAM_SCHEMA)
+    What comes back is at most one split per open node, a number that ``MAX_OPEN_NODES`` bounds.
+    """
+    shared = share(stored.sparkSession, requests)
+    histograms = stored.mapInArrow(partial(_count_blocks, shared), HISTOGRAM_SCHEMA)
     while senders > MERGE_FAN_IN:
         senders = math.ceil(senders / MERGE_FAN_IN)
         regrouped = histograms.withColumn("sender", F.pmod("sender", F.lit(senders)))
         histograms = regrouped.groupBy("grove", "shard", "sender").applyInArrow(_merge_histograms, HISTOGRAM_SCHEMA)
 
     def choose(group: pa.Table) -> pa.Table:
-        request = requests.value[group["grove"][0].as_py()]
+        request = shared.value[group["grove"][0].as_py()]
         splits = _merged(group).best_splits(request.grove, request.node_counts)
         return group.select(["grove", "shard"]).slice(0, 1).append_column("splits", [[_dumps(splits)]])
 
     nothing = np.empty(0, np.int64)
-    parts = {number: [Splits(nothing, nothing, nothing, nothing.reshape(3, 0))] for number in requests.value}
+    parts = {number: [Splits(nothing, nothing, nothing, nothing.reshape(3, 0))] for number in requests}
     chosen = histograms.groupBy("grove", "shard").applyInArrow(choose, "grove bigint, shard bigint, splits binary")
     for number, _, splits in sorted(chosen.collect()):
         parts[number].append(pickle.loads(splits))
+    shared.destroy()
     return {number: Splits(*map(np.hstack, zip(*shards))) for number, shards in parts.items()}
 
 
 def _pack_blocks(
-    blocks: Sequence[str], edges: Mapping, trees: int, batches: Iterator[pa.RecordBatch]
+    blocks: Sequence[str], bins: Mapping[str, Bins], trees: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for dataset in batch["dataset"].unique().to_pylist():
-            own = batch.filter(pc.equal(batch["dataset"], dataset))
-            for start in range(0, len(own), ROWS_PER_BLOCK):
-                rows = own.slice(start, ROWS_PER_BLOCK)
-                binned = SparseRows.side_by_side([_binned(rows[name], edges[dataset][name]) for name in blocks])
-                labels, folds, seeds = (rows[name].to_numpy() for name in ("label", "fold", "seed"))
-                block = Block.pack(binned, labels, folds, seeds, trees)
-                row = {"dataset": dataset, "sender": seeds[0], "block": _dumps(block), "positions": pickle.dumps({})}
-                yield pa.RecordBatch.from_pylist([row])
-
-
-def _binned(vectors: pa.StructArray, column_edges: Sequence[np.ndarray]) -> SparseRows:
-    matrix = SparseRows.from_vectors(vectors)
-    bins = np.searchsorted(TERM_EDGES, matrix.values)
-    for column, edges in enumerate(column_edges):
-        own = matrix.columns == column
-        bins[own] = np.searchsorted(edges, matrix.values[own])
-    return matrix._replace(values=bins)
+        for dataset, own in rows_by_dataset(batch["dataset"], ROWS_PER_BLOCK):
+            reviews = batch.take(own)
+            features = SparseRows.side_by_side([SparseRows.from_vectors(reviews[name]) for name in blocks])
+            labels, folds, seeds = (reviews[name].to_numpy() for name in ("label", "fold", "seed"))
+            block = Block.pack(bins[dataset].assign(features), labels, folds, seeds, trees)
+            row = {"dataset": dataset, "sender": seeds[0], "block": _dumps(block), "positions": pickle.dumps({})}
+            yield pa.RecordBatch.from_pylist([row])
 
 
 def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
@@ -244,9 +222,8 @@ def _count_blocks(requests: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
         for number, positions in _current_positions(row, block, requests.value):
             request = requests.value[number]
             histogram = block.histogram(request.grove, positions, request.candidates)
-            shard_cells = NODES_PER_SHARD * request.candidates.shape[1] * BINS
             shard_count = request.node_counts.shape[1] // NODES_PER_SHARD + 1
-            bounds = np.searchsorted(histogram.cells, np.arange(shard_count + 1) * shard_cells)
+            bounds = np.searchsorted(histogram.cells, np.arange(shard_count + 1) * NODES_PER_SHARD * CELLS_PER_POSITION)
             for shard in np.flatnonzero(np.diff(bounds)):
                 part = _dumps([values[..., bounds[shard] : bounds[shard + 1]] for values in histogram], narrow=True)
                 shards.append({"grove": number, "shard": shard, "sender": row["sender"], "histogram": part})

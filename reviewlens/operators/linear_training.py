@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.models.classifiers import LinearClassifier
-from reviewlens.models.features import WORDS
+from reviewlens.models.features import CHARS, WORDS
 from reviewlens.operators.calibration import fit_sigmoids
 from reviewlens.operators.scoring import vector_entries
 from reviewlens.operators.split import FOLDS
@@ -32,11 +32,12 @@ NAIVE_BAYES_SMOOTHING = 1.0
 
 # Each round of a fit is one Spark job, so small inputs are gathered into few tasks.
 ROWS_PER_TASK = 25_000
+ROWS_PER_TASK_WITH_GRAMS = 4_000
 MIN_TASKS = 2
 
 # The value of every feature in the ballast row, and what the row adds to each feature's sum of squares.
 BALLAST_VALUE = 1e9
-BALLAST_SQUARES = 6.0
+BALLAST_SQUARES = 50.0
 
 
 class LogisticFit(NamedTuple):
@@ -103,7 +104,9 @@ def fit_calibrated_svm(training: TrainingSet, dataset: str) -> LinearClassifier:
 
 def _fit_svm(training: TrainingSet, dataset: str, fold: int) -> LinearSVCModel:
     examples, penalty = _weighted_examples(training, dataset, [WORDS], without_fold=fold)
-    machine = LinearSVC(regParam=penalty, standardization=False, weightCol="weight", maxIter=MAX_ROUNDS, tol=SVM_TOLERANCE)
+    machine = LinearSVC(
+        regParam=penalty, standardization=False, weightCol="weight", maxIter=MAX_ROUNDS, tol=SVM_TOLERANCE
+    )
     return machine.fit(examples).setRawPredictionCol(f"margin{fold}").setPredictionCol("")
 
 
@@ -121,7 +124,8 @@ def _weighted_examples(
     examples = rows.select("features", "label", weight.alias("weight")).unionByName(
         _ballast(training, training.spaces[dataset].width(blocks))
     )
-    return examples.coalesce(max(MIN_TASKS, math.ceil(reviews / ROWS_PER_TASK))), 1 / reviews
+    tasks = math.ceil(reviews / (ROWS_PER_TASK_WITH_GRAMS if CHARS in blocks else ROWS_PER_TASK))
+    return examples.coalesce(max(MIN_TASKS, tasks)), 1 / reviews
 
 
 def _ballast(training: TrainingSet, width: int) -> DataFrame:

@@ -59,10 +59,11 @@ def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_score = scored.groupBy(*keys, "probability").agg(
         F.sum("label").alias("tp"), F.sum(1 - F.col("label")).alias("fp"), F.lit(1).alias("points")
     )
+    origin_and_first = F.when(F.col("running_points") == 1, F.lit([True, False])).otherwise(F.lit([False]))
     curve = (
         running_totals(by_score, keys, F.desc("probability"), ["tp", "fp", "points"])
         .where((F.col("total_tp") > 0) & (F.col("total_fp") > 0))
-        .withColumn("origin", F.explode(F.when(F.col("running_points") == 1, F.lit([True, False])).otherwise(F.lit([False]))))
+        .withColumn("origin", F.explode(origin_and_first))
     )
     point_no, tp, fp = (F.when(F.col("origin"), 0).otherwise(F.col(f"running_{n}")) for n in ("points", "tp", "fp"))
     return curve.select(
@@ -76,7 +77,9 @@ def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def threshold_sweep(scored: DataFrame, keys: Sequence[str], thresholds: Sequence[Decimal] = SWEEP_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    scored: DataFrame, keys: Sequence[str], thresholds: Sequence[Decimal] = SWEEP_THRESHOLDS
+) -> DataFrame:
     """Precision and recall per group and threshold. All thresholds are counted in one aggregation."""
     positive = F.col("label") == 1
 
@@ -115,7 +118,7 @@ def sketched_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         return [F.count(scores).alias(name), F.percentile_approx(scores, levels, SKETCH_ACCURACY).alias(f"{name}_at")]
 
     def add_wins(wins: Column, positive: Column) -> Column:
-        return F.aggregate("negatives_at", wins, lambda total, negative: total + (F.signum(positive - negative) + 1) / 2)
+        return F.aggregate("negatives_at", wins, lambda total, other: total + (F.signum(positive - other) + 1) / 2)
 
     auc = F.aggregate("positives_at", F.lit(0.0), add_wins) / SKETCH_QUANTILES**2
     return (

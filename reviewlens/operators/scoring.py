@@ -22,7 +22,7 @@ from reviewlens.functions import text, verdicts
 from reviewlens.functions.behavior import behaviors
 from reviewlens.models.classifiers import ModelSuite, Suites
 from reviewlens.models.features import BEHAVIOR, CHARS, HASHED, TOP_WORDS, WORDS, FeatureSpace
-from reviewlens.models.sparse import SparseRows, flatten, unflatten
+from reviewlens.models.sparse import SparseRows, flatten, rows_by_dataset, unflatten
 from reviewlens.operators.rejects import NO_MODEL, OK, SCORED
 from reviewlens.sources.small_tables import share
 
@@ -42,7 +42,7 @@ def model_inputs(blocks: Collection[str], wants_behavior: Column | None = None,
     if WORDS in blocks or TOP_WORDS in blocks:
         fields["tokens"] = text.tokens(review_text)
     if CHARS in blocks:
-        fields["grams"] = text.char_grams(review_text)
+        fields["lower_words"] = text.words(F.lower(review_text))
     if HASHED in blocks:
         fields["buckets"] = text.token_buckets(review_text)
     if BEHAVIOR in blocks:
@@ -59,23 +59,22 @@ def per_dataset(
 ) -> Callable[[Column, Column], Column]:
     """A function of ``(dataset, inputs)`` that runs ``compute`` with the model of each row's dataset.
 
-    Rows whose dataset has no model give null.
+    Rows whose dataset has no model give null. Each model is broadcast by itself, so a worker unpacks
+    only those that it meets.
     """
     returns = DataType.fromDDL(returns) if isinstance(returns, str) else returns
     arrow_type = to_arrow_type(returns)
-    shared = share(spark, dict(models))
+    shared = {dataset: share(spark, model) for dataset, model in models.items()}
 
     @F.arrow_udf(returns)
     def apply_models(datasets: pa.Array, inputs: pa.Array) -> pa.Array:
         results, done = [pa.array([], arrow_type)], 0
         result_of_row = np.full(len(datasets), -1)
-        for dataset in shared.value.keys() & datasets.unique().to_pylist():
-            own = np.flatnonzero(pc.equal(datasets, dataset).fill_null(False))
-            result_of_row[own] = done + np.arange(len(own))
-            done += len(own)
-            for start in range(0, len(own), STEP_ROWS):
-                step = inputs.take(own[start : start + STEP_ROWS])
-                results.append(compute(shared.value[dataset], step).cast(arrow_type))
+        for dataset, own in rows_by_dataset(datasets, STEP_ROWS):
+            if dataset in shared:
+                results.append(compute(shared[dataset].value, inputs.take(own)).cast(arrow_type))
+                result_of_row[own] = np.arange(done, done + len(own))
+                done += len(own)
         return pa.concat_arrays(results).take(pa.array(result_of_row, mask=result_of_row < 0))
 
     # Keeps the optimizer from copying the call into filters, which would score each review again.
@@ -97,19 +96,16 @@ def unless_model_missing(status: Column, suites: Suites) -> Column:
 
 
 def with_probabilities(
-    reviews: DataFrame,
-    suites: Suites,
-    models: Sequence[str] | Column,
-    dataset: Column | None = None,
+    reviews: DataFrame, suites: Suites, models: Sequence[str] | Column, model_dataset: Column | None = None
 ) -> DataFrame:
     """Add ``probabilities`` of deception, one per named model, and the number of ``known_terms``.
 
     ``models`` is a list of names, or an array column that names them row by row. They are taken from
-    the suite of ``dataset``, by default the review's own. A model that is missing gives null.
+    the suite of ``model_dataset``, by default the review's own. A model that is missing gives null.
     """
     names = _model_names(suites) if isinstance(models, Column) else models
     chosen = models if isinstance(models, Column) else F.array(*map(F.lit, models))
-    suites = {owner: _only(suite, names) for owner, suite in suites.items()}
+    suites = {dataset: suite.only(names) for dataset, suite in suites.items()}
     readers = [(name, model.blocks) for suite in suites.values() for name, model in suite.classifiers.items()]
     behavioral = sorted({name for name, blocks in readers if BEHAVIOR in blocks})
     inputs = model_inputs(
@@ -118,17 +114,22 @@ def with_probabilities(
         models=chosen,
     )
     predict = per_dataset(reviews.sparkSession, suites, _predict, "probabilities array<double>, known_terms int")
-    scores = predict(F.col("dataset") if dataset is None else dataset, inputs)
-    return reviews.withColumn("scores", scores).select(*reviews.columns, "scores.*")
+    return (
+        reviews.withColumn("inputs", inputs)
+        .withColumn("model_dataset", F.col("dataset") if model_dataset is None else model_dataset)
+        .withColumn("scores", predict(F.col("model_dataset"), F.col("inputs")))
+        .select(*reviews.columns, "model_dataset", "scores.*")
+    )
 
 
-def score(reviews: DataFrame, suites: Suites, models: Sequence[str], dataset: str = "dataset") -> DataFrame:
-    """One row per review and named ``model`` that its dataset has, with the ``probability``."""
-    served = [owner for owner, suite in suites.items() if suite.classifiers.keys() & set(models)]
-    scored = with_probabilities(reviews.where(F.col(dataset).isin(served)), suites, models, F.col(dataset))
-    by_model = F.map_from_arrays(F.lit(list(models)), "probabilities")
-    rows = scored.select(*reviews.columns, "known_terms", F.explode(by_model).alias("model", "probability"))
-    return rows.where(F.col("probability").isNotNull())
+def score(reviews: DataFrame, suites: Suites, models: Sequence[str], model_dataset: Column | None = None) -> DataFrame:
+    """Like ``with_probabilities``, with one row per review and existing ``model`` that has its ``probability``."""
+    by_model = F.explode(F.map_from_arrays(F.lit(list(models)), "probabilities"))
+    return (
+        with_probabilities(reviews, suites, models, model_dataset)
+        .select(*reviews.columns, "model_dataset", "known_terms", by_model.alias("model", "probability"))
+        .where(F.col("probability").isNotNull())
+    )
 
 
 def judge(reviews: DataFrame, suites: Suites, model: str) -> DataFrame:
@@ -137,11 +138,9 @@ def judge(reviews: DataFrame, suites: Suites, model: str) -> DataFrame:
 
 
 def score_across_datasets(reviews: DataFrame, suites: Suites, models: Sequence[str], own: bool) -> DataFrame:
-    """Like ``score``, with the suite of every other ``model_dataset`` and, if ``own``, the review's too."""
-    owners = F.lit(sorted(suites)).cast("array<string>")
-    if not own:
-        owners = F.array_remove(owners, F.col("dataset"))
-    return score(reviews.withColumn("model_dataset", F.explode(owners)), suites, models, "model_dataset")
+    """``score`` with the suite of every other dataset and, if ``own``, with the review's too."""
+    datasets = F.lit(sorted(suites)).cast("array<string>")
+    return score(reviews, suites, models, F.explode(datasets if own else F.array_remove(datasets, F.col("dataset"))))
 
 
 def screen(reviews: DataFrame, suites: Suites, only: Column | None = None) -> DataFrame:
@@ -219,10 +218,6 @@ def _model_names(suites: Suites) -> list[str]:
     return sorted({name for suite in suites.values() for name in suite.classifiers})
 
 
-def _only(suite: ModelSuite, names: Collection[str]) -> ModelSuite:
-    return ModelSuite(suite.features, {name: model for name, model in suite.classifiers.items() if name in names})
-
-
 def _predict(suite: ModelSuite, inputs: pa.StructArray) -> pa.StructArray:
     block = cache(partial(suite.features.block, inputs=inputs))
     rows, models = flatten(inputs.field("models"))

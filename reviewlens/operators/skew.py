@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.sources.small_tables import broadcast_if_small
@@ -17,11 +17,9 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     The number of partitions is explicit, since Spark would otherwise merge them by size alone.
     """
-    return rows.repartition(task_count(rows.sparkSession), *key)
-
-
-def task_count(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *key)
 
 
 def attach(

@@ -16,7 +16,7 @@ SEED = 42
 FOLDS = 3
 
 STRATUM = ["dataset", "label"]
-BUCKET_DIGITS = 4
+BUCKET_DIGITS = 3
 
 
 def is_labelled() -> Column:
@@ -82,7 +82,7 @@ def _fold_starts(places: DataFrame) -> DataFrame:
     """Per stratum, the ``place`` of each fold's first row.
 
     Counts per digest prefix tell which bucket holds a start, and only those buckets are sorted.
-    Digests are uniform, so each holds about 1 in 65,536 rows of its stratum.
+    Digests are uniform, so each holds about 1 in 4,096 rows of its stratum.
     """
     bucketed = places.withColumn("bucket", F.substring("place.digest", 1, BUCKET_DIGITS))
     stratum = Window.partitionBy(*STRATUM)

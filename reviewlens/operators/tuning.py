@@ -5,6 +5,7 @@ grown and all eight settings are read from it, instead of growing twenty-four.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -12,13 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from reviewlens.models.classifiers import Forest
 from reviewlens.models.features import HYBRID
+from reviewlens.models.sparse import SparseRows
 from reviewlens.operators.forest_growth import GrownForest
 from reviewlens.operators.forest_training import MAX_DEPTH, ForestSpec
 from reviewlens.operators.metrics import verdict_metrics
-from reviewlens.operators.scoring import model_inputs, per_dataset
+from reviewlens.operators.scoring import per_dataset
 from reviewlens.operators.split import FOLDS
 from reviewlens.operators.training_set import TrainingSet
+from reviewlens.session import concurrently
 from reviewlens.sources.small_tables import collect_small
 
 
@@ -29,7 +33,10 @@ class Setting(NamedTuple):
 
 
 # The settings to compare: depth limit (None for unlimited), fewest reviews to split a node, and trees.
-GRID = tuple(Setting(*values) for values in product((None, 30), (2, 5), (100, 200)))
+MAX_DEPTHS = (None, 30)
+MIN_SPLITS = (2, 5)
+TREE_COUNTS = (100, 200)
+GRID = tuple(Setting(*values) for values in product(MAX_DEPTHS, MIN_SPLITS, TREE_COUNTS))
 
 GRID_SCHEMA = (
     "dataset string, setting_no int, max_depth int, min_split int, trees int, f1_fold0 double, "
@@ -61,23 +68,28 @@ def fold_forests(datasets: Sequence[str]) -> list[ForestSpec]:
 
 def compare_settings(training: TrainingSet, grown: Mapping[ForestSpec, GrownForest]) -> dict[str, GridResult]:
     """Score every training review, under every setting, with the forest that has not seen its fold."""
-    datasets, train = training.corpus.datasets, training.corpus.train
-
-    def fold_model(forest: GrownForest) -> tuple:
-        return forest.forest(), {size: forest.votes(size) for size in {setting.min_split for setting in GRID}}
-
-    models = {
-        dataset: (training.spaces[dataset], [fold_model(grown[spec]) for spec in fold_forests([dataset])])
-        for dataset in datasets
-    }
-    predict = per_dataset(train.sparkSession, models, _out_of_fold_probabilities, "array<double>")
-    by_setting = predict(F.col("dataset"), model_inputs(HYBRID, fold=F.col("fold")))
-    scored = train.withColumn("by_setting", by_setting).select(
-        "dataset", "fold", "label", F.posexplode("by_setting").alias("setting", "probability")
-    )
+    datasets = training.corpus.datasets
+    inputs = F.struct(*(F.unwrap_udt(block).alias(block) for block in HYBRID))
+
+    def fold_metrics(fold: int) -> pa.Table:
+        forests = {dataset: grown[ForestSpec(dataset, without_fold=fold)] for dataset in datasets}
+        models = {
+            dataset: (full.forest(), {size: full.votes(size) for size in MIN_SPLITS})
+            for dataset, full in forests.items()
+        }
+        predict = per_dataset(training.vectors.sparkSession, models, _probabilities_by_setting, "array<double>")
+        scored = (
+            training.vectors.where(F.col("fold") == fold)
+            .withColumn("by_setting", predict(F.col("dataset"), inputs))
+            .select("dataset", "label", F.posexplode("by_setting").alias("setting", "probability"))
+        )
+        return collect_small(verdict_metrics(scored, ["dataset", "setting"]), "fold scores")
+
     results = {dataset: GridResult(np.zeros((len(GRID), FOLDS))) for dataset in datasets}
-    for row in collect_small(verdict_metrics(scored, ["dataset", "setting", "fold"]), "fold scores").to_pylist():
-        results[row["dataset"]].f1[row["setting"], row["fold"]] = row["f1"]
+    by_fold = concurrently(training.vectors.sparkSession, [partial(fold_metrics, fold) for fold in range(FOLDS)])
+    for fold, metrics in enumerate(by_fold):
+        for row in metrics.to_pylist():
+            results[row["dataset"]].f1[row["setting"], fold] = row["f1"]
     return results
 
 
@@ -85,13 +97,8 @@ def _replacement(setting: Setting) -> str | None:
     return f"max_depth {MAX_DEPTH}" if setting.max_depth is None else None
 
 
-def _out_of_fold_probabilities(model: tuple, inputs: pa.StructArray) -> pa.Array:
-    space, fold_models = model
-    features, folds = space.matrix(HYBRID, inputs), inputs.field("fold").to_numpy()
-    probabilities = np.zeros((len(inputs), len(GRID)))
-    for fold, (forest, votes) in enumerate(fold_models):
-        own = np.flatnonzero(folds == fold)
-        leaves = forest.leaves(features.take(own))
-        for column, setting in enumerate(GRID):
-            probabilities[own, column] = votes[setting.min_split][leaves[:, : setting.trees]].mean(axis=1)
-    return pa.FixedSizeListArray.from_arrays(probabilities.ravel(), len(GRID))
+def _probabilities_by_setting(model: tuple[Forest, Mapping[int, np.ndarray]], vectors: pa.StructArray) -> pa.Array:
+    forest, votes = model
+    leaves = forest.leaves(SparseRows.side_by_side([SparseRows.from_vectors(block) for block in vectors.flatten()]))
+    by_setting = [votes[setting.min_split][leaves[:, : setting.trees]].mean(axis=1) for setting in GRID]
+    return pa.FixedSizeListArray.from_arrays(np.column_stack(by_setting).ravel(), len(GRID))

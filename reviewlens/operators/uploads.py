@@ -18,6 +18,7 @@ RECORD_KEY = ("upload_id", "record_no")
 
 # The columns that an exported file gains.
 EXPORT_HEADINGS = ("verdict", "trust_score", "deceptive_probability_%")
+RECORDS_PER_EXPORT_PART = 10_000
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -79,12 +80,20 @@ def summarise_uploads(screened: DataFrame) -> DataFrame:
     return screened.groupBy("upload_id").agg(*verdict_summary(count_type="int")).drop("product_verdict")
 
 
-def export_lines(screened: DataFrame) -> DataFrame:
-    """Each upload's own columns plus the verdict, as CSV ``line`` number ``record_no``; 0 is the header."""
+def export_files(screened: DataFrame, records_per_part: int = RECORDS_PER_EXPORT_PART) -> DataFrame:
+    """Each upload as CSV ``content`` again, with its own columns followed by the verdict columns.
+
+    Files go back as they came, as rows of a table; millions of tiny files would overwhelm any file
+    system. A long one is cut into parts numbered by ``part_no``, each a complete CSV with the header.
+    """
     padding = F.array_repeat(F.lit(""), F.size("header") - F.size("fields"))
     added = F.array("verdict", F.col("trust_score").cast("string"), F.col("deceptive_pct").cast("string"))
-    records = screened.select(*RECORD_KEY, F.concat("fields", padding, added).alias("cells"))
-    headers = screened.where(F.col("record_no") == 1).select(
-        "upload_id", F.lit(0).alias("record_no"), F.concat("header", F.lit(list(EXPORT_HEADINGS))).alias("cells")
+    record = F.struct("record_no", csv_line(F.concat("fields", padding, added)).alias("line"))
+    part_no = F.ceil(F.col("record_no") / records_per_part).cast("int")
+    heading = csv_line(F.concat("header", F.lit(list(EXPORT_HEADINGS))))
+    return (
+        screened.withColumns({"part_no": part_no, "record": record})
+        .groupBy("upload_id", "file_name", "part_no", "header")
+        .agg(F.concat_ws("\n", heading, F.sort_array(F.collect_list("record"))["line"], F.lit("")).alias("content"))
+        .drop("header")
     )
-    return headers.unionByName(records).select(*RECORD_KEY, csv_line(F.col("cells")).alias("line"))

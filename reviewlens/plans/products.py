@@ -18,12 +18,11 @@ from reviewlens.operators.pages import (
 )
 from reviewlens.operators.rejects import OK, set_aside
 from reviewlens.operators.scoring import screen, unless_model_missing
-from reviewlens.operators.skew import spread
 from reviewlens.operators.summaries import verdict_summary
 from reviewlens.session import concurrently
 from reviewlens.sources.deployed_models import load_screening_models
 from reviewlens.sources.prediction_log import URL_SCRAPE, log_rows, open_log
-from reviewlens.sources.storage import job_folder, materialize
+from reviewlens.sources.storage import Folder, job_folder, materialize
 from reviewlens.sources.tables import FETCHED_PAGES, SCRAPE_REQUESTS
 from reviewlens.sources.versions import Versions, publishing
 
@@ -81,7 +80,7 @@ def scraped_result_table(
     table = result_table(screen(kept_reviews(_follow_with_models(spark, data_dir, suites)), suites))
     with publishing(spark, output_dir) as run:
         results = (run / "results").write_table(table)
-        (run / "export").write_csv(results)
+        _export(results, run)
     return results
 
 
@@ -95,7 +94,7 @@ def product_url_screening(
     """Judge each requested product by the reviews on its fetched pages.
 
     Writes the scored ``reviews``, ``product_verdicts``, the ``failed`` requests with their reason and
-    one CSV folder per request in ``exports``, and logs each scored review once.
+    the CSV ``export``, in which each request's results stand together, and logs each scored review once.
     """
     job = job_folder(spark, output_dir)
     suites = load_screening_models(spark, data_dir, models_dir)
@@ -104,20 +103,23 @@ def product_url_screening(
     with Versions(job).publish() as run:
         reviews = (run / "reviews").write_table(screen(kept_reviews(followed), suites))
         summaries = reviews.groupBy("request_id").agg(*verdict_summary(count_type="int"))
-        exports = spread(result_table(reviews), "request_id").sortWithinPartitions(*REVIEW_KEY)
         logged = log_rows(reviews, URL_SCRAPE, REVIEW_KEY, "requested_at", product="product_code")
         product_verdicts, *_ = concurrently(
             spark,
             [
                 lambda: (run / "product_verdicts").write_table(requests.join(summaries, "request_id", "left")),
                 lambda: (run / "failed").write_table(set_aside(requests, OK)),
-                lambda: (run / "exports").write_csv(exports, partition_by=["request_id"]),
+                lambda: _export(result_table(reviews), run),
                 lambda: open_log(job, log_dir).append(logged),
             ],
         )
     return product_verdicts
 
 
+def _export(results: DataFrame, run: Folder) -> None:
+    (run / "export").write_csv(results.repartition("request_id").sortWithinPartitions(*REVIEW_KEY))
+
+
 def _follow(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_requests(SCRAPE_REQUESTS.read(spark, data_dir), FETCHED_PAGES.read_spread(spark, data_dir))
 

@@ -9,7 +9,7 @@ from reviewlens.functions import text
 from reviewlens.functions.arrays import value_counts
 from reviewlens.models.classifiers import ModelSuite
 from reviewlens.models.features import BEHAVIOR, CHARS, HYBRID, VOCABULARY_SIZES, WORDS, FeatureSpace
-from reviewlens.operators.feature_fitting import fit_feature_spaces, fit_vocabulary
+from reviewlens.operators.feature_fitting import count_grams, count_terms, fit_feature_spaces, fit_vocabulary
 from reviewlens.operators.frequent_terms import frequent_terms
 from reviewlens.operators.scoring import feature_vectors, term_weights, vector_entries
 from reviewlens.operators.split import is_labelled, stratify, train_part
@@ -65,9 +65,9 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each dataset's 5,000 words and word pairs on its training reviews, and write them to ``vocabulary``."""
     train = train_part(stratify(REVIEWS.read_spread(spark, data_dir)))
-    terms = text.terms(F.col("review_text"), read_stop_words(spark, data_dir))
+    counts = count_terms(train, read_stop_words(spark, data_dir))
     term_index = F.row_number().over(Window.partitionBy("dataset").orderBy("term")) - 1
-    vocabulary = fit_vocabulary(train, terms, VOCABULARY_SIZES[WORDS]).select(
+    vocabulary = fit_vocabulary(train, counts, VOCABULARY_SIZES[WORDS]).select(
         "dataset", "term", term_index.alias("term_index"), "doc_count", "total_count", "idf"
     )
     with publishing(spark, output_dir) as run:
@@ -80,7 +80,7 @@ def char_ngram_vocabulary(spark: SparkSession, data_dir: str, output_dir: str |
     Writes them to ``vocabulary``.
     """
     train = train_part(stratify(REVIEWS.read_spread(spark, data_dir)))
-    vocabulary = fit_vocabulary(train, text.char_grams(F.col("review_text")), VOCABULARY_SIZES[CHARS])
+    vocabulary = fit_vocabulary(train, count_grams(train), VOCABULARY_SIZES[CHARS])
     with publishing(spark, output_dir) as run:
         return (run / "vocabulary").write_table(vocabulary.withColumnRenamed("term", "gram").drop("rank"))
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.behavior import REVIEW_DEFAULTS
-from reviewlens.operators.skew import task_count
 from reviewlens.operators.uploads import (
     RECORD_KEY,
     check_uploads,
-    export_lines,
+    export_files,
     parse_uploads,
     rejected_uploads,
     screen_uploads,
@@ -18,7 +17,7 @@ from reviewlens.operators.uploads import (
 from reviewlens.session import concurrently
 from reviewlens.sources.deployed_models import load_screening_models
 from reviewlens.sources.prediction_log import CSV_UPLOAD, log_rows, open_log
-from reviewlens.sources.storage import Folder, job_folder, materialize
+from reviewlens.sources.storage import job_folder, materialize
 from reviewlens.sources.tables import CSV_UPLOADS
 from reviewlens.sources.versions import Versions, publishing
 
@@ -64,7 +63,7 @@ def bulk_csv_screening(
 
     A run takes only the uploads that no earlier run in ``output_dir`` has finished. It logs their
     records and adds a version with ``uploads`` (each file's status), ``quarantine``, ``records``,
-    ``previews``, ``summaries`` and ``exports``, which has each file as CSV with its verdicts.
+    ``previews``, ``summaries`` and ``exports``, which has each file's CSV text with its verdicts.
     """
     job = job_folder(spark, output_dir)
     runs = Versions(job)
@@ -82,16 +81,10 @@ def bulk_csv_screening(
                 lambda: (run / "quarantine").write_table(rejected_uploads(uploads, checked)),
                 lambda: (run / "previews").write_table(previews),
                 lambda: (run / "summaries").write_table(summarise_uploads(records)),
-                lambda: _export_files(records, run / "exports"),
+                lambda: (run / "exports").write_table(export_files(records)),
                 lambda: open_log(job, log_dir).append(log_rows(records, CSV_UPLOAD, RECORD_KEY, "uploaded_at")),
             ],
         )
     return runs.read_all(records.schema, "records").select(
         *RECORD_KEY, "review_text", "verdict", "trust_score", "deceptive_pct"
     )
-
-
-def _export_files(records: DataFrame, folder: Folder) -> None:
-    """One folder per upload. A large file comes in several parts, which make the CSV in name order."""
-    lines = export_lines(records).repartitionByRange(task_count(folder.spark), *RECORD_KEY)
-    lines.sortWithinPartitions(*RECORD_KEY).drop("record_no").write.partitionBy("upload_id").text(folder.path)

@@ -15,6 +15,7 @@ from reviewlens.errors import SizeLimitError
 
 MAX_SMALL_ROWS = 100_000
 MAX_SHARED_BYTES = 1 << 30
+BYTES_PER_BATCH = 16 << 20
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -22,10 +23,11 @@ def as_struct(schema: StructType | str) -> StructType:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A frame of in-memory rows whose size the optimizer knows."""
+    """A frame of in-memory rows whose size the optimizer knows, in batches that each fit into a task."""
     schema = as_struct(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    batches = table.to_batches(max_chunksize=max(1, table.num_rows // (table.nbytes // BYTES_PER_BATCH + 1)))
+    return spark.createDataFrame(pa.Table.from_batches(batches) if batches else table, schema)
 
 
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) -> pa.Table:
@@ -48,7 +50,7 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast fitted parameters to the executors' Python workers."""
     payload = cloudpickle.dumps(value)
     if len(payload) > MAX_SHARED_BYTES:
-        raise SizeLimitError(f"the models take {len(payload)} bytes; handle fewer datasets in one run")
+        raise SizeLimitError(f"{len(payload)} bytes of model parameters are too many to broadcast")
     return spark.sparkContext.broadcast(_Pickled(payload))
 
 

@@ -98,18 +98,17 @@ class Folder:
         finally:
             stream.close()
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Write Parquet and return the stored rows, so that later steps don't compute them again."""
-        rows.write.partitionBy(*partition_by).parquet(self.path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self.path)
         return self.read_table(rows.schema).select(*rows.columns)
 
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.require().path)
 
-    def write_csv(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.options(maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE, **CSV_OPTIONS)
-        writer.partitionBy(*partition_by).csv(self.path)
+    def write_csv(self, rows: DataFrame) -> None:
+        rows.write.options(maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE, **CSV_OPTIONS).csv(self.path)
 
     def read_csv(self, schema: StructType | str) -> DataFrame:
         """Read CSV files strictly: a header or value that does not fit the schema fails the job."""

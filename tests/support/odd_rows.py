@@ -115,11 +115,11 @@ def deployed_models():
         "stop_words": [{"word": word} for word in STOP_WORDS],
         "saved_models": [{"dataset": name, "intercept": 0.25, **scaler} for name in ("retail", "dining", "textless")],
         "saved_terms": [
-            {"dataset": name, "term": term, "idf": 1 + len(term) / 4, "coefficient": weight, "importance": len(term) % 3}
+            dict(dataset=name, term=term, idf=1 + len(term) / 4, coefficient=weight, importance=len(term) % 3)
             for name in ("retail", "dining")
             for term, weight in terms.items()
         ],
-        "saved_trees": [{"tree_id": number, "dataset": name, "nodes": tree} for number, (name, tree) in enumerate(trees)],
+        "saved_trees": [dict(tree_id=number, dataset=name, nodes=tree) for number, (name, tree) in enumerate(trees)],
     }
 
 
@@ -255,7 +255,7 @@ ODD_PAGE = "".join(
         '<div data-hook="review"><span>no body</span></div>',
         "<DIV title='a > b' DATA-HOOK=review><SPAN data-hook='review-body'>miracle!! <span>unclosed</DIV>outside",
         review_markup("miracle " * 13 + "12345 and more", stars_markup("2,0 von 5")),
-        review_markup("no stars", '<i data-hook="review-star-rating"></i>' + stars_markup("1", "cmps-review-star-rating")),
+        review_markup("bare", '<i data-hook="review-star-rating"></i>' + stars_markup("1", "cmps-review-star-rating")),
         review_markup("zero", stars_markup("0.9", "cmps-review-star-rating") + '<span class="a-profile-name"> </span>'),
         '<div data-hook="review"><span data-hook="review-body">left open</span>',
         '<div data-hook="review"><span data-hook="avp-badge">ok</span><span data-hook="review-body">cut off',

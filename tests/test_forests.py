@@ -10,6 +10,7 @@ from reviewlens.models.features import BEHAVIOR, HYBRID, WORDS
 from reviewlens.models.sparse import SparseRows
 from reviewlens.operators import forest_growth, forest_training
 from reviewlens.operators.feature_fitting import fit_feature_spaces
+from reviewlens.operators.forest_bins import TERM_EDGES
 from reviewlens.operators.forest_histograms import NO_FOLD, Grove, bootstrap_draws
 from reviewlens.operators.forest_training import ForestSpec, grow_forests
 from reviewlens.operators.training_set import training_set
@@ -46,7 +47,8 @@ class Sample:
     """A forest's training reviews as dense arrays, with each tree's weight on them."""
 
     def __init__(self, training, spec):
-        rows = [row for row in training.vectors.collect() if row.dataset == spec.dataset and row.fold != spec.without_fold]
+        rows = training.vectors.collect()
+        rows = [row for row in rows if row.dataset == spec.dataset and row.fold != spec.without_fold]
         self.features = np.array([np.concatenate([row[block].toArray() for block in spec.blocks]) for row in rows])
         self.labels = np.array([row.label for row in rows])
         balance = len(rows) / (2 * np.bincount(self.labels))
@@ -86,7 +88,7 @@ def test_a_root_takes_the_best_split_among_its_candidates(training, grown):
             sides = weights * (sample.features[:, column] <= cut), weights * (sample.features[:, column] > cut)
             return sum(map(sample.impurity, sides)) if min(map(np.count_nonzero, sides)) >= spec.min_leaf else np.inf
 
-        best = min(impurity_after(column, cut) for column in candidates for cut in forest_training.TERM_EDGES)
+        best = min(impurity_after(column, cut) for column in candidates for cut in TERM_EDGES)
         assert impurity_after(forest.feature[root], forest.cut[root]) == pytest.approx(best)
 
 

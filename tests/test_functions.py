@@ -2,12 +2,14 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text, times, urls, verdicts
 from reviewlens.functions.arrays import value_counts
 from reviewlens.functions.behavior import behaviors
+from reviewlens.models.features import char_grams
 from reviewlens.sources.small_tables import local_frame
 from reviewlens.sources.tables import REVIEWS
 from tests.support import odd_rows, plain_models
@@ -34,8 +36,9 @@ def test_words_tokens_and_terms(apply):
 
 
 def test_character_grams_stay_within_padded_words(apply):
-    expected = [sorted(plain_models.char_grams(value)) for value in odd_rows.ODD_TEXTS]
-    assert list(map(sorted, apply(text.char_grams, odd_rows.ODD_TEXTS))) == expected
+    rows, grams = char_grams(pa.array(apply(lambda value: text.words(F.lower(value)), odd_rows.ODD_TEXTS)))
+    expected = [(row, gram) for row, value in enumerate(odd_rows.ODD_TEXTS) for gram in plain_models.char_grams(value)]
+    assert sorted(zip(rows, grams.to_pylist())) == sorted(expected)
 
 
 def test_value_counts(apply):
@@ -84,4 +87,5 @@ def test_another_stores_domains_can_be_configured(apply):
     def domain(url):
         return urls.store_domain(url, pattern=r"market\.[a-z.]{2,6}", default="market.test")
 
-    assert apply(domain, ["https://MARKET.co.uk/dp/x", "https://shop.test", None]) == ["market.co.uk", *["market.test"] * 2]
+    links = ["https://MARKET.n.test/dp/x", "https://shop.test", None]
+    assert apply(domain, links) == ["market.n.test", "market.test", "market.test"]

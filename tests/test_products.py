@@ -21,6 +21,7 @@ from tests.support.tables import (
     FIRST_VERSION,
     assert_same_rows,
     csv_rows,
+    group,
     pick,
     read_rows,
     rows_of,
@@ -53,7 +54,8 @@ def screened_requests(data_dir):
 
 def pages_table(folder, markups):
     template = odd_rows.fetched_pages()[0]
-    return write_tables(folder, fetched_pages=[template | {"fetch_id": n, "html": html} for n, html in enumerate(markups)])
+    pages = [template | {"fetch_id": number, "html": html} for number, html in enumerate(markups)]
+    return write_tables(folder, fetched_pages=pages)
 
 
 def test_requests_without_a_code_are_set_aside(spark, odd_dir, out):
@@ -139,13 +141,13 @@ def test_product_verdicts_are_exported_and_logged_once(spark, data_dir, out):
     result = product_url_screening(spark, data_dir, out)
 
     requests = list(screened_requests(data_dir))
+    exported = group(csv_rows(out / FIRST_VERSION / "export"), "request_id")
     for request in requests:
         request |= dict.fromkeys(result.columns[3:])
         if request["kept"]:
             request |= summary(request["kept"])
             request["product_verdict"] = "Suspicious Product" if request["pct_deceptive"] >= 50 else "Mostly Genuine"
-        exported = csv_rows(out / FIRST_VERSION / "exports" / f"request_id={request['request_id']}")
-        assert pick(exported, "verdict") == pick(request["kept"], "verdict")
+        assert pick(exported.get(str(request["request_id"]), []), "verdict") == pick(request["kept"], "verdict")
     assert_same_rows(rows_of(result), pick(requests, *result.columns))
     assert len(stored_rows(out / FIRST_VERSION / "failed")) == sum(request["status"] != "ok" for request in requests)
 

@@ -15,7 +15,7 @@ from reviewlens.sources.small_tables import broadcast_if_small, collect_small, l
 from reviewlens.sources.storage import Folder, job_folder, scratch_folder
 from reviewlens.sources.versions import Versions
 from tests.support import odd_rows
-from tests.support.tables import FIRST_VERSION, csv_rows, sql_rows, stored_rows, write_tables
+from tests.support.tables import FIRST_VERSION, csv_rows, pick, sql_rows, stored_rows, write_tables
 
 
 def test_a_missing_table_or_required_column_is_an_error(spark, tmp_path):
@@ -85,7 +85,8 @@ def test_a_second_csv_export_replaces_the_first(spark, odd_dir, out):
 
 
 def test_review_csv_from_elsewhere_is_matched_by_column_name(spark, tmp_path):
-    for dataset, content in {"good": "label,note,review_text,review_id\n1,x,N/A,7\n", "bad": "review_id,label\n1,0\n"}.items():
+    files = {"good": "label,note,review_text,review_id\n1,x,N/A,7\n", "bad": "review_id,label\n1,0\n"}
+    for dataset, content in files.items():
         (tmp_path / f"dataset={dataset}").mkdir()
         (tmp_path / f"dataset={dataset}" / "reviews.csv").write_text(content)
     folder = Folder(spark, str(tmp_path))
@@ -109,7 +110,7 @@ def test_the_dashboard_publishes_its_three_outputs_together(spark, odd_dir, out)
     assert int(csv_rows(run / "overview")[0]["total"]) == overview.total
     recent = csv_rows(run / "recent")
     assert tuple(recent[0]) == usage.RECENT_COLUMNS
-    assert [row["id"] for row in recent] == [row["id"] for row in sql_rows(odd_dir, f"{RECENT_PREDICTIONS} ORDER BY rank")]
+    assert pick(recent, "id") == pick(sql_rows(odd_dir, f"{RECENT_PREDICTIONS} ORDER BY rank"), "id")
     assert recent[0]["created_at"] == "2024-06-24T00:00:00.000000Z"
     histogram = csv_rows(run / "histogram")
     assert [int(row["bin_start"]) for row in histogram] == list(range(0, 100, 10))

@@ -65,7 +65,8 @@ def test_a_newer_fetch_replaces_a_pages_reviews_and_an_older_one_does_not(spark,
 def test_unusable_rows_are_set_aside_with_their_reason(spark, odd_dir, tmp_path):
     feedback.stream_feedback_resolution(spark, odd_dir, tmp_path / "clicks")
     quarantined = spark.read.parquet(str(tmp_path / "clicks" / "quarantine")).collect()
-    assert {row.feedback_id: row.reason for row in quarantined} == {4: "bad_value", 6: "bad_value", 10: "no_id", 11: "no_id"}
+    reasons = {row.feedback_id: row.reason for row in quarantined}
+    assert reasons == {4: "bad_value", 6: "bad_value", 10: "no_id", 11: "no_id"}
     assert len(list((tmp_path / "clicks" / "latest_feedback").glob("version=*"))) >= 3
 
     screening.stream_submission_scoring(spark, odd_dir, tmp_path / "verdicts")
@@ -77,8 +78,8 @@ def test_the_running_scorer_switches_to_each_weeks_models(spark, tmp_path, out):
     tables = odd_rows.odd_tables()
     first_week = [row for row in tables["submissions"] if row["submission_id"] < 70]
     tables["submissions"] = [
-        row | {"submission_id": row["submission_id"] + 1000 * week, "submitted_at": row["submitted_at"] + timedelta(7 * week)}
-        for week in range(3)
+        row | {"submission_id": row["submission_id"] + 1000 * week, "submitted_at": row["submitted_at"] + shift}
+        for week, shift in enumerate(timedelta(days) for days in (0, 7, 14))
         for row in first_week
     ]
     tables["feedback_events"] = [row for row in tables["feedback_events"] if row["prediction_id"] != "id-006"]

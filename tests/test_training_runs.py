@@ -71,7 +71,8 @@ def test_every_stage_reaches_its_quality(scores, dataset, other):
     assert len(scores) == 2 * (7 * 5 + 3 + 5 + 6 * 2)
     assert all(0.75 < scores["evaluate", dataset, model, "auc"] < 0.999 for model in ALL_MODELS)
     assert scores["evaluate", dataset, "hybrid_rf", "auc"] > 0.9
-    assert all(0.6 < scores["ablation", dataset, name, "f1"] < 0.99 for name in ("Hybrid", "Text only", "Behavioral only"))
+    for variant in ("Hybrid", "Text only", "Behavioral only"):
+        assert 0.6 < scores["ablation", dataset, variant, "f1"] < 0.99
     assert 0.85 < scores["cross_domain", dataset, other, "auc"] < 0.999
     recalls = [scores["threshold", dataset, f"0.{percent}", "recall"] for percent in range(30, 81, 10)]
     assert recalls == sorted(recalls, reverse=True)
@@ -161,8 +162,9 @@ def test_ablation_and_cross_domain_count_the_held_out_reviews(spark, odd_dir, ou
 
 def test_too_few_reviews_give_no_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, reviews=odd_rows.generated_reviews("retail", 19), stop_words=[], predictions=[])
-    for job in (training.train_model_suite, training.feedback_retraining, training.retraining_gain, full_experiment_run):
+    for job in (training.train_model_suite, training.feedback_retraining, training.retraining_gain):
         assert job(spark, data_dir).collect() == []
+    assert full_experiment_run(spark, data_dir).collect() == []
 
 
 def test_retraining_adds_feedback_and_a_failure_keeps_the_previous_models(spark, odd_dir, out, monkeypatch, caplog):

@@ -4,9 +4,12 @@ import csv
 import io
 import random
 
+from reviewlens.operators.uploads import check_uploads, export_files, screen_uploads
 from reviewlens.plans.uploads import bulk_csv_screening, upload_rows, upload_summary, upload_validation
+from reviewlens.sources.deployed_models import load_deployed_models
 from reviewlens.sources.prediction_log import PredictionLog
 from reviewlens.sources.storage import Folder
+from reviewlens.sources.tables import CSV_UPLOADS
 from reviewlens.streaming.screening import stream_upload_screening
 from tests.support import odd_rows
 from tests.support.plain_intake import read_upload, upload_reviews
@@ -78,10 +81,10 @@ def test_bulk_screening_returns_and_exports_every_record(spark, data_dir, out):
 
     run = out / FIRST_VERSION
     contents = {upload["upload_id"]: upload["content"] for upload in read_rows(data_dir, "csv_uploads")}
+    exports = {row["upload_id"]: row["content"] for row in stored_rows(run / "exports")}
     for upload_id, verdicts in group(expected, "upload_id").items():
         _, header, records = read_upload(contents[upload_id])
-        parts = sorted((run / "exports" / f"upload_id={upload_id}").glob("part-*"))
-        exported = csv.reader(io.StringIO(b"".join(part.read_bytes() for part in parts).decode(), newline=""))
+        exported = csv.reader(io.StringIO(exports[upload_id], newline=""))
         assert next(exported) == [*header, "verdict", "trust_score", "deceptive_probability_%"]
         for line, record, row in zip(exported, records, verdicts, strict=True):
             padded = record + [""] * (len(header) - len(record))
@@ -90,6 +93,15 @@ def test_bulk_screening_returns_and_exports_every_record(spark, data_dir, out):
     assert len(stored_rows(run / "summaries")) + len(stored_rows(run / "quarantine")) == len(contents)
 
 
+def test_a_long_file_is_exported_in_complete_parts(spark, odd_dir):
+    suites = load_deployed_models(spark, odd_dir)
+    screened = screen_uploads(check_uploads(CSV_UPLOADS.read(spark, odd_dir).where("upload_id = 7"), suites), suites)
+    parts = export_files(screened, records_per_part=120).orderBy("part_no").collect()
+    texts = [[row["review_text"] for row in csv.DictReader(io.StringIO(part.content))] for part in parts]
+    assert list(map(len, texts)) == [120, 120, 60]
+    assert sum(texts, []) == [f"miracle number {number}" for number in range(300)]
+
+
 def test_a_later_run_screens_exports_and_logs_only_new_uploads(spark, tmp_path, out):
     uploads, models = odd_rows.csv_uploads(), odd_rows.deployed_models()
     bulk_csv_screening(spark, write_tables(tmp_path / "early", csv_uploads=uploads[:2], **models), out)
@@ -99,7 +111,8 @@ def test_a_later_run_screens_exports_and_logs_only_new_uploads(spark, tmp_path,
 
     expected = expected_verdicts(data_dir)
     assert_same_rows(rows_of(result), pick(expected, *result.columns))
-    assert len(list(out.glob("version=*/exports/upload_id=*"))) == len(group(expected, "upload_id"))
+    exported = [row["upload_id"] for folder in out.glob("version=*/exports") for row in stored_rows(folder)]
+    assert sorted(exported) == sorted(group(expected, "upload_id"))
     logged = rows_of(PredictionLog(Folder(spark, str(out / "log"))).read())
     assert len(logged) == len({row["id"] for row in logged}) == len(expected)
     assert {row["source"] for row in logged} == {"csv_upload"}
