@@ -23,6 +23,9 @@ WORD_KERNEL_RATE = 8.0
 BEHAVIOR_KERNEL_SCALE = 11.25
 RIDGE_PENALTY = 1.0
 
+# The Korobov generator that spreads 4,999 points most evenly over ten dimensions.
+LATTICE_GENERATOR = 316
+
 # Variants of a long text are scored in portions of about this many tokens.
 TOKENS_PER_PORTION = 1_000_000
 
@@ -70,10 +73,10 @@ def behavior_weights(
 ) -> Iterator[np.ndarray]:
     """Per review, the weight of being in its own quartile of each behaviour.
 
-    ``quantiles`` holds evenly spaced quantiles of the dataset, one column per behaviour. Shuffling
-    the columns independently gives the variants, which all reviews of the dataset share.
+    ``quantiles`` holds evenly spaced quantiles of the dataset, one column per behaviour. All reviews
+    of the dataset share the variants that are drawn from them.
     """
-    variants = np.random.default_rng(0).permuted(quantiles, axis=0)
+    variants = draw_variants(quantiles)
     quartiles = quantiles[np.arange(1, 4) * (len(quantiles) + 1) // 4 - 1]
     variant_bins, review_bins = ((values[:, None] > quartiles).sum(axis=1) for values in (variants, behaviors))
     scaled = SparseRows.from_dense(space.scaler.standardise(behaviors))
@@ -85,6 +88,18 @@ def behavior_weights(
         yield ridge(matches, np.append(own, others), closeness)
 
 
+def draw_variants(quantiles: np.ndarray) -> np.ndarray:
+    """As many behaviour vectors as there are quantiles, from a randomly shifted lattice.
+
+    In each vector the ten behaviours are independent draws. Together the vectors cover combinations
+    more evenly than unrelated draws would, which makes the weights several times more accurate.
+    """
+    count, behaviors = quantiles.shape
+    strides = [pow(LATTICE_GENERATOR, power, count) for power in range(behaviors)]
+    shifts = np.random.default_rng(0).integers(count, size=behaviors)
+    return np.take_along_axis(quantiles, (np.outer(np.arange(count), strides) + shifts) % count, axis=0)
+
+
 def score_combinations(forest: Forest, terms: SparseRows, behaviors: np.ndarray) -> np.ndarray:
     """The forest's probability for every text with every behaviour vector.
 

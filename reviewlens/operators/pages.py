@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import text, urls, verdicts
+from reviewlens.functions import text, urls
 from reviewlens.functions.behavior import REVIEW_DEFAULTS
 from reviewlens.functions.html_text import page_content, star_rating
 from reviewlens.operators.rejects import OK
@@ -11,7 +11,6 @@ from reviewlens.operators.rejects import OK
 REVIEWS_PER_PAGE = 10
 DEFAULT_MAX_REVIEWS = 15
 ANONYMOUS = "Anonymous"
-PREVIEW_LENGTH = 110
 
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 503
@@ -40,7 +39,7 @@ def wanted_pages(planned: DataFrame) -> DataFrame:
 
 
 def read_pages(fetches: DataFrame) -> DataFrame:
-    """Replace ``html`` by a ``status`` and the array of ``reviews``, which is empty unless the page is ok."""
+    """Add a ``status`` and the array of ``reviews``. A page that is not ok has none, and only it keeps its ``html``."""
     http_status = F.col("http_status")
     status = (
         F.when(http_status.isNull(), "network_error")
@@ -64,7 +63,8 @@ def read_pages(fetches: DataFrame) -> DataFrame:
     return (
         fetches.withColumn("content", page_content(F.when(http_status == HTTP_OK, F.col("html"))))
         .withColumns({"status": status, "reviews": F.transform(usable, review)})
-        .drop("html", "content")
+        .withColumn("html", F.when(F.col("status") != OK, F.col("html")))
+        .drop("content")
     )
 
 
@@ -95,7 +95,7 @@ def follow_requests(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     in_page_order = F.flatten(F.sort_array(F.collect_list(F.struct("page_number", "reviews")))["reviews"])
     return (
         wanted_pages(planned)
-        .join(latest_fetches(read_pages(fetches)), list(PAGE), "left")
+        .join(latest_fetches(read_pages(fetches).drop("html")), list(PAGE), "left")
         .withColumn("ending", ending)
         .withColumn("visited", earlier_endings == 0)
         .where("visited")
@@ -119,23 +119,3 @@ def kept_reviews(followed: DataFrame) -> DataFrame:
         .withColumn("reviewer_review_count", F.lit(REVIEW_DEFAULTS["reviewer_review_count"]))
         .drop("position")
     )
-
-
-def result_table(screened: DataFrame) -> DataFrame:
-    """Scored reviews as users read them, without any internal column."""
-    numbered = F.concat(F.lit("Review "), F.col("review_no").cast("string"))
-    deceptive_pct = verdicts.deceptive_pct(F.col("probability"))
-    confidence = F.when(F.col("verdict") == verdicts.DECEPTIVE, deceptive_pct).otherwise(F.col("trust_score"))
-    return screened.select(
-        "request_id",
-        "review_no",
-        F.col("reviewer_name").alias("reviewer"),
-        F.when(F.col("title") != "", F.col("title")).otherwise(numbered).alias("heading"),
-        verdicts.stars(F.col("rating")).alias("stars"),
-        verdicts.verified_mark(F.col("verified_purchase")).alias("verified_mark"),
-        verdicts.with_ellipsis(text.strip(F.substring("review_text", 1, PREVIEW_LENGTH))).alias("preview"),
-        "verdict",
-        "trust_score",
-        deceptive_pct.alias("deceptive_pct"),
-        confidence.alias("confidence_pct"),
-    )

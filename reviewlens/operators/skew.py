@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import shuffle_partitions
 from reviewlens.sources.small_tables import broadcast_if_small
 
 ROWS_PER_SALT = 20_000
@@ -18,8 +19,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     The number of partitions is explicit, since Spark would otherwise merge them by size alone.
     """
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *key)
+    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *key)
 
 
 def attach(

@@ -53,6 +53,13 @@ def score_histogram(rows: DataFrame, keys: Sequence[str], score: str) -> DataFra
 
 
 def newest_predictions(log: DataFrame, count: int) -> DataFrame:
-    """The newest rows with their ``rank``. Each task keeps only its own newest, so the log is not sorted."""
+    """The newest rows with their ``rank``.
+
+    The cut-off is found from the time column alone, so texts are read only where Parquet's statistics
+    allow a row that new. Each task keeps just its own newest rows, and the log is never sorted.
+    """
+    times = log.select(F.unix_micros("created_at").alias("micros"))
+    cut_off = times.orderBy(F.desc("micros")).limit(count).agg(F.min("micros")).first()[0]
     order = [F.desc("created_at"), F.asc("id")]
-    return log.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    newest = log.where(F.col("created_at") >= F.timestamp_micros(F.lit(cut_off))).orderBy(*order).limit(count)
+    return newest.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

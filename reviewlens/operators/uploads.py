@@ -21,9 +21,11 @@ EXPORT_HEADINGS = ("verdict", "trust_score", "deceptive_probability_%")
 RECORDS_PER_EXPORT_PART = 10_000
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``header``, ``records`` and a ``status``. No content makes this fail."""
-    others = [name for name in uploads.columns if name != "content"]
+def parse_uploads(uploads: DataFrame, suites: Suites | None = None) -> DataFrame:
+    """Add ``header``, ``records`` and a ``status``. No content makes this fail, and only rejected files keep it.
+
+    With ``suites``, a file is also rejected if its chosen model does not exist.
+    """
     status = (
         F.when(F.col("header").isNull(), "unreadable")
         .when(~F.array_contains("header", REQUIRED_COLUMN), "missing_column")
@@ -32,15 +34,17 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
     # As the output of a generator the parsed file is computed once, whatever is filtered on later.
     return (
-        uploads.select(*others, F.explode(F.array(csv_records(F.col("content")))).alias("lines"))
+        uploads.withColumn("lines", F.explode(F.array(csv_records(F.col("content")))))
         .withColumns({"header": F.get("lines", 0), "records": F.slice("lines", 2, F.array_size("lines"))})
-        .select(*others, "header", "records", status.alias("status"))
+        .withColumn("status", status if suites is None else unless_model_missing(status, suites))
+        .withColumn("content", F.when(F.col("status") != OK, F.col("content")))
+        .drop("lines")
     )
 
 
 def upload_records(parsed: DataFrame) -> DataFrame:
     """One row per record of the ``ok`` uploads: ``record_no``, its raw ``fields`` and the typed review columns."""
-    others = [name for name in parsed.columns if name not in ("records", "status")]
+    others = [name for name in parsed.columns if name not in ("content", "records", "status")]
 
     def cell(name: str) -> Column:
         return F.get("fields", F.array_position("header", name).cast("int") - 1)
@@ -60,19 +64,14 @@ def upload_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def check_uploads(uploads: DataFrame, suites: Suites) -> DataFrame:
-    """``parse_uploads``, also rejecting files whose chosen model does not exist."""
-    return parse_uploads(uploads).withColumn("status", unless_model_missing(F.col("status"), suites))
-
-
-def rejected_uploads(uploads: DataFrame, statuses: DataFrame) -> DataFrame:
+def rejected_uploads(parsed: DataFrame) -> DataFrame:
     """The files whose status is not ``ok``, as they were sent, with that status as their ``reason``."""
-    return uploads.join(set_aside(statuses.select("upload_id", "status"), OK), "upload_id")
+    return set_aside(parsed.drop("header", "records"), OK)
 
 
-def screen_uploads(checked: DataFrame, suites: Suites) -> DataFrame:
+def screen_uploads(parsed: DataFrame, suites: Suites) -> DataFrame:
     """Score all records. They are dealt out first, so that one huge file does not hold up one task."""
-    records = spread(upload_records(checked), *RECORD_KEY)
+    records = spread(upload_records(parsed), *RECORD_KEY)
     return screen(records, suites).withColumn("deceptive_pct", verdicts.deceptive_pct(F.col("probability")))
 
 

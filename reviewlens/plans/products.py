@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.urls import review_page_url
 from reviewlens.models.classifiers import Suites
+from reviewlens.operators.display import scraped_results
 from reviewlens.operators.pages import (
     NEWEST_FETCH,
     PAGE,
@@ -13,12 +14,11 @@ from reviewlens.operators.pages import (
     latest_fetches,
     plan_requests,
     read_pages,
-    result_table,
     wanted_pages,
 )
 from reviewlens.operators.rejects import OK, set_aside
 from reviewlens.operators.scoring import screen, unless_model_missing
-from reviewlens.operators.summaries import verdict_summary
+from reviewlens.operators.summaries import score_histogram, verdict_summary
 from reviewlens.session import concurrently
 from reviewlens.sources.deployed_models import load_screening_models
 from reviewlens.sources.prediction_log import URL_SCRAPE, log_rows, open_log
@@ -76,14 +76,18 @@ def scraped_result_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Build the review-by-review table of each screened product. Writes ``results`` and its CSV ``export``."""
-    suites = load_screening_models(spark, data_dir, models_dir)
-    table = result_table(screen(kept_reviews(_follow_with_models(spark, data_dir, suites)), suites))
+    table = scraped_results(_screen_all(spark, data_dir, models_dir))
     with publishing(spark, output_dir) as run:
         results = (run / "results").write_table(table)
         _export(results, run)
     return results
 
 
+def request_score_histogram(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Show in ten bins how the probabilities of deception of each screened product's reviews are distributed."""
+    return score_histogram(_screen_all(spark, data_dir, models_dir), ["request_id"], "probability")
+
+
 def product_url_screening(
     spark: SparkSession,
     data_dir: str,
@@ -109,7 +113,7 @@ def product_url_screening(
             [
                 lambda: (run / "product_verdicts").write_table(requests.join(summaries, "request_id", "left")),
                 lambda: (run / "failed").write_table(set_aside(requests, OK)),
-                lambda: _export(result_table(reviews), run),
+                lambda: _export(scraped_results(reviews), run),
                 lambda: open_log(job, log_dir).append(logged),
             ],
         )
@@ -126,3 +130,8 @@ def _follow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _follow_with_models(spark: SparkSession, data_dir: str, suites: Suites) -> DataFrame:
     return _follow(spark, data_dir).withColumn("status", unless_model_missing(F.col("status"), suites))
+
+
+def _screen_all(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    suites = load_screening_models(spark, data_dir, models_dir)
+    return screen(kept_reviews(_follow_with_models(spark, data_dir, suites)), suites)

@@ -68,7 +68,7 @@ def prediction_log_append(
     log = PredictionLog(job_folder(spark, log_dir)).start_from(PREDICTIONS.read(spark, data_dir))
     suites = load_screening_models(spark, data_dir, models_dir)
     submissions = read_distinct_submissions(spark, data_dir).where(submission_status(suites) == SCORED)
-    log.append(submission_log_rows(screen(submissions, suites)))
+    stored = log.append(submission_log_rows(screen(submissions, suites)))
     ids = SUBMISSIONS.read(spark, data_dir).select("submission_id").distinct()
-    appended = ids.withColumn("id", log_id(MANUAL, ["submission_id"])).join(log.as_logged(), "id")
+    appended = ids.withColumn("id", log_id(MANUAL, ["submission_id"])).join(stored, "id")
     return appended.select("submission_id", *PREDICTIONS.columns)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reviewlens.errors import MissingInputError
 from reviewlens.functions.text import is_blank
 from reviewlens.functions.verdicts import verdict
-from reviewlens.models.classifiers import ALL_MODELS, LOGISTIC_REGRESSION
+from reviewlens.models.classifiers import ALL_MODELS, LOGISTIC_REGRESSION, SELECTABLE_MODELS
 from reviewlens.operators.experiments import evaluate
 from reviewlens.operators.feedback import AUGMENTED_KEY, FROM_BASE, FROM_FEEDBACK, augment
 from reviewlens.operators.metrics import classification_metrics
-from reviewlens.operators.scoring import score
+from reviewlens.operators.scoring import score, screen_submissions
 from reviewlens.operators.split import TEST, TRAIN
 from reviewlens.operators.suite_training import train_models
 from reviewlens.operators.training_set import Corpus
@@ -52,6 +52,19 @@ def train_and_screen(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def selectable_model_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the four models that users can choose, publish them in ``models``, and screen the submissions.
+
+    Each submission is judged by the published model that its user chose, naive Bayes and the text
+    forest included, which the deployed tables cannot hold.
+    """
+    trained = train_models(read_corpus(spark, data_dir), read_stop_words(spark, data_dir), SELECTABLE_MODELS)
+    suites = load_suites(ModelStore(job_folder(spark, output_dir) / "models").publish(trained.suites))
+    return screen_submissions(read_distinct_submissions(spark, data_dir), suites).select(
+        "submission_id", "dataset", "model_key", "status", "probability", "verdict", "trust_score"
+    )
+
+
 def feedback_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, datasets: Sequence[str] | None = None
 ) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.behavior import REVIEW_DEFAULTS
+from reviewlens.operators.display import result_table
+from reviewlens.operators.summaries import score_histogram
 from reviewlens.operators.uploads import (
     RECORD_KEY,
-    check_uploads,
     export_files,
     parse_uploads,
     rejected_uploads,
@@ -29,14 +30,11 @@ def upload_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``validation``, and the rejected files with their reason to ``quarantine``.
     """
-    uploads = CSV_UPLOADS.read_spread(spark, data_dir)
-    checked = parse_uploads(uploads).select(
-        "upload_id", "status", F.array_size("header").alias("header_fields"), F.array_size("records").alias("records")
-    )
+    checked = parse_uploads(CSV_UPLOADS.read_spread(spark, data_dir)).withColumn("records", F.array_size("records"))
     with publishing(spark, output_dir) as run:
         validation = (run / "validation").write_table(checked)
-        (run / "quarantine").write_table(rejected_uploads(uploads, validation))
-    return validation
+        (run / "quarantine").write_table(rejected_uploads(validation))
+    return validation.select("upload_id", "status", F.array_size("header").alias("header_fields"), "records")
 
 
 def upload_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,8 +46,17 @@ def upload_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def upload_summary(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Summarise each screened upload: how many reviews look deceptive and how far it can be trusted."""
-    suites = load_screening_models(spark, data_dir, models_dir)
-    return summarise_uploads(screen_uploads(check_uploads(CSV_UPLOADS.read_spread(spark, data_dir), suites), suites))
+    return summarise_uploads(_screen_all(spark, data_dir, models_dir))
+
+
+def upload_score_histogram(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Show in ten bins how each upload's probabilities of deception are distributed."""
+    return score_histogram(_screen_all(spark, data_dir, models_dir), ["upload_id"], "probability")
+
+
+def upload_result_table(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Build the record-by-record table that users read for a screened upload."""
+    return result_table(_screen_all(spark, data_dir, models_dir), RECORD_KEY)
 
 
 def bulk_csv_screening(
@@ -70,7 +77,7 @@ def bulk_csv_screening(
     suites = load_screening_models(spark, data_dir, models_dir)
     finished = runs.read_all("upload_id bigint", "uploads")
     uploads = CSV_UPLOADS.read_spread(spark, data_dir).join(finished, "upload_id", "left_anti")
-    checked = materialize(check_uploads(uploads, suites))
+    checked = materialize(parse_uploads(uploads, suites))
     with runs.publish() as run:
         records = (run / "records").write_table(screen_uploads(checked, suites))
         previews = records.where(F.col("record_no") <= PREVIEW_RECORDS).select(*RECORD_KEY, "header", "fields")
@@ -78,7 +85,7 @@ def bulk_csv_screening(
             spark,
             [
                 lambda: (run / "uploads").write_table(checked.select("upload_id", "file_name", "status")),
-                lambda: (run / "quarantine").write_table(rejected_uploads(uploads, checked)),
+                lambda: (run / "quarantine").write_table(rejected_uploads(checked)),
                 lambda: (run / "previews").write_table(previews),
                 lambda: (run / "summaries").write_table(summarise_uploads(records)),
                 lambda: (run / "exports").write_table(export_files(records)),
@@ -88,3 +95,8 @@ def bulk_csv_screening(
     return runs.read_all(records.schema, "records").select(
         *RECORD_KEY, "review_text", "verdict", "trust_score", "deceptive_pct"
     )
+
+
+def _screen_all(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    suites = load_screening_models(spark, data_dir, models_dir)
+    return screen_uploads(parse_uploads(CSV_UPLOADS.read_spread(spark, data_dir), suites), suites)

@@ -32,7 +32,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         versions = Versions(self.folder)
         with versions.publish() as version:
-            version.write_table(changes.to(as_struct(self.schema)))
+            version.write_table(changes.to(as_struct(self.schema).toNullable()))
         if len(self._since_snapshot()) > self.compact_after:
             with versions.publish(note=SNAPSHOT) as version:
                 version.write_table(self.read())

@@ -75,10 +75,11 @@ class PredictionLog:
             self._store(predictions)
         return self
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows whose ids are new. If any row breaks the log's rules, none is added.
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add the rows whose ids are new, and return the stored months that they span.
 
-        A row that comes again has the same ``created_at``, so only that span of the log is searched.
+        If any row breaks the log's rules, none is added. A row that comes again has the same
+        ``created_at``, so only those months of the log are searched.
         """
         if rows.schema.simpleString() != as_struct(PREDICTIONS.schema).simpleString():
             raise InvalidInputError(f"log rows must have the columns {PREDICTIONS.schema}")
@@ -87,9 +88,10 @@ class PredictionLog:
         broken, first_month, last_month = rows.agg(F.count_if(_breaks_rules()), F.min(month), F.max(month)).first()
         if broken:
             raise InvalidInputError(f"{broken} log rows lack a required value or have an unknown label or feedback")
+        in_span = F.col(MONTH).between(first_month, last_month)
         if first_month is not None:
-            logged = self._stored().where(F.col(MONTH).between(first_month, last_month))
-            self._store(rows.join(logged.select("id"), "id", "left_anti"))
+            self._store(rows.join(self._stored().where(in_span).select("id"), "id", "left_anti"))
+        return self._stored().where(in_span).drop(MONTH)
 
     def apply_feedback(self, clicks: DataFrame) -> None:
         """Record valid events. One that is older than the click on record changes nothing."""

@@ -24,16 +24,18 @@ def write_review_csv(reviews: DataFrame, folder: Folder, datasets: Sequence[str]
 def read_review_csv(folder: Folder, datasets: Sequence[str]) -> DataFrame:
     """Read the datasets' folders with the declared types. A missing folder or required column is an error.
 
-    Columns are matched by name. Unknown ones are ignored, and absent optional ones are null.
+    Columns are matched by name. Unknown ones are ignored, and absent optional ones are null. Rows without
+    a ``review_id`` get a unique negative one; store the result to keep those ids.
     """
     parts = concurrently(folder.spark, [partial(_read_dataset, folder, dataset) for dataset in datasets])
-    return reduce(DataFrame.unionByName, parts, local_frame(folder.spark, [], REVIEWS.schema))
+    reviews = reduce(DataFrame.unionByName, parts, local_frame(folder.spark, [], REVIEWS.schema))
+    return reviews.withColumn("review_id", F.coalesce("review_id", -1 - F.monotonically_increasing_id()))
 
 
 def _read_dataset(folder: Folder, dataset: str) -> DataFrame:
     files = folder.for_dataset(dataset).require()
     header = folder.spark.read.options(**CSV_OPTIONS).csv(files.path).columns
-    REVIEWS.check_columns([*header, "dataset"], files.path)
+    REVIEWS.check_columns([*header, "dataset", "review_id"], files.path)
     declared = as_struct(REVIEWS.schema)
     schema = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
     return files.read_csv(StructType(schema)).withColumn("dataset", F.lit(dataset)).to(declared)

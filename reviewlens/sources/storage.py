@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlens.errors import MissingInputError
+from reviewlens.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DATASET_PREFIX = "dataset="
 
-# Standard CSV that keeps white space, backslashes and quoted line breaks exactly as they are.
+# Standard CSV that keeps white space, backslashes, NUL and quoted line breaks exactly as they are.
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -101,7 +103,8 @@ class Folder:
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Write Parquet and return the stored rows, so that later steps don't compute them again."""
         rows.write.options(**options).partitionBy(*partition_by).parquet(self.path)
-        return self.read_table(rows.schema).select(*rows.columns)
+        # A folder name cannot tell an empty string from null, and no table is partitioned by a nullable column.
+        return self.read_table(rows.schema).fillna("", list(partition_by)).select(*rows.columns)
 
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -131,7 +134,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reviewlens-"))
     return Folder(spark, context.getCheckpointDir())

@@ -33,7 +33,7 @@ def stream_log_append(
     def append(batch: DataFrame) -> None:
         log.append(submission_log_rows(screen_submissions(batch.distinct(), suites)))
 
-    drain(each_batch(read_stream(SUBMISSIONS, data_dir, job), append, job, "log"))
+    drain(spark, each_batch(read_stream(SUBMISSIONS, data_dir, job), append, job, "log"))
     return (
         log.as_logged()
         .groupBy(utc_date(F.col("created_at")).alias("log_date"), "source")

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reviewlens.session import SHUFFLE_PARTITIONS, shuffle_partitions, with_defaults
 from reviewlens.sources.keyed_table import KeyedTable
 from reviewlens.sources.storage import Folder
 from reviewlens.sources.tables import Table
@@ -14,6 +15,14 @@ from reviewlens.sources.versions import Versions, note_of
 MIN_BATCHES = 3
 MAX_FILES_PER_CORE = 4
 
+# State never expires, so it is kept on the executors' disks and checkpointed as a log of changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(table: Table, data_dir: str, job: Folder) -> DataFrame:
     """The table as a stream with its declared schema.
@@ -69,26 +78,27 @@ def keep_current(
     stream: DataFrame, keys: Sequence[str], job: Folder, name: str, *others: DataStreamWriter
 ) -> DataFrame:
     """Bring the keyed table ``name`` up to date with a streaming aggregate, and return its rows."""
-    table = KeyedTable(job / name, stream.schema.toNullable(), keys)
-    drain(each_batch(stream, table.upsert, job, name), *others)
+    table = KeyedTable(job / name, stream.schema, keys)
+    drain(job.spark, each_batch(stream, table.upsert, job, name), *others)
     return table.read()
 
 
-def drain(*writers: DataStreamWriter) -> None:
+def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the queries side by side until they have worked off all input that has arrived."""
-    with running(*(writer.trigger(availableNow=True) for writer in writers)) as queries:
+    with running(spark, *(writer.trigger(availableNow=True) for writer in writers)) as queries:
         for query in queries:
             query.awaitTermination()
 
 
 @contextmanager
-def running(*writers: DataStreamWriter) -> Iterator[list[StreamingQuery]]:
+def running(spark: SparkSession, *writers: DataStreamWriter) -> Iterator[list[StreamingQuery]]:
     """Start the queries, and stop them when the block ends for any reason."""
     with ExitStack() as stack:
         queries = []
-        for writer in writers:
-            queries.append(writer.start())
-            stack.callback(queries[-1].stop)
+        with with_defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
+            for writer in writers:
+                queries.append(writer.start())
+                stack.callback(queries[-1].stop)
         yield queries
 
 

@@ -9,7 +9,7 @@ from reviewlens.operators.pages import NEWEST_FETCH, PAGE, read_pages
 from reviewlens.operators.rejects import OK, SCORED, set_aside
 from reviewlens.operators.scoring import judge, screen_submissions
 from reviewlens.operators.summaries import verdict_summary
-from reviewlens.operators.uploads import check_uploads, rejected_uploads, screen_uploads, summarise_uploads
+from reviewlens.operators.uploads import parse_uploads, rejected_uploads, screen_uploads, summarise_uploads
 from reviewlens.session import concurrently
 from reviewlens.sources.deployed_models import load_deployed_models, load_screening_models
 from reviewlens.sources.keyed_table import KeyedTable
@@ -31,7 +31,7 @@ def stream_submission_scoring(
     job = job_folder(spark, output_dir)
     submissions = read_stream(SUBMISSIONS, data_dir, job).dropDuplicates(["submission_id"])
     screened = screen_submissions(submissions, load_screening_models(spark, data_dir, models_dir))
-    drain(append_to(screened, job, "results", partition_by=["status"]))
+    drain(spark, append_to(screened, job, "results", partition_by=["status"]))
     scored = (job / "results").read_table(screened.schema).where(F.col("status") == SCORED)
     return scored.select("submission_id", "submitted_at", "probability", "verdict", "trust_score")
 
@@ -60,18 +60,18 @@ def stream_upload_screening(
     suites = load_screening_models(spark, data_dir, models_dir)
 
     def screen_batch(uploads: DataFrame, batch: Folder) -> None:
-        checked = materialize(check_uploads(uploads, suites))
+        checked = materialize(parse_uploads(uploads, suites))
         records, _ = concurrently(
             spark,
             [
                 lambda: (batch / "records").write_table(screen_uploads(checked, suites)),
-                lambda: (batch / "quarantine").write_table(rejected_uploads(uploads, checked)),
+                lambda: (batch / "quarantine").write_table(rejected_uploads(checked)),
             ],
         )
         statuses = checked.select("upload_id", "file_name", "status")
         (batch / "statuses").write_table(statuses.join(summarise_uploads(records), "upload_id", "left"))
 
-    drain(publish_batches(read_stream(CSV_UPLOADS, data_dir, job), screen_batch, job, "uploads"))
+    drain(spark, publish_batches(read_stream(CSV_UPLOADS, data_dir, job), screen_batch, job, "uploads"))
     return Versions(job / "uploads").read_all(UPLOAD_STATUS_SCHEMA, "statuses")
 
 
@@ -83,13 +83,13 @@ def stream_page_reviews(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     job = job_folder(spark, output_dir)
     fetches = read_pages(read_stream(FETCHED_PAGES, data_dir, job))
-    pages = KeyedTable(job / "pages", fetches.schema.toNullable(), PAGE, newest_by=NEWEST_FETCH)
+    pages = KeyedTable(job / "pages", fetches.drop("html").schema, PAGE, newest_by=NEWEST_FETCH)
     quarantine = KeyedTable(job / "quarantine", set_aside(fetches.drop("reviews"), OK).schema, ["fetch_id"])
 
     def store(batch: DataFrame) -> None:
         batch = materialize(batch)
         concurrently(spark, [lambda: pages.upsert(batch), lambda: quarantine.upsert(set_aside(batch, OK))])
 
-    drain(each_batch(fetches, store, job, "pages"))
+    drain(spark, each_batch(fetches, store, job, "pages"))
     reviews = pages.read().select(*PAGE, "fetch_id", F.inline("reviews"))
     return reviews.select(*PAGE, "review_no", "fetch_id", "review_text", "rating", "verified_purchase")

@@ -6,7 +6,7 @@ import math
 import re
 from html.parser import HTMLParser
 
-from tests.support.plain_models import is_space, words
+from tests.support.plain_models import strip, words
 
 LONE_RETURN_STAND_IN = "\N{SYMBOL FOR CARRIAGE RETURN}"
 
@@ -42,10 +42,6 @@ def number(cell, default):
     return int(cell.partition(".")[0]) if re.fullmatch(r"-?[0-9]{1,9}(\.[0-9]+)?", cell.strip(" ")) else default
 
 
-def strip(text):
-    return text.strip("".join(filter(is_space, text)))
-
-
 class Node:
     def __init__(self, tag, attributes):
         self.tag, self.attributes, self.children = tag, dict(reversed(attributes)), []

@@ -15,6 +15,10 @@ def is_space(character):
     return character in "\t\n\v\f\r\x85" or unicodedata.category(character)[0] == "Z"
 
 
+def strip(text):
+    return text.strip("".join(filter(is_space, text)))
+
+
 def runs(text, belongs):
     return ["".join(run) for inside, run in groupby(text or "", belongs) if inside]
 
@@ -173,3 +177,22 @@ def summary(screened):
         "pct_deceptive": 100 * deceptive / len(screened),
         "avg_trust": sum(100 * (1 - row["probability"]) for row in screened) / len(screened),
     }
+
+
+def histogram(screened, key):
+    bins = []
+    for value, rows in group(screened, key).items():
+        counts = Counter(min(int(row["probability"] * 10), 9) * 10 for row in rows)
+        for start in range(0, 100, 10):
+            count = counts[start]
+            bins.append({key: value, "bin_start": start, "predictions": count, "share": count / len(rows)})
+    return bins
+
+
+def displayed(review):
+    return review | {
+        "stars": "⭐" * review["rating"],
+        "verified_mark": "✓" if review["verified_purchase"] else "—",
+        "preview": strip(review["review_text"][:110]) + "…",
+        "confidence_pct": review["deceptive_pct" if review["verdict"] == "Deceptive" else "trust_score"],
+    }

@@ -7,6 +7,7 @@ from reviewlens.plans.products import (
     page_reviews,
     page_triage,
     product_url_screening,
+    request_score_histogram,
     scrape_outcomes,
     scraped_result_table,
 )
@@ -15,8 +16,8 @@ from reviewlens.sources.prediction_log import PredictionLog
 from reviewlens.sources.storage import Folder
 from reviewlens.streaming.screening import stream_page_reviews
 from tests.support import odd_rows
-from tests.support.plain_intake import follow, latest_fetches, read_page, strip
-from tests.support.plain_models import DeployedModels, summary
+from tests.support.plain_intake import follow, latest_fetches, read_page
+from tests.support.plain_models import DeployedModels, displayed, histogram, summary
 from tests.support.tables import (
     FIRST_VERSION,
     assert_same_rows,
@@ -115,16 +116,12 @@ def test_outcomes(spark, data_dir):
 
 def test_result_table_and_its_export(spark, data_dir, out):
     expected = [
-        review
+        displayed(review)
         | {
             "request_id": request["request_id"],
             "review_no": review_no,
             "reviewer": review["reviewer_name"],
             "heading": review["title"] or f"Review {review_no}",
-            "stars": "⭐" * review["rating"],
-            "verified_mark": "✓" if review["verified_purchase"] else "—",
-            "preview": strip(review["review_text"][:110]) + "…",
-            "confidence_pct": review["deceptive_pct" if review["verdict"] == "Deceptive" else "trust_score"],
         }
         for request in screened_requests(data_dir)
         for review_no, review in enumerate(request["kept"], start=1)
@@ -136,6 +133,11 @@ def test_result_table_and_its_export(spark, data_dir, out):
     assert_same_rows(pick(exported, "stars", "preview"), pick(expected, "stars", "preview"))
 
 
+def test_histogram(spark, data_dir):
+    reviews = [request | review for request in screened_requests(data_dir) for review in request["kept"]]
+    assert_same_rows(rows_of(request_score_histogram(spark, data_dir)), histogram(reviews, "request_id"))
+
+
 def test_product_verdicts_are_exported_and_logged_once(spark, data_dir, out):
     product_url_screening(spark, data_dir, out)
     result = product_url_screening(spark, data_dir, out)

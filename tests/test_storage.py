@@ -1,5 +1,7 @@
 """Input checks, published versions, exports and the command line."""
 
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens import cli
 from reviewlens.errors import InvalidInputError, MissingInputError, SizeLimitError
 from reviewlens.plans import behavior_signals, corpus, deployed, usage
+from reviewlens.plans.corpus_sql import REVIEW_CSV_ROUND_TRIP
 from reviewlens.plans.usage_sql import RECENT_PREDICTIONS
 from reviewlens.sources.keyed_table import KeyedTable
 from reviewlens.sources.review_csv import read_review_csv
@@ -15,7 +18,16 @@ from reviewlens.sources.small_tables import broadcast_if_small, collect_small, l
 from reviewlens.sources.storage import Folder, job_folder, scratch_folder
 from reviewlens.sources.versions import Versions
 from tests.support import odd_rows
-from tests.support.tables import FIRST_VERSION, csv_rows, pick, sql_rows, stored_rows, write_tables
+from tests.support.tables import (
+    FIRST_VERSION,
+    assert_same_rows,
+    csv_rows,
+    pick,
+    rows_of,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
 
 def test_a_missing_table_or_required_column_is_an_error(spark, tmp_path):
@@ -84,13 +96,28 @@ def test_a_second_csv_export_replaces_the_first(spark, odd_dir, out):
     assert written == {r["review_id"]: r["review_text"] or "" for r in odd_rows.reviews() if r["dataset"] == "retail"}
 
 
+def test_random_character_soup_survives_the_csv_round_trip(spark, tmp_path):
+    # Deliberately corrupted texts, made up for this test.
+    draw = random.Random(11)
+    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "a", "#", "\0", "\x85", "👍", "null", "\N{LINE SEPARATOR}"]
+    reviews = [
+        {"review_id": number, "dataset": draw.choice(["retail", "", "50% [off]"])}
+        | {name: "".join(draw.choices(pieces, k=draw.randint(0, 6))) for name in ("review_text", "product_id")}
+        for number in range(5000)
+    ]
+    data_dir = write_tables(tmp_path, reviews=reviews)
+    assert_same_rows(rows_of(corpus.review_csv_round_trip(spark, data_dir)), sql_rows(data_dir, REVIEW_CSV_ROUND_TRIP))
+
+
 def test_review_csv_from_elsewhere_is_matched_by_column_name(spark, tmp_path):
     files = {"good": "label,note,review_text,review_id\n1,x,N/A,7\n", "bad": "review_id,label\n1,0\n"}
+    files["unnumbered"] = "review_text,label\nsame,0\nsame,0\n"
     for dataset, content in files.items():
         (tmp_path / f"dataset={dataset}").mkdir()
         (tmp_path / f"dataset={dataset}" / "reviews.csv").write_text(content)
     folder = Folder(spark, str(tmp_path))
     assert tuple(read_review_csv(folder, ["good"]).first()) == (7, "good", "N/A", *[None] * 6, 1)
+    assert read_review_csv(folder, ["good", "unnumbered"]).select("review_id").dropna().distinct().count() == 3
     with pytest.raises(InvalidInputError, match="review_text"):
         read_review_csv(folder, ["bad"])
     with pytest.raises(MissingInputError):

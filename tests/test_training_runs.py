@@ -115,6 +115,16 @@ def test_trained_models_can_screen_submissions(spark, sample_dir, models_dir):
     assert {row.status for row in statuses.collect()} == {"scored", "blank"}
 
 
+def test_each_submission_is_judged_by_the_trained_model_it_chose(spark, odd_dir):
+    screened = group(rows_of(training.selectable_model_screening(spark, odd_dir)), "status")
+    assert {row["dataset"] for row in screened["no_model"]} == {"elsewhere"}
+    default = {row.submission_id: row.probability for row in training.train_and_screen(spark, odd_dir).collect()}
+    assert len(screened["scored"]) == len(default)
+    for row in screened["scored"]:
+        same_as_default = row["probability"] == pytest.approx(default[row["submission_id"]], abs=1e-5)
+        assert same_as_default == (row["model_key"] == "logistic_regression")
+
+
 def test_missing_or_incomplete_models_are_an_error(spark, sample_dir, models_dir, tmp_path):
     with pytest.raises(MissingInputError, match="train them first"):
         full_experiment_run(spark, sample_dir, tmp_path / "fresh", stages=["evaluate"])

@@ -4,8 +4,15 @@ import csv
 import io
 import random
 
-from reviewlens.operators.uploads import check_uploads, export_files, screen_uploads
-from reviewlens.plans.uploads import bulk_csv_screening, upload_rows, upload_summary, upload_validation
+from reviewlens.operators.uploads import export_files, parse_uploads, screen_uploads
+from reviewlens.plans.uploads import (
+    bulk_csv_screening,
+    upload_result_table,
+    upload_rows,
+    upload_score_histogram,
+    upload_summary,
+    upload_validation,
+)
 from reviewlens.sources.deployed_models import load_deployed_models
 from reviewlens.sources.prediction_log import PredictionLog
 from reviewlens.sources.storage import Folder
@@ -13,7 +20,7 @@ from reviewlens.sources.tables import CSV_UPLOADS
 from reviewlens.streaming.screening import stream_upload_screening
 from tests.support import odd_rows
 from tests.support.plain_intake import read_upload, upload_reviews
-from tests.support.plain_models import DeployedModels, summary
+from tests.support.plain_models import DeployedModels, displayed, histogram, summary
 from tests.support.tables import (
     FIRST_VERSION,
     assert_same_rows,
@@ -74,6 +81,16 @@ def test_summary(spark, data_dir):
     assert_same_rows(rows_of(upload_summary(spark, data_dir)), expected)
 
 
+def test_histogram(spark, data_dir):
+    expected = histogram(expected_verdicts(data_dir), "upload_id")
+    assert_same_rows(rows_of(upload_score_histogram(spark, data_dir)), expected)
+
+
+def test_result_table(spark, data_dir):
+    result = upload_result_table(spark, data_dir)
+    assert_same_rows(rows_of(result), pick(map(displayed, expected_verdicts(data_dir)), *result.columns))
+
+
 def test_bulk_screening_returns_and_exports_every_record(spark, data_dir, out):
     result = bulk_csv_screening(spark, data_dir, out)
     expected = expected_verdicts(data_dir)
@@ -95,7 +112,7 @@ def test_bulk_screening_returns_and_exports_every_record(spark, data_dir, out):
 
 def test_a_long_file_is_exported_in_complete_parts(spark, odd_dir):
     suites = load_deployed_models(spark, odd_dir)
-    screened = screen_uploads(check_uploads(CSV_UPLOADS.read(spark, odd_dir).where("upload_id = 7"), suites), suites)
+    screened = screen_uploads(parse_uploads(CSV_UPLOADS.read(spark, odd_dir).where("upload_id = 7"), suites), suites)
     parts = export_files(screened, records_per_part=120).orderBy("part_no").collect()
     texts = [[row["review_text"] for row in csv.DictReader(io.StringIO(part.content))] for part in parts]
     assert list(map(len, texts)) == [120, 120, 60]
