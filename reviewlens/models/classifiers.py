@@ -125,3 +125,7 @@ class ModelSuite:
 
 # The suite of each dataset.
 Suites = Mapping[str, ModelSuite]
+
+
+def model_names(suites: Suites) -> list[str]:
+    return sorted({name for suite in suites.values() for name in suite.classifiers})

@@ -1,9 +1,10 @@
-"""Explaining the hybrid forest's verdicts by words and by behaviours.
+"""Explaining verdicts: any model's by its weightiest terms, the hybrid forest's by varying the review.
 
 The variants of a review are made, scored and summarised inside its task; they never become rows.
 """
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -16,13 +17,16 @@ from reviewlens.functions.behavior import BEHAVIORS, behaviors
 from reviewlens.functions.verdicts import EVALUATION_THRESHOLD, outcome
 from reviewlens.models.classifiers import HYBRID_FOREST, ModelSuite, Suites
 from reviewlens.models.features import BEHAVIOR, HYBRID, WORDS, raw_behaviors
+from reviewlens.models.sparse import unflatten
 from reviewlens.models.surrogates import BEHAVIOR_SAMPLES, behavior_weights, word_weights
+from reviewlens.operators.model_calls import model_inputs, per_dataset
 from reviewlens.operators.ranking import exact_quantiles
-from reviewlens.operators.scoring import model_inputs, per_dataset, ranked_rows, score
+from reviewlens.operators.scoring import score
 from reviewlens.sources.small_tables import collect_small
 from reviewlens.sources.storage import materialize
 from reviewlens.sources.tables import METADATA
 
+TOP_CONTRIBUTIONS = 12
 LEADING_ITEMS = 5
 OUTCOMES = ("TP", "TN", "FP", "FN")
 MAX_QUANTILE_LISTS = 10_000
@@ -31,6 +35,14 @@ EXPLANATION = pa.list_(pa.struct({"item": pa.string(), "weight": pa.float64()}))
 EXPLANATION_TYPE = "array<struct<item string, weight double>>"
 
 
+def top_contributions(reviews: DataFrame, suites: Suites, key: str, count: int = TOP_CONTRIBUTIONS) -> DataFrame:
+    """Per review, the terms with the largest weight times influence in the model of ``model_key``."""
+    returns = "array<struct<term string, contribution double>>"
+    rank_terms = per_dataset(reviews.sparkSession, suites, partial(_contributions, count), returns)
+    ranked = rank_terms(F.col("dataset"), model_inputs([WORDS], model=F.col("model_key")))
+    return _ranked_rows(reviews.select(key, ranked.alias("ranked")), "ranked")
+
+
 def explain_words(reviews: DataFrame, suites: Suites, keep: list[str]) -> DataFrame:
     """Per review, the five words (``item``) whose presence moves the score most, with ``rank`` and ``weight``."""
     words = text.words(F.col("review_text"))
@@ -38,7 +50,7 @@ def explain_words(reviews: DataFrame, suites: Suites, keep: list[str]) -> DataFr
         [BEHAVIOR], words=words, word_tokens=F.transform(words, text.tokens), seed=F.xxhash64("review_text")
     )
     explain = per_dataset(reviews.sparkSession, _with_forest(suites), _explain_words, EXPLANATION_TYPE)
-    return ranked_rows(reviews.select(*keep, explain(F.col("dataset"), inputs).alias("leading")), "leading")
+    return _ranked_rows(reviews.select(*keep, explain(F.col("dataset"), inputs).alias("leading")), "leading")
 
 
 def explain_behaviors(reviews: DataFrame, suites: Suites, population: DataFrame, keep: list[str]) -> DataFrame:
@@ -48,7 +60,7 @@ def explain_behaviors(reviews: DataFrame, suites: Suites, population: DataFrame,
     models = {dataset: (suites[dataset], values) for dataset, values in quantiles.items()}
     explain = per_dataset(reviews.sparkSession, models, _explain_behaviors, EXPLANATION_TYPE)
     leading = explain(F.col("dataset"), model_inputs(HYBRID))
-    return ranked_rows(reviews.select(*keep, leading.alias("leading")), "leading")
+    return _ranked_rows(reviews.select(*keep, leading.alias("leading")), "leading")
 
 
 def behavior_quantiles(reviews: DataFrame) -> dict[str, np.ndarray]:
@@ -114,10 +126,32 @@ def outcomes_as_text(explained: DataFrame) -> str:
     return "\n".join(lines)
 
 
+def _ranked_rows(rows: DataFrame, ranked: str) -> DataFrame:
+    """One row per struct in the array column ``ranked``, with its ``rank`` from 1."""
+    others = [name for name in rows.columns if name != ranked]
+    exploded = rows.select(*others, F.posexplode(ranked).alias("position", "entry"))
+    return exploded.select(*others, (F.col("position") + 1).alias("rank"), "entry.*")
+
+
 def _with_forest(suites: Suites) -> Suites:
     return {name: suite.only([HYBRID_FOREST]) for name, suite in suites.items() if HYBRID_FOREST in suite.classifiers}
 
 
+def _contributions(count: int, suite: ModelSuite, inputs: pa.StructArray) -> pa.ListArray:
+    weights = suite.features.block(WORDS, inputs)
+    models = inputs.field("model").to_numpy(zero_copy_only=False)
+    contribution = np.zeros(len(weights.values))
+    for name, classifier in suite.classifiers.items():
+        own = (models == name)[weights.rows]
+        contribution[own] = weights.values[own] * classifier.influence[weights.columns[own]]
+    order = np.lexsort((weights.columns, -contribution, weights.rows))
+    place = np.arange(len(order)) - np.searchsorted(weights.rows, weights.rows)
+    top = order[(place < count) & (contribution[order] > 0)]
+    terms = suite.features.vocabularies[WORDS].terms.take(weights.columns[top])
+    entries = pa.StructArray.from_arrays([terms, contribution[top]], ["term", "contribution"])
+    return unflatten(weights.rows[top], entries, len(inputs))
+
+
 def _explain_words(suite: ModelSuite, inputs: pa.StructArray) -> pa.Array:
     forest = suite.classifiers[HYBRID_FOREST]
     reviews = zip(inputs.field("words"), inputs.field("word_tokens"), raw_behaviors(inputs), inputs.field("seed"))

@@ -1,0 +1 @@
+"""A data-parallel random forest learner for sparse features. ``training.grow_forests`` is the way in."""

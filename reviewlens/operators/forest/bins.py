@@ -8,10 +8,10 @@ import numpy as np
 
 from reviewlens.models.features import BEHAVIOR
 from reviewlens.models.sparse import SparseRows
-from reviewlens.operators.forest_histograms import BINS
+from reviewlens.operators.forest.histograms import BINS
 from reviewlens.operators.ranking import exact_quantiles
-from reviewlens.operators.scoring import vector_entries
 from reviewlens.operators.training_set import TrainingSet
+from reviewlens.operators.vectors import vector_entries
 from reviewlens.sources.small_tables import collect_small
 
 # Term weights lie between 0 and 1 and are mostly small, so their bins widen towards 1.

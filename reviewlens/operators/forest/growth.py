@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from reviewlens.models.classifiers import LEAF, Forest, share_of
-from reviewlens.operators.forest_histograms import DECEPTIVE, GENUINE, REVIEWS, Grove, Route, Splits
+from reviewlens.operators.forest.histograms import DISTINCT, Grove, Route, Splits
 
 # Of a tree's splittable nodes, this many of the most impure stay open in a round and the others become
 # leaves. That bounds a tree at 22,527 nodes whatever the size of the corpus, so forests can be broadcast.
@@ -52,7 +52,7 @@ class GrowingGrove:
     def _worth_splitting(self, nodes: np.ndarray) -> np.ndarray:
         counts = self.counts[:, nodes]
         impurity = self.grove.impurity(counts)
-        splittable = (impurity > 0) & (counts[REVIEWS] >= 2 * self.grove.min_leaf)
+        splittable = (impurity > 0) & (counts[DISTINCT] >= 2 * self.grove.min_leaf)
         nodes = nodes[splittable][np.lexsort((-impurity[splittable], self.tree[nodes[splittable]]))]
         place_in_tree = np.arange(len(nodes)) - np.searchsorted(self.tree[nodes], self.tree[nodes])
         return nodes[place_in_tree < MAX_OPEN_NODES]
@@ -64,7 +64,7 @@ class GrowingGrove:
         number = np.empty(len(order), np.int32)
         number[order] = first_node + np.arange(len(order))
         impurity = self.grove.impurity(self.counts)
-        genuine, deceptive = self.counts[[GENUINE, DECEPTIVE]] * np.array(self.grove.class_weights)[:, None]
+        genuine, deceptive = self.grove.weights(self.counts)
 
         def at_splits(values: np.ndarray, at_leaves: int = 0) -> np.ndarray:
             spread = np.full(len(order), at_leaves, values.dtype)
@@ -73,7 +73,7 @@ class GrowingGrove:
 
         nodes = {
             "tree": self.tree,
-            "reviews": self.counts[REVIEWS],
+            "reviews": self.counts[DISTINCT],
             "gain": at_splits(np.maximum(impurity[parents] - impurity[lefts] - impurity[lefts + 1], 0)),
             "feature": at_splits(columns - self.grove.columns.start, LEAF),
             "cut": at_splits(edges[columns, last_left_bins]),

@@ -1,11 +1,12 @@
-"""The work of one task while forests grow: routing a block of reviews, counting them, choosing splits.
+"""The work of one task while forests grow: routing a chunk of reviews, counting them, choosing splits.
 
 Trees are handled in groves of a few dozen. In each round a grove's open nodes are numbered from 1,
 and a review's position in a tree is the number of its node, or 0 once it is out of play.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import exp, factorial, isqrt
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ CELLS_PER_POSITION = BINS << CANDIDATE_BITS
 DRAW_LIMITS = (np.cumsum([exp(-1) / factorial(draws) for draws in range(7)]) * 2.0**64).astype(np.uint64)
 
 # Rows of a counts array: distinct reviews, draws of genuine ones and draws of deceptive ones.
-REVIEWS, GENUINE, DECEPTIVE = range(3)
+DISTINCT, GENUINE_DRAWS, DECEPTIVE_DRAWS = range(3)
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,12 @@ class Grove:
         drawn = [random.choice(width, count, replace=False) for _ in self.trees]
         return (self.columns.start + np.array(drawn)).astype(np.int32)
 
+    def weights(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return counts[GENUINE_DRAWS] * self.class_weights[0], counts[DECEPTIVE_DRAWS] * self.class_weights[1]
+
     def impurity(self, counts: np.ndarray) -> np.ndarray:
         """Gini impurity times weight, under the class weights."""
-        genuine, deceptive = counts[GENUINE] * self.class_weights[0], counts[DECEPTIVE] * self.class_weights[1]
+        genuine, deceptive = self.weights(counts)
         return 2 * genuine * deceptive / np.maximum(genuine + deceptive, np.finfo(float).tiny)
 
 
@@ -66,7 +70,7 @@ class Route(NamedTuple):
     targets: np.ndarray
 
 
-class Block(NamedTuple):
+class Chunk(NamedTuple):
     """Binned reviews of one dataset, stored by column. Bin 0, which holds absent terms, is left out."""
 
     labels: np.ndarray
@@ -77,7 +81,7 @@ class Block(NamedTuple):
     bins: np.ndarray
 
     @classmethod
-    def pack(cls, binned: SparseRows, labels: np.ndarray, folds: np.ndarray, seeds: np.ndarray, trees: int) -> "Block":
+    def pack(cls, binned: SparseRows, labels: np.ndarray, folds: np.ndarray, seeds: np.ndarray, trees: int) -> "Chunk":
         stored = np.flatnonzero(binned.values)
         stored = stored[np.argsort(binned.columns[stored], kind="stable")]
         starts = np.searchsorted(binned.columns[stored], np.arange(binned.width + 1))
@@ -146,6 +150,15 @@ class Splits(NamedTuple):
     last_left_bin: np.ndarray
     right_counts: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """Six numbers per split, so that the bytes of several shards can simply be joined."""
+        return np.vstack(self).T.astype("<i8").tobytes()
+
+    @classmethod
+    def from_bytes(cls, raw: bytes) -> "Splits":
+        fields = np.frombuffer(raw, "<i8").reshape(-1, 6).T
+        return cls(*fields[:3], right_counts=fields[3:])
+
 
 class Histogram(NamedTuple):
     """Counts of the occupied cells, which are numbered by position, then candidate, then bin."""
@@ -165,6 +178,22 @@ class Histogram(NamedTuple):
         order = np.argsort(cells, kind="stable")
         return cls.of_sorted(cells[order], np.hstack([part.counts for part in parts]).take(order, axis=1))
 
+    @classmethod
+    def from_bytes(cls, cells: bytes, counts: bytes) -> "Histogram":
+        numbers = np.frombuffer(cells, "<u4")
+        return cls(numbers, np.frombuffer(counts, f"<u{len(counts) // (3 * len(numbers))}").reshape(3, -1))
+
+    def to_bytes(self) -> dict[str, bytes]:
+        """Counts take the narrowest type that fits them, since they make up most of what is shuffled."""
+        narrowed = self.counts.astype(f"<u{np.min_scalar_type(self.counts.max()).itemsize}")
+        return {"cells": self.cells.astype("<u4").tobytes(), "counts": narrowed.tobytes()}
+
+    def shards(self, positions: int) -> Iterator[tuple[int, "Histogram"]]:
+        """The occupied ranges of so many positions each, with their numbers."""
+        numbers = self.cells // (positions * CELLS_PER_POSITION)
+        for start, end in pairwise([0, *(_run_ends(numbers) + 1)]):
+            yield int(numbers[start]), Histogram(self.cells[start:end], self.counts[:, start:end])
+
     def best_splits(self, grove: Grove, node_counts: np.ndarray) -> Splits:
         """Try a cut below every occupied bin, and keep each node's purest that leaves large enough sides."""
         cells = self.cells.astype(np.intp)
@@ -174,7 +203,7 @@ class Histogram(NamedTuple):
         right = np.repeat(running[:, column_ends], np.diff(column_ends, prepend=-1), axis=1) - running + self.counts
         left = node_counts.take(positions - 1, axis=1) - right
         impurity = grove.impurity(left) + grove.impurity(right)
-        impurity[np.minimum(left[REVIEWS], right[REVIEWS]) < grove.min_leaf] = np.inf
+        impurity[np.minimum(left[DISTINCT], right[DISTINCT]) < grove.min_leaf] = np.inf
 
         sizes = np.diff(_run_ends(positions), prepend=-1)
         least = np.minimum.reduceat(impurity, sizes.cumsum() - sizes)

@@ -1,0 +1,162 @@
+"""The Spark jobs that forests are grown by, over a table with one row per chunk of reviews."""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from reviewlens.models.sparse import SparseRows, rows_by_dataset
+from reviewlens.operators.forest.bins import Bins
+from reviewlens.operators.forest.histograms import Chunk, Grove, Histogram, Route, Splits, advance
+from reviewlens.sources.small_tables import collect_small, share
+from reviewlens.sources.storage import Folder
+
+ROWS_PER_CHUNK = 10_000
+NODES_PER_SHARD = 1024
+MERGE_FAN_IN = 32
+
+# A chunk's arrays are stored as raw bytes of these types. ``sender`` is a random number that names the chunk.
+CHUNK_ARRAYS = {"labels": "u1", "folds": "i1", "draws": "u1", "column_starts": "<i8", "rows": "<u2", "bins": "u1"}
+POSITION_TYPE = "<u2"
+CHUNK_SCHEMA = pa.schema(
+    {
+        "dataset": pa.string(),
+        "sender": pa.int64(),
+        **dict.fromkeys(CHUNK_ARRAYS, pa.binary()),
+        "positions": pa.map_(pa.int64(), pa.binary()),
+    }
+)
+HISTOGRAM_SCHEMA = "grove bigint, shard bigint, sender bigint, cells binary, counts binary"
+
+# A chunk is a row of several megabytes. Each gets its own row group, so that readers hold one at a time.
+CHUNK_FILE_OPTIONS = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
+
+
+class Request(NamedTuple):
+    """What tasks need to know about a grove in one round. ``routes`` lead on from the stored positions."""
+
+    grove: Grove
+    routes: Sequence[Route]
+    candidates: np.ndarray
+    node_counts: np.ndarray
+
+
+def store_chunks(
+    vectors: DataFrame, blocks: Sequence[str], bins: Mapping[str, Bins], trees: int, folder: Folder
+) -> DataFrame:
+    """Bin the reviews and draw their bootstrap samples, within the partitions that they are in."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dataset, own in rows_by_dataset(batch["dataset"], ROWS_PER_CHUNK):
+                reviews = batch.take(own)
+                features = SparseRows.side_by_side([SparseRows.from_vectors(reviews[name]) for name in blocks])
+                labels, folds, seeds = (reviews[name].to_numpy() for name in ("label", "fold", "seed"))
+                chunk = Chunk.pack(bins[dataset].assign(features), labels, folds, seeds, trees)
+                arrays = {name: getattr(chunk, name).astype(kind).tobytes() for name, kind in CHUNK_ARRAYS.items()}
+                row = {"dataset": dataset, "sender": seeds[0], **arrays, "positions": []}
+                yield pa.RecordBatch.from_pylist([row], CHUNK_SCHEMA)
+
+    needed = vectors.select("dataset", "seed", "label", "fold", *blocks)
+    return folder.write_table(needed.mapInArrow(pack, from_arrow_schema(CHUNK_SCHEMA)), **CHUNK_FILE_OPTIONS)
+
+
+def store_positions(chunks: DataFrame, requests: Mapping[int, Request], folder: Folder) -> DataFrame:
+    """Write the chunks again with every review's current positions, so that earlier routes can be dropped."""
+    shared = share(chunks.sparkSession, requests)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in _unpack(batches):
+            current = _current_positions(row, chunk, shared.value)
+            row["positions"] = [(number, positions.astype(POSITION_TYPE).tobytes()) for number, positions in current]
+            yield pa.RecordBatch.from_pylist([row], CHUNK_SCHEMA)
+
+    stored = folder.write_table(chunks.mapInArrow(move, chunks.schema), **CHUNK_FILE_OPTIONS)
+    shared.destroy()
+    return stored
+
+
+def count_roots(chunks: DataFrame, groves: Sequence[Grove]) -> tuple[list[np.ndarray], int]:
+    """Each grove's counts at its roots, and the most chunks that any grove has."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in _unpack(batches):
+            for number, grove in enumerate(groves):
+                if grove.dataset == row["dataset"]:
+                    amounts = chunk.root_counts(grove).ravel()
+                    yield pa.record_batch(
+                        {"grove": np.full(len(amounts), number), "cell": np.arange(len(amounts)), "amount": amounts}
+                    )
+
+    counted = chunks.mapInArrow(count, "grove bigint, cell bigint, amount bigint")
+    summed = counted.groupBy("grove", "cell").agg(F.sum("amount").alias("amount"), F.count("*").alias("chunks"))
+    totals = collect_small(summed, "root counts", limit=3 * sum(len(grove.trees) for grove in groves)).sort_by("cell")
+    owners, amounts = totals["grove"].to_numpy(), totals["amount"].to_numpy()
+    counts = [amounts[owners == number].reshape(-1, len(grove.trees)) for number, grove in enumerate(groves)]
+    return counts, max(totals["chunks"].to_pylist())
+
+
+def find_splits(chunks: DataFrame, requests: Mapping[int, Request], senders: int) -> dict[int, Splits]:
+    """One round: count every chunk, merge the counts by grove and range of nodes, and choose the splits.
+
+    Histograms from many ``senders`` are merged in steps, so no task gets them from more than a few dozen.
+    What comes back is at most one split per open node, however many reviews there are.
+    """
+    shared = share(chunks.sparkSession, requests)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in _unpack(batches):
+            shards = []
+            for number, positions in _current_positions(row, chunk, shared.value):
+                histogram = chunk.histogram(shared.value[number].grove, positions, shared.value[number].candidates)
+                for shard, part in histogram.shards(NODES_PER_SHARD):
+                    shards.append({"grove": number, "shard": shard, "sender": row["sender"], **part.to_bytes()})
+            if shards:
+                yield pa.RecordBatch.from_pylist(shards)
+
+    def merge(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([group.slice(0, 1).to_pylist()[0] | _merged(group).to_bytes()])
+
+    def choose(group: pa.Table) -> pa.Table:
+        request = shared.value[group["grove"][0].as_py()]
+        splits = _merged(group).best_splits(request.grove, request.node_counts)
+        return group.select(["grove", "shard"]).slice(0, 1).append_column("splits", [[splits.to_bytes()]])
+
+    histograms = chunks.mapInArrow(count, HISTOGRAM_SCHEMA)
+    while senders > MERGE_FAN_IN:
+        senders = math.ceil(senders / MERGE_FAN_IN)
+        regrouped = histograms.withColumn("sender", F.pmod("sender", F.lit(senders)))
+        histograms = regrouped.groupBy("grove", "shard", "sender").applyInArrow(merge, HISTOGRAM_SCHEMA)
+    chosen = histograms.groupBy("grove", "shard").applyInArrow(choose, "grove bigint, shard bigint, splits binary")
+    by_grove = {number: bytearray() for number in requests}
+    for number, _, splits in sorted(chosen.collect()):
+        by_grove[number] += splits
+    shared.destroy()
+    return {number: Splits.from_bytes(splits) for number, splits in by_grove.items()}
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Chunk]]:
+    for batch in batches:
+        for index in range(len(batch)):
+            row = batch.slice(index, 1).to_pylist()[0]
+            chunk = Chunk(**{name: np.frombuffer(row[name], kind) for name, kind in CHUNK_ARRAYS.items()})
+            yield row, chunk._replace(draws=chunk.draws.reshape(-1, len(chunk.labels)))
+
+
+def _current_positions(row: dict, chunk: Chunk, requests: Mapping[int, Request]) -> Iterator[tuple[int, np.ndarray]]:
+    height, dense_bins = len(chunk.labels), chunk.dense_bins()
+    stored = {number: np.frombuffer(raw, POSITION_TYPE).reshape(-1, height) for number, raw in row["positions"]}
+    for number, request in requests.items():
+        if request.grove.dataset == row["dataset"]:
+            start = stored[number] if number in stored else chunk.root_positions(request.grove)
+            yield number, advance(start, dense_bins, request.routes)
+
+
+def _merged(group: pa.Table) -> Histogram:
+    parts = zip(group["cells"].to_pylist(), group["counts"].to_pylist())
+    return Histogram.merge([Histogram.from_bytes(cells, counts) for cells, counts in parts])

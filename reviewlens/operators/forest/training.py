@@ -1,0 +1,95 @@
+"""Growing many random forests at once, one tree level per Spark job.
+
+Reviews stay where they are. In each round every task counts its own reviews by node, feature and bin,
+Spark merges the counts by node range, and only the chosen splits come back (Panda et al., "PLANET",
+VLDB 2009). All datasets, folds and variants share the same thirty rounds.
+
+Spark ML's forest follows the same plan but expands each review to a dense row of all 5,010 features
+and fits one forest at a time, which is many times slower on text. Here the work follows the terms
+that reviews actually contain. Counts are integers and draws are derived from each review's seed, so
+the trees do not depend on partitioning or on which tasks had to be repeated.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from reviewlens.models.features import HYBRID
+from reviewlens.operators.forest.bins import fit_bins
+from reviewlens.operators.forest.growth import GrowingGrove, GrownForest
+from reviewlens.operators.forest.histograms import NO_FOLD, Grove
+from reviewlens.operators.forest.passes import Request, count_roots, find_splits, store_chunks, store_positions
+from reviewlens.operators.training_set import TrainingSet
+from reviewlens.sources.storage import Folder, scratch_folder
+
+TREES = 200
+MAX_DEPTH = 30
+
+TREES_PER_GROVE = 50
+ROUNDS_PER_CHECKPOINT = 6
+
+
+@dataclass(frozen=True)
+class ForestSpec:
+    """A class-balanced forest on term weights, behaviours or both."""
+
+    dataset: str
+    blocks: tuple[str, ...] = HYBRID
+    min_leaf: int = 2
+    without_fold: int | None = None
+    trees: int = TREES
+
+
+def grow_forests(
+    training: TrainingSet, specs: Sequence[ForestSpec], max_depth: int = MAX_DEPTH
+) -> dict[ForestSpec, GrownForest]:
+    """Grow all the forests together. ``training`` must hold the blocks that they read."""
+    if not specs:
+        return {}
+    blocks = [block for block in HYBRID if any(block in spec.blocks for spec in specs)]
+    bins = fit_bins(training, blocks)
+    planned = [(spec, grove) for spec in dict.fromkeys(specs) for grove in _groves(training, blocks, spec)]
+    grown = defaultdict(list)
+    with scratch_folder(training.vectors.sparkSession) as scratch:
+        chunks = store_chunks(training.vectors, blocks, bins, max(spec.trees for spec in specs), scratch / "chunks")
+        for (spec, _), growing in zip(planned, _grow(chunks, [grove for _, grove in planned], max_depth, scratch)):
+            grown[spec].append(growing)
+    return {spec: GrownForest.join(spec.blocks, parts, bins[spec.dataset].edges()) for spec, parts in grown.items()}
+
+
+def _groves(training: TrainingSet, blocks: Sequence[str], spec: ForestSpec) -> Iterator[Grove]:
+    space = training.spaces[spec.dataset]
+    first_column = space.width(blocks[: blocks.index(spec.blocks[0])])
+    for first_tree in range(0, spec.trees, TREES_PER_GROVE):
+        yield Grove(
+            dataset=spec.dataset,
+            trees=range(first_tree, min(first_tree + TREES_PER_GROVE, spec.trees)),
+            columns=range(first_column, first_column + space.width(spec.blocks)),
+            without_fold=NO_FOLD if spec.without_fold is None else spec.without_fold,
+            min_leaf=spec.min_leaf,
+            class_weights=tuple(training.corpus.class_weights(spec.dataset, spec.without_fold)),
+        )
+
+
+def _grow(chunks: DataFrame, groves: Sequence[Grove], max_depth: int, scratch: Folder) -> list[GrowingGrove]:
+    """Run the rounds. Positions are stored every few rounds, and tasks replay the splits made since."""
+    root_counts, senders = count_roots(chunks, groves)
+    growing = [GrowingGrove(grove, counts) for grove, counts in zip(groves, root_counts)]
+    routes = defaultdict(list)
+    for round_no in range(max_depth):
+        requests = {
+            number: Request(state.grove, routes[number], state.grove.draw_candidates(round_no), state.open_counts)
+            for number, state in enumerate(growing)
+            if len(state.open) and state.grove.columns
+        }
+        if not requests:
+            break
+        if round_no and round_no % ROUNDS_PER_CHECKPOINT == 0:
+            chunks = store_positions(chunks, requests, scratch / f"before-{round_no}")
+            requests = {number: request._replace(routes=[]) for number, request in requests.items()}
+            routes.clear()
+        for number, splits in find_splits(chunks, requests, senders).items():
+            routes[number].append(growing[number].apply(splits, requests[number].candidates))
+    return growing

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from reviewlens.models.classifiers import LinearClassifier
 from reviewlens.models.features import CHARS, WORDS
 from reviewlens.operators.calibration import fit_sigmoids
-from reviewlens.operators.scoring import vector_entries
 from reviewlens.operators.split import FOLDS
 from reviewlens.operators.training_set import TrainingSet
+from reviewlens.operators.vectors import vector_entries
 from reviewlens.session import concurrently
 from reviewlens.sources.small_tables import collect_small
 
@@ -133,8 +133,8 @@ def _ballast(training: TrainingSet, width: int) -> DataFrame:
 
     Spark ML divides every feature by its standard deviation. With a penalty on the unscaled
     coefficients that makes rare terms so stiff that a fit takes up to a thousand rounds. This row
-    adds about the penalty's curvature to every variance, which cuts that to a few dozen. Its weight
-    is so small that it shifts no gradient by more than ``BALLAST_SQUARES / BALLAST_VALUE``.
+    puts a floor under every variance, which cuts that to a few dozen. Its weight is so small that it
+    shifts no gradient by more than ``BALLAST_SQUARES / BALLAST_VALUE``.
     """
     return training.vectors.sparkSession.range(1, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(BALLAST_VALUE), width)).alias("features"),

@@ -1,98 +1,20 @@
-"""Applying fitted models to reviews, in the scan stage and without a shuffle.
+"""Probabilities of deception from fitted models. The operators work alike on tables and streams."""
 
-Spark expressions extract tokens and behaviours. Looking terms up and walking trees is left to an
-Arrow function over the broadcast model: as joins, the same work would shuffle some fifty rows per
-review for the terms and a hundred per tree level.
-"""
-
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Sequence
 from functools import cache, partial
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
-
-from reviewlens.functions import text, verdicts
-from reviewlens.functions.behavior import behaviors
-from reviewlens.models.classifiers import ModelSuite, Suites
-from reviewlens.models.features import BEHAVIOR, CHARS, HASHED, TOP_WORDS, WORDS, FeatureSpace
-from reviewlens.models.sparse import SparseRows, flatten, rows_by_dataset, unflatten
-from reviewlens.operators.rejects import NO_MODEL, OK, SCORED
-from reviewlens.sources.small_tables import share
-
-TOP_CONTRIBUTIONS = 12
-
-# Reviews per step within an Arrow batch, so that the working arrays stay in the processor's cache.
-STEP_ROWS = 512
-
-
-def model_inputs(blocks: Collection[str], wants_behavior: Column | None = None, **extra: Column) -> Column:
-    """What the given feature blocks need from a review row, as one struct.
-
-    Rows that don't meet ``wants_behavior`` skip the cost of measuring their writing style.
-    """
-    review_text = F.col("review_text")
-    fields = dict(extra)
-    if WORDS in blocks or TOP_WORDS in blocks:
-        fields["tokens"] = text.tokens(review_text)
-    if CHARS in blocks:
-        fields["lower_words"] = text.words(F.lower(review_text))
-    if HASHED in blocks:
-        fields["buckets"] = text.token_buckets(review_text)
-    if BEHAVIOR in blocks:
-        measured = review_text if wants_behavior is None else F.when(wants_behavior, review_text)
-        fields["behaviors"] = F.array(*behaviors(measured))
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def per_dataset(
-    spark: SparkSession,
-    models: Mapping[str, Any],
-    compute: Callable[[Any, pa.StructArray], pa.Array],
-    returns: DataType | str,
-) -> Callable[[Column, Column], Column]:
-    """A function of ``(dataset, inputs)`` that runs ``compute`` with the model of each row's dataset.
-
-    Rows whose dataset has no model give null. Each model is broadcast by itself, so a worker unpacks
-    only those that it meets.
-    """
-    returns = DataType.fromDDL(returns) if isinstance(returns, str) else returns
-    arrow_type = to_arrow_type(returns)
-    shared = {dataset: share(spark, model) for dataset, model in models.items()}
-
-    @F.arrow_udf(returns)
-    def apply_models(datasets: pa.Array, inputs: pa.Array) -> pa.Array:
-        results, done = [pa.array([], arrow_type)], 0
-        result_of_row = np.full(len(datasets), -1)
-        for dataset, own in rows_by_dataset(datasets, STEP_ROWS):
-            if dataset in shared:
-                results.append(compute(shared[dataset].value, inputs.take(own)).cast(arrow_type))
-                result_of_row[own] = np.arange(done, done + len(own))
-                done += len(own)
-        return pa.concat_arrays(results).take(pa.array(result_of_row, mask=result_of_row < 0))
 
-    # Keeps the optimizer from copying the call into filters, which would score each review again.
-    return apply_models.asNondeterministic()
-
-
-def has_model(suites: Suites, dataset: Column, model: Column) -> Column:
-    found = F.lit(False)
-    for name in _model_names(suites):
-        owners = [owner for owner, suite in suites.items() if name in suite.classifiers]
-        found = found | ((model == name) & dataset.isin(owners))
-    return found
-
-
-def unless_model_missing(status: Column, suites: Suites) -> Column:
-    """Turn ``ok`` into ``no_model`` where the row's ``dataset`` lacks the model of its ``model_key``."""
-    missing = ~has_model(suites, F.col("dataset"), F.col("model_key"))
-    return F.when((status == OK) & missing, NO_MODEL).otherwise(status)
+from reviewlens.functions import verdicts
+from reviewlens.models.classifiers import ModelSuite, Suites, model_names
+from reviewlens.models.features import BEHAVIOR, WORDS
+from reviewlens.models.sparse import SparseRows, flatten, unflatten
+from reviewlens.operators.model_calls import model_inputs, per_dataset
+from reviewlens.sources.tables import METADATA
 
 
 def with_probabilities(
@@ -102,8 +24,9 @@ def with_probabilities(
 
     ``models`` is a list of names, or an array column that names them row by row. They are taken from
     the suite of ``model_dataset``, by default the review's own. A model that is missing gives null.
+    Metadata that a review lacks, as a value or as a column, takes its default.
     """
-    names = _model_names(suites) if isinstance(models, Column) else models
+    names = model_names(suites) if isinstance(models, Column) else models
     chosen = models if isinstance(models, Column) else F.array(*map(F.lit, models))
     suites = {dataset: suite.only(names) for dataset, suite in suites.items()}
     readers = [(name, model.blocks) for suite in suites.values() for name, model in suite.classifiers.items()]
@@ -115,7 +38,8 @@ def with_probabilities(
     )
     predict = per_dataset(reviews.sparkSession, suites, _predict, "probabilities array<double>, known_terms int")
     return (
-        reviews.withColumn("inputs", inputs)
+        reviews.withColumns({name: F.lit(None).cast("int") for name in METADATA if name not in reviews.columns})
+        .withColumn("inputs", inputs)
         .withColumn("model_dataset", F.col("dataset") if model_dataset is None else model_dataset)
         .withColumn("scores", predict(F.col("model_dataset"), F.col("inputs")))
         .select(*reviews.columns, "model_dataset", "scores.*")
@@ -143,81 +67,6 @@ def score_across_datasets(reviews: DataFrame, suites: Suites, models: Sequence[s
     return score(reviews, suites, models, F.explode(datasets if own else F.array_remove(datasets, F.col("dataset"))))
 
 
-def screen(reviews: DataFrame, suites: Suites, only: Column | None = None) -> DataFrame:
-    """Judge each row by its own ``dataset``, ``model_key`` and ``threshold``.
-
-    Adds ``probability``, ``verdict`` and ``trust_score``. They are null where the chosen model does
-    not exist or the row does not meet the condition ``only``.
-    """
-    dataset = None if only is None else F.when(only, F.col("dataset"))
-    probability = F.col("probabilities")[0]
-    return with_probabilities(reviews, suites, F.array("model_key"), dataset).select(
-        *reviews.columns,
-        probability.alias("probability"),
-        verdicts.verdict(probability, F.col("threshold")).alias("verdict"),
-        verdicts.trust_score(probability).alias("trust_score"),
-    )
-
-
-def submission_status(suites: Suites) -> Column:
-    """Whether a submission can be ``scored``, or else why not."""
-    return (
-        F.when(text.is_blank(F.col("review_text")), "blank")
-        .when(~has_model(suites, F.col("dataset"), F.col("model_key")), NO_MODEL)
-        .otherwise(SCORED)
-    )
-
-
-def screen_submissions(submissions: DataFrame, suites: Suites) -> DataFrame:
-    """``screen`` for single submissions, which also get a ``status``; blank ones are not scored."""
-    return screen(submissions.withColumn("status", submission_status(suites)), suites, F.col("status") == SCORED)
-
-
-def feature_vectors(
-    reviews: DataFrame, spaces: Mapping[str, FeatureSpace], blocks: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
-    """The ``keep`` columns and one Spark ML vector column per block, for datasets that have features."""
-    returns = StructType([StructField(block, VectorUDT()) for block in blocks])
-    vectorize = per_dataset(reviews.sparkSession, spaces, partial(_vectors, tuple(blocks)), returns)
-    return (
-        reviews.where(F.col("dataset").isin(list(spaces)))
-        .select(*keep, vectorize(F.col("dataset"), model_inputs(blocks)).alias("vectors"))
-        .select(*keep, "vectors.*")
-    )
-
-
-def vector_entries(vector: str) -> Column:
-    """One row of ``index`` and ``value`` per stored entry of a sparse vector column."""
-    fields = F.unwrap_udt(vector)
-    return F.inline(F.arrays_zip(fields["indices"], fields["values"])).alias("index", "value")
-
-
-def term_weights(reviews: DataFrame, spaces: Mapping[str, FeatureSpace], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with one row per vocabulary ``term`` of the review and its TF-IDF ``weight``."""
-    weigh = per_dataset(reviews.sparkSession, spaces, _term_weights, "array<struct<term string, weight double>>")
-    weighed = reviews.withColumn("weights", weigh(F.col("dataset"), model_inputs([WORDS])))
-    return weighed.select(*keep, F.inline("weights"))
-
-
-def top_contributions(reviews: DataFrame, suites: Suites, key: str, count: int = TOP_CONTRIBUTIONS) -> DataFrame:
-    """Per review, the terms with the largest weight times influence in the model of ``model_key``."""
-    returns = "array<struct<term string, contribution double>>"
-    rank_terms = per_dataset(reviews.sparkSession, suites, partial(_contributions, count), returns)
-    ranked = rank_terms(F.col("dataset"), model_inputs([WORDS], model=F.col("model_key")))
-    return ranked_rows(reviews.select(key, ranked.alias("ranked")), "ranked")
-
-
-def ranked_rows(rows: DataFrame, ranked: str) -> DataFrame:
-    """One row per struct in the array column ``ranked``, with its ``rank`` from 1."""
-    others = [name for name in rows.columns if name != ranked]
-    exploded = rows.select(*others, F.posexplode(ranked).alias("position", "entry"))
-    return exploded.select(*others, (F.col("position") + 1).alias("rank"), "entry.*")
-
-
-def _model_names(suites: Suites) -> list[str]:
-    return sorted({name for suite in suites.values() for name in suite.classifiers})
-
-
 def _predict(suite: ModelSuite, inputs: pa.StructArray) -> pa.StructArray:
     block = cache(partial(suite.features.block, inputs=inputs))
     rows, models = flatten(inputs.field("models"))
@@ -232,29 +81,3 @@ def _predict(suite: ModelSuite, inputs: pa.StructArray) -> pa.StructArray:
         known_terms = np.bincount(block(WORDS).rows, minlength=len(inputs))
     per_review = unflatten(rows, pa.array(probabilities, from_pandas=True), len(inputs))
     return pa.StructArray.from_arrays([per_review, known_terms], ["probabilities", "known_terms"])
-
-
-def _vectors(blocks: Sequence[str], space: FeatureSpace, inputs: pa.StructArray) -> pa.StructArray:
-    return pa.StructArray.from_arrays([space.block(block, inputs).to_vectors() for block in blocks], list(blocks))
-
-
-def _term_weights(space: FeatureSpace, inputs: pa.StructArray) -> pa.ListArray:
-    weights = space.block(WORDS, inputs)
-    terms = space.vocabularies[WORDS].terms.take(weights.columns)
-    entries = pa.StructArray.from_arrays([terms, weights.values], ["term", "weight"])
-    return unflatten(weights.rows, entries, len(inputs))
-
-
-def _contributions(count: int, suite: ModelSuite, inputs: pa.StructArray) -> pa.ListArray:
-    weights = suite.features.block(WORDS, inputs)
-    models = inputs.field("model").to_numpy(zero_copy_only=False)
-    contribution = np.zeros(len(weights.values))
-    for name, classifier in suite.classifiers.items():
-        own = (models == name)[weights.rows]
-        contribution[own] = weights.values[own] * classifier.influence[weights.columns[own]]
-    order = np.lexsort((weights.columns, -contribution, weights.rows))
-    place = np.arange(len(order)) - np.searchsorted(weights.rows, weights.rows)
-    top = order[(place < count) & (contribution[order] > 0)]
-    terms = suite.features.vocabularies[WORDS].terms.take(weights.columns[top])
-    entries = pa.StructArray.from_arrays([terms, contribution[top]], ["term", "contribution"])
-    return unflatten(weights.rows[top], entries, len(inputs))

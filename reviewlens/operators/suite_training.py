@@ -21,7 +21,7 @@ from reviewlens.models.classifiers import (
 )
 from reviewlens.models.features import FeatureSpace
 from reviewlens.operators.feature_fitting import fit_feature_spaces
-from reviewlens.operators.forest_training import ForestSpec, grow_forests
+from reviewlens.operators.forest.training import ForestSpec, grow_forests
 from reviewlens.operators.linear_training import fit_calibrated_svm, fit_logistic, fit_naive_bayes
 from reviewlens.operators.training_set import Corpus, TrainingSet, training_set
 from reviewlens.operators.tuning import GRID_SCHEMA, GridResult, compare_settings, fold_forests

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.models.features import FeatureSpace
-from reviewlens.operators.scoring import feature_vectors
 from reviewlens.operators.split import FOLDS, held_out_part, stratify, train_part
+from reviewlens.operators.vectors import feature_vectors
 from reviewlens.sources.small_tables import collect_small
 from reviewlens.sources.storage import scratch_folder
 

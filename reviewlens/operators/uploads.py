@@ -8,7 +8,7 @@ from reviewlens.functions.behavior import REVIEW_DEFAULTS, or_default
 from reviewlens.functions.csv_text import csv_line, csv_records, whole_number
 from reviewlens.models.classifiers import Suites
 from reviewlens.operators.rejects import OK, set_aside
-from reviewlens.operators.scoring import screen, unless_model_missing
+from reviewlens.operators.screening import screen, unless_model_missing
 from reviewlens.operators.skew import spread
 from reviewlens.operators.summaries import verdict_summary
 from reviewlens.sources.tables import METADATA

@@ -14,7 +14,8 @@ from reviewlens.operators.metrics import (
     sketched_auc,
     threshold_sweep,
 )
-from reviewlens.operators.scoring import has_model, judge, score, score_across_datasets, screen, with_probabilities
+from reviewlens.operators.scoring import judge, score, score_across_datasets, with_probabilities
+from reviewlens.operators.screening import has_model, screen
 from reviewlens.operators.split import is_labelled
 from reviewlens.operators.summaries import verdict_summary
 from reviewlens.sources.deployed_models import load_deployed_models

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.verdicts import DECEPTIVE
 from reviewlens.models.classifiers import HYBRID_FOREST, Suites
-from reviewlens.operators.explanations import explain_behaviors, explain_outcomes, explain_words, outcomes_as_text
+from reviewlens.operators.explanations import (
+    explain_behaviors,
+    explain_outcomes,
+    explain_words,
+    outcomes_as_text,
+    top_contributions,
+)
 from reviewlens.operators.rejects import SCORED
-from reviewlens.operators.scoring import screen_submissions, submission_status, top_contributions
+from reviewlens.operators.screening import screen_submissions, submission_status
 from reviewlens.operators.skew import spread
 from reviewlens.operators.split import is_labelled
 from reviewlens.sources.deployed_models import load_deployed_models, load_screening_models

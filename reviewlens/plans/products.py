@@ -17,7 +17,7 @@ from reviewlens.operators.pages import (
     wanted_pages,
 )
 from reviewlens.operators.rejects import OK, set_aside
-from reviewlens.operators.scoring import screen, unless_model_missing
+from reviewlens.operators.screening import screen, unless_model_missing
 from reviewlens.operators.summaries import score_histogram, verdict_summary
 from reviewlens.session import concurrently
 from reviewlens.sources.deployed_models import load_screening_models

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import verdicts
 from reviewlens.operators.rejects import SCORED, set_aside
-from reviewlens.operators.scoring import screen, screen_submissions, submission_status
+from reviewlens.operators.screening import screen, screen_submissions, submission_status
 from reviewlens.session import concurrently
 from reviewlens.sources.deployed_models import load_screening_models
 from reviewlens.sources.prediction_log import MANUAL, PredictionLog, log_id, open_log, submission_log_rows

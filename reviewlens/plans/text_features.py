@@ -11,8 +11,8 @@ from reviewlens.models.classifiers import ModelSuite
 from reviewlens.models.features import BEHAVIOR, CHARS, HYBRID, VOCABULARY_SIZES, WORDS, FeatureSpace
 from reviewlens.operators.feature_fitting import count_grams, count_terms, fit_feature_spaces, fit_vocabulary
 from reviewlens.operators.frequent_terms import frequent_terms
-from reviewlens.operators.scoring import feature_vectors, term_weights, vector_entries
 from reviewlens.operators.split import is_labelled, stratify, train_part
+from reviewlens.operators.vectors import feature_vectors, term_weights, vector_entries
 from reviewlens.sources.model_store import ModelStore
 from reviewlens.sources.tables import REVIEWS, dataset_names, read_stop_words
 from reviewlens.sources.versions import publishing

@@ -14,7 +14,8 @@ from reviewlens.models.classifiers import ALL_MODELS, LOGISTIC_REGRESSION, SELEC
 from reviewlens.operators.experiments import evaluate
 from reviewlens.operators.feedback import AUGMENTED_KEY, FROM_BASE, FROM_FEEDBACK, augment
 from reviewlens.operators.metrics import classification_metrics
-from reviewlens.operators.scoring import score, screen_submissions
+from reviewlens.operators.scoring import score
+from reviewlens.operators.screening import screen_submissions
 from reviewlens.operators.split import TEST, TRAIN
 from reviewlens.operators.suite_training import train_models
 from reviewlens.operators.training_set import Corpus

@@ -41,13 +41,15 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.locate(spark, data_dir).read_table(self.schema)
 
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read_spread(self, spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
         """Read for costly per-row work: a table too small to occupy every core is dealt out first.
 
         A table with enough files or bytes is scanned in place, without a shuffle.
         """
         location = self.locate(spark, data_dir)
         rows = location.read_table(self.schema)
+        if distinct:
+            rows = rows.distinct()
         cores = spark.sparkContext.defaultParallelism
         files, size = location.files_and_bytes()
         if files < cores and size < cores * SCAN_BYTES_PER_TASK:
@@ -115,7 +117,7 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 def read_distinct_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per submission. Repeated deliveries are exact copies and collapse before any shuffle."""
-    return SUBMISSIONS.read_spread(spark, data_dir).distinct()
+    return SUBMISSIONS.read_spread(spark, data_dir, distinct=True)
 
 
 def dataset_names(reviews: DataFrame) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.feedback import click, click_defect, latest_clicks, training_rows
 from reviewlens.sources.storage import job_folder
 from reviewlens.sources.tables import FEEDBACK_EVENTS, METADATA, PREDICTIONS
-from reviewlens.streaming.runner import append_to, keep_current, read_stream
+from reviewlens.streaming.runner import append_to, keep_current, read_stream, without_repeats
 
 
 def stream_feedback_resolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def stream_feedback_resolution(spark: SparkSession, data_dir: str, output_dir: s
     job = job_folder(spark, output_dir)
     events = read_stream(FEEDBACK_EVENTS, data_dir, job)
     invalid = events.withColumn("reason", click_defect()).where(F.col("reason").isNotNull())
-    latest = latest_clicks(events.dropDuplicates(["feedback_id"]))
+    latest = latest_clicks(without_repeats(events, "feedback_id"))
     return keep_current(latest, ["prediction_id"], job, "latest_feedback", append_to(invalid, job, "quarantine"))
 
 

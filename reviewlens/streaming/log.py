@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.times import utc_date
 from reviewlens.functions.verdicts import DECEPTIVE
-from reviewlens.operators.scoring import screen_submissions
+from reviewlens.operators.screening import screen_submissions
 from reviewlens.operators.summaries import usage_counts
 from reviewlens.sources.deployed_models import load_screening_models
 from reviewlens.sources.prediction_log import open_log, submission_log_rows

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -47,6 +49,20 @@ def follow_folder(folder: Folder, table: Table, files_per_batch: int) -> DataFra
     return reader.parquet(folder.path)
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first delivery of each key, however late the others come.
+
+    Streaming deduplication has no map-side step, so copies are thinned out within each Arrow batch
+    first. Otherwise a flood of copies would all go to the one task that holds their key.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame], None], job: Folder, name: str) -> DataStreamWriter:
     """Pass each batch of new or changed rows to ``handle``, which must be safe to repeat."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))

@@ -7,7 +7,8 @@ from reviewlens.functions.behavior import or_default
 from reviewlens.models.classifiers import LOGISTIC_REGRESSION
 from reviewlens.operators.pages import NEWEST_FETCH, PAGE, read_pages
 from reviewlens.operators.rejects import OK, SCORED, set_aside
-from reviewlens.operators.scoring import judge, screen_submissions
+from reviewlens.operators.scoring import judge
+from reviewlens.operators.screening import screen_submissions
 from reviewlens.operators.summaries import verdict_summary
 from reviewlens.operators.uploads import parse_uploads, rejected_uploads, screen_uploads, summarise_uploads
 from reviewlens.session import concurrently
@@ -16,7 +17,15 @@ from reviewlens.sources.keyed_table import KeyedTable
 from reviewlens.sources.storage import Folder, job_folder, materialize
 from reviewlens.sources.tables import CSV_UPLOADS, FETCHED_PAGES, REVIEWS, SUBMISSIONS
 from reviewlens.sources.versions import Versions
-from reviewlens.streaming.runner import append_to, drain, each_batch, keep_current, publish_batches, read_stream
+from reviewlens.streaming.runner import (
+    append_to,
+    drain,
+    each_batch,
+    keep_current,
+    publish_batches,
+    read_stream,
+    without_repeats,
+)
 
 UPLOAD_STATUS_SCHEMA = "upload_id bigint, status string, reviews int, deceptive int, avg_trust double"
 
@@ -29,7 +38,7 @@ def stream_submission_scoring(
     Appends to ``results``, where verdicts lie under ``status=scored`` and the rest under their reason.
     """
     job = job_folder(spark, output_dir)
-    submissions = read_stream(SUBMISSIONS, data_dir, job).dropDuplicates(["submission_id"])
+    submissions = without_repeats(read_stream(SUBMISSIONS, data_dir, job), "submission_id")
     screened = screen_submissions(submissions, load_screening_models(spark, data_dir, models_dir))
     drain(spark, append_to(screened, job, "results", partition_by=["status"]))
     scored = (job / "results").read_table(screened.schema).where(F.col("status") == SCORED)

@@ -8,11 +8,11 @@ import pytest
 from reviewlens.models.classifiers import LEAF
 from reviewlens.models.features import BEHAVIOR, HYBRID, WORDS
 from reviewlens.models.sparse import SparseRows
-from reviewlens.operators import forest_growth, forest_training
 from reviewlens.operators.feature_fitting import fit_feature_spaces
-from reviewlens.operators.forest_bins import TERM_EDGES
-from reviewlens.operators.forest_histograms import NO_FOLD, Grove, bootstrap_draws
-from reviewlens.operators.forest_training import ForestSpec, grow_forests
+from reviewlens.operators.forest import growth, passes
+from reviewlens.operators.forest.bins import TERM_EDGES
+from reviewlens.operators.forest.histograms import NO_FOLD, Grove, bootstrap_draws
+from reviewlens.operators.forest.training import ForestSpec, grow_forests
 from reviewlens.operators.training_set import training_set
 from reviewlens.plans import classifiers
 from reviewlens.plans.training import read_corpus
@@ -104,15 +104,15 @@ def test_importance_is_the_mean_share_of_the_impurity_decrease(training, grown):
     assert forest.influence == pytest.approx((shares / shares.sum(axis=1, keepdims=True)).mean(axis=0))
 
 
-def test_trees_do_not_depend_on_partitions_blocks_or_other_forests(training, grown, monkeypatch):
-    for name, value in {"ROWS_PER_BLOCK": 20, "MERGE_FAN_IN": 3, "NODES_PER_SHARD": 64}.items():
-        monkeypatch.setattr(forest_training, name, value)
+def test_trees_do_not_depend_on_partitions_chunks_or_other_forests(training, grown, monkeypatch):
+    for name, value in {"ROWS_PER_CHUNK": 20, "MERGE_FAN_IN": 3, "NODES_PER_SHARD": 64}.items():
+        monkeypatch.setattr(passes, name, value)
     again = grow_forests(replace(training, vectors=training.vectors.repartition(3)), SPECS[:1], DEPTH)
     np.testing.assert_equal(again[SPECS[0]].nodes, grown[SPECS[0]].nodes)
 
 
 def test_the_size_of_a_tree_is_bounded_and_no_review_is_lost(training, monkeypatch):
-    monkeypatch.setattr(forest_growth, "MAX_OPEN_NODES", 2)
+    monkeypatch.setattr(growth, "MAX_OPEN_NODES", 2)
     spec = SPECS[1]
     nodes = grow_forests(training, [spec], DEPTH)[spec].nodes
     assert np.bincount(nodes["tree"]).max() <= 3 + 4 * (DEPTH - 1)

@@ -18,16 +18,7 @@ from reviewlens.plans.submissions import submission_screening
 from reviewlens.sources.model_store import ModelStore, load_suites
 from reviewlens.sources.storage import Folder
 from tests.support import odd_rows
-from tests.support.tables import (
-    FIRST_VERSION,
-    assert_same_rows,
-    csv_rows,
-    group,
-    pick,
-    rows_of,
-    sql_rows,
-    write_tables,
-)
+from tests.support.tables import FIRST_VERSION, assert_same_rows, csv_rows, group, pick, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
