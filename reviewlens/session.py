@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,12 +11,16 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 16
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+DEFAULTS_LOCK = Lock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs build many small plans; these two cut the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -38,14 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session does not make itself."""
-    applied = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, defaults[name])
-    try:
+    with DEFAULTS_LOCK, ExitStack() as applied:
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                applied.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:

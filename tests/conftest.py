@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # Lets all streams share one pool of Python workers.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Results must be in UTC whatever the session's zone, so the tests run in another.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
@@ -45,7 +47,7 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -138,17 +138,21 @@ class DeployedModels:
         return {term: value / length for term, value in raw.items()}
 
     def forest(self, dataset, weights, signals):
+        """The mean vote. A weight or signal may be an array, to score several variants at once."""
         model = self.models[dataset]
         scaler = zip(model["behavior_names"], model["behavior_means"], model["behavior_scales"])
         values = {"term": weights, "behavior": {name: (signals[name] - mean) / scale for name, mean, scale in scaler}}
-        votes = []
-        for tree in self.trees[dataset]:
-            node = tree["nodes"][0]
-            while node["kind"] != "leaf":
-                goes_left = values[node["kind"]].get(node["feature"], 0) <= node["cut"]
-                node = tree["nodes"][node["left_node" if goes_left else "right_node"]]
-            votes.append(node["deceptive_weight"] / (node["genuine_weight"] + node["deceptive_weight"] or 1))
-        return sum(votes) / len(votes)
+
+        def vote(nodes, position):
+            node = nodes[position]
+            if node["kind"] == "leaf":
+                return node["deceptive_weight"] / (node["genuine_weight"] + node["deceptive_weight"] or 1)
+            goes_left = values[node["kind"]].get(node["feature"], 0) <= node["cut"]
+            if isinstance(goes_left, np.ndarray):
+                return np.where(goes_left, vote(nodes, node["left_node"]), vote(nodes, node["right_node"]))
+            return vote(nodes, node["left_node" if goes_left else "right_node"])
+
+        return sum(vote(tree["nodes"], 0) for tree in self.trees[dataset]) / len(self.trees[dataset])
 
     def probability(self, settings, review):
         dataset = settings["dataset"]

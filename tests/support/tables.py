@@ -84,6 +84,10 @@ def pick(rows, *names):
     return [{name: row[name] for name in names} for row in rows]
 
 
+def in_order(rows, name):
+    return sorted(rows, key=lambda row: row[name])
+
+
 def group(rows, *names):
     groups = {}
     for row in rows:

@@ -28,7 +28,9 @@ def plain_word_weights(models, review, draw):
     distinct = sorted(set(pieces))
     removals = [set(), *(set(draw.sample(distinct, draw.randint(1, len(distinct)))) for _ in range(499))]
     texts = (" ".join(piece for piece in pieces if piece not in removed) for removed in removals)
-    scores = [models.forest(review["dataset"], models.weights(review["dataset"], text), signals) for text in texts]
+    weighed = [models.weights(review["dataset"], text) for text in texts]
+    by_term = {term: np.array([weights.get(term, 0) for weights in weighed]) for term in set().union(*weighed)}
+    scores = models.forest(review["dataset"], by_term, signals)
     present = np.array([[word not in removed for word in distinct] for removed in removals])
     return dict(zip(distinct, plain_ridge(present, scores, np.exp(-8 * (1 - np.sqrt(present.mean(axis=1))) ** 2))))
 
@@ -37,10 +39,10 @@ def plain_behavior_weights(models, review, draw, population):
     own, weights = plain_models.behaviors(review), models.weights(review["dataset"], review["review_text"])
     values = {name: sorted(signals[name] for signals in population) for name in own}
     quartiles = {name: [values[name][math.ceil(len(population) * q / 4) - 1] for q in (1, 2, 3)] for name in own}
-    variants = [own, *({name: draw.choice(values[name]) for name in own} for _ in range(4999))]
-    bins = np.array([[sum(variant[name] > q for q in quartiles[name]) for name in own] for variant in variants])
+    variants = {name: np.array([own[name], *draw.choices(values[name], k=4999)]) for name in own}
+    bins = np.column_stack([sum(variants[name] > q for q in quartiles[name]) for name in own])
     matches = bins == bins[0]
-    scores = [models.forest(review["dataset"], weights, variant) for variant in variants]
+    scores = models.forest(review["dataset"], weights, variants)
     return dict(zip(own, plain_ridge(matches, scores, np.exp(-(~matches).sum(axis=1) / 11.25))))
 
 

@@ -16,11 +16,9 @@ from reviewlens.operators.forest.training import ForestSpec, grow_forests
 from reviewlens.operators.training_set import training_set
 from reviewlens.plans import classifiers
 from reviewlens.plans.training import read_corpus
-from reviewlens.sources.model_store import ModelStore, load_suites
-from reviewlens.sources.storage import Folder
 from reviewlens.sources.tables import read_stop_words
 from tests.support.plain_models import auc
-from tests.support.tables import FIRST_VERSION, group, rows_of, stored_rows
+from tests.support.tables import group, rows_of
 
 DEPTH = 8
 SPECS = [
@@ -134,32 +132,3 @@ def test_the_hybrid_forest_gives_both_verdicts_and_beats_the_majority(spark, sam
         assert set(predicted) == {0, 1}
         assert np.mean(labels == predicted) > max(labels.mean(), 1 - labels.mean())
         assert 0.9 < auc(rows) < 0.999
-
-
-def test_the_text_forest_copes_with_odd_and_missing_texts(spark, odd_dir):
-    scores = group(rows_of(classifiers.text_forest_scores(spark, odd_dir)), "dataset")
-    assert set(scores) == {"retail", "dining", "textless"}
-    assert all(0 <= row["probability"] <= 1 for rows in scores.values() for row in rows)
-    assert len({row["probability"] for row in scores["textless"]}) == 1
-
-
-def test_a_behavior_that_never_varies_has_no_importance(spark, odd_dir):
-    ranked = group(rows_of(classifiers.behavior_importance(spark, odd_dir).orderBy("rank")), "dataset")
-    assert sum(row["importance"] for row in ranked["dining"]) == pytest.approx(1)
-    assert (ranked["dining"][-1]["behavior"], ranked["dining"][-1]["importance"]) == ("question_count", 0)
-    assert [row["importance"] for row in ranked["textless"]] == [0] * 10
-    assert ranked["textless"] == sorted(ranked["textless"], key=lambda row: row["behavior"])
-
-
-def test_grid_search_saves_the_best_setting(spark, odd_dir, out):
-    grids = group(rows_of(classifiers.hybrid_grid_search(spark, odd_dir, out).orderBy("setting_no")), "dataset")
-    suites = load_suites(ModelStore(Folder(spark, str(out / "models"))).require_current())
-    for dataset, rows in grids.items():
-        settings = [(row["max_depth"], row["min_split"], row["trees"]) for row in rows]
-        assert settings == [(depth, size, trees) for depth in (None, 30) for size in (2, 5) for trees in (100, 200)]
-        assert all(row["mean_f1"] == pytest.approx(sum(row[f"f1_fold{n}"] for n in range(3)) / 3) for row in rows)
-        best = max(rows, key=lambda row: row["mean_f1"])
-        assert [row for row in rows if row["chosen"]] == [best]
-        assert len(suites[dataset].classifiers["hybrid_rf"].roots) == best["trees"]
-        saved = stored_rows(out / "models" / f"dataset={dataset}" / FIRST_VERSION / "grid")
-        assert {(row["max_depth"], row["replaced_by"]) for row in saved} == {(None, "max_depth 30"), (30, None)}

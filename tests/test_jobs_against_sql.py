@@ -32,7 +32,8 @@ from reviewlens.streaming import log as streamed_log
 from reviewlens.streaming import log_sql as streamed_log_sql
 from reviewlens.streaming import screening as streamed_screening
 from reviewlens.streaming import screening_sql as streamed_screening_sql
-from tests.support.tables import assert_same_rows, rows_of, sql_rows
+from tests.support.job_runs import running_ahead
+from tests.support.tables import assert_same_rows, sql_rows
 
 SQL_OF_JOB = {
     corpus.stratified_split: corpus_sql.STRATIFIED_SPLIT,
@@ -85,9 +86,14 @@ SQL_OF_JOB = {
 }
 
 
+@pytest.fixture(scope="module")
+def run_of(spark, data_dir, tmp_path_factory):
+    with running_ahead(spark, SQL_OF_JOB, data_dir, tmp_path_factory.mktemp("sql_jobs")) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB)
-def test_job_matches_its_sql(spark, data_dir, job):
+def test_job_matches_its_sql(run_of, data_dir, job):
     expected = sql_rows(data_dir, SQL_OF_JOB[job])
-    result = job(spark, data_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(rows_of(result), expected)
+    assert run_of(job).columns == list(expected[0])
+    assert_same_rows(run_of(job).rows, expected)

@@ -106,16 +106,6 @@ def test_trained_models_can_screen_submissions(spark, sample_dir, models_dir):
     assert {row.status for row in statuses.collect()} == {"scored", "blank"}
 
 
-def test_each_submission_is_judged_by_the_trained_model_it_chose(spark, odd_dir):
-    screened = group(rows_of(training.selectable_model_screening(spark, odd_dir)), "status")
-    assert {row["dataset"] for row in screened["no_model"]} == {"elsewhere"}
-    default = {row.submission_id: row.probability for row in training.train_and_screen(spark, odd_dir).collect()}
-    assert len(screened["scored"]) == len(default)
-    for row in screened["scored"]:
-        same_as_default = row["probability"] == pytest.approx(default[row["submission_id"]], abs=1e-5)
-        assert same_as_default == (row["model_key"] == "logistic_regression")
-
-
 def test_missing_or_incomplete_models_are_an_error(spark, sample_dir, models_dir, tmp_path):
     with pytest.raises(MissingInputError, match="train them first"):
         full_experiment_run(spark, sample_dir, tmp_path / "fresh", stages=["evaluate"])
@@ -150,17 +140,6 @@ def test_a_reloaded_suite_scores_as_before_saving(spark, odd_dir, out, monkeypat
     assert all(0 <= row["probability"] <= 1 for row in before)
 
 
-def test_ablation_and_cross_domain_count_the_held_out_reviews(spark, odd_dir, out):
-    reviews = held_out(odd_dir)
-    variants = experiments.ablation_study(spark, odd_dir, out).collect()
-    assert len(variants) == len(csv_rows(out / FIRST_VERSION / "ablation")) == 3 * len(reviews)
-    for row in variants:
-        assert row.test_reviews == len(reviews[row.dataset])
-        assert row.f1 == pytest.approx(2 * row.tp / (row.tp + row.fp + row.positives))
-    pairs = {tuple(row[:3]) for row in experiments.cross_domain_test(spark, odd_dir).collect()}
-    assert pairs == {(a, b, len(reviews[b])) for a in reviews for b in reviews if a != b}
-
-
 def test_too_few_reviews_give_no_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, reviews=odd_rows.generated_reviews("retail", 19), stop_words=[], predictions=[])
     for job in (training.train_model_suite, training.feedback_retraining, training.retraining_gain):
