@@ -80,7 +80,7 @@ def follow_requests(requests: DataFrame, fetches: DataFrame) -> DataFrame:
 
     A request has at most a few pages, so its window and its list of reviews are small.
     """
-    planned = plan_requests(requests).drop("url")
+    planned = plan_requests(requests)
     in_order = Window.partitionBy("request_id").orderBy("page_number")
     found = F.array_size("reviews")
     enough = F.sum(found).over(in_order) >= F.col("cap")

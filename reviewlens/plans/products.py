@@ -112,7 +112,7 @@ def product_url_screening(
             spark,
             [
                 lambda: (run / "product_verdicts").write_table(requests.join(summaries, "request_id", "left")),
-                lambda: (run / "failed").write_table(set_aside(requests, OK)),
+                lambda: (run / "failed").write_table(set_aside(followed.drop("reviews"), OK)),
                 lambda: _export(scraped_results(reviews), run),
                 lambda: open_log(job, log_dir).append(logged),
             ],

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.errors import MissingInputError
 from reviewlens.functions.behavior import REVIEW_DEFAULTS
 from reviewlens.operators.display import result_table
 from reviewlens.operators.summaries import score_histogram
@@ -18,11 +19,12 @@ from reviewlens.operators.uploads import (
 from reviewlens.session import concurrently
 from reviewlens.sources.deployed_models import load_screening_models
 from reviewlens.sources.prediction_log import CSV_UPLOAD, log_rows, open_log
-from reviewlens.sources.storage import job_folder, materialize
+from reviewlens.sources.storage import Folder, job_folder, materialize
 from reviewlens.sources.tables import CSV_UPLOADS
 from reviewlens.sources.versions import Versions, publishing
 
 PREVIEW_RECORDS = 5
+EXPORT_SCHEMA = "upload_id bigint, part_no int, content string"
 
 
 def upload_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,6 +99,16 @@ def bulk_csv_screening(
     )
 
 
+def download_export(spark: SparkSession, output_dir: str, upload_id: int, target_dir: str) -> None:
+    """Write one upload that ``bulk_csv_screening`` has exported as CSV files, one per part, into a new folder."""
+    exports = Versions(Folder(spark, str(output_dir))).read_all(EXPORT_SCHEMA, "exports")
+    parts = exports.where(F.col("upload_id") == upload_id)
+    if parts.isEmpty():
+        raise MissingInputError(f"upload {upload_id} has not been exported in {output_dir}")
+    content = parts.orderBy("part_no").select(F.regexp_replace("content", r"\n\z", ""))
+    content.write.option("maxRecordsPerFile", 1).text(str(target_dir))
+
+
 def _screen_all(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
     suites = load_screening_models(spark, data_dir, models_dir)
     return screen_uploads(parse_uploads(CSV_UPLOADS.read_spread(spark, data_dir), suites), suites)

@@ -7,6 +7,7 @@ import random
 from reviewlens.operators.uploads import export_files, parse_uploads, screen_uploads
 from reviewlens.plans.uploads import (
     bulk_csv_screening,
+    download_export,
     upload_result_table,
     upload_rows,
     upload_score_histogram,
@@ -130,6 +131,9 @@ def test_a_later_run_screens_exports_and_logs_only_new_uploads(spark, tmp_path,
     assert_same_rows(rows_of(result), pick(expected, *result.columns))
     exported = [row["upload_id"] for folder in out.glob("version=*/exports") for row in stored_rows(folder)]
     assert sorted(exported) == sorted(group(expected, "upload_id"))
+    download_export(spark, out, 7, tmp_path / "download")
+    (downloaded,) = (tmp_path / "download").glob("part-*")
+    assert len(list(csv.DictReader(io.StringIO(downloaded.read_text())))) == 300
     logged = rows_of(PredictionLog(Folder(spark, str(out / "log"))).read())
     assert len(logged) == len({row["id"] for row in logged}) == len(expected)
     assert {row["source"] for row in logged} == {"csv_upload"}
