@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
-    An expression that is merely referenced inside a lambda is evaluated again for every element.
+    An expression that is merely used inside a lambda is evaluated again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 

@@ -50,7 +50,7 @@ MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 SELF_CLOSING = ('"/', "'/", " /")
 STAR_NUMBER = rf"\A([0-9]+)(?:\.[0-9]*)?(?:{WHITE_SPACE}|\z)"
 
@@ -132,7 +132,7 @@ class _Page:
 
     def _add_text(self, raw: str) -> None:
         if "&" in raw:
-            raw = unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
+            raw = unescape(OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", raw))
         if piece := raw.strip(SPACES):
             self.pieces.append(piece)
 

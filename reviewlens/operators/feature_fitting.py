@@ -1,6 +1,6 @@
 """Fitting vocabularies and scalers on training reviews, for all datasets in the same pass."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,7 @@ from reviewlens.models.features import (
 from reviewlens.models.sparse import SparseRows, rows_by_dataset
 from reviewlens.operators.ranking import top_per_group
 from reviewlens.session import concurrently
-from reviewlens.sources.small_tables import broadcast_if_small, collect_small
+from reviewlens.sources.small_tables import collect_small, local_frame
 
 # A term must occur in at least this many reviews and in at most this percentage of them.
 MIN_DOC_COUNT = 2
@@ -66,14 +66,21 @@ def count_grams(train: DataFrame) -> DataFrame:
     return words.mapInArrow(count, "dataset string, term string, doc_count bigint, total_count bigint")
 
 
-def fit_vocabulary(train: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+def count_reviews(train: DataFrame) -> dict[str, int]:
+    """How many training reviews each dataset has."""
+    sizes = collect_small(train.groupBy("dataset").count(), "datasets")
+    return {row["dataset"]: row["count"] for row in sizes.to_pylist()}
+
+
+def fit_vocabulary(counts: DataFrame, train_sizes: Mapping[str, int], size: int) -> DataFrame:
     """Each dataset's ``size`` most frequent usable terms, with counts, ``idf`` and frequency ``rank``."""
-    corpus_sizes = train.groupBy("dataset").agg(F.count("*").alias("documents"))
+    # One row per dataset, which is already in memory and has passed the limit of collect_small.
+    documents = local_frame(counts.sparkSession, train_sizes.items(), "dataset string, documents bigint")
     usable = (
         counts.groupBy("dataset", "term")
         .agg(F.sum("doc_count").alias("doc_count"), F.sum("total_count").alias("total_count"))
         .where(F.col("doc_count") >= MIN_DOC_COUNT)
-        .join(broadcast_if_small(corpus_sizes), "dataset")
+        .join(F.broadcast(documents), "dataset")
         .where(100 * F.col("doc_count") <= MAX_DOC_PERCENT * F.col("documents"))
     )
     idf = F.log((1 + F.col("documents")) / (1 + F.col("doc_count"))) + 1
@@ -102,10 +109,10 @@ def fit_scaler(train: DataFrame) -> DataFrame:
 
 
 def fit_feature_spaces(
-    train: DataFrame, datasets: Collection[str], stop_words: Sequence[str], blocks: Collection[str]
+    train: DataFrame, train_sizes: Mapping[str, int], stop_words: Sequence[str], blocks: Collection[str]
 ) -> dict[str, FeatureSpace]:
-    """Fit what the given feature blocks need, for each of the datasets."""
-    train = train.where(F.col("dataset").isin(list(datasets)))
+    """Fit what the given feature blocks need, for each of the datasets in ``train_sizes``."""
+    train = train.where(F.col("dataset").isin(list(train_sizes)))
 
     def vocabularies(family: Sequence[str], count: Callable[[DataFrame], DataFrame]) -> dict[str, pa.Table]:
         """One fit serves all blocks of a family, since a smaller vocabulary is the head of a larger."""
@@ -113,7 +120,7 @@ def fit_feature_spaces(
         if not sizes:
             return {}
         largest = max(sizes.values())
-        fitted = collect_small(fit_vocabulary(train, count(train), largest), "terms", largest * len(datasets))
+        fitted = collect_small(fit_vocabulary(count(train), train_sizes, largest), "terms", largest * len(train_sizes))
         return {block: fitted.filter(pc.field("rank") <= size) for block, size in sizes.items()}
 
     word_terms, char_terms, statistics = concurrently(
@@ -130,7 +137,7 @@ def fit_feature_spaces(
         fitted = {block: Vocabulary.from_table(terms.filter(own)) for block, terms in (word_terms | char_terms).items()}
         return FeatureSpace(stop_words, fitted, _scaler(statistics.filter(own)) if statistics else None)
 
-    return {dataset: space(dataset) for dataset in datasets}
+    return {dataset: space(dataset) for dataset in train_sizes}
 
 
 def _scaler(statistics: pa.Table) -> Scaler:

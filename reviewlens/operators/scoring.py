@@ -56,7 +56,7 @@ def score(reviews: DataFrame, suites: Suites, models: Sequence[str], model_datas
     )
 
 
-def judge(reviews: DataFrame, suites: Suites, model: str) -> DataFrame:
+def give_verdicts(reviews: DataFrame, suites: Suites, model: str) -> DataFrame:
     """``score`` with one model, adding the ``verdict`` at the default threshold."""
     return score(reviews, suites, [model]).withColumn("verdict", verdicts.verdict(F.col("probability")))
 

@@ -65,7 +65,7 @@ def train_models(corpus: Corpus, stop_words: Sequence[str], models: Sequence[str
     if not corpus.datasets:
         return Trained({}, [])
     blocks = list(dict.fromkeys(block for model in models for block in MODEL_BLOCKS[model]))
-    spaces = fit_feature_spaces(corpus.train, corpus.datasets, stop_words, blocks)
+    spaces = fit_feature_spaces(corpus.train, corpus.train_sizes, stop_words, blocks)
     with training_set(corpus, spaces, blocks) as training:
         actions = [partial(_fit_forests, training, [model for model in FORESTS if model in models], tune)]
         if NAIVE_BAYES in models:

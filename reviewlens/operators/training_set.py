@@ -45,6 +45,10 @@ class Corpus:
     def datasets(self) -> list[str]:
         return list(self.train_counts)
 
+    @property
+    def train_sizes(self) -> dict[str, int]:
+        return {dataset: int(counts.sum()) for dataset, counts in self.train_counts.items()}
+
     @property
     def train(self) -> DataFrame:
         return train_part(self.rows)

@@ -14,7 +14,7 @@ from reviewlens.operators.metrics import (
     sketched_auc,
     threshold_sweep,
 )
-from reviewlens.operators.scoring import judge, score, score_across_datasets, with_probabilities
+from reviewlens.operators.scoring import give_verdicts, score, score_across_datasets, with_probabilities
 from reviewlens.operators.screening import has_model, screen
 from reviewlens.operators.split import is_labelled
 from reviewlens.operators.summaries import verdict_summary
@@ -26,13 +26,14 @@ from reviewlens.sources.versions import publishing
 def saved_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole review corpus with the deployed linear text model."""
     suites = load_deployed_models(spark, data_dir, with_forests=False)
-    judged = judge(REVIEWS.read_spread(spark, data_dir), suites, LOGISTIC_REGRESSION)
+    judged = give_verdicts(REVIEWS.read_spread(spark, data_dir), suites, LOGISTIC_REGRESSION)
     return judged.select("review_id", "known_terms", "probability", "verdict")
 
 
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole review corpus with the deployed forest over text and behaviour."""
-    judged = judge(REVIEWS.read_spread(spark, data_dir), load_deployed_models(spark, data_dir), HYBRID_FOREST)
+    suites = load_deployed_models(spark, data_dir)
+    judged = give_verdicts(REVIEWS.read_spread(spark, data_dir), suites, HYBRID_FOREST)
     return judged.select("review_id", "probability", "verdict")
 
 
@@ -41,7 +42,8 @@ def catalog_product_screening(spark: SparkSession, data_dir: str, output_dir: st
 
     Writes the result to ``product_verdicts``.
     """
-    judged = judge(REVIEWS.read_spread(spark, data_dir), load_deployed_models(spark, data_dir), HYBRID_FOREST)
+    suites = load_deployed_models(spark, data_dir)
+    judged = give_verdicts(REVIEWS.read_spread(spark, data_dir), suites, HYBRID_FOREST)
     products = judged.groupBy("dataset", or_default("product_id")).agg(*verdict_summary()).drop("genuine")
     with publishing(spark, output_dir) as run:
         return (run / "product_verdicts").write_table(products)

@@ -82,7 +82,7 @@ def ablation_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the result to ``ablation``.
     """
     corpus = read_corpus(spark, data_dir)
-    spaces = fit_feature_spaces(corpus.train, corpus.datasets, read_stop_words(spark, data_dir), HYBRID)
+    spaces = fit_feature_spaces(corpus.train, corpus.train_sizes, read_stop_words(spark, data_dir), HYBRID)
     with publishing(spark, output_dir) as run:
         return (run / "ablation").write_report(experiments.ablation(corpus, spaces))
 
@@ -90,7 +90,7 @@ def ablation_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 def cross_domain_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how well a forest trained on one dataset detects fakes in another. Writes ``cross_domain``."""
     corpus = read_corpus(spark, data_dir)
-    spaces = fit_feature_spaces(corpus.train, corpus.datasets, read_stop_words(spark, data_dir), HYBRID)
+    spaces = fit_feature_spaces(corpus.train, corpus.train_sizes, read_stop_words(spark, data_dir), HYBRID)
     with publishing(spark, output_dir) as run:
         return (run / "cross_domain").write_report(experiments.cross_domain(corpus, spaces, corpus))
 

@@ -9,12 +9,18 @@ from reviewlens.functions import text
 from reviewlens.functions.arrays import value_counts
 from reviewlens.models.classifiers import ModelSuite
 from reviewlens.models.features import BEHAVIOR, CHARS, HYBRID, VOCABULARY_SIZES, WORDS, FeatureSpace
-from reviewlens.operators.feature_fitting import count_grams, count_terms, fit_feature_spaces, fit_vocabulary
+from reviewlens.operators.feature_fitting import (
+    count_grams,
+    count_reviews,
+    count_terms,
+    fit_feature_spaces,
+    fit_vocabulary,
+)
 from reviewlens.operators.frequent_terms import frequent_terms
 from reviewlens.operators.split import is_labelled, stratify, train_part
 from reviewlens.operators.vectors import feature_vectors, term_weights, vector_entries
 from reviewlens.sources.model_store import ModelStore
-from reviewlens.sources.tables import REVIEWS, dataset_names, read_stop_words
+from reviewlens.sources.tables import REVIEWS, read_stop_words
 from reviewlens.sources.versions import publishing
 
 COMMONEST_TERMS = 100
@@ -67,7 +73,7 @@ def word_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None =
     train = train_part(stratify(REVIEWS.read_spread(spark, data_dir)))
     counts = count_terms(train, read_stop_words(spark, data_dir))
     term_index = F.row_number().over(Window.partitionBy("dataset").orderBy("term")) - 1
-    vocabulary = fit_vocabulary(train, counts, VOCABULARY_SIZES[WORDS]).select(
+    vocabulary = fit_vocabulary(counts, count_reviews(train), VOCABULARY_SIZES[WORDS]).select(
         "dataset", "term", term_index.alias("term_index"), "doc_count", "total_count", "idf"
     )
     with publishing(spark, output_dir) as run:
@@ -80,7 +86,7 @@ def char_ngram_vocabulary(spark: SparkSession, data_dir: str, output_dir: str |
     Writes them to ``vocabulary``.
     """
     train = train_part(stratify(REVIEWS.read_spread(spark, data_dir)))
-    vocabulary = fit_vocabulary(train, count_grams(train), VOCABULARY_SIZES[CHARS])
+    vocabulary = fit_vocabulary(count_grams(train), count_reviews(train), VOCABULARY_SIZES[CHARS])
     with publishing(spark, output_dir) as run:
         return (run / "vocabulary").write_table(vocabulary.withColumnRenamed("term", "gram").drop("rank"))
 
@@ -116,5 +122,5 @@ def hybrid_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _fit_on_train_part(reviews: DataFrame, stop_words: list[str], blocks: Sequence[str]) -> dict[str, FeatureSpace]:
-    datasets = dataset_names(reviews.where(is_labelled()))
-    return fit_feature_spaces(train_part(stratify(reviews)), datasets, stop_words, blocks)
+    train = train_part(stratify(reviews))
+    return fit_feature_spaces(train, count_reviews(train), stop_words, blocks)

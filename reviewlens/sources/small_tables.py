@@ -1,4 +1,4 @@
-"""The only ways in which data leaves the executors or is copied to all of them, each with a size check."""
+"""Collecting data from the executors and copying it to all of them, each behind a size check."""
 
 import pickle
 from collections.abc import Iterable, Sequence

@@ -7,7 +7,7 @@ from reviewlens.functions.behavior import or_default
 from reviewlens.models.classifiers import LOGISTIC_REGRESSION
 from reviewlens.operators.pages import NEWEST_FETCH, PAGE, read_pages
 from reviewlens.operators.rejects import OK, SCORED, set_aside
-from reviewlens.operators.scoring import judge
+from reviewlens.operators.scoring import give_verdicts
 from reviewlens.operators.screening import screen_submissions
 from reviewlens.operators.summaries import verdict_summary
 from reviewlens.operators.uploads import parse_uploads, rejected_uploads, screen_uploads, summarise_uploads
@@ -50,7 +50,7 @@ def stream_product_verdicts(spark: SparkSession, data_dir: str, output_dir: str
     job = job_folder(spark, output_dir)
     suites = load_deployed_models(spark, data_dir, with_forests=False)
     products = (
-        judge(read_stream(REVIEWS, data_dir, job), suites, LOGISTIC_REGRESSION)
+        give_verdicts(read_stream(REVIEWS, data_dir, job), suites, LOGISTIC_REGRESSION)
         .groupBy("dataset", or_default("product_id"))
         .agg(*verdict_summary(), F.max("review_date").alias("last_review_date"))
         .select("dataset", "product_id", "reviews", "deceptive", "avg_trust", "last_review_date", "product_verdict")

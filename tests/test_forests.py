@@ -31,7 +31,7 @@ SPECS = [
 @pytest.fixture(scope="module")
 def training(spark, small_dir):
     corpus = read_corpus(spark, small_dir)
-    spaces = fit_feature_spaces(corpus.train, corpus.datasets, read_stop_words(spark, small_dir), HYBRID)
+    spaces = fit_feature_spaces(corpus.train, corpus.train_sizes, read_stop_words(spark, small_dir), HYBRID)
     with training_set(corpus, spaces, HYBRID) as stored:
         yield stored
 

@@ -3,7 +3,7 @@
 import pytest
 
 from reviewlens.errors import SizeLimitError
-from reviewlens.operators.scoring import judge
+from reviewlens.operators.scoring import give_verdicts
 from reviewlens.sources import deployed_models
 from reviewlens.sources.small_tables import local_frame
 from tests.support.plain_models import DeployedModels
@@ -14,7 +14,7 @@ def test_a_single_review_without_metadata_is_scored_with_the_defaults(spark, sma
     # A review made up for this test.
     review = {"dataset": "retail", "review_text": "Stop scrolling, this lamp is FLAWLESS!!!"}
     frame = local_frame(spark, [review.values(), ("unknown", "left out")], "dataset string, review_text string")
-    (row,) = judge(frame, deployed_models.load_deployed_models(spark, small_dir), model).collect()
+    (row,) = give_verdicts(frame, deployed_models.load_deployed_models(spark, small_dir), model).collect()
     expected = DeployedModels(small_dir).probability(review | {"model_key": model}, review)
     assert row.probability == pytest.approx(expected)
     assert row.verdict == "Deceptive"
