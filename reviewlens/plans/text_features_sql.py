@@ -36,8 +36,10 @@ QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY total_count DESC, term)
 
 
 def term_weights_of(reviews: str, vocabulary: str) -> str:
+    """Squares are added in sorted order, so that equal texts get weights that are equal to the last bit."""
     return f"""
-SELECT review_id, term, dataset, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id, dataset)) AS weight
+SELECT review_id, term, dataset,
+       raw / sqrt(list_sum(list_sort(list(raw * raw) OVER (PARTITION BY review_id, dataset)))) AS weight
 FROM (
     SELECT review_id, term, dataset, (1 + ln(occurrences)) * idf AS raw
     FROM ({term_counts_of(reviews)})
