@@ -1,8 +1,7 @@
 """Folders on any file system that Spark can reach, and the shared folder for intermediate results."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -11,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlens.errors import MissingInputError
-from reviewlens.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+CLAIM = "_CLAIM"
 DATASET_PREFIX = "dataset="
 
 # Standard CSV that keeps white space, backslashes, NUL and quoted line breaks exactly as they are.
@@ -47,6 +47,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same in every process."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def for_dataset(self, dataset: str) -> "Folder":
         return self / (DATASET_PREFIX + quote(dataset, safe=""))
 
@@ -67,6 +72,18 @@ class Folder:
         file_system.mkdirs(path)
         return self
 
+    def claim(self, files: Mapping[str, str] | None = None) -> bool:
+        """Create the folder with these text files in one step. Of several writers that try, only one succeeds.
+
+        A folder that holds files is never replaced by a rename, so a loser's draft ends up hidden inside or beside it.
+        """
+        draft = Folder(self.spark, self.uri().rpartition("/")[0]) / f".draft-{uuid.uuid4().hex}"
+        for name, text in {CLAIM: draft.name, **(files or {})}.items():
+            draft.write_text(name, text)
+        file_system, path = self._locate()
+        file_system.rename(draft._locate()[1], path)
+        return self.read_text(CLAIM) == draft.name
+
     def require(self) -> "Folder":
         if not self.exists():
             raise MissingInputError(f"{self.path} does not exist")
@@ -130,13 +147,11 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The application's folder below ``spark.checkpoint.dir``, which outlives any executor."""
+    """The application's folder below ``spark.checkpoint.dir``, or else in the warehouse. It outlives any executor."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not is_local(spark):
-            raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reviewlens-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get(WAREHOUSE_SETTING)}/_checkpoints")
     return Folder(spark, context.getCheckpointDir())
 
 
