@@ -1,6 +1,6 @@
 """Content-defined chunking with a gear rolling hash (Xia et al., 2014), cut at local minima.
 
-Whether a position is a cut depends only on the few dozen bytes around it, never on earlier cuts. So the
+Whether a position is such a minimum depends only on the few dozen bytes around it, never on earlier cuts. So the
 same passage is cut in the same places wherever it stands, and an insertion changes only the chunks beside it.
 """
 
@@ -9,6 +9,7 @@ import numpy as np
 from reviewlens.llm.batches import random_draw
 
 HASH_BITS = 16
+MAX_RADII_PER_CHUNK = 6
 GEAR = random_draw(np.arange(256), 0).astype(np.uint16)
 
 # Added to the hash of a position, so that cuts fall between words if they can, and never inside a character.
@@ -30,7 +31,8 @@ def chunk_borders(text: bytes, radius: int) -> list[int]:
     """The offsets, from 0 to the length, that cut UTF-8 text into chunks of ``2 * radius`` bytes on average.
 
     A position is a cut if it costs less than the ``radius`` positions before it and no more than those after.
-    Text that repeats with a shorter period, such as a row of dashes, has no such position and stays in one chunk.
+    Text that repeats with a shorter period has no such position. There, the cheapest one at the usual distance from
+    the last cut is taken, which yields equal chunks.
     """
     if not text:
         return [0]
@@ -39,7 +41,13 @@ def chunk_borders(text: bytes, radius: int) -> list[int]:
     costs[radius:-radius] = gear_hashes(data)[:-1] + COST_AFTER_BYTE[data[:-1]] + COST_BEFORE_BYTE[data[1:]]
     least, own = _sliding_minimum(costs, radius), costs[radius:-radius]
     cuts = np.flatnonzero((own < least[: len(own)]) & (own <= least[radius + 1 :])) + 1
-    return [0, *cuts.tolist(), len(text)]
+    borders = [0, *cuts.tolist(), len(text)]
+    for chunk in np.flatnonzero(np.diff(borders) > MAX_RADII_PER_CHUNK * radius):
+        cut, end = borders[chunk : chunk + 2]
+        while end - cut > MAX_RADII_PER_CHUNK * radius:
+            cut += radius + 1 + int(own[cut + radius : cut + 5 * radius].argmin())
+            borders.append(cut)
+    return sorted(borders)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
