@@ -1,7 +1,7 @@
 """Minimum-covariance-determinant estimates for any number of pools of points, in SQL expressions only.
 
 The estimate of a pool is the mean and covariance of its most concentrated half, found by concentration
-steps (Rousseeuw and Van Driessen, 1999) from two deterministic starts, and then reweighted. Each step is
+steps (Rousseeuw and Van Driessen, 1999) from three deterministic starts, and then reweighted. Each step is
 one aggregation with map-side combining, so a pool may hold any share of the points.
 """
 
@@ -60,8 +60,7 @@ class MinimumCovarianceDeterminant:
             settled.append(stepped.where(~improved))
             moving = stepped.where(improved)
 
-        best = F.min(F.struct("log_det", "start", "center", "whitening")).alias("best")
-        raw = materialize(reduce(DataFrame.union, settled).groupBy("pool").agg(best).select("pool", "best.*"))
+        raw = materialize(_tightest(reduce(DataFrame.union, settled), ["pool"]))
         inliers = self.attach(points, raw).where(self.squared_distance() <= self.cutoff(REWEIGHTING_COVERAGE))
         sums = inliers.groupBy("pool").agg(*self._sums())
         return materialize(self._estimates(sums, ["pool"], REWEIGHTING_COVERAGE))
@@ -92,17 +91,28 @@ class MinimumCovarianceDeterminant:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._terms().items()]
 
     def _starts(self, points: DataFrame) -> DataFrame:
-        """The classical estimate, and a ball around the medians. Rounding bounds the memory of the medians."""
+        """Three per pool: the classical estimate, a ball around the medians, and the tightest half beside a median.
+
+        The last one escapes outliers that lie in a cluster to one side. Rounding bounds the memory of the medians.
+        """
         spreads = list(enumerate(self.least_spreads))
-        medians = ", ".join(f"median(rint(point[{i}] * 8 / {spread}D)) * {spread}D / 8" for i, spread in spreads)
-        ball = ", ".join(f"array({'0D, ' * i}{1 / spread}D)" for i, spread in spreads)
-        sums = points.groupBy("pool").agg(*self._sums(), F.expr(f"array({medians}) AS medians"))
-        return self._estimates(sums, ["pool", "medians"], coverage=1).selectExpr(
-            "pool",
-            "inline(array(struct('mean' AS start, center, whitening), "
-            f"struct('median' AS start, medians AS center, array({ball}) AS whitening)))",
-            "double('inf') AS log_det",
+        rounded = [f"rint(point[{i}] * 8 / {spread}D) * {spread}D / 8" for i, spread in spreads]
+        medians = F.expr(f"array({', '.join(f'median({value})' for value in rounded)}) AS medians")
+        pools = materialize(points.groupBy("pool").agg(*self._sums(), medians))
+
+        sides = ", ".join(f"{value} {side} medians[{i}]" for i, value in enumerate(rounded) for side in ("<=", ">="))
+        halves = (
+            self.attach(points, pools.select("pool", "medians"))
+            .selectExpr("pool", "point", f"posexplode(array({sides})) AS (side, inside)")
+            .where("inside")
+            .groupBy("pool", F.lit("half").alias("start"), "side")
+            .agg(*self._sums())
         )
+        subsets = halves.unionByName(pools.withColumn("start", F.lit("whole")), allowMissingColumns=True)
+        fitted = _tightest(self._estimates(subsets, ["pool", "start"], coverage=1), ["pool", "start"])
+        sphere = ", ".join(f"array({'0D, ' * i}{1 / spread}D)" for i, spread in spreads)
+        balls = pools.selectExpr("pool", "'ball' AS start", "medians AS center", f"array({sphere}) AS whitening")
+        return balls.unionByName(fitted.drop("log_det")).withColumn("log_det", F.lit(math.inf))
 
     def _concentrate(self, points: DataFrame) -> DataFrame:
         """Estimate anew from the ``support`` share of points that is nearest to the current estimate.
@@ -148,3 +158,8 @@ class MinimumCovarianceDeterminant:
             f"array({', '.join(rows)}) AS whitening",
             f"-2 * ({' + '.join(f'ln(w_{i}_{i})' for i in self._axes)}) AS log_det",
         )
+
+
+def _tightest(estimates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    best = F.min(F.struct("log_det", "center", "whitening")).alias("best")
+    return estimates.groupBy(*keys).agg(best).select(*keys, "best.*")
