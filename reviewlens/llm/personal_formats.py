@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from reviewlens.llm.feistel import Feistel
@@ -197,11 +198,17 @@ def find_personal_data(text: str, cipher: Feistel) -> Iterator[Finding]:
         yield from sorted(_in_line(text[start:end], start, cipher))
 
 
-def _in_line(line: str, offset: int, cipher: Feistel) -> Iterator[Finding]:
-    taken = bytearray(len(line))
+def _in_line(line: str, offset: int, cipher: Feistel) -> list[Finding]:
+    """Each value is blanked out once found, so that a later pattern stops short of it instead of running into it."""
+    findings = []
+
+    def take(form: Format, match: re.Match) -> str:
+        if not (pseudonym := form.pseudonym(match, cipher)):
+            return match[0]
+        findings.append(Finding(offset + match.start("value"), offset + match.end("value"), form.kind, pseudonym))
+        return "\0" * len(match[0])
+
     for form in FORMATS:
-        for match in re.finditer(form.pattern, line, re.ASCII) if re.search(form.hint, line, re.ASCII) else ():
-            start, end = match.span("value")
-            if not any(taken[start:end]) and (pseudonym := form.pseudonym(match, cipher)):
-                taken[start:end] = b"\1" * (end - start)
-                yield Finding(offset + start, offset + end, form.kind, pseudonym)
+        if re.search(form.hint, line, re.ASCII):
+            line = re.sub(form.pattern, partial(take, form), line, flags=re.ASCII)
+    return findings
