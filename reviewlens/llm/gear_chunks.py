@@ -40,7 +40,7 @@ def chunk_borders(text: bytes, radius: int) -> list[int]:
     costs = np.full(len(data) - 1 + 2 * radius, NEVER, np.uint32)
     costs[radius:-radius] = gear_hashes(data)[:-1] + COST_AFTER_BYTE[data[:-1]] + COST_BEFORE_BYTE[data[1:]]
     least, own = _sliding_minimum(costs, radius), costs[radius:-radius]
-    cuts = np.flatnonzero((own < least[: len(own)]) & (own <= least[radius + 1 :])) + 1
+    cuts = np.flatnonzero((own < least[: len(own)]) & (own <= least[radius + 1 :]) & (own < NEVER)) + 1
     borders = [0, *cuts.tolist(), len(text)]
     for chunk in np.flatnonzero(np.diff(borders) > MAX_RADII_PER_CHUNK * radius):
         cut, end = borders[chunk : chunk + 2]
