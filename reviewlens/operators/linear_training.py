@@ -9,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,11 +113,7 @@ def _weighted_examples(
     training: TrainingSet, dataset: str, blocks: Sequence[str], without_fold: int | None = None
 ) -> tuple[DataFrame, float]:
     """The rows for one Spark ML fit, and the ``regParam`` that equals a cost of 1 on the summed loss."""
-    rows = training.vectors.where((F.col("dataset") == dataset) & ~F.col("fold").eqNullSafe(without_fold))
-    if len(blocks) == 1:
-        rows = rows.withColumn("features", F.col(blocks[0]))
-    else:
-        rows = VectorAssembler(inputCols=list(blocks), outputCol="features").transform(rows)
+    rows = training.examples(dataset, blocks, without_fold)
     reviews = int(training.corpus.label_counts(dataset, without_fold).sum())
     weight = F.lit(training.corpus.class_weights(dataset, without_fold).tolist())[F.col("label")]
     examples = rows.select("features", "label", weight.alias("weight")).unionByName(

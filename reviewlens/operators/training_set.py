@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,13 @@ class TrainingSet:
     spaces: Mapping[str, FeatureSpace]
     vectors: DataFrame
 
+    def examples(self, dataset: str, blocks: Sequence[str], without_fold: int | None = None) -> DataFrame:
+        """The rows of one fit, with the blocks side by side in ``features``."""
+        rows = self.vectors.where((F.col("dataset") == dataset) & ~F.col("fold").eqNullSafe(without_fold))
+        if len(blocks) == 1:
+            return rows.withColumn("features", F.col(blocks[0]))
+        return VectorAssembler(inputCols=list(blocks), outputCol="features").transform(rows)
+
 
 @contextmanager
 def training_set(corpus: Corpus, spaces: Mapping[str, FeatureSpace], blocks: Sequence[str]) -> Iterator[TrainingSet]:

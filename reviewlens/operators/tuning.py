@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.models.classifiers import Forest
 from reviewlens.models.features import HYBRID
 from reviewlens.models.sparse import SparseRows
-from reviewlens.operators.forest.growth import GrownForest
-from reviewlens.operators.forest.training import MAX_DEPTH, ForestSpec
+from reviewlens.operators.forest_training import MAX_DEPTH, ForestSpec, GrownForest
 from reviewlens.operators.metrics import verdict_metrics
 from reviewlens.operators.model_calls import per_dataset
 from reviewlens.operators.split import FOLDS

@@ -51,12 +51,14 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
         yield
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Any]], limit: int = MAX_CONCURRENT_ACTIONS
+) -> list:
     """Run independent actions at once and return their results in order.
 
     Iterative fits leave the cluster idle between their steps; overlapping them fills the gaps.
     The threads inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,21 +1,22 @@
-"""The distributed forest learner, checked node by node against counts made directly from the reviews."""
+"""Forests as fitted by Spark ML and as converted for scoring."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from reviewlens.models.classifiers import LEAF
 from reviewlens.models.features import BEHAVIOR, HYBRID, WORDS
 from reviewlens.models.sparse import SparseRows
+from reviewlens.operators import forest_training
 from reviewlens.operators.feature_fitting import fit_feature_spaces
-from reviewlens.operators.forest import growth, passes
-from reviewlens.operators.forest.bins import TERM_EDGES
-from reviewlens.operators.forest.histograms import NO_FOLD, Grove, bootstrap_draws
-from reviewlens.operators.forest.training import ForestSpec, grow_forests
+from reviewlens.operators.forest_training import MAX_REVIEWS_SETTING, ForestSpec, grow_forests
 from reviewlens.operators.training_set import training_set
 from reviewlens.plans import classifiers
 from reviewlens.plans.training import read_corpus
+from reviewlens.session import with_defaults
 from reviewlens.sources.tables import read_stop_words
 from tests.support.plain_models import auc
 from tests.support.tables import group, rows_of
@@ -38,89 +39,66 @@ def training(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def grown(training):
-    return grow_forests(training, SPECS, DEPTH)
+    return grow_forests(training, SPECS[:2], DEPTH)
 
 
-class Sample:
-    """A forest's training reviews as dense arrays, with each tree's weight on them."""
-
-    def __init__(self, training, spec):
-        rows = training.vectors.collect()
-        rows = [row for row in rows if row.dataset == spec.dataset and row.fold != spec.without_fold]
-        self.features = np.array([np.concatenate([row[block].toArray() for block in spec.blocks]) for row in rows])
-        self.labels = np.array([row.label for row in rows])
-        balance = len(rows) / (2 * np.bincount(self.labels))
-        self.weights = bootstrap_draws(np.array([row.seed for row in rows]), spec.trees) * balance[self.labels]
+@pytest.fixture(scope="module")
+def noise(spark, training):
+    """Made-up behaviours, each drawn from three values, and labels that have nothing to do with them."""
+    draws = [F.pmod(F.xxhash64("id", F.lit(column)), F.lit(3)).cast("double") for column in range(10)]
+    vectors = spark.range(15_000).select(
+        F.lit("dining").alias("dataset"),
+        F.xxhash64("id").alias("seed"),
+        (F.col("id") % 2).cast("int").alias("label"),
+        (F.col("id") % 3).cast("int").alias("fold"),
+        array_to_vector(F.array(*draws)).alias(BEHAVIOR),
+    )
+    corpus = replace(training.corpus, train_counts={"dining": np.full((3, 2), 2500)})
+    return replace(training, corpus=corpus, vectors=vectors)
 
-    def impurity(self, weights):
-        deceptive = weights @ self.labels
-        return 2 * deceptive * (1 - deceptive / weights.sum())
 
-    def nodes(self, forest, node, weights, depth=0):
-        yield node, weights, depth
-        if forest.feature[node] != LEAF:
-            left = self.features[:, forest.feature[node]] <= forest.cut[node]
-            yield from self.nodes(forest, forest.left[node], weights * left, depth + 1)
-            yield from self.nodes(forest, forest.right[node], weights * ~left, depth + 1)
+def features_of(rows):
+    return SparseRows.from_dense(np.array([row.features.toArray() for row in rows]))
 
 
 @pytest.mark.parametrize("spec", SPECS)
-def test_every_node_votes_as_the_reviews_that_reach_it(training, grown, spec):
-    sample, forest = Sample(training, spec), grown[spec].forest()
+def test_the_converted_forest_scores_and_ranks_features_as_the_fitted_model(training, spec, monkeypatch):
+    models, convert = [], forest_training._nodes
+    monkeypatch.setattr(forest_training, "_nodes", lambda spark, model: models.append(model) or convert(spark, model))
+    full = grow_forests(training, [spec], DEPTH)[spec]
+    forest, rows = full.forest(), models[0].transform(training.examples(spec.dataset, spec.blocks)).collect()
     assert len(forest.roots) == spec.trees
-    visited = [node for root, own in zip(forest.roots, sample.weights) for node in sample.nodes(forest, root, own)]
-    assert len(visited) == len(forest.feature)
-    assert max(depth for _, _, depth in visited) == DEPTH
-    for node, weights, _ in visited:
-        assert grown[spec].nodes["reviews"][node] == np.count_nonzero(weights) >= spec.min_leaf
-        assert forest.vote[node] == pytest.approx(weights @ sample.labels / weights.sum())
+    assert forest.probability(features_of(rows)) == pytest.approx([row.probability[1] for row in rows])
+    assert forest.influence == pytest.approx(models[0].featureImportances.toArray())
+    assert full.nodes["reviews"].min() == spec.min_leaf
+    assert forest.vote[forest.roots].mean() == pytest.approx(0.5, abs=0.06)
 
 
-def test_a_root_takes_the_best_split_among_its_candidates(training, grown):
-    spec = SPECS[2]
-    sample, forest = Sample(training, spec), grown[spec].forest()
-    grove = Grove(spec.dataset, range(spec.trees), range(sample.features.shape[1]), NO_FOLD, spec.min_leaf, (1, 1))
-    for root, weights, candidates in zip(forest.roots, sample.weights, grove.draw_candidates(0)):
+def test_a_wide_tree_splits_every_node_however_many_there_are(noise):
+    spec = ForestSpec("dining", (BEHAVIOR,), min_leaf=1, trees=1)
+    forest = grow_forests(noise, [spec])[spec].forest()
+    level, splits = forest.roots, []
+    while len(level := level[forest.feature[level] != LEAF]):
+        splits.append(len(level))
+        level = np.concatenate([forest.left[level], forest.right[level]])
+    assert max(splits) > 512
 
-        def impurity_after(column, cut):
-            sides = weights * (sample.features[:, column] <= cut), weights * (sample.features[:, column] > cut)
-            return sum(map(sample.impurity, sides)) if min(map(np.count_nonzero, sides)) >= spec.min_leaf else np.inf
 
-        best = min(impurity_after(column, cut) for column in candidates for cut in TERM_EDGES)
-        assert impurity_after(forest.feature[root], forest.cut[root]) == pytest.approx(best)
+def test_a_dataset_beyond_the_bound_is_sampled_with_a_warning(spark, noise, caplog):
+    spec = ForestSpec("dining", (BEHAVIOR,), trees=1)
+    with with_defaults(spark, {MAX_REVIEWS_SETTING: "1000"}):
+        assert grow_forests(noise, [spec], max_depth=1)[spec].nodes["reviews"][0] == pytest.approx(1000, abs=100)
+    assert "1000 of 15000 reviews" in caplog.text
 
 
-def test_importance_is_the_mean_share_of_the_impurity_decrease(training, grown):
-    spec = SPECS[1]
-    sample, forest = Sample(training, spec), grown[spec].forest()
-    shares = np.zeros((spec.trees, 10))
-    for tree, (root, own) in enumerate(zip(forest.roots, sample.weights)):
-        impurity = {node: sample.impurity(weights) for node, weights, _ in sample.nodes(forest, root, own)}
-        for node in (node for node in impurity if forest.feature[node] != LEAF):
-            decrease = impurity[node] - impurity[forest.left[node]] - impurity[forest.right[node]]
-            shares[tree, forest.feature[node]] += decrease
-    assert forest.influence == pytest.approx((shares / shares.sum(axis=1, keepdims=True)).mean(axis=0))
-
-
-def test_trees_do_not_depend_on_partitions_chunks_or_other_forests(training, grown, monkeypatch):
-    for name, value in {"ROWS_PER_CHUNK": 20, "MERGE_FAN_IN": 3, "NODES_PER_SHARD": 64}.items():
-        monkeypatch.setattr(passes, name, value)
+def test_trees_do_not_depend_on_partitions_or_other_forests(training, grown):
     again = grow_forests(replace(training, vectors=training.vectors.repartition(3)), SPECS[:1], DEPTH)
     np.testing.assert_equal(again[SPECS[0]].nodes, grown[SPECS[0]].nodes)
 
 
-def test_the_size_of_a_tree_is_bounded_and_no_review_is_lost(training, monkeypatch):
-    monkeypatch.setattr(growth, "MAX_OPEN_NODES", 2)
-    spec = SPECS[1]
-    nodes = grow_forests(training, [spec], DEPTH)[spec].nodes
-    assert np.bincount(nodes["tree"]).max() <= 3 + 4 * (DEPTH - 1)
-    in_leaves = np.bincount(nodes["tree"], nodes["reviews"] * (nodes["feature"] == LEAF))
-    assert list(in_leaves) == list(np.count_nonzero(Sample(training, spec).weights, axis=1))
-
-
 def test_smaller_settings_read_from_the_full_forest_equal_the_pruned_forest(training, grown):
     spec = SPECS[1]
-    features, full = SparseRows.from_dense(Sample(training, spec).features), grown[spec]
+    features, full = features_of(training.examples(spec.dataset, spec.blocks).collect()), grown[spec]
     read_off = full.votes(min_split=5)[full.forest().leaves(features)[:, :4]].mean(axis=1)
     assert list(read_off) == list(full.forest(trees=4, min_split=5).probability(features))
     assert list(read_off) != list(full.forest(trees=4).probability(features))
