@@ -16,10 +16,6 @@ def utc_week_start(timestamp: Column) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
-def utc_month_start(timestamp: Column) -> Column:
-    return F.trunc(utc_date(timestamp), "month")
-
-
 def utc_minute_text(timestamp: Column) -> Column:
     """``YYYY-MM-DD HH:MM`` with the seconds cut off."""
     minute = F.floor(F.pmod(F.unix_seconds(timestamp), F.lit(SECONDS_PER_DAY)) / 60)

@@ -63,7 +63,7 @@ def prediction_log_append(
 ) -> DataFrame:
     """Append the scored submissions to the stored log, exactly once, and return their rows as stored.
 
-    An empty log is first filled from the ``predictions`` table.
+    The log first takes over the ``predictions`` that it lacks.
     """
     log = PredictionLog(job_folder(spark, log_dir)).start_from(PREDICTIONS.read(spark, data_dir))
     suites = load_screening_models(spark, data_dir, models_dir)

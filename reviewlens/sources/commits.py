@@ -2,10 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from reviewlens.sources.storage import Folder
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from reviewlens.sources.storage import Folder, read_tables
 
 STATE = "state.json"
 
@@ -36,12 +39,25 @@ class CommitLog:
             if self._commit(number + 1).claim({STATE: json.dumps(state)}):
                 return True
 
+    def replace_tables(self, old: Sequence[dict], new: dict) -> None:
+        """Swap entries of the state's ``tables`` for their merger, unless another writer has merged them first."""
+
+        def swap(state: dict) -> dict | None:
+            kept = [table for table in state["tables"] if table not in old]
+            return {"tables": [*kept, new]} if len(kept) + len(old) == len(state["tables"]) else None
+
+        self.update(swap)
+
     def new_table(self) -> Folder:
         return self.table(uuid.uuid4().hex)
 
     def table(self, name: str) -> Folder:
         return self.root / "tables" / name
 
+    def read(self, tables: Sequence[dict], schema: StructType | str) -> DataFrame:
+        """The rows of these entries of a state's ``tables``, each of which has a ``name``."""
+        return read_tables(self.root.spark, [self.table(table["name"]) for table in tables], schema)
+
     def _commit(self, number: int) -> Folder:
         return self.root / "commits" / str(number)
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewlens.sources.commits import CommitLog
 from reviewlens.sources.small_tables import as_struct
 from reviewlens.sources.storage import Folder
-from reviewlens.sources.versions import VERSION, Versions, note_of
 
-SNAPSHOT = "snapshot"
+REVISION = "revision"
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class KeyedTable:
 
     Of a key's rows, the one with the greatest ``newest_by`` columns is current, and among equals the
     one written last. Repeating an upsert therefore changes nothing. After ``compact_after`` upserts
-    the current rows are written as a snapshot, which bounds the work of a read.
+    the current rows are written as a snapshot, which bounds the work of a read. Several jobs may write at once.
     """
 
     folder: Folder
@@ -30,29 +30,33 @@ class KeyedTable:
     compact_after: int = 50
 
     def upsert(self, changes: DataFrame) -> None:
-        versions = Versions(self.folder)
-        with versions.publish() as version:
-            version.write_table(changes.to(as_struct(self.schema).toNullable()))
-        if len(self._since_snapshot()) > self.compact_after:
-            with versions.publish(note=SNAPSHOT) as version:
-                version.write_table(self.read())
+        commits = CommitLog(self.folder)
+        revision = max((table[REVISION] for table in self._tables()), default=0) + 1
+        rows = changes.to(as_struct(self.schema).toNullable()).withColumn(REVISION, F.lit(revision).cast("long"))
+        added = self._store(rows, revision)
+        commits.update(lambda state: {"tables": [*state.get("tables", []), added]})
+        if len(tables := self._tables()) > self.compact_after:
+            commits.replace_tables(tables, self._store(self._current(tables), max(table[REVISION] for table in tables)))
 
     def read(self) -> DataFrame:
-        columns = as_struct(self.schema).names
-        values = F.struct(*(name for name in columns if name not in self.keys))
+        return self._current(self._tables()).drop(REVISION)
+
+    def _tables(self) -> list[dict]:
+        return CommitLog(self.folder).latest().get("tables", [])
+
+    def _store(self, rows: DataFrame, revision: int) -> dict:
+        table = CommitLog(self.folder).new_table()
+        table.write_table(rows)
+        return {"name": table.name, REVISION: revision}
+
+    def _current(self, tables: Sequence[dict]) -> DataFrame:
+        schema = StructType(list(as_struct(self.schema))).add(REVISION, "long")
+        values = F.struct(*(name for name in schema.names if name not in self.keys))
         return (
-            Versions(self.folder)
-            .read(self._since_snapshot(), self.schema)
+            CommitLog(self.folder)
+            .read(tables, schema)
             .groupBy(*self.keys)
-            .agg(F.max_by(values, F.struct(*self.newest_by, VERSION)).alias("current"))
+            .agg(F.max_by(values, F.struct(*self.newest_by, REVISION)).alias("current"))
             .select(*self.keys, "current.*")
-            .select(*columns)
+            .select(*schema.names)
         )
-
-    def _since_snapshot(self) -> list[Folder]:
-        needed = []
-        for version in Versions(self.folder).newest_first():
-            needed.append(version)
-            if note_of(version) == SNAPSHOT:
-                break
-        return needed

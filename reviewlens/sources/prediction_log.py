@@ -1,22 +1,25 @@
 """The stored log of verdicts, and the feedback that users have given on them."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.errors import InvalidInputError
 from reviewlens.functions import verdicts
 from reviewlens.functions.behavior import or_default
-from reviewlens.functions.times import utc_month_start
+from reviewlens.functions.times import utc_date
+from reviewlens.sources.commits import CommitLog
 from reviewlens.sources.keyed_table import KeyedTable
 from reviewlens.sources.small_tables import as_struct
 from reviewlens.sources.storage import Folder, materialize
 from reviewlens.sources.tables import FEEDBACK_EVENTS, PREDICTIONS
-from reviewlens.sources.versions import Versions
 
 # The channels through which reviews arrive.
 MANUAL = "manual"
@@ -24,7 +27,9 @@ URL_SCRAPE = "url_scrape"
 CSV_UPLOAD = "csv_upload"
 
 MAX_LOGGED_CHARACTERS = 2000
-MONTH = "log_month"
+DAY = "log_date"
+STORED_SCHEMA = f"{PREDICTIONS.schema}, {DAY} date"
+TABLES_PER_MERGE = 8
 
 
 def log_id(source: str, key: Sequence[str]) -> Column:
@@ -61,37 +66,34 @@ def submission_log_rows(screened: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PredictionLog:
-    """Verdicts are appended in all-or-nothing batches, partitioned by month, and never rewritten.
+    """Verdicts are appended in all-or-nothing batches, by any number of jobs at once.
 
-    Feedback updates a row by id. The updates are stored beside the verdicts and take effect on
-    reading, so a merge writes as much as its clicks and not as much as the log.
+    Each batch is a table clustered by day. Tables of like size are merged, so their number grows only
+    with the logarithm of the log. Feedback updates a row by id. The updates are stored beside the
+    verdicts and take effect on reading, so a merge writes as much as its clicks and not as much as the log.
     """
 
     folder: Folder
 
     def start_from(self, predictions: DataFrame) -> "PredictionLog":
-        """Take over an existing log, unless this one already holds rows."""
-        if self._batches.current() is None:
-            self._store(predictions)
+        """Take over those rows of a stored, earlier log that this one lacks, whatever else it holds."""
+        self._add(predictions, predictions.agg(F.collect_set(_day())).first()[0])
         return self
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose ids are new, and return the stored months that they span.
+        """Add the rows whose ids are new, and return the stored rows of their days.
 
         If any row breaks the log's rules, none is added. A row that comes again has the same
-        ``created_at``, so only those months of the log are searched.
+        ``created_at``, so only those days of the log are searched.
         """
         if rows.schema.simpleString() != as_struct(PREDICTIONS.schema).simpleString():
             raise InvalidInputError(f"log rows must have the columns {PREDICTIONS.schema}")
         rows = materialize(rows)
-        month = utc_month_start(F.col("created_at"))
-        broken, first_month, last_month = rows.agg(F.count_if(_breaks_rules()), F.min(month), F.max(month)).first()
+        broken, days = rows.agg(F.count_if(_breaks_rules()), F.collect_set(_day())).first()
         if broken:
             raise InvalidInputError(f"{broken} log rows lack a required value or have an unknown label or feedback")
-        in_span = F.col(MONTH).between(first_month, last_month)
-        if first_month is not None:
-            self._store(rows.join(self._stored().where(in_span).select("id"), "id", "left_anti"))
-        return self._stored().where(in_span).drop(MONTH)
+        self._add(rows, days)
+        return self._on_days(self._tables(), days).drop(DAY)
 
     def apply_feedback(self, clicks: DataFrame) -> None:
         """Record valid events. One that is older than the click on record changes nothing."""
@@ -99,7 +101,7 @@ class PredictionLog:
 
     def as_logged(self) -> DataFrame:
         """The rows as they were appended, without later feedback."""
-        return self._stored().drop(MONTH)
+        return self._commits.read(self._tables(), PREDICTIONS.schema)
 
     def read(self) -> DataFrame:
         """The current rows, with the ``feedback_id`` of the standing click and whether it ``changed`` the row."""
@@ -113,27 +115,74 @@ class PredictionLog:
         )
 
     @property
-    def _batches(self) -> Versions:
-        return Versions(self.folder / "verdicts")
+    def _commits(self) -> CommitLog:
+        return CommitLog(self.folder / "verdicts")
 
     @property
     def _feedback(self) -> KeyedTable:
         folder = self.folder / "feedback"
         return KeyedTable(folder, FEEDBACK_EVENTS.schema, ["prediction_id"], newest_by=["given_at", "feedback_id"])
 
-    def _stored(self) -> DataFrame:
-        return self._batches.read_all(f"{PREDICTIONS.schema}, {MONTH} date")
+    def _tables(self) -> list[dict]:
+        return self._commits.latest().get("tables", [])
 
-    def _store(self, rows: DataFrame) -> None:
-        with self._batches.publish() as batch:
-            batch.write_table(rows.withColumn(MONTH, utc_month_start(F.col("created_at"))), partition_by=[MONTH])
+    def _on_days(self, tables: Sequence[dict], days: Sequence[date]) -> DataFrame:
+        return self._commits.read(_touching(tables, days), STORED_SCHEMA).where(F.col(DAY).isin(days))
+
+    def _add(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Store and commit the rows whose ids are new. After another writer's commit, only its tables are searched."""
+        searched, draft = [], None
+
+        def add_missing(state: dict) -> dict | None:
+            nonlocal rows, draft
+            tables = state.get("tables", [])
+            unseen = [table for table in _touching(tables, days) if table not in searched]
+            searched.extend(unseen)
+            taken = self._on_days(unseen, days).select("id") if unseen else None
+            if draft is None or taken and not rows.join(taken, "id", "left_semi").isEmpty():
+                draft = self._store(rows.join(taken, "id", "left_anti") if taken else rows, min(days), max(days))
+                rows = self._commits.read([draft], PREDICTIONS.schema)
+            return {"tables": [*tables, draft]} if draft["rows"] else None
+
+        if days and self._commits.update(add_missing):
+            while due := _due_for_merging(self._tables()):
+                first, last = min(table["first_day"] for table in due), max(table["last_day"] for table in due)
+                self._commits.replace_tables(due, self._store(self._commits.read(due, PREDICTIONS.schema), first, last))
+
+    def _store(self, rows: DataFrame, first_day: date | str, last_day: date | str) -> dict:
+        table = self._commits.new_table()
+        stored = table.write_table(rows.withColumn(DAY, _day()).hint("rebalance", DAY).sortWithinPartitions(DAY))
+        return {"name": table.name, "rows": stored.count(), "first_day": str(first_day), "last_day": str(last_day)}
 
 
 def open_log(job: Folder, log_dir: str | None = None) -> PredictionLog:
-    """The log in ``log_dir``, which several jobs can take turns to fill, or else the job's own."""
+    """The log in ``log_dir``, which several jobs can share, or else the job's own."""
     return PredictionLog(Folder(job.spark, str(log_dir)) if log_dir else job / "log")
 
 
+def read_predictions(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The current rows of the log in ``log_dir``, which must exist, or else the table ``predictions``."""
+    if log_dir is None:
+        return PREDICTIONS.read(spark, data_dir)
+    return PredictionLog(Folder(spark, str(log_dir)).require()).read().select(*PREDICTIONS.columns)
+
+
+def _day() -> Column:
+    return utc_date(F.col("created_at"))
+
+
+def _touching(tables: Sequence[dict], days: Sequence[date]) -> list[dict]:
+    return [table for table in tables if any(table["first_day"] <= str(day) <= table["last_day"] for day in days)]
+
+
+def _due_for_merging(tables: Sequence[dict]) -> list[dict]:
+    """The tables of a size class that is full. A row is rewritten once for each class that it passes through."""
+    classes = defaultdict(list)
+    for table in tables:
+        classes[int(math.log(table["rows"], TABLES_PER_MERGE))].append(table)
+    return next((members for members in classes.values() if len(members) >= TABLES_PER_MERGE), [])
+
+
 def _breaks_rules() -> Column:
     return reduce(
         or_,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlens.errors import MissingInputError
+from reviewlens.sources.small_tables import local_frame
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
@@ -101,6 +102,12 @@ class Folder:
         summary = file_system.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
 
+    def stamp(self) -> str:
+        """A file's time and size, which change when it is replaced."""
+        file_system, path = self._locate()
+        status = file_system.getFileStatus(path)
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
     def write_text(self, name: str, text: str) -> None:
         file_system, path = (self / name)._locate()
         stream = file_system.create(path, False)
@@ -117,6 +124,15 @@ class Folder:
         finally:
             stream.close()
 
+    def head(self, size: int) -> bytes:
+        """The first bytes of a file."""
+        file_system, path = self.require()._locate()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Write Parquet and return the stored rows, so that later steps don't compute them again."""
         rows.write.options(**options).partitionBy(*partition_by).parquet(self.path)
@@ -130,11 +146,6 @@ class Folder:
     def write_csv(self, rows: DataFrame) -> None:
         rows.write.options(maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE, **CSV_OPTIONS).csv(self.path)
 
-    def read_csv(self, schema: StructType | str) -> DataFrame:
-        """Read CSV files strictly: a header or value that does not fit the schema fails the job."""
-        reader = self.spark.read.options(mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)
-        return reader.schema(schema).csv(self.require().path)
-
     def write_report(self, summary: DataFrame, *order: Column | str) -> DataFrame:
         """Write a summary, which has a few rows per dataset or model, as one sorted CSV file."""
         summary = materialize(summary)
@@ -146,6 +157,13 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def read_tables(spark: SparkSession, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:
+    """The rows in any number of Parquet folders. Columns that only name subfolders are not read."""
+    if not folders:
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The application's folder below ``spark.checkpoint.dir``, or else in the warehouse. It outlives any executor."""
     context = spark.sparkContext

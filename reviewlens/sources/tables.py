@@ -44,12 +44,13 @@ class Table:
     def read_spread(self, spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
         """Read for costly per-row work: a table too small to occupy every core is dealt out first.
 
-        A table with enough files or bytes is scanned in place, without a shuffle.
+        A table with enough files or bytes is scanned in place, without a shuffle. With ``distinct``,
+        one row is kept for each value of the first column.
         """
         location = self.locate(spark, data_dir)
         rows = location.read_table(self.schema)
         if distinct:
-            rows = rows.distinct()
+            rows = rows.dropDuplicates(rows.columns[:1])
         cores = spark.sparkContext.defaultParallelism
         files, size = location.files_and_bytes()
         if files < cores and size < cores * SCAN_BYTES_PER_TASK:
@@ -81,6 +82,10 @@ FEEDBACK_EVENTS = Table(
     "feedback_events",
     "feedback_id bigint, prediction_id string, feedback string, given_at timestamp",
 )
+SUBMISSION_FEEDBACK = Table(
+    "submission_feedback",
+    "feedback_id bigint, submission_id bigint, feedback string, given_at timestamp",
+)
 CSV_UPLOADS = Table(
     "csv_uploads",
     f"upload_id bigint, uploaded_at timestamp, file_name string, content string, {_SETTINGS_SCHEMA}",

@@ -1,10 +1,10 @@
 """All-or-nothing outputs: each write goes to a new numbered folder that counts once it is marked.
 
 A stopped job leaves an unmarked folder that readers ignore, and nothing that was published is ever
-changed or removed. Each output has one writer at a time.
+changed or removed. Writers claim their numbers, so two at the same time never share a folder.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlens.errors import MissingInputError
-from reviewlens.sources.small_tables import as_struct, local_frame
-from reviewlens.sources.storage import Folder, job_folder
+from reviewlens.sources.storage import Folder, job_folder, read_tables
 
 VERSION = "version"
 PUBLISHED_MARK = "_PUBLISHED"
 NOTE = "_NOTE"
+CLAIMS = "_claims"
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,8 @@ class Versions:
     def publish(self, note: str = "") -> Iterator[Folder]:
         """Yield a new folder, and publish it if the block ends without an error."""
         number = max(map(version_number, self._started()), default=0) + 1
+        while not (self.root / CLAIMS / str(number)).claim():
+            number += 1
         folder = self.root / f"{VERSION}={number:06d}"
         yield folder
         if note:
@@ -56,15 +58,7 @@ class Versions:
     def read_all(self, schema: StructType | str, table: str = "") -> DataFrame:
         """The rows of all versions together, for outputs to which each version adds."""
         folders = [version / table for version in self.newest_first()]
-        return self.read(folders, schema).drop(VERSION)
-
-    def read(self, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:
-        """The rows in the given folders, each with the number of its ``version``."""
-        schema = StructType(list(as_struct(schema))).add(VERSION, "long")
-        if not folders:
-            return local_frame(self.root.spark, [], schema)
-        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+        return read_tables(self.root.spark, folders, schema)
 
     def _started(self) -> list[Folder]:
         return self.root.children(f"{VERSION}=")

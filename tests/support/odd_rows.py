@@ -198,6 +198,17 @@ def feedback_events():
     return rows + rows[::3]
 
 
+def submission_feedback():
+    """Submission 3 is scored, 0 is blank and 5 has no model."""
+    clicks = [(3, "correct", 2), (3, "incorrect", 2), (3, "correct", 1), (3, "Correct", 9), (7, "correct", 1)]
+    clicks += [(8, None, 1), (0, "correct", 1), (5, "correct", 1), (None, "correct", 1), (9999, "incorrect", 1)]
+    rows = [
+        {"feedback_id": number, "submission_id": target, "feedback": said, "given_at": MONDAY + timedelta(days=days)}
+        for number, (target, said, days) in enumerate(clicks)
+    ]
+    return rows + rows[::2]
+
+
 ODD_FILES = [
     "review_text,rating\nsolid hinge,4\nbuy now miracle,5.9\n",
     '\N{ZERO WIDTH NO-BREAK SPACE}rating,note,review_text\r\n\r\n 2 ,x,"two\r\nlines, ""quoted"""\r\nfive\r\n',
@@ -307,4 +318,4 @@ def fetched_pages():
 
 def odd_tables():
     builders = [reviews, submissions, predictions, feedback_events, csv_uploads, scrape_requests, fetched_pages]
-    return {build.__name__: build() for build in builders} | deployed_models()
+    return {build.__name__: build() for build in (*builders, submission_feedback)} | deployed_models()

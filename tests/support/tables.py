@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reviewlens.sources import tables
@@ -76,6 +77,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         for name, value in wanted.items():
             if isinstance(value, float) and got[name] is not None:
                 assert math.isclose(got[name], value, rel_tol=tolerance, abs_tol=tolerance), (name, got, wanted)
+            elif isinstance(value, list) and value and isinstance(value[0], float):
+                assert got[name] == pytest.approx(value, rel=tolerance, abs=tolerance), (name, got, wanted)
             else:
                 assert got[name] == value, (name, got, wanted)
 

@@ -12,6 +12,8 @@ from reviewlens.errors import InvalidInputError, MissingInputError, SizeLimitErr
 from reviewlens.plans import behavior_signals, corpus, deployed, usage
 from reviewlens.plans.corpus_sql import REVIEW_CSV_ROUND_TRIP
 from reviewlens.plans.usage_sql import RECENT_PREDICTIONS
+from reviewlens.session import concurrently
+from reviewlens.sources.commits import CommitLog
 from reviewlens.sources.keyed_table import KeyedTable
 from reviewlens.sources.review_csv import read_review_csv
 from reviewlens.sources.small_tables import broadcast_if_small, collect_small, local_frame
@@ -89,13 +91,26 @@ def test_intermediate_results_lie_in_the_configured_shared_folder(spark):
     assert not scratch.exists()
 
 
-def test_a_second_csv_export_replaces_the_first(spark, odd_dir, out):
-    corpus.review_csv_round_trip(spark, odd_dir, out)
+def test_a_second_csv_export_replaces_the_first(spark, odd_dir, tmp_path, out):
+    corpus.review_csv_round_trip(spark, write_tables(tmp_path, reviews=odd_rows.generated_reviews("old", 5)), out)
     assert corpus.review_csv_round_trip(spark, odd_dir, out).count() == len(odd_rows.reviews())
-    written = {int(row["review_id"]): row["review_text"] for row in csv_rows(out / FIRST_VERSION / "dataset=retail")}
+    current = Versions(Folder(spark, str(out))).require_current()
+    assert "old" not in current.datasets()
+    written = {int(row["review_id"]): row["review_text"] for row in csv_rows(current.for_dataset("retail").path)}
     assert written == {r["review_id"]: r["review_text"] or "" for r in odd_rows.reviews() if r["dataset"] == "retail"}
 
 
+def test_writers_at_the_same_time_get_their_own_versions_and_commits(spark, out):
+    versions, commits = Versions(Folder(spark, str(out))), CommitLog(Folder(spark, str(out)))
+
+    def write():
+        with versions.publish() as version:
+            commits.update(lambda state: {"count": state.get("count", 0) + 1})
+        return version.name
+
+    assert len(set(concurrently(spark, [write] * 12))) == commits.latest()["count"] == 12
+
+
 def test_random_character_soup_survives_the_csv_round_trip(spark, tmp_path):
     # Deliberately corrupted texts, made up for this test.
     draw = random.Random(11)
