@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators.ranking import top_per_group
 from reviewlens.sources.small_tables import broadcast_if_small
 from reviewlens.sources.storage import materialize
 
-# A sketch of this many terms errs by at most 1/18,000 of the group's occurrences.
-TRACKED_TERMS = 49_152
+# A sketch of this many terms errs by at most 1/37,000 of the group's occurrences.
+TRACKED_TERMS = 98_304
+FILLERS_PER_PLACE = 4
 
 
 def frequent_terms(
@@ -18,28 +18,28 @@ def frequent_terms(
 ) -> DataFrame:
     """Per group, ``count`` terms with ``rank``, ``estimated_count`` and the exact ``total_occurrences``.
 
-    A sketch reports only terms that stand out from its error. A group so flat that too few do is
-    counted exactly instead.
+    A sketch reports only terms that stand out from its error. In a group so flat that too few do, all
+    others are rarer than twice that error, so any of them may fill the list with the count 1.
     """
     occurrences = rows.select(*keys, F.explode(terms).alias("term"))
     leaders = F.call_function("approx_top_k", F.col("term"), F.lit(count), F.lit(tracked))
     sketches = materialize(
         occurrences.groupBy(*keys).agg(leaders.alias("leaders"), F.count("*").alias("total_occurrences"))
     )
-    order = [F.desc("estimated_count"), F.asc("term")]
-    columns = [*keys, "rank", "term", "estimated_count", "total_occurrences"]
-    estimated = (
-        sketches.where(F.size("leaders") == count)
-        .select(*keys, "total_occurrences", F.inline("leaders").alias("term", "estimated_count"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .select(*columns)
+    group = [*keys, "total_occurrences"]
+    reported = sketches.select(*group, F.inline("leaders").alias("term", "estimated_count"))
+    fillers = (
+        occurrences.join(broadcast_if_small(sketches.where(F.size("leaders") < count).select(*group)), list(keys))
+        .groupBy(*group, F.pmod(F.xxhash64("term"), F.lit(FILLERS_PER_PLACE * count)))
+        .agg(F.min("term").alias("term"))
+        .select(*group, "term", F.lit(1).alias("estimated_count"))
     )
-    flat_groups = sketches.where(F.size("leaders") < count).drop("leaders")
-    if flat_groups.isEmpty():
-        return estimated
-    counted = (
-        occurrences.join(broadcast_if_small(flat_groups), list(keys))
-        .groupBy(*keys, "total_occurrences", "term")
-        .agg(F.count("*").alias("estimated_count"))
+    by_count = Window.partitionBy(*keys).orderBy(F.desc("estimated_count"), "term")
+    return (
+        reported.unionByName(fillers)
+        .groupBy(*group, "term")
+        .agg(F.max("estimated_count").alias("estimated_count"))
+        .withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= count)
+        .select(*keys, "rank", "term", "estimated_count", "total_occurrences")
     )
-    return estimated.unionByName(top_per_group(counted, keys, order, count, item="term").select(*columns))
