@@ -8,7 +8,7 @@ from reviewlens.operators.feature_fitting import fit_scaler
 from reviewlens.operators.skew import attach
 from reviewlens.operators.split import stratify, train_part
 from reviewlens.sources.small_tables import broadcast_if_small
-from reviewlens.sources.tables import REVIEWS, SAVED_MODELS, read_distinct_submissions
+from reviewlens.sources.tables import REVIEWS, SAVED_MODELS, SUBMISSIONS
 from reviewlens.sources.versions import publishing
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -22,7 +22,8 @@ def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unicode_text_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the writing signals shown beside each submission's verdict, counting letters of every script."""
-    return read_distinct_submissions(spark, data_dir).select("submission_id", *writing_signals(F.col("review_text")))
+    signals = SUBMISSIONS.read_spread(spark, data_dir).select("submission_id", *writing_signals(F.col("review_text")))
+    return signals.dropDuplicates(["submission_id"])
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,8 +39,9 @@ def scaled_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     scalers = SAVED_MODELS.read(spark, data_dir).select("dataset", entries.alias("behavior", "mean", "scale"))
     scaled = (F.col("raw_value") - F.col("mean")) / F.col("scale")
     return (
-        read_distinct_submissions(spark, data_dir)
+        SUBMISSIONS.read_spread(spark, data_dir)
         .select("submission_id", "dataset", *behaviors(F.col("review_text")))
+        .dropDuplicates(["submission_id", "dataset"])
         .unpivot(["submission_id", "dataset"], list(BEHAVIORS), "behavior", "raw_value")
         .join(broadcast_if_small(scalers), ["dataset", "behavior"])
         .select(
