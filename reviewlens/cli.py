@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -15,14 +16,19 @@ from reviewlens.session import session_builder
 
 SHOWN_ROWS = 50
 
-# How each optional parameter of a job appears on the command line.
+# How each further parameter of a job appears on the command line.
 OPTIONS = {
     "output_dir": {"help": "folder for the job's files; use the same one again to resume or refresh"},
-    "log_dir": {"help": "folder of the prediction log to add to"},
+    "log_dir": {"help": "folder of the stored prediction log"},
     "models_dir": {"help": "the 'models' folder that a training job has filled"},
     "dataset": {"help": "work on this dataset only"},
     "datasets": {"help": "work on these datasets only", "nargs": "+"},
     "stages": {"help": "run these stages only", "nargs": "+"},
+    "channels": {"help": "run these channels only", "nargs": "+"},
+    "store_domains": {"help": "domains of further stores", "nargs": "+"},
+    "upload_id": {"help": "work on this upload only", "type": int},
+    "review": {"help": 'one review as JSON, such as {"review_text": "...", "dataset": "..."}', "type": json.loads},
+    "review_files": {"help": 'the CSV file or folder of each dataset as JSON: {"retail": "..."}', "type": json.loads},
 }
 
 
@@ -67,6 +73,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")
-        for parameter in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{parameter.replace('_', '-')}", **OPTIONS[parameter])
+        for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
+            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option], **presence)
     return parser

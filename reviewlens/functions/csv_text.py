@@ -44,7 +44,7 @@ def csv_line(fields: Column) -> Column:
 
     def quote(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+        return F.when(field.rlike(rf'[",\r\n{BYTE_ORDER_MARK}]'), quoted).otherwise(field)
 
     return F.array_join(F.transform(fields, quote), ",", "")
 

@@ -1,9 +1,15 @@
 """Uploaded CSV files: validating them, reading their records and writing them back with verdicts."""
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import verdicts
+from reviewlens.functions.arrays import bind
 from reviewlens.functions.behavior import REVIEW_DEFAULTS, or_default
 from reviewlens.functions.csv_text import csv_line, csv_records, whole_number
 from reviewlens.models.classifiers import Suites
@@ -11,14 +17,16 @@ from reviewlens.operators.rejects import OK, set_aside
 from reviewlens.operators.screening import screen, unless_model_missing
 from reviewlens.operators.skew import spread
 from reviewlens.operators.summaries import verdict_summary
+from reviewlens.sources.storage import Folder
 from reviewlens.sources.tables import METADATA
+from reviewlens.sources.task_files import replacing_file
 
 REQUIRED_COLUMN = "review_text"
 RECORD_KEY = ("upload_id", "record_no")
 
 # The columns that an exported file gains.
 EXPORT_HEADINGS = ("verdict", "trust_score", "deceptive_probability_%")
-RECORDS_PER_EXPORT_PART = 10_000
+MAX_STEM_LENGTH = 80
 
 
 def parse_uploads(uploads: DataFrame, suites: Suites | None = None) -> DataFrame:
@@ -79,20 +87,44 @@ def summarise_uploads(screened: DataFrame) -> DataFrame:
     return screened.groupBy("upload_id").agg(*verdict_summary(count_type="int")).drop("product_verdict")
 
 
-def export_files(screened: DataFrame, records_per_part: int = RECORDS_PER_EXPORT_PART) -> DataFrame:
-    """Each upload as CSV ``content`` again, with its own columns followed by the verdict columns.
+def export_files(screened: DataFrame, folder: Folder) -> DataFrame:
+    """Write each upload with its verdicts as a CSV file of its own, and return ``upload_id``, ``file`` and ``records``.
 
-    Files go back as they came, as rows of a table; millions of tiny files would overwhelm any file
-    system. A long one is cut into parts numbered by ``part_no``, each a complete CSV with the header.
+    That list is also stored in ``_index``. A file is named after the upload's id and its own name. An upload's
+    column that bears one of the ``EXPORT_HEADINGS`` is overwritten in place. Records stream through their task.
     """
-    padding = F.array_repeat(F.lit(""), F.size("header") - F.size("fields"))
-    added = F.array("verdict", F.col("trust_score").cast("string"), F.col("deceptive_pct").cast("string"))
-    record = F.struct("record_no", csv_line(F.concat("fields", padding, added)).alias("line"))
-    part_no = F.ceil(F.col("record_no") / records_per_part).cast("int")
-    heading = csv_line(F.concat("header", F.lit(list(EXPORT_HEADINGS))))
-    return (
-        screened.withColumns({"part_no": part_no, "record": record})
-        .groupBy("upload_id", "file_name", "part_no", "header")
-        .agg(F.concat_ws("\n", heading, F.sort_array(F.collect_list("record"))["line"], F.lit("")).alias("content"))
-        .drop("header")
+    header = F.col("header")
+    cells = F.concat("fields", F.array_repeat(F.lit(""), F.size(header) - F.size("fields")))
+    absent = F.array_except(F.lit(list(EXPORT_HEADINGS)), header)
+    added = F.map_from_arrays(
+        F.transform(F.lit(list(EXPORT_HEADINGS)), lambda name: F.array_position(header, name) - 1),
+        F.array("verdict", F.col("trust_score").cast("string"), F.col("deceptive_pct").cast("string")),
+    )
+    filled = bind(added, lambda own: F.transform(cells, lambda cell, at: F.coalesce(own[at.cast("long")], cell)))
+    stem = F.regexp_replace(F.regexp_replace("file_name", r"(?i)\.csv\z", ""), r"[^\w-]+", "_")
+    lines = screened.withColumn("header", F.concat(header, absent)).select(
+        *RECORD_KEY,
+        F.format_string(f"%d-%.{MAX_STEM_LENGTH}s.csv", "upload_id", stem).alias("file"),
+        F.concat_ws("\n", F.when(F.col("record_no") == 1, csv_line(header)), csv_line(filled), F.lit("")).alias("text"),
+    )
+    location = folder.create().uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (upload_id, name), own in groupby(rows, itemgetter("upload_id", "file")):
+            with replacing_file(f"{location}/{name}") as stream:
+                for row in own:
+                    stream.write(row["text"].encode())
+            yield pa.record_batch({"upload_id": [upload_id], "file": [name], "records": [row["record_no"]]})
+
+    in_order = spread(lines, "upload_id").sortWithinPartitions(*RECORD_KEY)
+    return (folder / "_index").write_table(in_order.mapInArrow(write, "upload_id long, file string, records long"))
+
+
+def read_exported_files(folder: Folder) -> DataFrame:
+    """The ``cells`` of each record in the files of ``export_files``; ``record_no`` 0 is the header."""
+    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder.require().path)
+    return files.select(
+        F.regexp_extract("path", r"/(-?\d+)-[^/]*\z", 1).cast("long").alias("upload_id"),
+        F.posexplode(csv_records(F.col("content").cast("string"))).alias("record_no", "cells"),
     )

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.errors import MissingInputError
+from reviewlens.errors import InvalidInputError, MissingInputError
 from reviewlens.functions.behavior import REVIEW_DEFAULTS
 from reviewlens.operators.display import result_table
+from reviewlens.operators.rejects import NO_MODEL, OK
 from reviewlens.operators.summaries import score_histogram
 from reviewlens.operators.uploads import (
     RECORD_KEY,
     export_files,
     parse_uploads,
+    read_exported_files,
     rejected_uploads,
     screen_uploads,
     summarise_uploads,
@@ -24,7 +26,6 @@ from reviewlens.sources.tables import CSV_UPLOADS
 from reviewlens.sources.versions import Versions, publishing
 
 PREVIEW_RECORDS = 5
-EXPORT_SCHEMA = "upload_id bigint, part_no int, content string"
 
 
 def upload_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,14 +71,14 @@ def bulk_csv_screening(
 ) -> DataFrame:
     """Screen uploaded files from end to end, and return every record's verdict.
 
-    A run takes only the uploads that no earlier run in ``output_dir`` has finished. It logs their
-    records and adds a version with ``uploads`` (each file's status), ``quarantine``, ``records``,
-    ``previews``, ``summaries`` and ``exports``, which has each file's CSV text with its verdicts.
+    A run takes only the uploads that no earlier run in ``output_dir`` has finished; one that lacked
+    its model is tried again. It logs their records and adds a version with ``uploads`` (each file's status),
+    ``quarantine``, ``records``, ``previews``, ``summaries`` and ``exports``, a CSV file for each upload.
     """
     job = job_folder(spark, output_dir)
     runs = Versions(job)
     suites = load_screening_models(spark, data_dir, models_dir)
-    finished = runs.read_all("upload_id bigint", "uploads")
+    finished = runs.read_all("upload_id bigint, status string", "uploads").where(F.col("status") != NO_MODEL)
     uploads = CSV_UPLOADS.read_spread(spark, data_dir).join(finished, "upload_id", "left_anti")
     checked = materialize(parse_uploads(uploads, suites))
     with runs.publish() as run:
@@ -90,7 +91,7 @@ def bulk_csv_screening(
                 lambda: (run / "quarantine").write_table(rejected_uploads(checked)),
                 lambda: (run / "previews").write_table(previews),
                 lambda: (run / "summaries").write_table(summarise_uploads(records)),
-                lambda: (run / "exports").write_table(export_files(records)),
+                lambda: export_files(records, run / "exports"),
                 lambda: open_log(job, log_dir).append(log_rows(records, CSV_UPLOAD, RECORD_KEY, "uploaded_at")),
             ],
         )
@@ -99,14 +100,28 @@ def bulk_csv_screening(
     )
 
 
-def download_export(spark: SparkSession, output_dir: str, upload_id: int, target_dir: str) -> None:
-    """Write one upload that ``bulk_csv_screening`` has exported as CSV files, one per part, into a new folder."""
-    exports = Versions(Folder(spark, str(output_dir))).read_all(EXPORT_SCHEMA, "exports")
-    parts = exports.where(F.col("upload_id") == upload_id)
-    if parts.isEmpty():
-        raise MissingInputError(f"upload {upload_id} has not been exported in {output_dir}")
-    content = parts.orderBy("part_no").select(F.regexp_replace("content", r"\n\z", ""))
-    content.write.option("maxRecordsPerFile", 1).text(str(target_dir))
+def screened_upload_download(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    upload_id: int | None = None,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Deliver one upload, or all that can be screened, as CSV files with the verdicts attached, and read them back.
+
+    Asking for an upload that is unknown or cannot be screened is an error that says why.
+    """
+    suites = load_screening_models(spark, data_dir, models_dir)
+    checked = parse_uploads(CSV_UPLOADS.read_spread(spark, data_dir), suites)
+    if upload_id is not None:
+        checked = checked.where(F.col("upload_id") == upload_id)
+        if (found := checked.select("status").first()) is None:
+            raise MissingInputError(f"there is no upload {upload_id}")
+        if found.status != OK:
+            raise InvalidInputError(f"upload {upload_id} was not screened: {found.status}")
+    with publishing(spark, output_dir) as run:
+        export_files(screen_uploads(checked, suites), run)
+    return read_exported_files(run)
 
 
 def _screen_all(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:

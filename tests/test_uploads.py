@@ -4,20 +4,20 @@ import csv
 import io
 import random
 
-from reviewlens.operators.uploads import export_files, parse_uploads, screen_uploads
+import pytest
+
+from reviewlens.errors import InvalidInputError, MissingInputError
 from reviewlens.plans.uploads import (
     bulk_csv_screening,
-    download_export,
+    screened_upload_download,
     upload_result_table,
     upload_rows,
     upload_score_histogram,
     upload_summary,
     upload_validation,
 )
-from reviewlens.sources.deployed_models import load_deployed_models
 from reviewlens.sources.prediction_log import PredictionLog
 from reviewlens.sources.storage import Folder
-from reviewlens.sources.tables import CSV_UPLOADS
 from reviewlens.streaming.screening import stream_upload_screening
 from tests.support import odd_rows
 from tests.support.plain_intake import read_upload, upload_reviews
@@ -99,7 +99,7 @@ def test_bulk_screening_returns_and_exports_every_record(spark, data_dir, out):
 
     run = out / FIRST_VERSION
     contents = {upload["upload_id"]: upload["content"] for upload in read_rows(data_dir, "csv_uploads")}
-    exports = {row["upload_id"]: row["content"] for row in stored_rows(run / "exports")}
+    exports = {int(path.name.partition("-")[0]): path.read_bytes().decode() for path in run.glob("exports/*.csv")}
     for upload_id, verdicts in group(expected, "upload_id").items():
         _, header, records = read_upload(contents[upload_id])
         exported = csv.reader(io.StringIO(exports[upload_id], newline=""))
@@ -111,28 +111,52 @@ def test_bulk_screening_returns_and_exports_every_record(spark, data_dir, out):
     assert len(stored_rows(run / "summaries")) + len(stored_rows(run / "quarantine")) == len(contents)
 
 
-def test_a_long_file_is_exported_in_complete_parts(spark, odd_dir):
-    suites = load_deployed_models(spark, odd_dir)
-    screened = screen_uploads(parse_uploads(CSV_UPLOADS.read(spark, odd_dir).where("upload_id = 7"), suites), suites)
-    parts = export_files(screened, records_per_part=120).orderBy("part_no").collect()
-    texts = [[row["review_text"] for row in csv.DictReader(io.StringIO(part.content))] for part in parts]
-    assert list(map(len, texts)) == [120, 120, 60]
-    assert sum(texts, []) == [f"miracle number {number}" for number in range(300)]
+def test_delivered_files_hold_each_uploads_own_cells_and_its_verdicts(spark, data_dir, out):
+    contents = {upload["upload_id"]: upload["content"] for upload in read_rows(data_dir, "csv_uploads")}
+    delivered = group(rows_of(screened_upload_download(spark, data_dir, out).orderBy("record_no")), "upload_id")
+    assert len(list(out.glob(f"{FIRST_VERSION}/*.csv"))) == len(delivered)
+    for upload_id, verdicts in group(expected_verdicts(data_dir), "upload_id").items():
+        _, header, records = read_upload(contents[upload_id])
+        expected = [[*header, "verdict", "trust_score", "deceptive_probability_%"]]
+        for record, row in zip(records, verdicts, strict=True):
+            added = [row["verdict"], f"{row['trust_score']:.1f}", f"{row['deceptive_pct']:.1f}"]
+            expected.append(record + [""] * (len(header) - len(record)) + added)
+        assert [(row["record_no"], row["cells"]) for row in delivered.pop(upload_id)] == list(enumerate(expected))
+    assert not delivered
+
+
+def test_one_long_upload_is_one_file_in_which_old_verdicts_are_overwritten(spark, tmp_path, out):
+    content = "verdict,review_text,verdict\n" + "".join(f"old,miracle {number},kept\n" for number in range(12_000))
+    long = odd_rows.csv_uploads()[0] | {"upload_id": 99, "file_name": "../my file?.CSV", "content": content}
+    data_dir = write_tables(tmp_path, csv_uploads=[*odd_rows.csv_uploads(), long], **odd_rows.deployed_models())
+    screened_upload_download(spark, data_dir, out, upload_id=99)
+    (path,) = out.glob("*/*.csv")
+    header, *records = csv.reader(io.StringIO(path.read_text()))
+    assert path.name == "99-_my_file_.csv"
+    assert header == ["verdict", "review_text", "verdict", "trust_score", "deceptive_probability_%"]
+    assert [record[:3] for record in records] == [["Deceptive", f"miracle {at}", "kept"] for at in range(12_000)]
+
+    with pytest.raises(MissingInputError, match="no upload 1000"):
+        screened_upload_download(spark, data_dir, out, upload_id=1000)
+    for upload_id, reason in {4: "no_model", 9: "unreadable"}.items():
+        with pytest.raises(InvalidInputError, match=reason):
+            screened_upload_download(spark, data_dir, out, upload_id=upload_id)
 
 
 def test_a_later_run_screens_exports_and_logs_only_new_uploads(spark, tmp_path, out):
     uploads, models = odd_rows.csv_uploads(), odd_rows.deployed_models()
-    bulk_csv_screening(spark, write_tables(tmp_path / "early", csv_uploads=uploads[:2], **models), out)
+    # The second upload asks for a forest, which does not exist at first.
+    early_dir = write_tables(tmp_path / "early", csv_uploads=uploads[:2], **models | {"saved_trees": []})
+    assert {row.upload_id for row in bulk_csv_screening(spark, early_dir, out).collect()} == {0}
     data_dir = write_tables(tmp_path / "late", csv_uploads=uploads, **models)
     bulk_csv_screening(spark, data_dir, out)
     result = bulk_csv_screening(spark, data_dir, out)
 
     expected = expected_verdicts(data_dir)
     assert_same_rows(rows_of(result), pick(expected, *result.columns))
-    exported = [row["upload_id"] for folder in out.glob("version=*/exports") for row in stored_rows(folder)]
+    exported = [int(path.name.partition("-")[0]) for path in out.glob("version=*/exports/*.csv")]
     assert sorted(exported) == sorted(group(expected, "upload_id"))
-    download_export(spark, out, 7, tmp_path / "download")
-    (downloaded,) = (tmp_path / "download").glob("part-*")
+    (downloaded,) = out.glob("version=*/exports/7-reviews.csv")
     assert len(list(csv.DictReader(io.StringIO(downloaded.read_text())))) == 300
     logged = rows_of(PredictionLog(Folder(spark, str(out / "log"))).read())
     assert len(logged) == len({row["id"] for row in logged}) == len(expected)
