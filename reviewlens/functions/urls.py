@@ -1,5 +1,8 @@
 """Product codes and store domains in pasted links, and the addresses of review pages."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +21,10 @@ def product_code(url: Column) -> Column:
     return F.upper(F.coalesce(*(_find(url, f"{marker}({PRODUCT_CODE})") for marker in CODE_MARKERS)))
 
 
-def store_domain(url: Column, pattern: str = STORE_DOMAIN, default: str = DEFAULT_STORE_DOMAIN) -> Column:
-    return F.coalesce(F.lower(_find(url, f"({pattern})")), F.lit(default))
+def store_domain(url: Column, further: Sequence[str] = ()) -> Column:
+    """The first of the ``further`` domains that the link contains in any case, else the store's own."""
+    patterns = [*map(re.escape, further), STORE_DOMAIN]
+    return F.lower(F.coalesce(*(_find(url, f"({pattern})") for pattern in patterns), F.lit(DEFAULT_STORE_DOMAIN)))
 
 
 def review_page_url(domain: Column, code: Column, page_number: Column) -> Column:

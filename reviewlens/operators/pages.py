@@ -1,5 +1,7 @@
 """Product requests and the pages that an outside fetcher got for them. Nothing here uses the network."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +21,13 @@ PAGE = ("request_id", "page_number")
 NEWEST_FETCH = ("fetched_at", "fetch_id")
 
 
-def plan_requests(requests: DataFrame) -> DataFrame:
+def plan_requests(requests: DataFrame, store_domains: Sequence[str] = ()) -> DataFrame:
     """Add ``product_code``, ``store_domain``, the review ``cap`` and the ``last_page`` needed for it."""
     cap = F.coalesce("max_reviews", F.lit(DEFAULT_MAX_REVIEWS))
     return requests.withColumns(
         {
             "product_code": urls.product_code(F.col("url")),
-            "store_domain": urls.store_domain(F.col("url")),
+            "store_domain": urls.store_domain(F.col("url"), store_domains),
             "cap": cap,
             "last_page": F.ceil(cap / REVIEWS_PER_PAGE).cast("int"),
         }
@@ -75,12 +77,12 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return pages.groupBy(*PAGE).agg(newest).select(*PAGE, "newest.*")
 
 
-def follow_requests(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+def follow_requests(requests: DataFrame, fetches: DataFrame, store_domains: Sequence[str] = ()) -> DataFrame:
     """Go through each request's pages in order, and add its ``status``, ``pages_visited`` and kept ``reviews``.
 
     A request has at most a few pages, so its window and its list of reviews are small.
     """
-    planned = plan_requests(requests)
+    planned = plan_requests(requests, store_domains)
     in_order = Window.partitionBy("request_id").orderBy("page_number")
     found = F.array_size("reviews")
     enough = F.sum(found).over(in_order) >= F.col("cap")

@@ -1,4 +1,9 @@
-"""Judging products from pasted links and the review pages that were fetched for them."""
+"""Judging products from pasted links and the review pages that were fetched for them.
+
+``store_domains`` names further stores, whose links keep their own domain instead of getting the default one.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +33,22 @@ from reviewlens.sources.versions import Versions, publishing
 
 REVIEW_KEY = ("request_id", "review_no")
 
+# The ways for a request to end that another fetch may mend, and the further stores that the fetcher serves.
+STALLED = ("not_fetched", "network_error", "rate_limited", "bot_check")
+FETCHED_STORES = ("links.example",)
 
-def url_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def url_product_codes(spark: SparkSession, data_dir: str, store_domains: Sequence[str] = ()) -> DataFrame:
     """Extract the product code and store domain from each pasted link."""
-    return plan_requests(SCRAPE_REQUESTS.read(spark, data_dir)).select("request_id", "product_code", "store_domain")
+    planned = plan_requests(SCRAPE_REQUESTS.read(spark, data_dir), store_domains)
+    return planned.select("request_id", "product_code", "store_domain")
 
 
-def crawl_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_domains: Sequence[str] = ()
+) -> DataFrame:
     """List the review pages that the fetcher must get. Writes ``crawl_list``, and sets ``without_code`` aside."""
-    planned = plan_requests(SCRAPE_REQUESTS.read(spark, data_dir))
+    planned = plan_requests(SCRAPE_REQUESTS.read(spark, data_dir), store_domains)
     has_code = F.col("product_code").isNotNull()
     page_url = review_page_url(F.col("store_domain"), F.col("product_code"), F.col("page_number"))
     pages = wanted_pages(planned.where(has_code)).select(*PAGE, "product_code", page_url.alias("page_url"))
@@ -72,6 +84,28 @@ def scrape_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(spark, data_dir).select("request_id", "status", "pages_visited", kept.alias("kept_reviews"))
 
 
+def refetch_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_domains: Sequence[str] = FETCHED_STORES
+) -> DataFrame:
+    """Tell the fetcher which page each stalled request waits for, and how often it was tried. Writes ``queue``."""
+    attempts = (
+        FETCHED_PAGES.read(spark, data_dir)
+        .groupBy(*PAGE)
+        .agg(F.count("*").alias("attempts"), F.max("fetched_at").alias("last_fetched_at"))
+    )
+    page_url = review_page_url(F.col("store_domain"), F.col("product_code"), F.col("page_number")).alias("page_url")
+    queue = (
+        _follow(spark, data_dir, store_domains)
+        .where(F.col("status").isin(*STALLED))
+        .withColumnsRenamed({"status": "reason", "pages_visited": "page_number"})
+        .join(attempts, list(PAGE), "left")
+        .fillna(0, ["attempts"])
+        .select("request_id", "reason", "page_number", "attempts", "last_fetched_at", "store_domain", page_url)
+    )
+    with publishing(spark, output_dir) as run:
+        return (run / "queue").write_table(queue)
+
+
 def scraped_result_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
@@ -94,6 +128,7 @@ def product_url_screening(
     output_dir: str | None = None,
     log_dir: str | None = None,
     models_dir: str | None = None,
+    store_domains: Sequence[str] = (),
 ) -> DataFrame:
     """Judge each requested product by the reviews on its fetched pages.
 
@@ -102,7 +137,7 @@ def product_url_screening(
     """
     job = job_folder(spark, output_dir)
     suites = load_screening_models(spark, data_dir, models_dir)
-    followed = materialize(_follow_with_models(spark, data_dir, suites))
+    followed = materialize(_with_models(_follow(spark, data_dir, store_domains), suites))
     requests = followed.select("request_id", "product_code", "status")
     with Versions(job).publish() as run:
         reviews = (run / "reviews").write_table(screen(kept_reviews(followed), suites))
@@ -124,14 +159,15 @@ def _export(results: DataFrame, run: Folder) -> None:
     (run / "export").write_csv(results.repartition("request_id").sortWithinPartitions(*REVIEW_KEY))
 
 
-def _follow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follow_requests(SCRAPE_REQUESTS.read(spark, data_dir), FETCHED_PAGES.read_spread(spark, data_dir))
+def _follow(spark: SparkSession, data_dir: str, store_domains: Sequence[str] = ()) -> DataFrame:
+    requests, fetches = SCRAPE_REQUESTS.read(spark, data_dir), FETCHED_PAGES.read_spread(spark, data_dir)
+    return follow_requests(requests, fetches, store_domains)
 
 
-def _follow_with_models(spark: SparkSession, data_dir: str, suites: Suites) -> DataFrame:
-    return _follow(spark, data_dir).withColumn("status", unless_model_missing(F.col("status"), suites))
+def _with_models(followed: DataFrame, suites: Suites) -> DataFrame:
+    return followed.withColumn("status", unless_model_missing(F.col("status"), suites))
 
 
 def _screen_all(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
     suites = load_screening_models(spark, data_dir, models_dir)
-    return screen(kept_reviews(_follow_with_models(spark, data_dir, suites)), suites)
+    return screen(kept_reviews(_with_models(_follow(spark, data_dir), suites)), suites)

@@ -7,6 +7,7 @@ from reviewlens.plans.products import (
     page_reviews,
     page_triage,
     product_url_screening,
+    refetch_queue,
     request_score_histogram,
     scrape_outcomes,
     scraped_result_table,
@@ -114,6 +115,29 @@ def test_outcomes(spark, data_dir):
     assert_same_rows(rows_of(result), pick(expected, *result.columns))
 
 
+def test_the_queue_names_the_page_that_each_stalled_request_waits_for(spark, data_dir):
+    fetches = group(read_rows(data_dir, "fetched_pages"), "request_id", "page_number")
+    domains = {row["request_id"]: row["store_domain"] for row in sql_rows(data_dir, URL_PRODUCT_CODES)}
+    queue = {row["request_id"]: row for row in rows_of(refetch_queue(spark, data_dir))}
+    for request in followed_requests(data_dir):
+        if request["status"] in ("not_fetched", "network_error", "rate_limited", "bot_check"):
+            request_id, page = request["request_id"], request["pages_visited"]
+            times = [fetch["fetched_at"] for fetch in fetches.get((request_id, page), [])]
+            domain = "links.example" if "links.example" in request["url"].lower() else domains[request_id]
+            *values, url = queue.pop(request_id).values()
+            assert values == [request_id, request["status"], page, len(times), max(times, default=None), domain]
+            assert url.startswith(f"https://www.{domain}/product-reviews/{request['product_code']}/?pageNumber={page}&")
+    assert not queue
+
+
+def test_links_of_further_stores_keep_their_domain(spark, tmp_path):
+    urls = ["https://Other.Example/dp/AAAAAAAAAA", "https://other-example/dp/AAAAAAAAAA"]
+    requests = [odd_rows.scrape_requests()[0] | {"request_id": at, "url": url} for at, url in enumerate(urls)]
+    pages = crawl_list(spark, write_tables(tmp_path, scrape_requests=requests), store_domains=["other.EXAMPLE"])
+    hosts = [row.page_url.split("/")[2] for row in pages.orderBy("request_id").collect()]
+    assert hosts == ["www.other.example", "www.shop.test"]
+
+
 def test_result_table_and_its_export(spark, data_dir, out):
     expected = [
         displayed(review)
