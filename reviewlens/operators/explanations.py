@@ -4,7 +4,6 @@ The variants of a review are made, scored and summarised inside its task; they n
 """
 
 from collections.abc import Mapping
-from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -13,15 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
-from reviewlens.functions.behavior import BEHAVIORS, behaviors
-from reviewlens.functions.verdicts import EVALUATION_THRESHOLD, outcome
+from reviewlens.functions.behavior import BEHAVIORS, behaviors, writing_signals
+from reviewlens.functions.verdicts import EVALUATION_THRESHOLD, outcome, trust_band
 from reviewlens.models.classifiers import HYBRID_FOREST, ModelSuite, Suites
 from reviewlens.models.features import BEHAVIOR, HYBRID, WORDS, raw_behaviors
-from reviewlens.models.sparse import unflatten
 from reviewlens.models.surrogates import BEHAVIOR_SAMPLES, behavior_weights, word_weights
 from reviewlens.operators.model_calls import model_inputs, per_dataset
 from reviewlens.operators.ranking import exact_quantiles
-from reviewlens.operators.scoring import score
+from reviewlens.operators.rejects import SCORED
+from reviewlens.operators.scoring import score, with_probabilities
+from reviewlens.operators.screening import screen_submissions
 from reviewlens.sources.small_tables import collect_small
 from reviewlens.sources.storage import materialize
 from reviewlens.sources.tables import METADATA
@@ -30,6 +30,10 @@ TOP_CONTRIBUTIONS = 12
 LEADING_ITEMS = 5
 OUTCOMES = ("TP", "TN", "FP", "FN")
 MAX_QUANTILE_LISTS = 10_000
+RESULT_COLUMNS = (
+    *("probability", "verdict", "trust_score", "trust_band", "top_terms", "contributions"),
+    *("exclamations", "questions", "caps_ratio", "avg_word_length"),
+)
 
 EXPLANATION = pa.list_(pa.struct({"item": pa.string(), "weight": pa.float64()}))
 EXPLANATION_TYPE = "array<struct<item string, weight double>>"
@@ -37,10 +41,21 @@ EXPLANATION_TYPE = "array<struct<item string, weight double>>"
 
 def top_contributions(reviews: DataFrame, suites: Suites, key: str, count: int = TOP_CONTRIBUTIONS) -> DataFrame:
     """Per review, the terms with the largest weight times influence in the model of ``model_key``."""
-    returns = "array<struct<term string, contribution double>>"
-    rank_terms = per_dataset(reviews.sparkSession, suites, partial(_contributions, count), returns)
-    ranked = rank_terms(F.col("dataset"), model_inputs([WORDS], model=F.col("model_key")))
-    return _ranked_rows(reviews.select(key, ranked.alias("ranked")), "ranked")
+    scored = with_probabilities(reviews, suites, F.array("model_key"), leading_terms=count)
+    return _ranked_rows(scored.select(key, "leading_terms"), "leading_terms")
+
+
+def explain_verdicts(submissions: DataFrame, suites: Suites) -> DataFrame:
+    """Each submission's whole result, from one pass over its text. One that is not scored has only a ``status``."""
+    screened = screen_submissions(submissions, suites, TOP_CONTRIBUTIONS).select(
+        "*",
+        trust_band(F.col("trust_score")).alias("trust_band"),
+        F.col("leading_terms.term").alias("top_terms"),
+        F.col("leading_terms.contribution").alias("contributions"),
+        *writing_signals(F.col("review_text")),
+    )
+    results = (F.when(F.col("status") == SCORED, F.col(name)).alias(name) for name in RESULT_COLUMNS)
+    return screened.select("submission_id", "status", *results)
 
 
 def explain_words(reviews: DataFrame, suites: Suites, keep: list[str]) -> DataFrame:
@@ -137,21 +152,6 @@ def _with_forest(suites: Suites) -> Suites:
     return {name: suite.only([HYBRID_FOREST]) for name, suite in suites.items() if HYBRID_FOREST in suite.classifiers}
 
 
-def _contributions(count: int, suite: ModelSuite, inputs: pa.StructArray) -> pa.ListArray:
-    weights = suite.features.block(WORDS, inputs)
-    models = inputs.field("model").to_numpy(zero_copy_only=False)
-    contribution = np.zeros(len(weights.values))
-    for name, classifier in suite.classifiers.items():
-        own = (models == name)[weights.rows]
-        contribution[own] = weights.values[own] * classifier.influence[weights.columns[own]]
-    order = np.lexsort((weights.columns, -contribution, weights.rows))
-    place = np.arange(len(order)) - np.searchsorted(weights.rows, weights.rows)
-    top = order[(place < count) & (contribution[order] > 0)]
-    terms = suite.features.vocabularies[WORDS].terms.take(weights.columns[top])
-    entries = pa.StructArray.from_arrays([terms, contribution[top]], ["term", "contribution"])
-    return unflatten(weights.rows[top], entries, len(inputs))
-
-
 def _explain_words(suite: ModelSuite, inputs: pa.StructArray) -> pa.Array:
     forest = suite.classifiers[HYBRID_FOREST]
     reviews = zip(inputs.field("words"), inputs.field("word_tokens"), raw_behaviors(inputs), inputs.field("seed"))

@@ -1,6 +1,6 @@
 """Probabilities of deception from fitted models. The operators work alike on tables and streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -16,15 +16,22 @@ from reviewlens.models.sparse import SparseRows, flatten, unflatten
 from reviewlens.operators.model_calls import model_inputs, per_dataset
 from reviewlens.sources.tables import METADATA
 
+CONTRIBUTIONS = "array<struct<term string, contribution double>>"
+
 
 def with_probabilities(
-    reviews: DataFrame, suites: Suites, models: Sequence[str] | Column, model_dataset: Column | None = None
+    reviews: DataFrame,
+    suites: Suites,
+    models: Sequence[str] | Column,
+    model_dataset: Column | None = None,
+    leading_terms: int = 0,
 ) -> DataFrame:
     """Add ``probabilities`` of deception, one per named model, and the number of ``known_terms``.
 
     ``models`` is a list of names, or an array column that names them row by row. They are taken from
     the suite of ``model_dataset``, by default the review's own. A model that is missing gives null.
-    Metadata that a review lacks, as a value or as a column, takes its default.
+    Metadata that a review lacks, as a value or as a column, takes its default. If asked for, that many
+    ``leading_terms`` of the first model's verdict are added from the same term weights.
     """
     names = model_names(suites) if isinstance(models, Column) else models
     chosen = models if isinstance(models, Column) else F.array(*map(F.lit, models))
@@ -32,11 +39,14 @@ def with_probabilities(
     readers = [(name, model.blocks) for suite in suites.values() for name, model in suite.classifiers.items()]
     behavioral = sorted({name for name, blocks in readers if BEHAVIOR in blocks})
     inputs = model_inputs(
-        {block for _, blocks in readers for block in blocks},
+        {block for _, blocks in readers for block in blocks} | ({WORDS} if leading_terms else set()),
         wants_behavior=F.arrays_overlap(chosen, F.lit(behavioral).cast("array<string>")),
         models=chosen,
     )
-    predict = per_dataset(reviews.sparkSession, suites, _predict, "probabilities array<double>, known_terms int")
+    returns = "probabilities array<double>, known_terms int"
+    if leading_terms:
+        returns += f", leading_terms {CONTRIBUTIONS}"
+    predict = per_dataset(reviews.sparkSession, suites, partial(_predict, leading_terms), returns)
     return (
         reviews.withColumns({name: F.lit(None).cast("int") for name in METADATA if name not in reviews.columns})
         .withColumn("inputs", inputs)
@@ -67,7 +77,7 @@ def score_across_datasets(reviews: DataFrame, suites: Suites, models: Sequence[s
     return score(reviews, suites, models, F.explode(datasets if own else F.array_remove(datasets, F.col("dataset"))))
 
 
-def _predict(suite: ModelSuite, inputs: pa.StructArray) -> pa.StructArray:
+def _predict(leading_terms: int, suite: ModelSuite, inputs: pa.StructArray) -> pa.StructArray:
     block = cache(partial(suite.features.block, inputs=inputs))
     rows, models = flatten(inputs.field("models"))
     probabilities = np.full(len(rows), np.nan)
@@ -80,4 +90,26 @@ def _predict(suite: ModelSuite, inputs: pa.StructArray) -> pa.StructArray:
     if "tokens" in inputs.type.names and WORDS in suite.features.vocabularies:
         known_terms = np.bincount(block(WORDS).rows, minlength=len(inputs))
     per_review = unflatten(rows, pa.array(probabilities, from_pandas=True), len(inputs))
-    return pa.StructArray.from_arrays([per_review, known_terms], ["probabilities", "known_terms"])
+    fields = {"probabilities": per_review, "known_terms": known_terms}
+    if leading_terms:
+        first_models = pc.list_element(inputs.field("models"), 0)
+        fields["leading_terms"] = _contributions(suite, block, first_models, leading_terms)
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _contributions(suite: ModelSuite, block: Callable[[str], SparseRows], models: pa.Array, count: int) -> pa.Array:
+    """Per review, the terms with the largest weight times influence. Models on other features have none."""
+    on_words = {name: model for name, model in suite.classifiers.items() if model.blocks[0] == WORDS}
+    if not on_words:
+        return pa.array([[]] * len(models))
+    weights = block(WORDS)
+    contribution = np.zeros(len(weights.values))
+    for name, classifier in on_words.items():
+        own = (models.to_numpy(zero_copy_only=False) == name)[weights.rows]
+        contribution[own] = weights.values[own] * classifier.influence[weights.columns[own]]
+    order = np.lexsort((weights.columns, -contribution, weights.rows))
+    place = np.arange(len(order)) - np.searchsorted(weights.rows, weights.rows)
+    top = order[(place < count) & (contribution[order] > 0)]
+    terms = suite.features.vocabularies[WORDS].terms.take(weights.columns[top])
+    entries = pa.StructArray.from_arrays([terms, contribution[top]], ["term", "contribution"])
+    return unflatten(weights.rows[top], entries, len(models))

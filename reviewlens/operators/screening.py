@@ -23,19 +23,20 @@ def unless_model_missing(status: Column, suites: Suites) -> Column:
     return F.when((status == OK) & missing, NO_MODEL).otherwise(status)
 
 
-def screen(reviews: DataFrame, suites: Suites, only: Column | None = None) -> DataFrame:
+def screen(reviews: DataFrame, suites: Suites, only: Column | None = None, leading_terms: int = 0) -> DataFrame:
     """Judge each row by its own ``dataset``, ``model_key`` and ``threshold``.
 
     Adds ``probability``, ``verdict`` and ``trust_score``. They are null where the chosen model does
-    not exist or the row does not meet the condition ``only``.
+    not exist or the row does not meet the condition ``only``. ``leading_terms`` are added if asked for.
     """
     dataset = None if only is None else F.when(only, F.col("dataset"))
     probability = F.col("probabilities")[0]
-    return with_probabilities(reviews, suites, F.array("model_key"), dataset).select(
+    return with_probabilities(reviews, suites, F.array("model_key"), dataset, leading_terms).select(
         *reviews.columns,
         probability.alias("probability"),
         verdicts.verdict(probability, F.col("threshold")).alias("verdict"),
         verdicts.trust_score(probability).alias("trust_score"),
+        *(["leading_terms"] if leading_terms else []),
     )
 
 
@@ -48,6 +49,7 @@ def submission_status(suites: Suites) -> Column:
     )
 
 
-def screen_submissions(submissions: DataFrame, suites: Suites) -> DataFrame:
+def screen_submissions(submissions: DataFrame, suites: Suites, leading_terms: int = 0) -> DataFrame:
     """``screen`` for single submissions, which also get a ``status``; blank ones are not scored."""
-    return screen(submissions.withColumn("status", submission_status(suites)), suites, F.col("status") == SCORED)
+    checked = submissions.withColumn("status", submission_status(suites))
+    return screen(checked, suites, F.col("status") == SCORED, leading_terms)

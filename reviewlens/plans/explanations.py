@@ -1,13 +1,17 @@
 """Why the deployed models gave their verdicts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.verdicts import DECEPTIVE
-from reviewlens.models.classifiers import HYBRID_FOREST, Suites
+from reviewlens.errors import InvalidInputError
+from reviewlens.functions.verdicts import DECEPTIVE, DEFAULT_THRESHOLD
+from reviewlens.models.classifiers import HYBRID_FOREST, LOGISTIC_REGRESSION, Suites
 from reviewlens.operators.explanations import (
     explain_behaviors,
     explain_outcomes,
+    explain_verdicts,
     explain_words,
     outcomes_as_text,
     top_contributions,
@@ -17,11 +21,30 @@ from reviewlens.operators.screening import screen_submissions, submission_status
 from reviewlens.operators.skew import spread
 from reviewlens.operators.split import is_labelled
 from reviewlens.sources.deployed_models import load_deployed_models, load_screening_models
+from reviewlens.sources.small_tables import local_frame
 from reviewlens.sources.storage import Folder
-from reviewlens.sources.tables import REVIEWS, read_distinct_submissions
+from reviewlens.sources.tables import REVIEWS, SUBMISSIONS, read_distinct_submissions
 from reviewlens.sources.versions import publishing
 
 
+def explained_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    review: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Give each submission its verdict, trust, weightiest terms and writing signals, and write them to ``results``.
+
+    ``review`` is screened in place of the table. It maps ``review_text``, ``dataset`` and any other columns of a
+    submission to their values.
+    """
+    suites = load_screening_models(spark, data_dir, models_dir)
+    submissions = read_distinct_submissions(spark, data_dir) if review is None else _single_submission(spark, review)
+    with publishing(spark, output_dir) as run:
+        return (run / "results").write_table(explain_verdicts(submissions, suites))
+
+
 def top_contributing_words(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """List the twelve terms that weigh most in each scored submission's verdict."""
     suites = load_screening_models(spark, data_dir, models_dir)
@@ -61,6 +84,13 @@ def write_explanations(explained: DataFrame, run: Folder) -> DataFrame:
     return stored.select("dataset", "outcome", "kind", "rank", "review_id", "probability", "item", "weight")
 
 
+def _single_submission(spark: SparkSession, review: Mapping[str, object]) -> DataFrame:
+    if not {"review_text", "dataset"} <= review.keys() <= set(SUBMISSIONS.columns):
+        raise InvalidInputError(f"a review needs review_text and dataset; it may have {', '.join(SUBMISSIONS.columns)}")
+    values = {"submission_id": 1, "model_key": LOGISTIC_REGRESSION, "threshold": DEFAULT_THRESHOLD, **review}
+    return local_frame(spark, [[values.get(name) for name in SUBMISSIONS.columns]], SUBMISSIONS.schema)
+
+
 def _flagged_by_forest(spark: SparkSession, data_dir: str, suites: Suites) -> DataFrame:
     """Flagged submissions, dealt out evenly, since explaining one costs as much as scoring hundreds."""
     chosen = read_distinct_submissions(spark, data_dir).where(F.col("model_key") == HYBRID_FOREST)

@@ -1,6 +1,7 @@
-"""The one explanation that involves no random variants, in DuckDB SQL."""
+"""The explanations that involve no random variants, in DuckDB SQL."""
 
-from reviewlens.plans.behavior_signals_sql import DISTINCT_SUBMISSIONS
+from reviewlens.plans.behavior_signals_sql import DISTINCT_SUBMISSIONS, UNICODE_TEXT_SIGNALS
+from reviewlens.plans.submissions_sql import SUBMISSION_SCREENING
 from reviewlens.plans.text_features_sql import term_weights_of
 
 TOP_CONTRIBUTING_WORDS = f"""
@@ -20,3 +21,15 @@ FROM contributions
 WHERE contribution > 0
 QUALIFY rank <= 12
 """
+
+EXPLAINED_VERDICTS = f"""
+WITH terms AS (
+    SELECT submission_id, list(term ORDER BY rank) AS terms, list(contribution ORDER BY rank) AS amounts
+    FROM ({TOP_CONTRIBUTING_WORDS}) GROUP BY submission_id
+), details AS (
+    SELECT submission_id, 'scored' AS status, coalesce(terms, []) AS top_terms, coalesce(amounts, []) AS contributions,
+           exclamations, questions, caps_ratio, avg_word_length
+    FROM ({UNICODE_TEXT_SIGNALS}) LEFT JOIN terms USING (submission_id)
+)
+SELECT * EXCLUDE (deceptive_pct) FROM ({SUBMISSION_SCREENING}) LEFT JOIN details USING (submission_id, status)
+"""

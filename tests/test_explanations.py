@@ -14,7 +14,7 @@ from tests.support import plain_models
 from tests.support.plain_models import DeployedModels
 from tests.support.tables import FIRST_VERSION, assert_same_rows, group, read_rows, rows_of, sql_rows
 
-CHECKED_IN_DETAIL = 8
+CHECKED_IN_DETAIL = 20
 
 
 def plain_ridge(design, target, weights):
@@ -120,3 +120,17 @@ def test_the_report_explains_the_first_example_of_each_outcome(spark, data_dir,
             assert {row["item"] for row in rows[5:]} <= words
             assert f"Text: {example['review_text'] or ''}\nLabel: {example['label']}" in text
     assert not report
+
+
+def test_the_reports_weights_are_those_of_the_plain_experiments(spark, small_dir):
+    models, reviews = DeployedModels(small_dir), read_rows(small_dir, "reviews")
+    populations = {name: list(map(plain_models.behaviors, rows)) for name, rows in group(reviews, "dataset").items()}
+    experiments = {
+        "word": lambda review, draw: plain_word_weights(models, review, draw),
+        "behavior": lambda review, draw: plain_behavior_weights(models, review, draw, populations[review["dataset"]]),
+    }
+    report = group(rows_of(explanation_report(spark, small_dir).orderBy("rank")), "kind")
+    for kind, plain_weights in experiments.items():
+        explained = group(report[kind], "review_id")
+        examples = {review["review_id"]: review for review in reviews if review["review_id"] in explained}
+        assert_near_the_average(explained, "item", examples, plain_weights, repeats=4)
