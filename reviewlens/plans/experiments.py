@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.errors import InvalidInputError
 from reviewlens.models.classifiers import (
     ALL_MODELS,
     HASHED_LOGISTIC,
@@ -41,7 +42,12 @@ class SavedTraining(NamedTuple):
 
     @classmethod
     def load(cls, spark: SparkSession, versions: Mapping[str, Folder]) -> "SavedTraining":
-        return cls(*concurrently(spark, [lambda: load_split(spark, versions), lambda: load_suites(versions)]))
+        """It is an error if a version lacks its split or any of the seven models."""
+        suites = load_suites(versions)
+        for dataset, suite in suites.items():
+            if missing := [name for name in ALL_MODELS if name not in suite.classifiers]:
+                raise InvalidInputError(f"{versions[dataset].path} is incomplete: it lacks {', '.join(missing)}")
+        return cls(load_split(spark, versions), suites)
 
     @property
     def spaces(self) -> dict[str, FeatureSpace]:
@@ -53,8 +59,9 @@ def evaluate_model_suite(
 ) -> DataFrame:
     """Compare the seven classifiers on each dataset's held-out reviews.
 
-    Uses the models and split saved in ``models_dir``, or trains them first if none is given. Writes
-    ``metrics`` per dataset, the hybrid forest's ``confusion_matrix`` and the readable ``metrics.md``.
+    Uses the models and split saved in ``models_dir``, or else in the job's own ``models``, and never replaces
+    them. It trains first only if no folder is named and nothing is saved. Writes ``metrics`` per dataset, the
+    hybrid forest's ``confusion_matrix`` and the readable ``metrics.md``.
     """
     job = job_folder(spark, output_dir)
     saved = _load_or_train(spark, data_dir, job, models_dir)
@@ -67,8 +74,8 @@ def figure_data_export(
 ) -> DataFrame:
     """Write the tables behind the four result figures, and return the ROC curves.
 
-    They are ``roc_curves``, ``performance``, ``confusion_matrix`` and ``behavior_importance``. Uses the
-    models and split saved in ``models_dir``, or trains them first if none is given.
+    They are ``roc_curves``, ``performance``, ``confusion_matrix`` and ``behavior_importance``. The
+    models and split are found as in ``evaluate_model_suite``.
     """
     job = job_folder(spark, output_dir)
     saved = _load_or_train(spark, data_dir, job, models_dir)
@@ -132,10 +139,11 @@ def load_split(spark: SparkSession, versions: Mapping[str, Folder]) -> Corpus:
 
 
 def _load_or_train(spark: SparkSession, data_dir: str, job: Folder, models_dir: str | None) -> SavedTraining:
-    if models_dir is not None:
-        return SavedTraining.load(spark, ModelStore(Folder(spark, str(models_dir))).require_current())
+    store = ModelStore(job / "models" if models_dir is None else Folder(spark, str(models_dir)))
+    if models_dir is not None or store.current():
+        return SavedTraining.load(spark, store.require_current())
     corpus, stop_words = read_corpus(spark, data_dir), read_stop_words(spark, data_dir)
-    return SavedTraining.load(spark, train_and_publish(corpus, stop_words, ModelStore(job / "models")))
+    return SavedTraining.load(spark, train_and_publish(corpus, stop_words, store))
 
 
 def _write_confusion_matrix(metrics: DataFrame, run: Folder) -> None:

@@ -1,7 +1,8 @@
 """Training and retraining whole suites of models and publishing them for use."""
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,17 @@ from reviewlens.operators.feedback import AUGMENTED_KEY, FROM_BASE, FROM_FEEDBAC
 from reviewlens.operators.metrics import classification_metrics
 from reviewlens.operators.scoring import score
 from reviewlens.operators.screening import screen_submissions
-from reviewlens.operators.split import TEST, TRAIN
+from reviewlens.operators.split import TEST, TRAIN, stratify
 from reviewlens.operators.suite_training import train_models
 from reviewlens.operators.training_set import Corpus
 from reviewlens.session import concurrently
 from reviewlens.sources.model_store import ModelStore, load_suites
-from reviewlens.sources.small_tables import local_frame
+from reviewlens.sources.prediction_log import read_predictions
+from reviewlens.sources.review_csv import import_review_files
+from reviewlens.sources.small_tables import collect_small, local_frame
 from reviewlens.sources.storage import Folder, job_folder, materialize
-from reviewlens.sources.tables import PREDICTIONS, REVIEWS, dataset_names, read_distinct_submissions, read_stop_words
-from reviewlens.sources.versions import Versions, publishing
+from reviewlens.sources.tables import REVIEWS, STOP_WORDS, dataset_names, read_distinct_submissions, read_stop_words
+from reviewlens.sources.versions import Versions, note_of, publishing
 
 LOGGER = logging.getLogger(__name__)
 
@@ -53,6 +56,26 @@ def train_and_screen(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def train_from_review_files(
+    spark: SparkSession, data_dir: str, review_files: Mapping[str, str], output_dir: str | None = None
+) -> DataFrame:
+    """Import each dataset's CSV file or folder as the corpus, train the default classifier on it and publish that.
+
+    The run's folder gets ``reviews.parquet`` and the stop words of ``data_dir``, so it is a data folder for every
+    training job. Returns the imported reviews with their ``split`` and, if held out, their ``probability``.
+    """
+    job = job_folder(spark, output_dir)
+    with Versions(job).publish() as run:
+        reviews = (run / f"{REVIEWS.name}.parquet").write_table(import_review_files(spark, review_files))
+        (run / f"{STOP_WORDS.name}.parquet").write_table(STOP_WORDS.read(spark, data_dir))
+    corpus = read_corpus(spark, run.path)
+    trained = train_models(corpus, read_stop_words(spark, run.path), [LOGISTIC_REGRESSION])
+    suites = load_suites(ModelStore(job / "models").publish(trained.suites, split=corpus.rows))
+    scores = score(corpus.held_out, suites, [LOGISTIC_REGRESSION]).select("review_id", "probability")
+    outcomes = stratify(reviews).select("review_id", "split").join(scores, "review_id", "left")
+    return reviews.join(outcomes, "review_id", "left")
+
+
 def selectable_model_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the four models that users can choose, publish them in ``models``, and screen the submissions.
 
@@ -67,12 +90,17 @@ def selectable_model_screening(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def feedback_retraining(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, datasets: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    datasets: Sequence[str] | None = None,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Retrain all classifiers on the base reviews plus the labels that users confirmed or corrected.
 
     Writes the combined ``training_sets`` and the ``metrics``. A dataset's models in ``models`` are replaced
-    only when all seven are trained and saved. Datasets without base reviews are skipped.
+    only when all seven are trained and saved. Datasets without base reviews are skipped. The labels come from
+    the stored log in ``log_dir`` if one is given, else from the table ``predictions``.
     """
     job = job_folder(spark, output_dir)
     reviews = REVIEWS.read_spread(spark, data_dir)
@@ -81,7 +109,7 @@ def feedback_retraining(
         LOGGER.warning("Skipping %s: it has no base reviews", absent)
     chosen = [name for name in present if not datasets or name in datasets]
     with Versions(job).publish() as run:
-        combined = augment(reviews, PREDICTIONS.read(spark, data_dir), chosen)
+        combined = augment(reviews, read_predictions(spark, data_dir, log_dir), chosen)
         corpus = Corpus.from_reviews((run / "training_sets").write_table(combined, ["dataset"]), AUGMENTED_KEY)
         versions = train_and_publish(corpus, read_stop_words(spark, data_dir), ModelStore(job / "models"))
         sizes = corpus.rows.groupBy("dataset").agg(
@@ -94,7 +122,9 @@ def feedback_retraining(
         return (run / "metrics").write_report(metrics.select("dataset", "model", *sizes.columns[1:], "f1", "auc"))
 
 
-def retraining_gain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retraining_gain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Test whether feedback improves the default classifier, on one unchanged set of held-out reviews.
 
     Writes the result to ``comparison``.
@@ -102,7 +132,7 @@ def retraining_gain(spark: SparkSession, data_dir: str, output_dir: str | None =
     base = read_corpus(spark, data_dir)
     stop_words = read_stop_words(spark, data_dir)
     from_feedback = F.col("origin") == FROM_FEEDBACK
-    extended = augment(base.rows, PREDICTIONS.read(spark, data_dir), base.datasets).withColumns(
+    extended = augment(base.rows, read_predictions(spark, data_dir, log_dir), base.datasets).withColumns(
         {
             "split": F.when(from_feedback, TRAIN).otherwise(F.col("split")),
             "fold": F.when(from_feedback, 0).otherwise(F.col("fold")),
@@ -143,7 +173,25 @@ def train_and_publish(corpus: Corpus, stop_words: Sequence[str], store: ModelSto
     trained = train_models(corpus, stop_words, ALL_MODELS, tune=True)
     return store.publish(
         trained.suites,
+        _input_fingerprints(corpus, stop_words),
         split=corpus.rows,
         grid=trained.grid_report(spark),
         convergence=trained.convergence_report(spark),
     )
+
+
+def outdated_datasets(corpus: Corpus, stop_words: Sequence[str], store: ModelStore) -> list[str]:
+    """The datasets whose version in use, if any, is not a full suite that was trained on exactly this input."""
+    in_use = store.current()
+    return [name for name, note in _input_fingerprints(corpus, stop_words).items() if note_of(in_use.get(name)) != note]
+
+
+def _input_fingerprints(corpus: Corpus, stop_words: Sequence[str]) -> dict[str, str]:
+    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(corpus.rows.columns))))
+    sums = corpus.rows.groupBy("dataset").agg(
+        F.count("*").alias("reviews"),
+        F.sum(row_hash.cast("decimal(20)")).cast("string").alias("checksum"),
+        F.xxhash64(F.lit(json.dumps(sorted(stop_words)))).alias("stop_words"),
+    )
+    rows = collect_small(sums, "datasets").to_pylist()
+    return {row["dataset"]: json.dumps(row | {"models": ALL_MODELS}) for row in rows}

@@ -54,12 +54,12 @@ class ModelStore:
             raise MissingInputError(f"no models have been published in {self.folder.path}; train them first")
         return versions
 
-    def publish(self, suites: Suites, note: str = "", **tables: DataFrame) -> dict[str, Folder]:
-        """Save each suite as its dataset's next version, with that dataset's rows of the further ``tables``."""
+    def publish(self, suites: Suites, notes: Mapping[str, str] | None = None, **tables: DataFrame) -> dict[str, Folder]:
+        """Save each suite as its dataset's next version, with that dataset's note and rows of further ``tables``."""
 
         def publish_one(dataset: str) -> Folder:
             own = {name: rows.where(F.col("dataset") == dataset) for name, rows in tables.items()}
-            with self.versions(dataset).publish(note) as version:
+            with self.versions(dataset).publish(notes[dataset] if notes else "") as version:
                 _save(version, suites[dataset], own)
             return version
 

@@ -1,17 +1,30 @@
 """The review corpus as CSV, with one folder per dataset."""
 
-from collections.abc import Sequence
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField
 
+from reviewlens.errors import MissingInputError
+from reviewlens.operators.ranking import running_totals
 from reviewlens.session import concurrently
-from reviewlens.sources.small_tables import as_struct, local_frame
-from reviewlens.sources.storage import CSV_OPTIONS, Folder
+from reviewlens.sources.small_tables import as_struct, broadcast_if_small, local_frame
+from reviewlens.sources.storage import CSV_OPTIONS, Folder, materialize
 from reviewlens.sources.tables import REVIEWS
 
+MAX_HEADER_BYTES = 16_384
+
+
+class Header(NamedTuple):
+    names: tuple[str, ...]
+    ends_in_crlf: bool
+
 
 def write_review_csv(reviews: DataFrame, folder: Folder, datasets: Sequence[str]) -> None:
     writes = [
@@ -32,10 +45,61 @@ def read_review_csv(folder: Folder, datasets: Sequence[str]) -> DataFrame:
     return reviews.withColumn("review_id", F.coalesce("review_id", -1 - F.monotonically_increasing_id()))
 
 
+def import_review_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """Read each dataset's CSV file, or folder of them, as reviews that are numbered anew from 1.
+
+    The order is by dataset, file name and position, so the division into files does not matter. Each file's
+    columns are found by its own header. A missing file, or a file without ``review_text`` or ``label``, is an error.
+    """
+    parts = [
+        _read_files(files, header).withColumn("dataset", F.lit(dataset))
+        for dataset, location in locations.items()
+        for header, files in _files_by_header(Folder(spark, str(location))).items()
+    ]
+    if not parts:
+        raise MissingInputError("no review files were named")
+    # A file with quoted line breaks is read by one task, so the generated ids of its records are consecutive.
+    records = materialize(reduce(DataFrame.unionByName, parts).withColumn("place", F.monotonically_increasing_id()))
+    files = records.groupBy("dataset", "file").agg(F.min("place").alias("first_place"), F.count("*").alias("records"))
+    files = running_totals(files.withColumn("corpus", F.lit(0)), ["corpus"], F.struct("dataset", "file"), ["records"])
+    shift = F.col("running_records") - F.col("records") - F.col("first_place") + 1
+    shifts = broadcast_if_small(files.select("dataset", "file", shift.alias("shift")))
+    numbered = records.join(shifts, ["dataset", "file"]).withColumn("review_id", F.col("place") + F.col("shift"))
+    return numbered.select(*REVIEWS.columns)
+
+
 def _read_dataset(folder: Folder, dataset: str) -> DataFrame:
-    files = folder.for_dataset(dataset).require()
-    header = folder.spark.read.options(**CSV_OPTIONS).csv(files.path).columns
-    REVIEWS.check_columns([*header, "dataset", "review_id"], files.path)
-    declared = as_struct(REVIEWS.schema)
-    schema = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return files.read_csv(StructType(schema)).withColumn("dataset", F.lit(dataset)).to(declared)
+    parts = [_read_files(files, header) for header, files in _files_by_header(folder.for_dataset(dataset)).items()]
+    return reduce(DataFrame.unionByName, parts).withColumn("dataset", F.lit(dataset)).drop("file")
+
+
+def _files_by_header(location: Folder) -> dict[Header, list[Folder]]:
+    files = [location] if location.require().is_file() else location.children()
+    groups = defaultdict(list)
+    for file in (file for file in files if not file.name.startswith(("_", "."))):
+        line = file.head(MAX_HEADER_BYTES).decode("utf-8-sig", "replace").partition("\n")[0]
+        header = Header(tuple(next(csv.reader([line]))), line.endswith("\r"))
+        REVIEWS.check_columns([*header.names, "dataset", "review_id"], file.path)
+        groups[header].append(file)
+    if not groups:
+        raise MissingInputError(f"{location.path} holds no files")
+    return groups
+
+
+def _read_files(files: Sequence[Folder], header: Header) -> DataFrame:
+    """The columns of reviews and the name of each record's ``file``. A value of the wrong type fails the job."""
+    names = [f"cell{at}" for at in range(len(header.names))]
+    cells = list(map(F.col, names))
+    if header.ends_in_crlf:
+        # Declaring CRLF as the line separator would also turn it into LF inside quoted texts.
+        cells[-1] = F.nullif(F.regexp_replace(cells[-1], r"\r\z", ""), F.lit(""))
+
+    def column(field: StructField) -> Column:
+        cell = cells[header.names.index(field.name)] if field.name in header.names else F.lit(None)
+        return cell.cast(field.dataType).alias(field.name)
+
+    reader = files[0].spark.read.options(mode="FAILFAST", **CSV_OPTIONS)
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
+    rows = reader.schema(", ".join(f"{name} string" for name in names)).csv(literal_paths)
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return rows.select(*map(column, as_struct(REVIEWS.schema)), file_name.alias("file"))

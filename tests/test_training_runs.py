@@ -15,10 +15,22 @@ from reviewlens.plans.corpus_sql import STRATIFIED_SPLIT
 from reviewlens.plans.experiment_run import full_experiment_run
 from reviewlens.plans.feedback_sql import AUGMENTED_TRAINING_SET
 from reviewlens.plans.submissions import submission_screening
+from reviewlens.sources.deployed_models import load_deployed_models
 from reviewlens.sources.model_store import ModelStore, load_suites
 from reviewlens.sources.storage import Folder
 from tests.support import odd_rows
-from tests.support.tables import FIRST_VERSION, assert_same_rows, csv_rows, group, pick, rows_of, sql_rows, write_tables
+from tests.support.tables import (
+    FIRST_VERSION,
+    assert_same_rows,
+    csv_rows,
+    group,
+    pick,
+    read_rows,
+    rows_of,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +83,34 @@ def test_every_stage_reaches_its_quality(scores, dataset, other):
         assert scores["threshold", dataset, "0.50", metric] == scores["evaluate", dataset, "hybrid_rf", metric]
 
 
+def test_every_tuned_setting_reaches_its_quality(models_dir):
+    settings = [row for grid in models_dir.glob("dataset=*/version=*/grid") for row in stored_rows(grid)]
+    assert len(settings) == 2 * 8
+    assert all(0.6 < row[name] < 0.99 for row in settings for name in ("f1_fold0", "f1_fold1", "f1_fold2", "mean_f1"))
+
+
+def test_evaluating_in_the_training_folder_leaves_its_models_alone(spark, sample_dir, run_dir, models_dir):
+    assert experiments.evaluate_model_suite(spark, sample_dir, run_dir).count() == 14
+    assert {version.name for version in models_dir.glob("dataset=*/version=*")} == {FIRST_VERSION}
+
+
+def test_only_a_dataset_whose_input_has_changed_is_trained_again(spark, sample_dir, models_dir, tmp_path, monkeypatch):
+    trained = []
+    monkeypatch.setattr(experiment_run, "train_and_publish", lambda corpus, *_: trained.append(corpus.datasets))
+    reviews, stop_words = read_rows(sample_dir, "reviews"), read_rows(sample_dir, "stop_words")
+    next(row for row in reviews if (row["dataset"], row["label"]) == ("retail", 1))["review_text"] = "edited"
+    for name, words in {"edited": stop_words, "fewer_stop_words": stop_words[1:]}.items():
+        data_dir = write_tables(tmp_path / name, reviews=reviews[::-1], stop_words=words)
+        full_experiment_run(spark, data_dir, models_dir.parent, stages=["train"])
+    assert trained == [["retail"], ["dining", "retail"]]
+
+
+def test_a_saved_set_without_all_seven_models_is_an_error(spark, sample_dir, out):
+    ModelStore(Folder(spark, str(out / "models"))).publish(load_deployed_models(spark, sample_dir))
+    with pytest.raises(InvalidInputError, match="lacks naive_bayes"):
+        experiments.evaluate_model_suite(spark, sample_dir, out)
+
+
 def test_evaluation_of_saved_models_and_its_tables(spark, sample_dir, scores, models_dir, out):
     metrics = experiments.evaluate_model_suite(spark, sample_dir, out, models_dir).collect()
     run, reviews = out / FIRST_VERSION, held_out(sample_dir)
