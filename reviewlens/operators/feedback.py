@@ -63,10 +63,14 @@ def audit_clicks(events: DataFrame, log: DataFrame) -> DataFrame:
     return audited.select(*distinct.columns, F.coalesce(click_defect(), standing).alias("status"))
 
 
+def true_label() -> Column:
+    """A logged review's label by its feedback: the verdict if confirmed, else its opposite; null without any."""
+    return ((F.col("predicted_label") == DECEPTIVE) == (F.col("user_feedback") == CORRECT)).cast("int")
+
+
 def judged(log: DataFrame) -> DataFrame:
-    """The predictions with feedback, with their true ``label``: the verdict if confirmed, else its opposite."""
-    deceptive = (F.col("predicted_label") == DECEPTIVE) == (F.col("user_feedback") == CORRECT)
-    return log.where(F.col("user_feedback").isNotNull()).withColumn("label", deceptive.cast("int"))
+    """The predictions with feedback, with their ``label``."""
+    return log.where(F.col("user_feedback").isNotNull()).withColumn("label", true_label())
 
 
 def as_reviews(log: DataFrame) -> DataFrame:

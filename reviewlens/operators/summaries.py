@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import verdicts
+from reviewlens.functions.times import utc_date
 from reviewlens.functions.verdicts import DECEPTIVE
 
 BIN_WIDTH = 10
@@ -63,3 +64,14 @@ def newest_predictions(log: DataFrame, count: int) -> DataFrame:
     order = [F.desc("created_at"), F.asc("id")]
     newest = log.where(F.col("created_at") >= F.timestamp_micros(F.lit(cut_off))).orderBy(*order).limit(count)
     return newest.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def daily_log_counts(log: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Per UTC day and ``keys``: the log's rows, different ids, deceptive verdicts and characters of text."""
+    return log.groupBy(utc_date(F.col("created_at")).alias("log_date"), *keys).agg(
+        F.count("*").alias("predictions"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_if(F.col("predicted_label") == DECEPTIVE).alias("deceptive"),
+        *further,
+        F.sum(F.length("review_text")).alias("text_chars"),
+    )

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.feedback import APPLIED, SUPERSEDED, audit_clicks, augment, training_rows
 from reviewlens.operators.rejects import set_aside
-from reviewlens.sources.prediction_log import PredictionLog, open_log
+from reviewlens.sources.prediction_log import PredictionLog, open_log, read_predictions
 from reviewlens.sources.storage import Folder, job_folder
 from reviewlens.sources.tables import FEEDBACK_EVENTS, PREDICTIONS, REVIEWS, dataset_names
 from reviewlens.sources.versions import Versions, publishing
 
 
-def feedback_event_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feedback_event_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Account for every click as applied, superseded or rejected. Writes ``audit`` and ``quarantine``."""
     with publishing(spark, output_dir) as run:
-        audit = _write_audit(FEEDBACK_EVENTS.read(spark, data_dir), PREDICTIONS.read(spark, data_dir), run)
+        audit = _write_audit(FEEDBACK_EVENTS.read(spark, data_dir), read_predictions(spark, data_dir, log_dir), run)
     return audit.select("feedback_id", "deliveries", "status")
 
 
@@ -23,7 +25,7 @@ def feedback_merge(
 ) -> DataFrame:
     """Apply the clicks to the stored log, so that the latest valid one on each verdict stands.
 
-    An empty log is first filled from the ``predictions`` table. Clicks can be merged in any number
+    The log first takes over the ``predictions`` that it lacks. Clicks can be merged in any number
     of runs and in any order. Each run also writes its ``audit`` and ``quarantine``.
     """
     job = job_folder(spark, output_dir)
@@ -32,15 +34,17 @@ def feedback_merge(
     return log.read().select("id", "predicted_label", "created_at", "user_feedback", "feedback_id", "changed")
 
 
-def feedback_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_training_rows(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Turn the verdicts that users confirmed or corrected into labelled training reviews."""
-    return training_rows(PREDICTIONS.read(spark, data_dir))
+    return training_rows(read_predictions(spark, data_dir, log_dir))
 
 
-def augmented_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def augmented_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Add the feedback-labelled reviews to each dataset's own, and write them per dataset to ``training_sets``."""
     reviews = REVIEWS.read(spark, data_dir)
-    combined = augment(reviews, PREDICTIONS.read(spark, data_dir), dataset_names(reviews))
+    combined = augment(reviews, read_predictions(spark, data_dir, log_dir), dataset_names(reviews))
     with publishing(spark, output_dir) as run:
         return (run / "training_sets").write_table(combined, partition_by=["dataset"])
 

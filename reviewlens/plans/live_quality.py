@@ -1,4 +1,7 @@
-"""How well the models do in live use, with users' feedback as the truth."""
+"""How well the models do in live use, with users' feedback as the truth.
+
+Each job reads the stored log in ``log_dir`` if one is given, else the table ``predictions``.
+"""
 
 from itertools import product
 
@@ -10,13 +13,13 @@ from reviewlens.functions.times import utc_week_start
 from reviewlens.operators.calibration import fit_sigmoids
 from reviewlens.operators.feedback import judged
 from reviewlens.operators.metrics import METRICS, classification_metrics, roc_points, threshold_sweep
-from reviewlens.sources.tables import PREDICTIONS
+from reviewlens.sources.prediction_log import read_predictions
 from reviewlens.sources.versions import publishing
 
 MODEL = ["dataset_used", "model_used"]
 
 
-def feedback_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_confusion_matrix(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Give each model's four confusion cells, with the earliest prediction in each as an example."""
 
     def cell(positive: bool, flagged: bool) -> Column:
@@ -30,35 +33,38 @@ def feedback_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     cells = F.array(*(cell(positive, flagged) for positive, flagged in product((False, True), repeat=2)))
-    return _judged(spark, data_dir).groupBy(*MODEL).agg(cells.alias("cells")).select(*MODEL, F.inline("cells"))
+    by_model = _judged(spark, data_dir, log_dir).groupBy(*MODEL).agg(cells.alias("cells"))
+    return by_model.select(*MODEL, F.inline("cells"))
 
 
-def feedback_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_model_metrics(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Compare the models by accuracy, precision, recall, F1 and exact ROC AUC, with one row per metric."""
     return (
-        classification_metrics(_judged(spark, data_dir), MODEL, _was_flagged())
+        classification_metrics(_judged(spark, data_dir, log_dir), MODEL, _was_flagged())
         .unpivot([*MODEL, "reviews"], list(METRICS), "metric", "score")
         .select(*MODEL, "metric", F.col("reviews").alias("judged"), "score")
     )
 
 
-def feedback_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_roc_curve(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Trace each model's exact ROC curve, with one point per distinct logged score."""
-    curves = roc_points(_judged(spark, data_dir), MODEL)
+    curves = roc_points(_judged(spark, data_dir, log_dir), MODEL)
     return curves.withColumn("point_no", F.col("point_no").cast("int")).withColumnRenamed("score", "confidence_score")
 
 
-def feedback_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_threshold_sweep(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Show each model's precision and recall at six thresholds."""
-    return threshold_sweep(_judged(spark, data_dir), MODEL)
+    return threshold_sweep(_judged(spark, data_dir, log_dir), MODEL)
 
 
-def sigmoid_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sigmoid_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Fit a sigmoid per model that turns its logged scores into probabilities that match the feedback.
 
     Writes ``calibration``, which also says in how many rounds each fit converged, or that it did not.
     """
-    fits = fit_sigmoids(_judged(spark, data_dir), MODEL, "probability").where(
+    fits = fit_sigmoids(_judged(spark, data_dir, log_dir), MODEL, "probability").where(
         (F.col("positives") > 0) & (F.col("negatives") > 0) & (F.col("distinct_scores") > 1)
     )
     with publishing(spark, output_dir) as run:
@@ -66,11 +72,11 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str, output_dir: str | No
     return report.select(*MODEL, "positives", "negatives", "slope", "intercept", "loss")
 
 
-def weekly_feedback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_feedback_accuracy(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Track by week how often users confirm each model, and how many labels have accrued for retraining."""
     to_date = Window.partitionBy("model_used").orderBy("week_start")
     return (
-        PREDICTIONS.read(spark, data_dir)
+        read_predictions(spark, data_dir, log_dir)
         .groupBy("model_used", utc_week_start(F.col("created_at")).alias("week_start"))
         .agg(
             F.count("*").alias("predictions"),
@@ -82,8 +88,8 @@ def weekly_feedback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged(PREDICTIONS.read(spark, data_dir)).withColumnRenamed("confidence_score", "probability")
+def _judged(spark: SparkSession, data_dir: str, log_dir: str | None) -> DataFrame:
+    return judged(read_predictions(spark, data_dir, log_dir)).withColumnRenamed("confidence_score", "probability")
 
 
 def _was_flagged() -> Column:

@@ -1,4 +1,7 @@
-"""What the prediction log says about how the service is used."""
+"""What the prediction log says about how the service is used.
+
+Each job reads the stored log in ``log_dir`` if one is given, else the table ``predictions``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,8 +11,8 @@ from reviewlens.functions.times import utc_minute_text
 from reviewlens.operators.metrics import threshold_column
 from reviewlens.operators.summaries import newest_predictions, score_histogram, usage_counts, verdict_summary
 from reviewlens.session import concurrently
+from reviewlens.sources.prediction_log import read_predictions
 from reviewlens.sources.storage import Folder, materialize
-from reviewlens.sources.tables import PREDICTIONS
 from reviewlens.sources.versions import publishing
 
 RECENT_PREDICTIONS = 100
@@ -29,12 +32,14 @@ RECENT_COLUMNS = (
 )
 
 
-def usage_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def usage_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Refresh the dashboard: the ``overview`` counts, the ``recent`` verdicts and their score ``histogram``.
 
     All three come from one listing of the log's files and are published together.
     """
-    log = PREDICTIONS.read(spark, data_dir)
+    log = read_predictions(spark, data_dir, log_dir)
     recent = _recent(log)
     with publishing(spark, output_dir) as run:
         overview, *_ = concurrently(
@@ -48,9 +53,11 @@ def usage_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return overview
 
 
-def recent_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recent_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """List the 100 newest verdicts for display, and export them to ``recent`` as CSV."""
-    recent = _recent(PREDICTIONS.read(spark, data_dir))
+    recent = _recent(read_predictions(spark, data_dir, log_dir))
     with publishing(spark, output_dir) as run:
         _export_recent(recent, run)
     return recent.select(
@@ -61,10 +68,10 @@ def recent_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def logged_product_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_product_verdicts(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Judge every product by all the verdicts that were logged for it, across all requests."""
     return (
-        PREDICTIONS.read(spark, data_dir)
+        read_predictions(spark, data_dir, log_dir)
         .where(F.col("product_asin").isNotNull())
         .withColumnRenamed("predicted_label", "verdict")
         .withColumn("probability", verdicts.clamp_probability(F.col("confidence_score")))
@@ -73,22 +80,23 @@ def logged_product_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_histogram(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Show in ten bins how each model's logged probabilities of deception are distributed."""
-    return score_histogram(PREDICTIONS.read(spark, data_dir), ["dataset_used", "model_used"], "confidence_score")
+    log = read_predictions(spark, data_dir, log_dir)
+    return score_histogram(log, ["dataset_used", "model_used"], "confidence_score")
 
 
-def verdict_trust_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdict_trust_breakdown(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Break the logged verdicts down by entry channel and trust band."""
     return (
-        PREDICTIONS.read(spark, data_dir)
+        read_predictions(spark, data_dir, log_dir)
         .groupBy("source", "predicted_label", verdicts.trust_band(F.col("trust_score")).alias("trust_band"))
         .agg(F.count("*").alias("predictions"))
         .withColumn("share", F.col("predictions") / F.sum("predictions").over(Window.partitionBy("source")))
     )
 
 
-def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_what_if(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Show how many logged verdicts would change at each threshold that users can choose."""
 
     def count(condition: Column) -> Column:
@@ -97,7 +105,7 @@ def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     was_flagged = F.col("predicted_label") == verdicts.DECEPTIVE
     flagged = F.col("confidence_score") >= F.col("threshold")
     return (
-        PREDICTIONS.read(spark, data_dir)
+        read_predictions(spark, data_dir, log_dir)
         .groupBy("model_used", "predicted_label", "confidence_score")
         .count()
         .withColumn("threshold", F.explode(F.array(*map(threshold_column, verdicts.USER_THRESHOLDS))))

@@ -19,6 +19,8 @@ from reviewlens.plans import (
     live_quality_sql,
     products,
     products_sql,
+    service,
+    service_sql,
     submissions,
     submissions_sql,
     text_features,
@@ -61,6 +63,7 @@ SQL_OF_JOB = {
     submissions.submission_screening: submissions_sql.SUBMISSION_SCREENING,
     products.url_product_codes: products_sql.URL_PRODUCT_CODES,
     products.crawl_list: products_sql.CRAWL_LIST,
+    explanations.explained_verdicts: explanations_sql.EXPLAINED_VERDICTS,
     explanations.top_contributing_words: explanations_sql.TOP_CONTRIBUTING_WORDS,
     usage.usage_dashboard: usage_sql.USAGE_DASHBOARD,
     usage.recent_predictions: usage_sql.RECENT_PREDICTIONS,
@@ -77,6 +80,7 @@ SQL_OF_JOB = {
     live_quality.feedback_roc_curve: live_quality_sql.FEEDBACK_ROC_CURVE,
     live_quality.feedback_threshold_sweep: live_quality_sql.FEEDBACK_THRESHOLD_SWEEP,
     live_quality.weekly_feedback_accuracy: live_quality_sql.WEEKLY_FEEDBACK_ACCURACY,
+    service.closed_feedback_loop: service_sql.CLOSED_FEEDBACK_LOOP,
     streamed_screening.stream_submission_scoring: streamed_screening_sql.STREAM_SUBMISSION_SCORING,
     streamed_screening.stream_product_verdicts: streamed_screening_sql.STREAM_PRODUCT_VERDICTS,
     streamed_log.stream_log_append: streamed_log_sql.STREAM_LOG_APPEND,
