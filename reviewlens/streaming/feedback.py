@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.feedback import click, click_defect, latest_clicks, training_rows
-from reviewlens.sources.storage import job_folder
-from reviewlens.sources.tables import FEEDBACK_EVENTS, METADATA, PREDICTIONS
-from reviewlens.streaming.runner import append_to, keep_current, read_stream, without_repeats
+from reviewlens.sources.keyed_table import KeyedTable
+from reviewlens.sources.storage import job_folder, materialize
+from reviewlens.sources.tables import FEEDBACK_EVENTS, PREDICTIONS
+from reviewlens.streaming.runner import append_to, drain, each_batch, keep_current, read_stream, without_repeats
+
+TRAINING_LABELS_SCHEMA = (
+    "id string, review_text string, label int, rating int, verified_purchase int, reviewer_review_count int"
+)
 
 
 def stream_feedback_resolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,22 +30,33 @@ def stream_training_labels(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep the user-labelled reviews current in ``training_labels``, from the streams of verdicts and clicks.
 
     Both streams feed one aggregate by prediction id. Unlike a join of two streams it remembers one
-    verdict and one click per id, however many clicks there are and whichever side arrives first.
+    verdict and one click per id, however many clicks there are and whichever side arrives first. Texts
+    stay out of that state: they are looked up in the stored predictions for the labels that change.
     """
     job = job_folder(spark, output_dir)
-    logged = F.struct("predicted_label", "user_feedback", "review_text", *METADATA)
+    logged = F.struct("predicted_label", "user_feedback", "created_at")
     verdicts = read_stream(PREDICTIONS, data_dir, job).select("id", logged.alias("logged"))
     clicks = (
         read_stream(FEEDBACK_EVENTS, data_dir, job)
         .where(click_defect().isNull())
         .select(F.col("prediction_id").alias("id"), click().alias("click"))
     )
-    merged = (
+    judgements = (
         verdicts.unionByName(clicks, allowMissingColumns=True)
         .groupBy("id")
         .agg(F.max("logged").alias("logged"), F.max("click").alias("click"))
-        .where(F.col("logged").isNotNull())
-        .select("id", "logged.*", "click.feedback")
-        .withColumn("user_feedback", F.coalesce("feedback", "user_feedback"))
+        .select("id", "logged.created_at", F.coalesce("click.feedback", "logged.user_feedback").alias("user_feedback"))
+        .dropna()
     )
-    return keep_current(training_rows(merged).drop("product_id"), ["id"], job, "training_labels")
+    labels = KeyedTable(job / "training_labels", TRAINING_LABELS_SCHEMA, ["id"])
+
+    def store(changed: DataFrame) -> None:
+        changed = materialize(changed)
+        first, last = changed.agg(F.unix_micros(F.min("created_at")), F.unix_micros(F.max("created_at"))).first()
+        if first is not None:
+            in_span = F.col("created_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+            reviews = PREDICTIONS.read(changed.sparkSession, data_dir).where(in_span).drop("user_feedback")
+            labels.upsert(training_rows(reviews.join(changed, ["id", "created_at"])))
+
+    drain(spark, each_batch(judgements, store, job, "training_labels"))
+    return labels.read()

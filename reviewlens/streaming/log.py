@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.times import utc_date
-from reviewlens.functions.verdicts import DECEPTIVE
 from reviewlens.operators.screening import screen_submissions
-from reviewlens.operators.summaries import usage_counts
+from reviewlens.operators.summaries import daily_log_counts, usage_counts
 from reviewlens.sources.deployed_models import load_screening_models
 from reviewlens.sources.prediction_log import open_log, submission_log_rows
 from reviewlens.sources.storage import job_folder
@@ -23,7 +22,7 @@ def stream_log_append(
 ) -> DataFrame:
     """Log every scored submission of the stream exactly once, and describe the whole log by day and source.
 
-    An empty log is first filled from the ``predictions`` table. The log itself turns away ids that it
+    The log first takes over the ``predictions`` that it lacks. It turns away ids that it
     already has, so repeated deliveries and repeated batches need no streaming state.
     """
     job = job_folder(spark, output_dir)
@@ -34,16 +33,7 @@ def stream_log_append(
         log.append(submission_log_rows(screen_submissions(batch.distinct(), suites)))
 
     drain(spark, each_batch(read_stream(SUBMISSIONS, data_dir, job), append, job, "log"))
-    return (
-        log.as_logged()
-        .groupBy(utc_date(F.col("created_at")).alias("log_date"), "source")
-        .agg(
-            F.count("*").alias("predictions"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.count_if(F.col("predicted_label") == DECEPTIVE).alias("deceptive"),
-            F.sum(F.length("review_text")).alias("text_chars"),
-        )
-    )
+    return daily_log_counts(log.as_logged(), ["source"])
 
 
 def stream_daily_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reviewlens.errors import InvalidInputError
 from reviewlens.session import SHUFFLE_PARTITIONS, shuffle_partitions, with_defaults
 from reviewlens.sources.keyed_table import KeyedTable
 from reviewlens.sources.storage import Folder
@@ -29,38 +28,21 @@ STATE_SETTINGS = {
 def read_stream(table: Table, data_dir: str, job: Folder) -> DataFrame:
     """The table as a stream with its declared schema.
 
-    A folder is followed in place. A table that is a single file cannot grow and would be a single
-    batch, so its rows are first dealt, once and unchanged, into files in the job's ``inbox``.
+    A folder is followed in place. A table that is a single file would be a single batch, so its rows are
+    dealt, unchanged, into files in the job's ``inbox``. If the file is replaced, the rows that it has gained follow.
     """
     location = table.locate(job.spark, data_dir)
-    cores = job.spark.sparkContext.defaultParallelism
     if location.is_file():
-        inbox = Versions(job / "inbox" / table.name)
-        if inbox.current() is None:
-            with inbox.publish() as folder:
-                folder.write_table(location.read_table(table.schema).repartition(MIN_BATCHES * cores))
-        location = inbox.require_current()
+        location = _fill_inbox(location, table, job / "inbox" / table.name)
     files, _ = location.files_and_bytes()
-    return follow_folder(location, table, min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_CORE * cores))
-
-
-def follow_folder(folder: Folder, table: Table, files_per_batch: int) -> DataFrame:
-    reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder.path)
+    files_per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_CORE * job.spark.sparkContext.defaultParallelism)
+    reader = job.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(location.path)
 
 
 def without_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """The first delivery of each key, however late the others come.
-
-    Streaming deduplication has no map-side step, so copies are thinned out within each Arrow batch
-    first. Otherwise a flood of copies would all go to the one task that holds their key.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    """The first delivery of each key, however late the others come. The state holds only the keys."""
+    return stream.dropDuplicates([key])
 
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame], None], job: Folder, name: str) -> DataStreamWriter:
@@ -80,6 +62,9 @@ def publish_batches(
         if note_of(versions.current()) != note:
             with versions.publish(note) as folder:
                 write(batch, folder)
+        else:
+            # Stateful operators commit their state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     return _checkpointed(stream.writeStream.foreachBatch(publish), job, name)
 
@@ -118,5 +103,20 @@ def running(spark: SparkSession, *writers: DataStreamWriter) -> Iterator[list[St
         yield queries
 
 
+def _fill_inbox(file: Folder, table: Table, inbox: Folder) -> Folder:
+    """Add the file's rows that the inbox lacks. It is safe to repeat after a stop at any point."""
+    rows, dealt, stamp = file.read_table(table.schema), inbox / "rows", file.stamp()
+    if not (inbox / "seen" / stamp).exists():
+        if dealt.exists():
+            earlier = dealt.read_table(table.schema)
+            if not earlier.exceptAll(rows).isEmpty():
+                raise InvalidInputError(f"{file.path} has lost or changed rows that the stream has already taken")
+            rows = rows.exceptAll(earlier)
+        files = MIN_BATCHES * file.spark.sparkContext.defaultParallelism
+        rows.repartition(files).write.mode("append").parquet(dealt.path)
+        (inbox / "seen").write_text(stamp, "")
+    return dealt
+
+
 def _checkpointed(writer: DataStreamWriter, job: Folder, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", (job / "checkpoints" / name).path)

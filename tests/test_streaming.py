@@ -5,13 +5,16 @@ from datetime import timedelta
 
 import pytest
 
+from reviewlens.errors import InvalidInputError
+from reviewlens.models.classifiers import ALL_MODELS
 from reviewlens.plans.submissions_sql import SCORED_SUBMISSIONS
 from reviewlens.sources.prediction_log import PredictionLog
 from reviewlens.sources.storage import Folder
 from reviewlens.streaming import feedback, log, screening
+from reviewlens.streaming.log_sql import STREAM_DAILY_STATISTICS
 from reviewlens.streaming.retraining_loop import continuous_retraining_loop
 from tests.support import odd_rows
-from tests.support.tables import add_file, assert_same_rows, group, rows_of, sql_rows, write_tables
+from tests.support.tables import add_file, assert_same_rows, csv_rows, group, rows_of, sql_rows, write_tables
 
 STREAMS = [
     (screening.stream_submission_scoring, ["submissions"]),
@@ -58,7 +61,7 @@ def test_a_newer_fetch_replaces_a_pages_reviews_and_an_older_one_does_not(spark,
     assert arrive(2, 6, 200, reviews=2) == [2] * 2
     assert arrive(3, 1, 200, reviews=9) == [2] * 2
     assert arrive(4, 6, 503, reviews=9) == []
-    quarantined = spark.read.parquet(str(out / "quarantine")).select("fetch_id", "reason").collect()
+    quarantined = spark.read.parquet(str(out / "quarantine" / "tables" / "*")).select("fetch_id", "reason").collect()
     assert list(map(tuple, quarantined)) == [(4, "rate_limited")]
 
 
@@ -67,24 +70,40 @@ def test_unusable_rows_are_set_aside_with_their_reason(spark, odd_dir, tmp_path)
     quarantined = spark.read.parquet(str(tmp_path / "clicks" / "quarantine")).collect()
     reasons = {row.feedback_id: row.reason for row in quarantined}
     assert reasons == {4: "bad_value", 6: "bad_value", 10: "no_id", 11: "no_id"}
-    assert len(list((tmp_path / "clicks" / "latest_feedback").glob("version=*"))) >= 3
+    assert len(list((tmp_path / "clicks" / "latest_feedback").glob("tables/*"))) >= 3
 
     screening.stream_submission_scoring(spark, odd_dir, tmp_path / "verdicts")
     results = spark.read.parquet(str(tmp_path / "verdicts" / "results"))
     assert {row.status for row in results.collect()} == {"scored", "blank", "no_model"}
 
 
+def test_a_replaced_file_adds_its_new_rows_and_may_not_take_any_back(spark, odd_dir, tmp_path, out):
+    rows = odd_rows.predictions()
+    log.stream_daily_statistics(spark, write_tables(tmp_path, predictions=rows[::2]), out)
+    grown = log.stream_daily_statistics(spark, write_tables(tmp_path, predictions=rows), out)
+    assert_same_rows(rows_of(grown), sql_rows(odd_dir, STREAM_DAILY_STATISTICS))
+    with pytest.raises(InvalidInputError, match="lost or changed"):
+        log.stream_daily_statistics(spark, write_tables(tmp_path, predictions=rows[1:]), out)
+
+
+def test_no_review_text_enters_the_state_of_the_label_stream(spark, odd_dir, out):
+    feedback.stream_training_labels(spark, odd_dir, out)
+    state = spark.read.format("statestore").load(str(out / "checkpoints" / "training_labels"))
+    assert "review_text" not in state.schema.simpleString()
+
+
 def test_the_running_scorer_switches_to_each_weeks_models(spark, tmp_path, out):
     tables = odd_rows.odd_tables()
-    first_week = [row for row in tables["submissions"] if row["submission_id"] < 70]
-    tables["submissions"] = [
-        row | {"submission_id": row["submission_id"] + 1000 * week, "submitted_at": row["submitted_at"] + shift}
-        for week, shift in enumerate(timedelta(days) for days in (0, 7, 14))
-        for row in first_week
-    ]
-    tables["feedback_events"] = [row for row in tables["feedback_events"] if row["prediction_id"] != "id-006"]
+    first_week = [row for row in tables.pop("submissions") if row["submission_id"] < 70]
     tables["reviews"] = odd_rows.generated_reviews("retail", 80)
     data_dir = write_tables(tmp_path / "data", **tables)
+
+    def arrive(first_id, week):
+        moved = [row | {"submitted_at": row["submitted_at"] + timedelta(weeks=week)} for row in first_week]
+        add_file(data_dir, "submissions", [row | {"submission_id": row["submission_id"] + first_id} for row in moved])
+
+    for week in range(3):
+        arrive(1000 * week, week)
     result = rows_of(continuous_retraining_loop(spark, data_dir, out))
 
     retail = group([row for row in result if row["dataset"] == "retail"], "week_start")
@@ -97,7 +116,16 @@ def test_the_running_scorer_switches_to_each_weeks_models(spark, tmp_path, out):
     deployed = sql_rows(data_dir, f"FROM ({SCORED_SUBMISSIONS}) WHERE dataset = 'retail' AND submission_id < 1000")
     assert sum(row["deceptive"] for row in first) == sum(row["verdict"] == "Deceptive" for row in deployed)
 
+    assert {row["model"] for row in csv_rows(out / "weeks" / "version=000002" / "metrics")} == set(ALL_MODELS)
     assert_same_rows(rows_of(continuous_retraining_loop(spark, data_dir, out)), result)
+
+    # More submissions of the open week and of a past one, and a whole file delivered again.
+    forget_last_commit(out)
+    for first_id, week in [(3000, 2), (4000, 0), (1000, 1)]:
+        arrive(first_id, week)
+    resumed = rows_of(continuous_retraining_loop(spark, data_dir, out))
+    per_week = sum(row["reviews"] for row in result if row["week_start"] == max(retail))
+    assert sum(row["reviews"] for row in resumed) == sum(row["reviews"] for row in result) + 2 * per_week
     logged = PredictionLog(Folder(spark, str(out / "log"))).read()
-    assert logged.count() == len(tables["predictions"]) + sum(row["reviews"] for row in result)
+    assert logged.count() == len(tables["predictions"]) + sum(row["reviews"] for row in resumed)
     assert logged.where("changed").count() > 0
