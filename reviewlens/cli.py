@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,8 @@ from reviewlens.session import session_builder
 
 SHOWN_ROWS = 50
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How each further parameter of a job appears on the command line.
 OPTIONS = {
     "output_dir": {"help": "folder for the job's files; use the same one again to resume or refresh"},
@@ -32,19 +35,25 @@ OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of ``(spark, data_dir, ...)`` that return a DataFrame."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's jobs by name: its public functions of ``(spark, data_dir, ...)`` that return a DataFrame."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
+def find_jobs() -> Jobs:
     jobs = {}
     for package in (plans, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-                if function.__module__ == info.name and not name.startswith("_") and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(info.name))
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
@@ -65,7 +74,7 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewlens", description="Screen product reviews for fakes with Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
@@ -75,5 +84,5 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")
         for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option], **presence)
+            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS.get(option, {}), **presence)
     return parser
