@@ -1,6 +1,7 @@
 """Repeatable train and test splits of the labelled reviews."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ def stratify(reviews: DataFrame, key: Sequence[str] = ("review_id",)) -> DataFra
     )
 
 
+def part_sizes(total: int) -> list[int]:
+    """How many reviews ``stratify`` puts into each fold of a stratum of this size, and last how many it holds out."""
+    held_out = (2 * total + ONE_IN) // (2 * ONE_IN)
+    starts = [-(-fold * (total - held_out) // FOLDS) for fold in range(FOLDS + 1)]
+    return [*(end - start for start, end in pairwise(starts)), held_out]
+
+
 def hold_out_by_id(reviews: DataFrame) -> DataFrame:
     """The labelled reviews with a ``split`` that depends on ``review_id`` alone and so never changes."""
     draw = F.pmod(F.xxhash64("review_id", F.lit(SEED)), F.lit(ONE_IN))

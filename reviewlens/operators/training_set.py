@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.models.features import FeatureSpace
-from reviewlens.operators.split import FOLDS, held_out_part, stratify, train_part
+from reviewlens.operators.split import FOLDS, STRATUM, held_out_part, is_labelled, part_sizes, stratify, train_part
 from reviewlens.operators.vectors import feature_vectors
+from reviewlens.session import concurrently
 from reviewlens.sources.small_tables import collect_small
 from reviewlens.sources.storage import scratch_folder
 
@@ -32,13 +34,24 @@ class Corpus:
 
     @classmethod
     def from_reviews(cls, reviews: DataFrame, key: Sequence[str] = ("review_id",)) -> "Corpus":
-        return cls.from_split(stratify(reviews, key).withColumn("seed", F.xxhash64(F.col(key[0]).cast("string"))))
+        """Split the reviews. The folds' sizes follow from those of the strata, which are cheaper to count."""
+        strata = reviews.where(is_labelled()).groupBy(*STRATUM).count()
+        lookups = [partial(stratify, reviews, key), partial(collect_small, strata, "strata")]
+        split, sizes = concurrently(reviews.sparkSession, lookups)
+        counts = defaultdict(lambda: np.zeros((FOLDS + 1, 2), int))
+        for stratum in sizes.to_pylist():
+            counts[stratum["dataset"]][:, stratum["label"]] = part_sizes(stratum["count"])
+        return cls._of_usable(split.withColumn("seed", F.xxhash64(F.col(key[0]).cast("string"))), counts)
 
     @classmethod
     def from_split(cls, split: DataFrame) -> "Corpus":
         counts = defaultdict(lambda: np.zeros((FOLDS + 1, 2), int))
         for part in collect_small(split.groupBy("dataset", "fold", "label").count(), "strata").to_pylist():
             counts[part["dataset"]][FOLDS if part["fold"] is None else part["fold"], part["label"]] = part["count"]
+        return cls._of_usable(split, counts)
+
+    @classmethod
+    def _of_usable(cls, split: DataFrame, counts: Mapping[str, np.ndarray]) -> "Corpus":
         usable = sorted(name for name in counts if counts[name].sum(axis=0).min() >= MIN_REVIEWS_PER_LABEL)
         return cls(split.where(F.col("dataset").isin(usable)), {name: counts[name][:FOLDS] for name in usable})
 
