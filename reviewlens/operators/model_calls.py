@@ -19,7 +19,7 @@ from reviewlens.functions import text
 from reviewlens.functions.behavior import behaviors
 from reviewlens.models.features import BEHAVIOR, CHARS, HASHED, TOP_WORDS, WORDS
 from reviewlens.models.sparse import rows_by_dataset
-from reviewlens.sources.small_tables import share
+from reviewlens.sources.small_tables import share_each
 
 # Reviews per step within an Arrow batch, so that the working arrays stay in the processor's cache.
 STEP_ROWS = 512
@@ -57,7 +57,7 @@ def per_dataset(
     """
     returns = DataType.fromDDL(returns) if isinstance(returns, str) else returns
     arrow_type = to_arrow_type(returns)
-    shared = {dataset: share(spark, model) for dataset, model in models.items()}
+    shared = dict(zip(models, share_each(spark, models.values())))
 
     @F.arrow_udf(returns)
     def apply_models(datasets: pa.Array, inputs: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from reviewlens.errors import SizeLimitError
 
 MAX_SMALL_ROWS = 100_000
-MAX_SHARED_BYTES = 1 << 30
+MAX_SHARED_BYTES = 2 << 30
 BYTES_PER_BATCH = 16 << 20
 
 
@@ -48,10 +48,15 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_SMALL_ROWS) -> DataFram
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast fitted parameters to the executors' Python workers."""
-    payload = cloudpickle.dumps(value)
-    if len(payload) > MAX_SHARED_BYTES:
-        raise SizeLimitError(f"{len(payload)} bytes of model parameters are too many to broadcast")
-    return spark.sparkContext.broadcast(_Pickled(payload))
+    return share_each(spark, [value])[0]
+
+
+def share_each(spark: SparkSession, values: Iterable[Any]) -> list[Broadcast]:
+    """One broadcast for each value. The size limit holds for all together."""
+    payloads = [cloudpickle.dumps(value) for value in values]
+    if (size := sum(map(len, payloads))) > MAX_SHARED_BYTES:
+        raise SizeLimitError(f"{size} bytes of model parameters are too many to broadcast")
+    return [spark.sparkContext.broadcast(_Pickled(payload)) for payload in payloads]
 
 
 class _Pickled:
