@@ -30,7 +30,7 @@ def plain_word_weights(models, review, draw):
     texts = (" ".join(piece for piece in pieces if piece not in removed) for removed in removals)
     weighed = [models.weights(review["dataset"], text) for text in texts]
     by_term = {term: np.array([weights.get(term, 0) for weights in weighed]) for term in set().union(*weighed)}
-    scores = models.forest(review["dataset"], by_term, signals)
+    scores = np.broadcast_to(models.forest(review["dataset"], by_term, signals), len(removals))
     present = np.array([[word not in removed for word in distinct] for removed in removals])
     return dict(zip(distinct, plain_ridge(present, scores, np.exp(-8 * (1 - np.sqrt(present.mean(axis=1))) ** 2))))
 

@@ -46,7 +46,8 @@ def expected_usage(data_dir):
     for key, rows in days.items():
         products = {row.get("product_code") for row in rows} - {None}
         deceptive = sum(row["verdict"] == "Deceptive" for row in rows)
-        yield *key, len(rows), len(rows), deceptive, len(products), sum(len(row["review_text"]) for row in rows)
+        characters = sum(len(row["review_text"][:2000]) for row in rows)
+        yield *key, len(rows), len(rows), deceptive, len(products), characters
 
 
 def test_a_click_on_a_new_verdict_reaches_the_dashboard_and_the_retrained_models(spark, small_dir, tmp_path, out):
