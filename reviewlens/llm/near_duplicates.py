@@ -6,6 +6,7 @@ A bucket of ``n`` near copies has ``n * n`` links, but ``n`` of them connect it.
    Every band cuts differently, so this connects a group of any size in linear time.
 2. Where a bucket still spans several groups, the documents outside its largest one are held against
    all members, tile by tile. This pass is exhaustive, so no candidate is lost to the first one's thrift.
+   Crowded buckets are first rid of the documents that have too much text of their own to link.
 
 Buckets see only small bitmaps. Texts travel for the pairs that the bitmaps cannot rule out.
 """
@@ -35,6 +36,7 @@ from reviewlens.sources.storage import Folder, materialize, scratch_folder
 
 TILE_SIZE = 512
 PAIRS_PER_BATCH = 10_000
+MEMBER = ("bucket", "doc_id", "component_id")
 
 Batches = Iterator[pa.RecordBatch]
 PairChoice = Callable[[list[dict], np.ndarray], Iterable[tuple[int, int]]]
@@ -68,19 +70,15 @@ def near_duplicate_groups(
         links = links.union(copies.select("first_id", "doc_id"))
         components = (scratch / "components").write_table(connected_components(links, scratch / "first-pass"))
 
-        unsettled = _unsettled_members(members, components, scratch)
+        unsettled = _unsettled(_with_components(members, join_side(components)), scratch / "unsettled")
+        unsettled = _thin_out_crowds(unsettled, candidates, similarity, tile_size, scratch)
         remaining = _remaining_pairs(unsettled, candidates, similarity, tile_size)
         further = (scratch / "further-links").write_table(_confirm(remaining, candidates, similarity))
         if not further.isEmpty():
             components = connected_components(links.union(further), scratch / "second-pass")
 
-        return materialize(
-            sketches.groupBy("doc_id")
-            .agg(F.max("n_shingles").alias("n_shingles"))
-            .join(components, "doc_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-        )
+        groups = _with_components(sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), components)
+        return materialize(groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_near_duplicates(
@@ -91,6 +89,10 @@ def drop_near_duplicates(
     return without_ids(docs, groups.where(~F.col("kept")), id_column)
 
 
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for piece in in_pieces(batches, "text"):
@@ -170,19 +172,53 @@ def _likely_pairs(members: DataFrame, candidates: DataFrame, similarity: Similar
     return _pairs_in_tiles(placed, candidates, similarity, spanning_forest)
 
 
-def _unsettled_members(members: DataFrame, components: DataFrame, scratch: Folder) -> DataFrame:
+def _unsettled(members: DataFrame, folder: Folder) -> DataFrame:
     """The members of buckets that span several components, with the bucket's ``size`` and ``largest`` component."""
-    labelled = members.join(join_side(components), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
     buckets = (
-        labelled.groupBy("bucket", "component_id")
+        members.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component_id")).alias("largest"))
         .where("largest.count < size")
     )
-    return join_groups(labelled, (scratch / "unsettled").write_table(buckets), ["bucket"], ["doc_id"])
+    buckets = (folder / "buckets").write_table(buckets)
+    return (folder / "members").write_table(join_groups(members.select(*MEMBER), buckets, ["bucket"], ["doc_id"]))
+
+
+def _thin_out_crowds(
+    unsettled: DataFrame, candidates: DataFrame, similarity: Similarity, tile_size: int, scratch: Folder
+) -> DataFrame:
+    """Take those members out of crowded buckets that provably have no link to another component there.
+
+    Only shingles that occur in several components can make such a link. With too few of them a document can
+    link with no other, or only with smaller ones than its bucket holds. Counting them takes linear time, and
+    dissolves the crowds that boilerplate draws together, which would take quadratic time to search.
+    """
+    is_crowded = F.col("size") > tile_size
+    if (crowded := unsettled.where(is_crowded)).isEmpty():
+        return unsettled
+
+    @F.arrow_udf("array<long>")
+    def hashes_of(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_hashes(text, similarity.shingle_words).view(np.int64) for text in utf8(texts)])
+
+    texts = crowded.select("doc_id", "component_id").distinct().join(candidates, "doc_id")
+    occurrences = texts.select("doc_id", "component_id", "n_shingles", F.explode(hashes_of("text")).alias("shingle"))
+    spans_components = (F.min("component_id") < F.max("component_id")).alias("common")
+    common = occurrences.groupBy("shingle").agg(F.count("*").alias("size"), spans_components).where("common")
+    largest_partner = F.col("count") * (100 + similarity.percent) / similarity.percent - F.col("n_shingles")
+    hopeful = (scratch / "hopeful").write_table(
+        join_groups(occurrences, (scratch / "common-shingles").write_table(common), ["shingle"], ["doc_id"])
+        .groupBy("doc_id", "n_shingles")
+        .count()
+        .where(similarity.is_met(F.col("count"), F.col("n_shingles")))
+        .select("doc_id", "n_shingles", largest_partner.alias("largest_partner"))
+        .join(crowded.select(*MEMBER), "doc_id")
+    )
+    sizes = hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), F.count("*").alias("size"))
+    left = join_groups(hopeful, (scratch / "smallest").write_table(sizes), ["bucket"], ["doc_id"])
+    left = left.where("largest_partner >= smallest").select(*MEMBER)
+    return _unsettled(left.union(unsettled.where(~is_crowded).select(*MEMBER)), scratch / "thinned")
 
 
 def _remaining_pairs(unsettled: DataFrame, candidates: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:

@@ -39,6 +39,11 @@ def plain_groups(texts, similarity):
     return [(at, len(sets[at]), components[at], components[at] == at) for at in range(len(texts))]
 
 
+def counting(step, counts, condition="true"):
+    """The step, noting how many of the rows that it is given meet the condition."""
+    return lambda rows, *others: counts.append(rows.where(condition).count()) or step(rows, *others)
+
+
 def hashes(start, stop):
     return random_draw(np.arange(start, stop), 7)
 
@@ -92,6 +97,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, first_pass):
     assert sorted(map(tuple, groups.collect())) == plain_groups(texts, similarity)
 
 
+def test_crowds_of_near_copies_and_of_boilerplate_are_settled_without_comparing_all_pairs(spark, monkeypatch):
+    confirmed, searched = [], []
+    confirm, search = near_duplicates._confirm, near_duplicates._remaining_pairs
+    monkeypatch.setattr(near_duplicates, "_confirm", counting(confirm, confirmed))
+    monkeypatch.setattr(near_duplicates, "_remaining_pairs", counting(search, searched, "size > 64"))
+    texts = [mutated(prose(1), 1, seed) for seed in range(1000)]
+    texts += [f"{prose(2, 100)} {prose(seed, 30)}" for seed in range(1000, 2000)]
+    groups = near_duplicate_groups(documents(spark, texts), tile_size=64).select("doc_id", "component_id")
+    assert dict(groups.collect()) == {at: 0 if at < 1000 else at for at in range(2000)}
+    assert sum(confirmed) < 40 * 1000
+    assert searched == [0]
+
+
 def test_repeated_and_missing_ids(spark):
     stay = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(1)), (5, None, None, None), (6, None)]
     docs = with_clashing_columns(documents(spark, [*stay, (2, mutated(prose(1), 1, 0)), (3, prose(2)), (3, prose(2))]))
