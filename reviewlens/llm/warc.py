@@ -73,7 +73,7 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder, and return their index.
 
     The index has ``page_id``, ``record_type``, ``archive``, ``offset`` and ``length``. It is committed last, and only
-    then does ``read_archives`` accept the folder. A task that is run again replaces its own file in one step.
+    then does ``read_archives`` accept the folder. A task that is run again swaps in an identical file.
 
     Of the pages with the same payload, the one with the smallest id is a ``response`` and the others ``revisit`` it.
     Repeated rows each get a record, of the same type. A row without an id revisits a page that has one, if it can.
@@ -110,6 +110,7 @@ def write_archives(
         payloads = pages.groupBy("digest").agg(first.alias("original"), F.count("*").alias("size"))
         originals = scratch.write_table(payloads.where("size > 1"))
         placed = join_groups(pages, originals, ["digest"], ["page_id"], "left")
+        placed = placed.sortWithinPartitions("page_id", "digest", "url")
         return (folder / INDEX).write_table(placed.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA)))
 
 
