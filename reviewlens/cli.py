@@ -79,7 +79,8 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")
         for option, parameter in list(inspect.signature(job).parameters.items())[2:]:

@@ -21,10 +21,12 @@ def product_code(url: Column) -> Column:
     return F.upper(F.coalesce(*(_find(url, f"{marker}({PRODUCT_CODE})") for marker in CODE_MARKERS)))
 
 
-def store_domain(url: Column, further: Sequence[str] = ()) -> Column:
+def store_domain(
+    url: Column, further: Sequence[str] = (), pattern: str = STORE_DOMAIN, default: str = DEFAULT_STORE_DOMAIN
+) -> Column:
     """The first of the ``further`` domains that the link contains in any case, else the store's own."""
-    patterns = [*map(re.escape, further), STORE_DOMAIN]
-    return F.lower(F.coalesce(*(_find(url, f"({pattern})") for pattern in patterns), F.lit(DEFAULT_STORE_DOMAIN)))
+    found = (_find(url, f"({domain})") for domain in (*map(re.escape, further), pattern))
+    return F.lower(F.coalesce(*found, F.lit(default)))
 
 
 def review_page_url(domain: Column, code: Column, page_number: Column) -> Column:
