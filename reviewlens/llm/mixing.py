@@ -144,6 +144,6 @@ def mix_sources(
 ) -> DataFrame:
     """Each row, with all its columns, as often as ``mix_schedule`` draws it."""
     schedule = mix_schedule(docs, target, tokens, id_column, source_column)
-    draws = join_side(materialize(schedule.select("doc_id", F.xxhash64("source")).toDF("id", "source_key")))
+    draws = materialize(schedule.select("doc_id", F.xxhash64("source")).toDF("id", "source_key"))
     same_source = F.xxhash64(docs[source_column].cast("string")) == draws["source_key"]
     return docs.join(draws, docs[id_column].eqNullSafe(draws["id"]) & same_source).select(docs["*"])
