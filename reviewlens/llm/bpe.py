@@ -58,7 +58,10 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
             parts = in_pieces([pa.record_batch({"text": texts})], "text")
-            return pa.concat_arrays([encode_some(part["text"]) for part in parts])
+            ids = pa.concat_arrays([encode_some(part["text"]) for part in parts])
+            # The worker lives on beside later stages, and would otherwise hold on to its peak memory.
+            pa.default_memory_pool().release_unused()
+            return ids
 
         return encode_texts(or_empty(text))
 

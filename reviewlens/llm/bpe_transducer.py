@@ -6,6 +6,7 @@ end and checks each against the one before. It is determinised only along the pa
 """
 
 import base64
+import marshal
 import math
 from collections.abc import Mapping
 from os.path import commonprefix
@@ -98,8 +99,8 @@ class MergeTransducer:
         stored, target, output = self._arcs[arc % ARC_SLOTS].tolist()
         if stored != arc:
             state, symbol = divmod(arc, SYMBOLS)
-            emitted, guesses = self._determinise(self._states.items_in_order[state], symbol)
-            target, output = self._states[guesses], self._outputs[emitted]
+            emitted, guesses = self._determinise(marshal.loads(self._states.items_in_order[state]), symbol)
+            target, output = self._states[_packed(guesses)], self._outputs[emitted]
             self._arcs[arc % ARC_SLOTS] = arc, target, output
         return target, output
 
@@ -141,7 +142,7 @@ class MergeTransducer:
         return np.array([self._states[guesses] for guesses in kept])
 
     def _forget_states(self) -> None:
-        self._states, self._arcs = _Numbering(()), np.full((ARC_SLOTS, 3), -1, np.int32)
+        self._states, self._arcs = _Numbering(_packed(())), np.full((ARC_SLOTS, 3), -1, np.int32)
 
 
 def concatenate_runs(lists: pa.ListArray, borders: np.ndarray) -> pa.ListArray:
@@ -161,6 +162,11 @@ class _Numbering(dict):
         return self.setdefault(item, len(self))
 
 
+def _packed(guesses: Guesses) -> bytes:
+    """A state in a quarter of the memory of its tuples. In this format version, equal values give equal bytes."""
+    return marshal.dumps(guesses, 2)
+
+
 def _symbols(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all pieces, each followed by ``END_OF_PIECE``, and the borders between them."""
     _, offsets, data = pieces.cast(pa.large_binary()).buffers()
