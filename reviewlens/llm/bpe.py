@@ -24,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 PIECES = pa.list_(pa.string())
 IDS_PER_FEED = 4096
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def read_ranks(spark: SparkSession, tokenizer_dir: str | None = None, name: str = RANK_FILE) -> dict[bytes, int]:
@@ -39,9 +40,14 @@ class BytePairCodec:
 
     The compiled merges are broadcast once. Each Python worker determinises what its texts need and keeps
     that between tasks. Rows are independent, so repeated rows, other columns and empty tables change nothing.
+
+    Ids are held in several copies on their way back from Python. So unless the session has set the size
+    of its Arrow batches, a codec sets a small one.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
         self._transducer = share(spark, MergeTransducer(ranks))
         self._spellings = share(spark, spelling_table(ranks))
         self._splitter = regex.compile(split_pattern)
