@@ -3,7 +3,9 @@
 The totals are additive, so a batch costs one pass over its own changes and none over the corpus.
 """
 
+import re
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,14 +67,15 @@ class TokenLedger:
     def commit(self, changes: DataFrame, batch_id: str | int) -> bool:
         """Apply a batch of ``signed_deltas`` unless its id has been applied, and say whether it was new.
 
-        This fits ``foreachBatch``. A batch counts entirely or not at all, even if the job is stopped or another one
-        commits at the same time. It is refused if a change is invalid or takes away more than there is.
+        This fits ``foreachBatch``: consecutive numbers are remembered as one range, so a stream's commits stay as
+        small as its first. A batch counts entirely or not at all, even if the job is stopped or another one commits
+        at the same time. It is refused if a change is invalid or takes away more than there is.
         """
         commits, deltas = CommitLog(self.folder), None
 
         def add_batch(state: dict) -> dict | None:
             nonlocal deltas
-            if str(batch_id) in state.get("batches", []):
+            if (applied := _with_batch(state, str(batch_id))) is None:
                 return None
             deltas = deltas or materialize(signed_deltas(changes))
             totals = materialize(
@@ -84,7 +87,7 @@ class TokenLedger:
                 raise InvalidInputError(f"batch {batch_id} is invalid or leads to impossible totals: {fault.asDict()}")
             table = commits.new_table()
             table.write_table(totals.where("n_docs > 0").drop("invalid").hint("rebalance"))
-            return {"totals": table.name, "batches": [*state.get("batches", []), str(batch_id)]}
+            return {"totals": table.name, **applied}
 
         return commits.update(add_batch)
 
@@ -92,3 +95,20 @@ class TokenLedger:
         if "totals" not in state:
             return local_frame(self.folder.spark, [], TOTALS)
         return CommitLog(self.folder).table(state["totals"]).read_table(TOTALS)
+
+
+def _with_batch(state: dict, batch_id: str) -> dict | None:
+    """A state's named ``batches`` and ``ranges`` of numbered ones, with this one added; None if it is among them."""
+    names, ranges = state.get("batches", []), state.get("ranges", [])
+    if batch_id in names:
+        return None
+    if not re.fullmatch("0|[1-9][0-9]*", batch_id):
+        return {"batches": [*names, batch_id], "ranges": ranges}
+
+    number = int(batch_id)
+    if any(first <= number <= last for first, last in ranges):
+        return None
+    adjacent = [[first, last] for first, last in ranges if number in (first - 1, last + 1)]
+    ends = [number, *chain.from_iterable(adjacent)]
+    others = [span for span in ranges if span not in adjacent]
+    return {"batches": names, "ranges": sorted([*others, [min(ends), max(ends)]])}

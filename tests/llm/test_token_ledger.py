@@ -5,6 +5,7 @@ import pytest
 from reviewlens.errors import InvalidInputError
 from reviewlens.llm.token_ledger import TokenLedger
 from reviewlens.session import concurrently
+from reviewlens.sources.commits import CommitLog
 from reviewlens.sources.small_tables import local_frame
 from reviewlens.sources.storage import Folder
 from tests.llm.corpus import with_clashing_columns
@@ -65,3 +66,22 @@ def test_writers_at_the_same_time_neither_lose_nor_repeat_batches(spark, ledger)
     applied = concurrently(spark, [partial(commit, ledger, size, (WEB, "insert", size)) for size in (1, 10, 10, 100)])
     assert sum(applied) == 3
     assert totals(ledger) == {WEB: (3, 111)}
+
+
+def test_numbered_batches_in_any_order_merge_into_one_range(ledger):
+    applied = [commit(ledger, number, (WEB, "insert", 1)) for number in (2, 0, "2", 1, 0, 1, 2)]
+    assert applied == [True, True, False, True, False, False, False]
+    assert totals(ledger) == {WEB: (3, 3)}
+    state = CommitLog(ledger.folder).latest()
+    assert (state["batches"], state["ranges"]) == ([], [[0, 2]])
+
+
+def test_a_stream_that_delivers_its_batches_again_counts_them_once(spark, ledger, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for size in (3, 40):
+        local_frame(spark, [(*WEB, "insert", size, None)], SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    changes = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
+    for checkpoint in ("first", "second"):
+        writer = changes.writeStream.foreachBatch(ledger.commit).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / checkpoint)).awaitTermination()
+        assert totals(ledger) == {WEB: (2, 43)}
