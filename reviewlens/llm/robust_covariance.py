@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.joins import join_side
 from reviewlens.sources.storage import materialize
 
+ESTIMATES_PER_TASK = 1_000
 MAX_BROADCAST_ESTIMATES = 50_000
 MIN_GAIN = 0.005
 REWEIGHTING_COVERAGE = 0.975
@@ -52,15 +53,18 @@ class MinimumCovarianceDeterminant:
 
     def fit(self, points: DataFrame) -> DataFrame:
         """Per ``pool``: its ``center``, the ``log_det`` of its covariance and the ``whitening`` matrix."""
-        moving, settled = materialize(self._starts(points)), []
+        starts = materialize(self._starts(points))
+        # Once the rings are summed, the work follows the number of estimates and not that of the points.
+        tasks = starts.count() // ESTIMATES_PER_TASK + 1
+        moving, settled = starts.coalesce(tasks), []
         # A step must lower the determinant by a fixed factor to earn another, and least_spreads bound it below.
         while not settled or moving.count():
-            stepped = materialize(self._concentrate(self.attach(points, moving)))
+            stepped = materialize(self._concentrate(self.attach(points, moving)).coalesce(tasks))
             improved = F.col("log_det") < F.col("last_log_det") - MIN_GAIN
             settled.append(stepped.where(~improved))
             moving = stepped.where(improved)
 
-        raw = materialize(_tightest(reduce(DataFrame.union, settled), ["pool"]))
+        raw = materialize(_tightest(reduce(DataFrame.union, settled), ["pool"]).coalesce(tasks))
         inliers = self.attach(points, raw).where(self.squared_distance() <= self.cutoff(REWEIGHTING_COVERAGE))
         sums = inliers.groupBy("pool").agg(*self._sums())
         return materialize(self._estimates(sums, ["pool"], REWEIGHTING_COVERAGE))

@@ -51,6 +51,14 @@ def test_the_estimate_ignores_a_third_of_outliers_and_survives_a_constant_pool(s
     assert covariance_of(2) == pytest.approx(np.eye(3) * 0.01**2)
 
 
+def test_pools_that_fill_several_tasks_each_get_their_own_estimate(spark, monkeypatch):
+    monkeypatch.setattr("reviewlens.llm.robust_covariance.ESTIMATES_PER_TASK", 10)
+    offsets = [-0.2, -0.1, -0.1, 0.0, 0.0, 0.0, 0.1, 0.1, 0.2, 50.0, 60.0]
+    points = [(pool, [pool + offset]) for pool in range(20) for offset in offsets]
+    estimates = MinimumCovarianceDeterminant([0.1]).fit(local_frame(spark, points, "pool long, point array<double>"))
+    assert [row.center[0] for row in estimates.orderBy("pool").collect()] == pytest.approx(range(20), abs=0.05)
+
+
 def test_documents_are_judged_among_their_peers(spark):
     rows = [(number, prose(number), "en", "web") for number in range(60)]
     rows += [(100 + number, prose(number).upper(), "en", None) for number in range(35)]
