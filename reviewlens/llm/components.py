@@ -1,6 +1,7 @@
 """Connected components by union-find on bounded shares of the links, and contraction between them."""
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,26 @@ from reviewlens.sources.storage import Folder
 LINKS_PER_TASK = 500_000
 
 
+class LinkGraph:
+    """Links that are found step by step, kept in ``scratch``. Components are computed anew only after new links."""
+
+    def __init__(self, stored_links: DataFrame, scratch: Folder):
+        self._links = stored_links.toDF("left", "right")
+        self._folders = (scratch / f"step-{step}" for step in count())
+        self._components = None
+
+    def add(self, links: DataFrame) -> None:
+        stored = next(self._folders).write_table(links)
+        if not stored.isEmpty():
+            self._links, self._components = self._links.unionByName(stored), None
+
+    def components(self) -> DataFrame:
+        """The stored ``connected_components`` of all links so far."""
+        if self._components is None:
+            self._components = next(self._folders).write_table(connected_components(self._links, next(self._folders)))
+        return self._components
+
+
 def connected_components(links: DataFrame, scratch: Folder, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id in reach, for the ends of stored ``left``-``right`` links.
 

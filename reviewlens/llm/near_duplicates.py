@@ -1,11 +1,12 @@
 """Near-duplicate groups: SuperMinHash signatures, banding, verification on full sets, and union-find.
 
-A bucket of ``n`` near copies has ``n * n`` links, but ``n`` of them connect it. So links are sought in two passes:
+A bucket of ``n`` near copies has ``n * n`` links, but ``n`` of them connect it. So links are sought in three passes:
 
-1. Buckets are cut into tiles, and each tile proposes only a spanning forest of its likeliest pairs.
-   Every band cuts differently, so this connects a group of any size in linear time.
-2. Where a bucket still spans several groups, the documents outside its largest one are held against
-   all members, tile by tile. This pass is exhaustive, so no candidate is lost to the first one's thrift.
+1. Buckets are cut into tiles, and each tile proposes only a spanning forest of its likeliest pairs. Every band
+   cuts differently, so a few proposals per document connect a group of any size, and only those are verified.
+2. The other proposals are verified if their two documents are still in different groups.
+3. Where a bucket still spans several groups, the documents outside its largest one are held against
+   all members, tile by tile. This pass is exhaustive, so no candidate is lost to the thrift of the others.
    Crowded buckets are first rid of the documents that have too much text of their own to link.
 
 Buckets see only small bitmaps. Texts travel for the pairs that the bitmaps cannot rule out.
@@ -18,11 +19,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.batches import in_pieces, utf8
-from reviewlens.llm.components import connected_components
+from reviewlens.llm.components import LinkGraph
 from reviewlens.llm.joins import join_groups, join_side, without_ids
 from reviewlens.llm.shingle_sketches import (
     Similarity,
@@ -35,6 +36,8 @@ from reviewlens.llm.shingle_sketches import (
 from reviewlens.sources.storage import Folder, materialize, scratch_folder
 
 TILE_SIZE = 512
+FOREST_TILE_SIZE = 128
+FIRST_CHOICES = 3
 PAIRS_PER_BATCH = 10_000
 MEMBER = ("bucket", "doc_id", "component_id")
 
@@ -62,22 +65,23 @@ def near_duplicate_groups(
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = _equal_sets(linkable, scratch)
         originals = linkable.join(join_side(copies), ["doc_id", "digest"], "left_anti")
-        members = _bucket_members(originals, scratch)
+        forest_tile_size = min(tile_size, FOREST_TILE_SIZE)
+        members = _bucket_members(originals, forest_tile_size, scratch)
         candidates = _candidates(texts, members, similarity, scratch)
+        graph = LinkGraph(copies.select("first_id", "doc_id"), scratch / "graph")
 
-        likely = _likely_pairs(members, candidates, similarity, tile_size)
-        links = (scratch / "links").write_table(_confirm(likely, candidates, similarity))
-        links = links.union(copies.select("first_id", "doc_id"))
-        components = (scratch / "components").write_table(connected_components(links, scratch / "first-pass"))
+        likely = _likely_pairs(members, candidates, similarity, forest_tile_size)
+        first_choices, spares = _first_choices_and_spares(likely, scratch / "proposals")
+        graph.add(_confirm(first_choices, candidates, similarity))
+        if not spares.isEmpty():
+            graph.add(_confirm(_still_apart(spares, graph.components()), candidates, similarity))
 
-        unsettled = _unsettled(_with_components(members, join_side(components)), scratch / "unsettled")
+        unsettled = _unsettled(_with_components(members, join_side(graph.components())), scratch / "unsettled")
         unsettled = _thin_out_crowds(unsettled, candidates, similarity, tile_size, scratch)
-        remaining = _remaining_pairs(unsettled, candidates, similarity, tile_size)
-        further = (scratch / "further-links").write_table(_confirm(remaining, candidates, similarity))
-        if not further.isEmpty():
-            components = connected_components(links.union(further), scratch / "second-pass")
+        graph.add(_confirm(_remaining_pairs(unsettled, candidates, similarity, tile_size), candidates, similarity))
 
-        groups = _with_components(sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), components)
+        sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+        groups = _with_components(sizes, graph.components())
         return materialize(groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -117,8 +121,11 @@ def _equal_sets(sketches: DataFrame, scratch: Folder) -> DataFrame:
     return (scratch / "copies").write_table(copies.where("doc_id != first_id").drop("size"))
 
 
-def _bucket_members(sketches: DataFrame, scratch: Folder) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``size`` of the buckets with company. Of those with the same members, one stays."""
+def _bucket_members(sketches: DataFrame, tile_size: int, scratch: Folder) -> DataFrame:
+    """``bucket``, ``doc_id`` and ``size`` of the buckets with company.
+
+    Of buckets with the same members one stays, unless they fill several tiles: those need their different cuts.
+    """
     entries = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
     buckets = (
         entries.groupBy("bucket")
@@ -128,7 +135,7 @@ def _bucket_members(sketches: DataFrame, scratch: Folder) -> DataFrame:
             F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("checksum"),
         )
         .where("size > 1")
-        .groupBy("size", "first_id", "checksum")
+        .groupBy("size", "first_id", "checksum", F.when(F.col("size") > tile_size, F.col("bucket")).alias("cut"))
         .agg(F.min("bucket").alias("bucket"))
     )
     buckets = (scratch / "buckets").write_table(buckets.select("bucket", "size"))
@@ -172,6 +179,22 @@ def _likely_pairs(members: DataFrame, candidates: DataFrame, similarity: Similar
     return _pairs_in_tiles(placed, candidates, similarity, spanning_forest)
 
 
+def _first_choices_and_spares(pairs: DataFrame, folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """Each document draws ``FIRST_CHOICES`` of its pairs with earlier ones. The closest would form islands instead."""
+    by_lot = Window.partitionBy("right").orderBy(F.xxhash64("left", "right"), "left")
+    drawn = folder.write_table(pairs.withColumn("spare", F.row_number().over(by_lot) > FIRST_CHOICES))
+    return drawn.where("NOT spare").drop("spare"), drawn.where("spare").drop("spare")
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose documents lie in different components. A link between any others would change nothing."""
+    components = join_side(components)
+    for end in ("left", "right"):
+        pairs = pairs.join(components.toDF(end, f"{end}_component"), end, "left")
+    apart = F.coalesce("left_component", "left") != F.coalesce("right_component", "right")
+    return pairs.where(apart).select("left", "right")
+
+
 def _unsettled(members: DataFrame, folder: Folder) -> DataFrame:
     """The members of buckets that span several components, with the bucket's ``size`` and ``largest`` component."""
     buckets = (

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.llm import joins, near_duplicates
 from reviewlens.llm.batches import random_draw
@@ -106,7 +107,19 @@ def test_crowds_of_near_copies_and_of_boilerplate_are_settled_without_comparing_
     texts += [f"{prose(2, 100)} {prose(seed, 30)}" for seed in range(1000, 2000)]
     groups = near_duplicate_groups(documents(spark, texts), tile_size=64).select("doc_id", "component_id")
     assert dict(groups.collect()) == {at: 0 if at < 1000 else at for at in range(2000)}
-    assert sum(confirmed) < 40 * 1000
+    assert sum(confirmed) < 5 * 1000
+    assert searched == [0]
+
+
+def test_spare_proposals_connect_a_crowd_that_shares_every_bucket(spark, monkeypatch):
+    """With all bands alike and no first choices, the group is still whole before the exhaustive pass."""
+    searched, sketches = [], near_duplicates._sketches
+    same_buckets = F.sequence(F.lit(1), F.lit(8)).cast("array<long>")
+    monkeypatch.setattr(near_duplicates, "_sketches", lambda *args: sketches(*args).withColumn("buckets", same_buckets))
+    monkeypatch.setattr(near_duplicates, "FIRST_CHOICES", 0)
+    monkeypatch.setattr(near_duplicates, "_remaining_pairs", counting(near_duplicates._remaining_pairs, searched))
+    groups = near_duplicate_groups(documents(spark, [mutated(prose(1), 1, seed) for seed in range(100)]), tile_size=16)
+    assert [row.component_id for row in groups.collect()] == [0] * 100
     assert searched == [0]
 
 
