@@ -73,12 +73,13 @@ def near_duplicate_groups(
         likely = _likely_pairs(members, candidates, similarity, forest_tile_size)
         first_choices, spares = _first_choices_and_spares(likely, scratch / "proposals")
         graph.add(_confirm(first_choices, candidates, similarity))
-        if not spares.isEmpty():
-            graph.add(_confirm(_still_apart(spares, graph.components()), candidates, similarity))
+        spares = (scratch / "spares").write_table(_still_apart(spares, graph.components()))
+        graph.add(_confirm(spares, candidates, similarity))
 
         unsettled = _unsettled(_with_components(members, join_side(graph.components())), scratch / "unsettled")
         unsettled = _thin_out_crowds(unsettled, candidates, similarity, tile_size, scratch)
-        graph.add(_confirm(_remaining_pairs(unsettled, candidates, similarity, tile_size), candidates, similarity))
+        remaining = materialize(_remaining_pairs(unsettled, candidates, similarity, tile_size))
+        graph.add(_confirm(remaining, candidates, similarity))
 
         sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         groups = _with_components(sizes, graph.components())
@@ -300,7 +301,9 @@ def _pairs_in_tiles(placed: DataFrame, candidates: DataFrame, similarity: Simila
 
 
 def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets of shingles, compared word by word, are similar enough."""
+    """The stored pairs whose full sets of shingles, compared word by word, are similar enough."""
+    if pairs.isEmpty():
+        return pairs
 
     def verify(batches: Batches) -> Batches:
         set_of = lru_cache(maxsize=2)(partial(shingles, width=similarity.shingle_words))
@@ -314,6 +317,8 @@ def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
             verdicts = pa.array(map(linked, utf8(batch["left_text"]), utf8(batch["right_text"])), pa.bool_())
             yield batch.select(["left", "right"]).filter(verdicts)
 
+    ends = pairs.select(F.explode(F.array("left", "right")).alias("doc_id"))
+    texts = candidates.select("doc_id", "text").join(join_side(ends), "doc_id", "left_semi")
     for end in ("right", "left"):
-        pairs = pairs.join(candidates.select("doc_id", "text").toDF(end, f"{end}_text"), end)
+        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
     return pairs.mapInArrow(verify, "left long, right long")
