@@ -36,7 +36,7 @@ from reviewlens.llm.shingle_sketches import (
 from reviewlens.sources.storage import Folder, materialize, scratch_folder
 
 TILE_SIZE = 512
-FOREST_TILE_SIZE = 128
+SMALL_TILE_SIZE = 128
 FIRST_CHOICES = 3
 PAIRS_PER_BATCH = 10_000
 MEMBER = ("bucket", "doc_id", "component_id")
@@ -65,7 +65,7 @@ def near_duplicate_groups(
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = _equal_sets(linkable, scratch)
         originals = linkable.join(join_side(copies), ["doc_id", "digest"], "left_anti")
-        forest_tile_size = min(tile_size, FOREST_TILE_SIZE)
+        forest_tile_size = min(tile_size, SMALL_TILE_SIZE)
         members = _bucket_members(originals, forest_tile_size, scratch)
         candidates = _candidates(texts, members, similarity, scratch)
         graph = LinkGraph(copies.select("first_id", "doc_id"), scratch / "graph")
@@ -158,7 +158,7 @@ def _candidates(texts: DataFrame, members: DataFrame, similarity: Similarity, sc
     return (scratch / "candidates").write_table(described.where("n_shingles > 0"), compression="zstd")
 
 
-def _tiles(count: Column, tile_size: int) -> tuple[Column, Column]:
+def _tiles(count: Column, tile_size: Column | int) -> tuple[Column, Column]:
     """How many tiles ``count`` members of a bucket fill, and the one that this member falls into."""
     tiles = F.ceil(count / tile_size)
     return tiles, F.pmod(F.xxhash64("bucket", "doc_id"), tiles)
@@ -246,7 +246,10 @@ def _thin_out_crowds(
 
 
 def _remaining_pairs(unsettled: DataFrame, candidates: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """All possible links between components. Each bucket is a grid: outsiders in rows, all members in columns."""
+    """All possible links between components. Each bucket is a grid: outsiders in rows, all members in columns.
+
+    Few outsiders are cheap to repeat, so their columns are narrow and spread the bucket over more tasks.
+    """
 
     def across_components(tile: list[dict], bounds: np.ndarray) -> np.ndarray:
         in_row, in_column, component = (
@@ -254,8 +257,9 @@ def _remaining_pairs(unsettled: DataFrame, candidates: DataFrame, similarity: Si
         )
         return np.argwhere((bounds > 0) & in_row[:, None] & in_column & (component[:, None] != component))
 
-    rows, row = _tiles(F.col("size") - F.col("largest.count"), tile_size)
-    columns, column = _tiles(F.col("size"), tile_size)
+    outsiders = F.col("size") - F.col("largest.count")
+    rows, row = _tiles(outsiders, tile_size)
+    columns, column = _tiles(F.col("size"), F.least(F.greatest(outsiders, F.lit(SMALL_TILE_SIZE)), F.lit(tile_size)))
     outsider = F.col("component_id") != F.col("largest.component_id")
     along_row = F.when(outsider, F.sequence(row * columns, (row + 1) * columns - 1)).otherwise(F.array())
     along_column = F.sequence(column, column + (rows - 1) * columns, columns)
