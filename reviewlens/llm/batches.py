@@ -9,11 +9,11 @@ import pyarrow.compute as pc
 BYTES_PER_PIECE = 1 << 20
 
 
-def in_pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each piece holds about ``BYTES_PER_PIECE`` of ``column``."""
+def in_pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = BYTES_PER_PIECE) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each piece holds about ``size`` bytes of ``column``."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        piece = np.cumsum(lengths, dtype=np.int64) // BYTES_PER_PIECE
+        piece = np.cumsum(lengths, dtype=np.int64) // size
         for start, length in zip(*np.unique(piece, return_index=True, return_counts=True)[1:]):
             yield batch.slice(start, length)
 

@@ -39,6 +39,8 @@ TILE_SIZE = 512
 SMALL_TILE_SIZE = 128
 FIRST_CHOICES = 3
 PAIRS_PER_BATCH = 10_000
+# While a short text is sketched, each of its shingles holds a whole permutation: about 100 bytes per byte of text.
+SKETCHED_BYTES = 1 << 18
 MEMBER = ("bucket", "doc_id", "component_id")
 
 Batches = Iterator[pa.RecordBatch]
@@ -100,7 +102,7 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
-        for piece in in_pieces(batches, "text"):
+        for piece in in_pieces(batches, "text", SKETCHED_BYTES):
             sets = [shingle_hashes(text, similarity.shingle_words) for text in utf8(piece["text"])]
             yield pa.record_batch(
                 {
