@@ -1,6 +1,9 @@
 """Forests on more reviews than one task holds. All features and labels are made up for the tests."""
 
+import tracemalloc
+from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +12,9 @@ from pyspark.ml.linalg import Vectors
 
 from reviewlens.models.classifiers import LEAF
 from reviewlens.models.features import WORDS, FeatureSpace, Vocabulary
-from reviewlens.operators import forest_training
+from reviewlens.operators import forest_training, large_forests
 from reviewlens.operators.forest_training import ForestSpec, grow_forests
-from reviewlens.operators.large_forests import candidate_features, draw_candidates, grow_trees
+from reviewlens.operators.large_forests import BINS, MAX_DRAWS, Block, candidate_features, draw_candidates, grow_trees
 from reviewlens.operators.split import SEED
 from reviewlens.operators.training_set import Corpus, TrainingSet
 
@@ -87,3 +90,65 @@ def test_reviews_in_several_tasks_give_repeatable_trees_without_dense_histograms
     assert grown.nodes["reviews"][forest.roots] == pytest.approx(15_000, rel=0.05)
     assert forest.cut[forest.roots] == pytest.approx(0.5, abs=1 / 32)
     assert forest.influence[1] > 0.99
+
+
+def at_the_roots(values, labels, trees, number):
+    """A block of the values -1, 0 and 1, which are then their own bins, with its bootstrap."""
+    cuts = np.full((values.shape[1], BINS), np.inf)
+    cuts[:, :2] = -0.5, 0.5
+    rows, columns = np.nonzero(values)
+    block = Block(labels, np.bincount(rows, minlength=len(labels)), columns, values[rows, columns])
+    return large_forests._bootstrap(cuts, trees, (number, block))
+
+
+# The keys of 200,000 open nodes need more than 32 bits.
+@pytest.mark.parametrize("width, opened", [(10, 20), (5010, 20), (5010, 200_000)])
+def test_a_task_sends_each_exact_count_once_for_all_its_blocks(width, opened, monkeypatch):
+    random, trees, reviews = np.random.default_rng(0), 20, 300
+    candidates, states, expected = draw_candidates(random, opened, width), [], Counter()
+    first_node, slots = opened - trees, candidates.bundles.shape[1] * candidates.size
+    for number in range(2):
+        values = random.choice([-1, 1], (reviews, width)) * (random.random((reviews, width)) < 0.05)
+        labels = random.integers(2, size=reviews)
+        block, visits = at_the_roots(values, labels, trees, number)
+        states.append((block, visits._replace(codes=visits.codes + first_node * MAX_DRAWS)))
+        draws = np.random.default_rng([SEED, number + 1]).poisson(size=(reviews, trees))
+        assert draws.max() > MAX_DRAWS
+        for tree, node in enumerate(range(first_node, opened)):
+            own = values[:, candidate_features(candidates, node, np.arange(slots))]
+            for row, slot in zip(*np.nonzero(own)):
+                cell = (node * slots + slot) * 2 * BINS + BINS + own[row, slot]
+                expected[2 * cell + labels[row]] += draws[row, tree]
+
+    def sent():
+        tallies = large_forests._histograms(SimpleNamespace(value=(candidates, None)), 3, states)
+        return [pair for _, (keys, counts) in tallies for pair in zip(keys.tolist(), counts.tolist())]
+
+    assert sent() == sorted((+expected).items())
+    monkeypatch.setattr(large_forests, "TALLY_ENTRIES", 100)
+    assert Counter(key for key, count in sent() for _ in range(count)) == +expected
+
+
+def test_counting_needs_no_dense_table_of_a_whole_block():
+    values = np.eye(4000, 5010, dtype=np.int8)
+    state = at_the_roots(values, np.arange(4000) % 2, trees=5, number=0)
+    nodes = SimpleNamespace(value=(draw_candidates(np.random.default_rng(0), 5, 5010), None))
+    tracemalloc.start()
+    try:
+        assert list(large_forests._histograms(nodes, 1, [state]))
+        assert tracemalloc.get_traced_memory()[1] < values.nbytes / 4
+    finally:
+        tracemalloc.stop()
+
+
+def test_dense_and_sparse_vectors_give_the_same_trees(spark):
+    values = np.random.default_rng(0).integers(-1, 2, (200, 3)) / 3
+
+    def grown(dense):
+        rows = [(int(row.sum() > 0), (Vectors.dense if n in dense else sparse)(row)) for n, row in enumerate(values)]
+        examples = spark.sparkContext.parallelize(rows, 1).toDF(["label", "features"])
+        return grow_trees(examples, 3, WEIGHTS, trees=3, min_leaf=1, max_depth=2, max_nodes=100)
+
+    mixed = grown(range(0, 200, 2))
+    assert mixed.num_rows > 3
+    assert mixed.equals(grown([]))
