@@ -1,13 +1,17 @@
 """The logistic regression on many reviews."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql.types import StructType
 
 from reviewlens.models.classifiers import sigmoid
 from reviewlens.models.features import CHARS, TOP_WORDS, FeatureSpace, Vocabulary
 from reviewlens.models.sparse import SparseRows
+from reviewlens.operators.large_logistic import BAND, _outer_products
 from reviewlens.operators.linear_training import fit_logistic
 from reviewlens.operators.training_set import Corpus, TrainingSet
 
@@ -43,3 +47,24 @@ def test_many_reviews_with_twin_terms_reach_the_minimum_in_few_rounds(spark):
     gradient = np.bincount(features.columns, pulls[features.rows] * features.values) + fit.classifier.coefficients[0]
     assert fit.converged and fit.rounds < 30
     assert np.abs(gradient).max() < 0.05 and abs(pulls.sum()) < 0.05
+
+
+@pytest.mark.parametrize("share_stored", [0, 0.005, 0.5])
+def test_the_curvature_of_short_and_long_reviews_is_their_plain_product(share_stored):
+    random = np.random.default_rng(2)
+    dense = (random.random((200, 1100)) * (random.random((200, 1100)) < share_stored)).astype(np.float32)
+    rows, columns = np.nonzero(dense)
+    bands = _outer_products(rows, columns.astype(np.uint16), dense[rows, columns], 1100)
+    whole = np.vstack([np.pad(band, [(0, 0), (0, 1100 - band.shape[1])]) for band in bands])
+    np.testing.assert_allclose(np.tril(whole), np.tril(dense.T @ dense), rtol=1e-5)
+
+
+def test_the_curvature_of_short_reviews_needs_no_dense_copy_of_them():
+    rows, width = np.arange(20_000), 2 * BAND
+    tracemalloc.start()
+    try:
+        bands = _outer_products(rows, rows % width, np.ones(len(rows), np.float32), width)
+        assert sum(band.sum() for band in bands) == len(rows)
+        assert tracemalloc.get_traced_memory()[1] < len(rows) * width
+    finally:
+        tracemalloc.stop()
