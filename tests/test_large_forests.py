@@ -152,3 +152,18 @@ def test_dense_and_sparse_vectors_give_the_same_trees(spark):
     mixed = grown(range(0, 200, 2))
     assert mixed.num_rows > 3
     assert mixed.equals(grown([]))
+
+
+def test_equal_entries_are_merged_before_their_draws_are_added(monkeypatch):
+    state = at_the_roots(np.ones((2000, 10)), np.arange(2000) % 2, trees=5, number=0)
+    candidates, draws, weighed = draw_candidates(np.random.default_rng(0), 5, 10), large_forests._draws, []
+    monkeypatch.setattr(large_forests, "_draws", lambda codes: weighed.append(len(codes)) or draws(codes))
+    [(_, (keys, counts))] = large_forests._histograms(SimpleNamespace(value=(candidates, None)), 1, [state])
+    assert counts.sum() == candidates.count * draws(state[1].codes).sum()
+    assert sum(weighed) <= MAX_DRAWS * len(keys)
+
+
+@pytest.mark.parametrize("highest", [9, 2**55 - 1, 2**55, 2**64 - 1])
+def test_counts_stay_with_their_keys_however_wide_these_are(highest):
+    keys, counts = large_forests._in_key_order(np.array([highest, 0, 5], np.uint64), np.array([1, 511, 7], np.uint16))
+    assert (keys.tolist(), counts.tolist()) == ([0, 5, highest], [511, 7, 1])
