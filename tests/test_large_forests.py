@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
 from reviewlens.models.classifiers import LEAF
@@ -167,3 +168,19 @@ def test_equal_entries_are_merged_before_their_draws_are_added(monkeypatch):
 def test_counts_stay_with_their_keys_however_wide_these_are(highest):
     keys, counts = large_forests._in_key_order(np.array([highest, 0, 5], np.uint64), np.array([1, 511, 7], np.uint16))
     assert (keys.tolist(), counts.tolist()) == ([0, 5, highest], [511, 7, 1])
+
+
+def test_reviews_are_not_stored_anew_at_every_level_and_give_the_same_trees(spark, monkeypatch):
+    random, stores, persist = np.random.default_rng(0), [], RDD.persist
+    rows = [(int(random.integers(2)), sparse(row)) for row in random.integers(-2, 4, (300, 5)) / 2]
+    examples = spark.sparkContext.parallelize(rows, 2).toDF(["label", "features"])
+    monkeypatch.setattr(RDD, "persist", lambda rows, level: stores.append(rows) or persist(rows, level))
+
+    def grown():
+        return grow_trees(examples, 5, WEIGHTS, trees=3, min_leaf=1, max_depth=8, max_nodes=2000)
+
+    nodes = grown()
+    assert len(stores) <= 4
+    assert not any(rows.is_cached for rows in stores)
+    monkeypatch.setattr(large_forests, "LEVELS_PER_STORE", 1)
+    assert nodes.equals(grown())
