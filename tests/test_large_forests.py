@@ -184,3 +184,10 @@ def test_reviews_are_not_stored_anew_at_every_level_and_give_the_same_trees(spar
     assert not any(rows.is_cached for rows in stores)
     monkeypatch.setattr(large_forests, "LEVELS_PER_STORE", 1)
     assert nodes.equals(grown())
+
+
+@pytest.mark.parametrize("length", [0, 1, 8, 1003])
+@pytest.mark.parametrize("share_set", [0, 0.07, 1])
+def test_passing_over_empty_runs_misses_no_flag(length, share_set):
+    flags = np.random.default_rng(0).random(length) < share_set
+    assert large_forests._rare_places(flags).tolist() == np.flatnonzero(flags).tolist()
