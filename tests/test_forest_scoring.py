@@ -3,11 +3,13 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlens.models.classifiers import LEAF
 from reviewlens.models.features import WORDS
 from reviewlens.models.sparse import SparseRows
+from reviewlens.operators import tuning
 from reviewlens.operators.forest_training import GrownForest
 
 
@@ -55,3 +57,21 @@ def test_walking_needs_no_dense_table_of_the_values():
         assert tracemalloc.get_traced_memory()[1] < values.nbytes / 2
     finally:
         tracemalloc.stop()
+
+
+def test_settings_that_prune_alike_share_one_lookup_of_the_votes():
+    full, (_, features), fetched = random_trees(200, 4, 30), random_reviews(20, 30, 0.5), []
+
+    class Counted(np.ndarray):
+        def take(self, leaves):
+            fetched.append(leaves.size)
+            return np.asarray(self).take(leaves)
+
+        __getitem__ = take
+
+    votes = {size: full.votes(size).view(Counted) for size in tuning.MIN_SPLITS}
+    vectors = pa.StructArray.from_arrays([features.to_vectors()], [WORDS])
+    by_setting = np.array(tuning._probabilities_by_setting((full.forest(), votes), vectors).to_pylist())
+    for setting, probabilities in zip(tuning.GRID, by_setting.T, strict=True):
+        assert list(probabilities) == list(full.forest(setting.trees, setting.min_split).probability(features))
+    assert sum(fetched) == len(tuning.MIN_SPLITS) * 20 * 200
