@@ -1,6 +1,9 @@
 """The sparse matrix that holds the features of a batch."""
 
+import tracemalloc
+
 import numpy as np
+import pytest
 
 from reviewlens.models.sparse import SparseRows
 
@@ -10,3 +13,20 @@ def test_a_model_that_scores_every_review_reads_the_features_without_a_copy():
     assert SparseRows.side_by_side([block]).take(np.arange(3)).values is block.values
     assert block.take(np.array([2, 1, 0])).to_dense(np.arange(2)).tolist() == [[4, 5], [2, 3], [0, 1]]
     assert block.take(np.array([0, 1])).to_dense(np.arange(2)).tolist() == [[0, 1], [2, 3]]
+
+
+@pytest.mark.parametrize("height, width", [(3, 4), (2**15, 2**16 - 1), (2**15, 2**16), (2**20, 2**20)])
+def test_counting_is_exact_up_to_the_last_cell(height, width):
+    rows, columns = np.array([height - 1, 0, height - 1]), np.array([width - 1, 1, width - 1])
+    counts = SparseRows.counting(rows, columns, height, width)
+    assert list(zip(counts.rows, counts.columns, counts.values)) == [(0, 1, 1), (height - 1, width - 1, 2)]
+
+
+def test_counting_a_batch_sorts_four_bytes_per_occurrence():
+    rows, columns = np.random.default_rng(0).integers(50, size=(2, 500_000))
+    tracemalloc.start()
+    try:
+        assert SparseRows.counting(rows, columns, 50, 50).values.sum() == len(rows)
+        assert tracemalloc.get_traced_memory()[1] < 14 * len(rows)
+    finally:
+        tracemalloc.stop()
