@@ -8,6 +8,7 @@ from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
 from reviewlens.operators import spooling
+from reviewlens.operators.large_forests import grow_trees
 from reviewlens.operators.large_logistic import minimise_log_loss
 
 
@@ -56,6 +57,11 @@ def test_a_logistic_fit_reads_each_partition_before_it_answers(examples, early_a
     assert early_answers.value == 0
 
 
+def test_a_forest_reads_each_partition_before_it_answers(examples, early_answers):
+    assert grow_trees(examples, 3, np.ones(2), trees=3, min_leaf=1, max_depth=5, max_nodes=100).num_rows > 3
+    assert early_answers.value == 0
+
+
 def test_waiting_results_keep_their_order_and_do_not_fill_the_memory(monkeypatch):
     monkeypatch.setattr(spooling, "HELD_BYTES", 100_000)
     tracemalloc.start()
