@@ -75,3 +75,13 @@ def test_settings_that_prune_alike_share_one_lookup_of_the_votes():
     for setting, probabilities in zip(tuning.GRID, by_setting.T, strict=True):
         assert list(probabilities) == list(full.forest(setting.trees, setting.min_split).probability(features))
     assert sum(fetched) == len(tuning.MIN_SPLITS) * 20 * 200
+
+
+def test_a_scoring_worker_keeps_twelve_more_bytes_per_node():
+    forest, (_, features) = random_trees(200, 8, 30).forest(), random_reviews(1, 30, 0.5)
+    tracemalloc.start()
+    try:
+        forest.leaves(features)
+        assert tracemalloc.get_traced_memory()[0] < 13 * len(forest.feature)
+    finally:
+        tracemalloc.stop()
