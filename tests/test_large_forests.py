@@ -191,3 +191,23 @@ def test_reviews_are_not_stored_anew_at_every_level_and_give_the_same_trees(spar
 def test_passing_over_empty_runs_misses_no_flag(length, share_set):
     flags = np.random.default_rng(0).random(length) < share_set
     assert large_forests._rare_places(flags).tolist() == np.flatnonzero(flags).tolist()
+
+
+def test_forests_side_by_side_make_fewer_tasks_and_give_the_same_trees(spark, monkeypatch):
+    values, tasks, group_by_key = np.random.default_rng(0).random((200, 2)), [], RDD.groupByKey
+    rows = [("shop", seed, int(row[1] > 0.5), 0, sparse(row)) for seed, row in enumerate(values)]
+    vectors = spark.sparkContext.parallelize(rows, 1).toDF(["dataset", "seed", "label", "fold", WORDS])
+    space = FeatureSpace([], {WORDS: Vocabulary(pa.array(["bad", "good"]), np.ones(2))}, None)
+    training = TrainingSet(Corpus(vectors, {"shop": np.bincount(values[:, 1] > 0.5)[None]}), {"shop": space}, vectors)
+    specs = [ForestSpec("shop", (WORDS,), min_leaf, trees=4) for min_leaf in range(1, 9)]
+    monkeypatch.setattr(forest_training, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(RDD, "groupByKey", lambda rows, count: tasks.append(count) or group_by_key(rows, count))
+
+    alone = grow_forests(training, specs[:1], max_depth=2)[specs[0]]
+    assert set(tasks) == {4}
+    tasks.clear()
+    together = grow_forests(training, specs, max_depth=2)[specs[0]]
+    assert set(tasks) == {1}
+    assert len(alone.nodes["tree"]) > 4
+    np.testing.assert_equal(together.nodes, alone.nodes)

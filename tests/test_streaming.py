@@ -7,10 +7,12 @@ import pytest
 
 from reviewlens.errors import InvalidInputError
 from reviewlens.models.classifiers import ALL_MODELS
+from reviewlens.operators import model_calls
 from reviewlens.plans.submissions_sql import SCORED_SUBMISSIONS
+from reviewlens.sources.deployed_models import load_deployed_models
 from reviewlens.sources.prediction_log import PredictionLog
 from reviewlens.sources.storage import Folder
-from reviewlens.streaming import feedback, log, screening
+from reviewlens.streaming import feedback, log, retraining_loop, screening
 from reviewlens.streaming.log_sql import STREAM_DAILY_STATISTICS
 from reviewlens.streaming.retraining_loop import continuous_retraining_loop
 from tests.support import odd_rows
@@ -129,3 +131,24 @@ def test_the_running_scorer_switches_to_each_weeks_models(spark, tmp_path, out):
     logged = PredictionLog(Folder(spark, str(out / "log"))).read()
     assert logged.count() == len(tables["predictions"]) + sum(row["reviews"] for row in resumed)
     assert logged.where("changed").count() > 0
+
+
+def test_each_version_of_the_models_is_loaded_and_broadcast_once_for_all_batches(spark, tmp_path, out, monkeypatch):
+    tables = odd_rows.odd_tables()
+    first_week = [row for row in tables.pop("submissions") if row["submission_id"] < 70]
+    tables["reviews"] = odd_rows.generated_reviews("retail", 80)
+    data_dir = write_tables(tmp_path / "data", **tables)
+    for first_id, week in [(0, 0), (1000, 1), (2000, 1)]:
+        moved = [row | {"submitted_at": row["submitted_at"] + timedelta(weeks=week)} for row in first_week]
+        add_file(data_dir, "submissions", [row | {"submission_id": row["submission_id"] + first_id} for row in moved])
+
+    # The deployed models stand in for newly trained ones.
+    trained = {"retail": load_deployed_models(spark, data_dir)["retail"]}
+    monkeypatch.setattr(retraining_loop, "train_and_publish", lambda corpus, stop_words, store: store.publish(trained))
+    loaded, shared, load, share = [], [], retraining_loop.load_suites, model_calls.share_each
+    monkeypatch.setattr(retraining_loop, "load_suites", lambda versions: loaded.extend(versions) or load(versions))
+    monkeypatch.setattr(model_calls, "share_each", lambda spark, models: shared.append(models) or share(spark, models))
+
+    result = rows_of(continuous_retraining_loop(spark, data_dir, out))
+    assert {row["model_version"] for row in result if row["dataset"] == "retail"} == {0, 1}
+    assert (loaded, len(shared)) == (["retail"], 2)
